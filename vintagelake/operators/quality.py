@@ -69,9 +69,12 @@ def tally_rules(rules: Sequence[Rule]) -> Column:
 def duplicate_keys(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The keys that occur more than once, with their ``row_count`` and further aggregates."""
+    """The keys that occur more than once, with their ``row_count`` and further aggregates.
+
+    A key with a null in it names nothing, and so is no duplicate of another.
+    """
     extra = (measure.alias(name) for name, measure in (measures or {}).items())
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *extra)
+    counted = rows.groupBy(*keys).agg(F.count_if(~has_null(keys)).alias("row_count"), *extra)
     return counted.filter(F.col("row_count") > 1)
 
 

@@ -23,10 +23,17 @@ def report(lake: Lake, name: str, findings: DataFrame) -> DataFrame:
     return stored
 
 
-def warn_about(findings: DataFrame, what: str, location: str) -> None:
-    """Log how many stored findings there are and where to read them, unless there are none."""
-    if count := findings.count():
-        log.warning("%s: %d, see %s", what, count, location)
+def warn_about(findings: DataFrame, what: str, location: str, reason: str | None = None) -> None:
+    """Log how many stored findings there are and where to read them, unless there are none.
+
+    ``reason`` names a column with a few fixed values, which are then counted apart.
+    """
+    if reason is None:
+        counts = findings.count()
+    else:
+        counts = dict(sorted(findings.groupBy(reason).count().collect()))
+    if counts:
+        log.warning("%s: %s, see %s", what, counts, location)
 
 
 def record_metrics(lake: Lake, model: str, metrics: Mapping[str, float | None]) -> None:

@@ -119,9 +119,8 @@ def population_analysis(observations: DataFrame, national: DataFrame) -> DataFra
     return joined.select(*OBSERVATION_KEY, "value", "population")
 
 
-def refresh(lake: Lake, nation: str = NATION) -> None:
-    """Replace the four gold tables, reading only stored silver and stored gold tables."""
-    silver = Silver.read(lake)
+def refresh(lake: Lake, silver: Silver, nation: str = NATION) -> None:
+    """Replace the four gold tables. Two come from silver, and two from those as they are stored."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         keys, year, measure = TABLES[name]

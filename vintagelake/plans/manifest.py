@@ -39,6 +39,12 @@ def read_manifest(lake: Lake) -> DataFrame:
     return lake.table(MANIFEST).read().select(*MANIFEST_COLUMNS)
 
 
+def refused_batch_keys(updates: DataFrame) -> DataFrame:
+    """The objects that a batch names in more than one record, with the ``row_count`` of those."""
+    records = updates.select("update_id", *_BATCH_KEY, "source_object").distinct()
+    return duplicate_keys(records, [*_BATCH_KEY, "source_object"])
+
+
 def merge_batches(lake: Lake, updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Merge other loaders' records, as if batch by batch, and return the stored manifest.
 
@@ -49,9 +55,8 @@ def merge_batches(lake: Lake, updates: DataFrame, keep: Sequence[str] = ()) -> D
     The outcome depends only on each key's first and last update, so all batches go in one merge.
     """
     table = open_manifest(lake)
-    records = updates.select("update_id", *_BATCH_KEY, "source_object").distinct()
-    repeated = duplicate_keys(records, [*_BATCH_KEY, "source_object"])
-    refused = audit.report(lake, "refused_batch_keys", repeated).select(*_BATCH_KEY).distinct()
+    repeated = audit.report(lake, "refused_batch_keys", refused_batch_keys(updates))
+    refused = repeated.select(*_BATCH_KEY).distinct()
     accepted = join_lookup(updates, refused, _BATCH_KEY, "left_anti", spread_by=["update_id"])
 
     replaced = [name for name in MANIFEST_COLUMNS if name not in {*OBJECT_KEY, *keep}]

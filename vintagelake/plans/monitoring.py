@@ -37,8 +37,8 @@ def duplicate_observation_keys(raw: DataFrame) -> DataFrame:
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
-    keyed = OBSERVATIONS.clean(raw).dropna(subset=OBSERVATION_KEY)
-    return quality.duplicate_keys(keyed, ["snapshot_ts", *OBSERVATION_KEY], measures)
+    key = ["snapshot_ts", *OBSERVATION_KEY]
+    return quality.duplicate_keys(OBSERVATIONS.clean(raw), key, measures)
 
 
 def reconcile_layers(raw: DataFrame) -> DataFrame:

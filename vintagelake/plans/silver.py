@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.errors import SnapshotError
 from vintagelake.functions.text import clean, to_whole_number
 from vintagelake.functions.times import instant_of
 from vintagelake.operators.cleaning import union_all
-from vintagelake.operators.curation import Dataset
 from vintagelake.operators.history import HistorySpec
+from vintagelake.operators.merge import upsert
 from vintagelake.plans import audit
 from vintagelake.plans.datasets import (
     CODE_LISTS,
@@ -28,9 +29,11 @@ from vintagelake.session import run_together
 from vintagelake.sources import feeds
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import OBJECT_KEY
-from vintagelake.sources.tables import Lake
+from vintagelake.sources.scratch import Staging, checkpointed
+from vintagelake.sources.tables import Lake, Table
 
-QUALITY = "audit.silver_quality"
+OBSERVATION_QUALITY = "audit.observation_quality"
+REFERENCE_QUALITY = "audit.reference_quality"
 
 POPULATION_HISTORY = HistorySpec(
     keys=("nation", "year"),
@@ -43,7 +46,7 @@ POPULATION_HISTORY = HistorySpec(
 
 @dataclass(frozen=True)
 class Silver:
-    """The stored silver tables that gold is built from. Observations are the open rows only."""
+    """The curated tables that gold is built from. Observations are the current rows only."""
 
     observations: DataFrame
     series: DataFrame
@@ -52,7 +55,7 @@ class Silver:
 
     @classmethod
     def read(cls, lake: Lake) -> Silver:
-        """Open the tables, with the six code lists stacked as by ``curate_codes``."""
+        """Open the stored tables, with the six code lists stacked as by ``curate_codes``."""
         return cls(
             observations=observation_history(lake).current(),
             series=lake.table("silver.series").read(),
@@ -65,45 +68,49 @@ def refresh(lake: Lake, bronze: Mapping[str, DataFrame], run_year: int) -> None:
     """Curate and store the given raw tables, which are keyed by the name of their silver table.
 
     Every input's columns are checked before anything is written. Observations extend their
-    history; the other tables are replaced.
+    history and the other tables are replaced. What the quality rules found is recorded.
     """
-    inputs = _checked(bronze, run_year)
-    run_together(lake.spark, (partial(_store, lake, dataset, raw) for dataset, raw in inputs))
+    datasets = silver_datasets(run_year)
+    replaced = {name: datasets[name].check(raw) for name, raw in bronze.items()}
+    observations = replaced.pop(OBSERVATIONS.name, None)
 
+    def replace(name: str) -> None:
+        lake.table(f"silver.{name}").write(datasets[name].curate(replaced[name]))
 
-def record_quality(lake: Lake, bronze: Mapping[str, DataFrame], run_year: int) -> None:
-    """Store row counts and rule tallies in ``audit.silver_quality``, and report odd base years."""
-    profiles = (
-        dataset.profile(raw).withColumns({} if dataset.scope else {"snapshot_ts": instant_of(None)})
-        for dataset, raw in _checked(bronze, run_year)
-    )
-    lake.table(QUALITY).write(union_all(profiles))
-    if SERIES.name in bronze:
-        report_malformed_base_years(lake, bronze[SERIES.name])
+    def record_quality() -> None:
+        profiles = (datasets[name].profile(raw) for name, raw in replaced.items())
+        _record(lake.table(REFERENCE_QUALITY), union_all(profiles), "dataset")
+        if SERIES.name in replaced:
+            audit.report(lake, "malformed_base_years", malformed_base_years(replaced[SERIES.name]))
+
+    jobs = [] if observations is None else [partial(extend_observation_history, lake, observations)]
+    if replaced:
+        jobs += [record_quality, *(partial(replace, name) for name in replaced)]
+    run_together(lake.spark, jobs)
 
 
-def recorded_rule_metrics(lake: Lake) -> DataFrame:
-    """The last recorded ``passed`` and ``failed`` counts per dataset, snapshot and rule."""
-    return lake.table(QUALITY).read().select("dataset", "snapshot_ts", F.inline("rules"))
+def recorded_quality(lake: Lake) -> DataFrame:
+    """The row counts and rule tallies of each dataset; for observations, of each snapshot."""
+    per_snapshot = lake.table(OBSERVATION_QUALITY).read()
+    return per_snapshot.unionByName(lake.table(REFERENCE_QUALITY).read(), allowMissingColumns=True)
 
 
 def control_totals(lake: Lake, names: list[str]) -> DataFrame:
     """Per silver table: the recorded raw and rejected rows, and the rows found stored."""
 
-    def stored_counts(name: str) -> DataFrame:
+    def stored_rows(name: str) -> DataFrame:
         is_history = name == OBSERVATIONS.name
         table = observation_history(lake) if is_history else lake.table(f"silver.{name}")
         is_current = F.col("end_at").isNull() if is_history else F.lit(True)
-        return table.read().select(F.lit(name).alias("table_name"), is_current.alias("is_current"))
+        return table.read().select(F.lit(name).alias("dataset"), is_current.alias("is_current"))
 
     # Every name takes part once by itself, so that an empty table gets its row of zeros.
-    tables = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
-    recorded = lake.table(QUALITY).read().withColumnRenamed("dataset", "table_name")
+    tables = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("dataset"))
     return (
-        union_all(map(stored_counts, names))
+        union_all(map(stored_rows, names))
         .unionByName(tables, allowMissingColumns=True)
-        .unionByName(recorded, allowMissingColumns=True)
-        .groupBy("table_name")
+        .unionByName(recorded_quality(lake), allowMissingColumns=True)
+        .groupBy(F.col("dataset").alias("table_name"))
         .agg(
             F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
             F.coalesce(F.sum("rejected_rows"), F.lit(0)).alias("rejected_rows"),
@@ -118,16 +125,40 @@ def observation_history(lake: Lake) -> HistoryTable:
     return HistoryTable(lake.table("silver.observations"), OBSERVATION_HISTORY)
 
 
-def extend_population_history(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Treat each accepted response as a full snapshot of its feed, and return the stored history."""
+def extend_observation_history(lake: Lake, raw: DataFrame, allow_empty: bool = True) -> HistoryTable:
+    """Curate the snapshots in ``raw`` that are new, record their quality, and fold them in.
+
+    The raw rows are parsed and deduplicated once, for the rule tallies and the history alike.
+    """
+    history, raw = observation_history(lake), OBSERVATIONS.check(raw)
+    if not allow_empty and OBSERVATIONS.valid(raw).isEmpty():
+        raise SnapshotError("the snapshot is empty")
+    if history.table.exists():
+        # Of snapshots that were applied long ago, only the time column is read.
+        times = raw.select("snapshot_ts").distinct()
+        pending = times.join(history.applied(), "snapshot_ts", "left_anti")
+        earliest = pending.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
+        if earliest is None:
+            return history
+        raw = raw.filter(F.col("snapshot_ts") >= instant_of(earliest))
+    with Staging(lake.spark) as staging:
+        survivors = staging.keep(OBSERVATIONS.survivors(raw))
+        _record(lake.table(OBSERVATION_QUALITY), OBSERVATIONS.summarize(survivors), "snapshot_ts")
+        history.apply(OBSERVATIONS.keep_valid(survivors), allow_empty=True)
+    return history
+
+
+def extend_population_history(lake: Lake, responses: DataFrame) -> HistoryTable:
+    """Fold in each accepted response as a full snapshot of its own feed."""
     judged = feeds.with_canonical_form(responses)
     polls = feeds.accepted_polls(
         judged.select(*feeds.POLL_KEY, "response_id", "verdict", "canonical_json")
     )
     snapshots = POPULATION.per(*feeds.POLL_KEY).curate(feeds.population_records(polls))
-    table = HistoryTable(lake.table("silver.population_history"), POPULATION_HISTORY)
-    table.apply(snapshots.drop("nation_id"), allow_empty=True)
-    return table.read()
+    history = HistoryTable(lake.table("silver.population_history"), POPULATION_HISTORY)
+    with Staging(lake.spark) as staging:
+        history.apply(staging.keep(snapshots.drop("nation_id")), allow_empty=True)
+    return history
 
 
 def quarantine_observations(lake: Lake, raw: DataFrame) -> DataFrame:
@@ -156,11 +187,6 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("snapshot_ts") == instant_of(latest_snapshot_time(raw)))
 
 
-def current_observations(raw: DataFrame) -> DataFrame:
-    """The curated rows of the current snapshot: what the open rows of the history would be."""
-    return OBSERVATIONS.per().curate(latest_snapshot(raw))
-
-
 def curate_codes(raw_codes: DataFrame) -> DataFrame:
     """The six code lists as one table of ``code_list``, ``code`` and ``code_text``."""
     return CODES.curate(CODES.check(raw_codes).filter(F.col("code_list").isin(*CODE_LISTS)))
@@ -185,20 +211,14 @@ def stack_codes(lists: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def report_malformed_base_years(lake: Lake, raw_series: DataFrame) -> DataFrame:
-    """Report the raw series whose base year is lost in curation although it is not blank or "-"."""
+def malformed_base_years(raw_series: DataFrame) -> DataFrame:
+    """The raw series whose base year is lost in curation although it is not blank or "-"."""
     base_year = SERIES.check(raw_series)["base_year"]
-    malformed = (clean(base_year) != "-") & to_whole_number(base_year).isNull()
-    return audit.report(lake, "malformed_base_years", raw_series.filter(malformed))
-
-
-def _checked(bronze: Mapping[str, DataFrame], run_year: int) -> list[tuple[Dataset, DataFrame]]:
-    datasets = silver_datasets(run_year)
-    return [(datasets[name], datasets[name].check(raw)) for name, raw in bronze.items()]
+    return raw_series.filter((clean(base_year) != "-") & to_whole_number(base_year).isNull())
 
 
-def _store(lake: Lake, dataset: Dataset, raw: DataFrame) -> None:
-    if dataset is OBSERVATIONS:
-        observation_history(lake).apply(dataset.curate(raw), allow_empty=True)
-    else:
-        lake.table(f"silver.{dataset.name}").write(dataset.curate(raw))
+def _record(table: Table, profiles: DataFrame, key: str) -> None:
+    """Store profiles, keeping the earlier ones whose key is not among them."""
+    if table.exists():
+        profiles = upsert(table.read(), checkpointed(profiles), [key])
+    table.write(profiles)

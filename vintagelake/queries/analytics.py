@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.plans import analysis, gold, serving, validation
+from vintagelake.plans import analysis, gold, serving, silver, validation
 from vintagelake.plans.datasets import PERIODS, POPULATION
 from vintagelake.queries.context import Inputs
 from vintagelake.sources import feeds
+from vintagelake.sources.tables import Lake
 
 
 def series_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,10 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three answers as SQL views over stored gold, and read them as a dashboard does."""
-    serving.publish(Inputs(spark, data_dir).lake_with_gold())
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    codes, population = silver.curate_codes(inputs.raw_codes), POPULATION.curate(inputs.raw_population)
+    gold.refresh(lake, silver.Silver(inputs.current(), inputs.series(), codes, population))
+    serving.publish(lake)
     return serving.dashboard_metrics(spark)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.operators.joins import Lookup
 from vintagelake.plans import gold, silver
-from vintagelake.plans.datasets import OBSERVATIONS, POPULATION, SERIES
+from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES
 from vintagelake.plans.manifest import open_manifest
+from vintagelake.plans.onboarding import collect_deliveries
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import read_input
 from vintagelake.sources.tables import Lake
@@ -74,10 +75,20 @@ class Inputs:
         """The current quarterly observations beside the national population."""
         return gold.population_analysis(self.current(), self.national_population())
 
-    def describing_tables(self) -> dict[str, DataFrame]:
-        """The raw series, code lists and population, by the name of their silver table."""
-        named = {SERIES.name: self.raw_series, POPULATION.name: self.raw_population}
-        return named | silver.split_codes(self.raw_codes)
+    def raw_tables(self, without: str | None = None) -> dict[str, DataFrame]:
+        """The raw tables by the name of their silver table, less one that is not wanted."""
+        inputs = {
+            OBSERVATIONS.name: "raw_observations",
+            SERIES.name: "raw_series",
+            PERIODS.name: "raw_periods",
+            POPULATION.name: "raw_population",
+        }
+        whole = {name: getattr(self, table) for name, table in inputs.items() if name != without}
+        return whole | silver.split_codes(self.raw_codes)
+
+    def deliveries(self) -> DataFrame:
+        """The downloads and responses of all objects that have not been removed."""
+        return collect_deliveries(self.served_files, self.api_responses, self.ingestion_manifest)
 
     def lake_with_manifest(self) -> Lake:
         """A new lake that starts from the folder's manifest."""
@@ -88,13 +99,10 @@ class Inputs:
     def lake_with_gold(self) -> Lake:
         """A new lake with silver and gold refreshed from the folder's raw tables."""
         lake = Lake.scratch(self.spark)
-        raw_tables = {OBSERVATIONS.name: self.raw_observations} | self.describing_tables()
-        silver.refresh(lake, raw_tables, RUN_YEAR)
-        gold.refresh(lake)
+        silver.refresh(lake, self.raw_tables(without=PERIODS.name), RUN_YEAR)
+        gold.refresh(lake, silver.Silver.read(lake))
         return lake
 
     def stored_history(self) -> HistoryTable:
         """The history of all snapshots, stored in a new lake."""
-        history = silver.observation_history(Lake.scratch(self.spark))
-        history.apply(self.snapshots(), allow_empty=True)
-        return history
+        return silver.extend_observation_history(Lake.scratch(self.spark), self.raw_observations)

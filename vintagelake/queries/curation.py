@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.operators.cleaning import union_all
-from vintagelake.plans import silver
+from vintagelake.plans import audit, silver
 from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, silver_datasets
 from vintagelake.queries.context import RUN_YEAR, Inputs
-from vintagelake.session import run_together
 from vintagelake.sources.tables import Lake
 
 
@@ -20,10 +19,16 @@ def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean, typed description per series. Malformed base years are reported."""
     inputs = Inputs(spark, data_dir)
-    silver.report_malformed_base_years(Lake.scratch(spark), inputs.raw_series)
+    malformed = silver.malformed_base_years(inputs.raw_series)
+    audit.report(Lake.scratch(spark), "malformed_base_years", malformed)
     return inputs.series()
 
 
+def malformed_base_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw series descriptions whose base year is neither blank, "-" nor a usable number."""
+    return silver.malformed_base_years(Inputs(spark, data_dir).raw_series)
+
+
 def curate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text per code of the footnote, sector, measure, class, duration and seasonal lists."""
     return silver.curate_codes(Inputs(spark, data_dir).raw_codes)
@@ -46,8 +51,8 @@ def observation_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows pass and fail each rule on the series, periods, codes and population."""
-    inputs, datasets = Inputs(spark, data_dir), silver_datasets(RUN_YEAR)
-    raw_tables = inputs.describing_tables() | {PERIODS.name: inputs.raw_periods}
+    datasets = silver_datasets(RUN_YEAR)
+    raw_tables = Inputs(spark, data_dir).raw_tables(without=OBSERVATIONS.name)
     return union_all(datasets[name].rule_metrics(raw) for name, raw in raw_tables.items())
 
 
@@ -59,14 +64,6 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all ten silver tables, and return each one's raw, rejected, stored and current rows."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    raw_tables = {OBSERVATIONS.name: inputs.raw_observations, PERIODS.name: inputs.raw_periods}
-    raw_tables |= inputs.describing_tables()
-    run_together(
-        spark,
-        [
-            lambda: silver.refresh(lake, raw_tables, RUN_YEAR),
-            lambda: silver.record_quality(lake, raw_tables, RUN_YEAR),
-        ],
-    )
+    raw_tables, lake = Inputs(spark, data_dir).raw_tables(), Lake.scratch(spark)
+    silver.refresh(lake, raw_tables, RUN_YEAR)
     return silver.control_totals(lake, list(raw_tables))

@@ -24,12 +24,11 @@ def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the latest snapshot into the stored earlier history; return what it closes and opens."""
-    inputs = Inputs(spark, data_dir)
-    latest = instant_of(silver.latest_snapshot_time(inputs.raw_observations))
-    history = silver.observation_history(Lake.scratch(spark))
-    history.apply(inputs.snapshots().filter(F.col("snapshot_ts") < latest), allow_empty=True)
-    history.apply(inputs.snapshots().filter(F.col("snapshot_ts") == latest))
-    return history.changes_at(latest)
+    raw, lake = Inputs(spark, data_dir).raw_observations, Lake.scratch(spark)
+    latest = instant_of(silver.latest_snapshot_time(raw))
+    silver.extend_observation_history(lake, raw.filter(F.col("snapshot_ts") < latest))
+    snapshot = raw.filter(F.col("snapshot_ts") == latest)
+    return silver.extend_observation_history(lake, snapshot, allow_empty=False).changes_at(latest)
 
 
 def observations_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
@@ -49,7 +48,7 @@ def observations_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every population figure, with each feed on its own schedule."""
     responses = Inputs(spark, data_dir).api_responses
-    return silver.extend_population_history(Lake.scratch(spark), responses)
+    return silver.extend_population_history(Lake.scratch(spark), responses).read()
 
 
 def snapshot_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ def manifest_upsert_keep_first_seen(spark: SparkSession, data_dir: str) -> DataF
     return manifest.merge_batches(lake, inputs.manifest_updates, keep=["first_seen_dt"])
 
 
+def refused_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that a batch of updates names twice, for which a merge refuses the batch."""
+    return manifest.refused_batch_keys(Inputs(spark, data_dir).manifest_updates)
+
+
 def manifest_touch_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark feeds whose stored payload was served again as active and freshly seen."""
     inputs = Inputs(spark, data_dir)

@@ -1,4 +1,5 @@
 -- The rules on series, periods, population and codes, tested on the best row of each key.
+-- The outer joins keep the rules of an empty table in the result.
 WITH best_series AS (
     SELECT * FROM typed_series
     QUALIFY row_number() OVER (
@@ -16,20 +17,23 @@ WITH best_series AS (
 ), best_population AS (
     SELECT nation, year, max(population) AS population FROM typed_population GROUP BY ALL
 ), outcomes AS (
-    SELECT 'series' AS dataset, rules.* FROM best_series, LATERAL (
+    SELECT 'series' AS dataset, present, rules.*
+    FROM (SELECT *, true AS present FROM best_series) RIGHT JOIN (SELECT 1) ON true, LATERAL (
         VALUES ('series_id_not_null', 'drop', series_id IS NOT NULL),
                ('sector_code_not_null', 'drop', sector_code IS NOT NULL),
                ('measure_code_not_null', 'drop', measure_code IS NOT NULL),
                ('series_id_looks_like_pr', 'warn', series_id LIKE 'PR%')
     ) AS rules(rule_name, action, ok)
     UNION ALL
-    SELECT 'period', rules.* FROM best_periods, LATERAL (
+    SELECT 'period', present, rules.*
+    FROM (SELECT *, true AS present FROM best_periods) RIGHT JOIN (SELECT 1) ON true, LATERAL (
         VALUES ('period_not_null', 'drop', period IS NOT NULL),
                ('period_name_not_null', 'drop', period_name IS NOT NULL),
                ('period_code_well_formed', 'warn', regexp_full_match(period, '[A-Z][0-9][0-9]'))
     ) AS rules
     UNION ALL
-    SELECT 'population', rules.* FROM best_population, LATERAL (
+    SELECT 'population', present, rules.*
+    FROM (SELECT *, true AS present FROM best_population) RIGHT JOIN (SELECT 1) ON true, LATERAL (
         VALUES ('nation_not_null', 'drop', nation IS NOT NULL),
                ('year_not_null', 'drop', year IS NOT NULL),
                ('population_not_null', 'drop', population IS NOT NULL),
@@ -39,7 +43,7 @@ WITH best_series AS (
 )
 SELECT dataset, rule_name, action,
        count(*) FILTER (ok) AS passed,
-       count(*) FILTER (ok IS NOT TRUE) AS failed
+       count(present) FILTER (ok IS NOT TRUE) AS failed
 FROM outcomes
 GROUP BY ALL
 UNION ALL

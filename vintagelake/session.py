@@ -26,9 +26,20 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small, and the fixed cost of each task and plan matters most.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -36,13 +47,9 @@ def build_session(
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores."""
     chosen = dict(DEFAULT_SETTINGS)
     if local_cores is not None:
-        chosen |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Local files are cheap to open, so even a small one is worth splitting over the cores.
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.ui.showConsoleProgress": "false",
-        }
+        chosen |= LOCAL_SETTINGS
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen |= settings or {}
     return SparkSession.builder.appName("vintagelake").config(map=chosen).getOrCreate()
 

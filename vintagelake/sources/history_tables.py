@@ -59,21 +59,18 @@ class HistoryTable:
         Snapshots that were applied before are passed over, so a replay changes nothing. A new
         snapshot older than the history is refused, and so are null or repeated keys. No rows at
         all are more likely a failed delivery than the truth, and are refused unless allowed.
+
+        ``snapshots`` is read more than once, so pass rows that are stored or staged.
         """
         spec, stored = self.spec, self.table.exists()
         require_columns(snapshots, [*spec.row_key, *spec.tracked, spec.version], "the snapshot")
-        pending = snapshots
+        _refuse_empty(snapshots, allow_empty)
         if stored:
             applied, key = self.applied(), spec.snapshot_key
             pending = join_lookup(snapshots, applied, key, "left_anti", spread_by=spec.keys)
-        with Staging(self.table.spark) as staging:
-            pending = staging.keep(pending.select(*snapshots.columns))
-            if pending.isEmpty():
-                if not allow_empty and snapshots.isEmpty():
-                    raise SnapshotError("the snapshot is empty")
-                if stored:
-                    return
-            self._commit(pending, stored)
+            snapshots = pending.select(*snapshots.columns)
+        if not stored or not snapshots.isEmpty():
+            self._commit(snapshots, stored)
 
     def _commit(self, pending: DataFrame, stored: bool) -> None:
         spec = self.spec
@@ -117,9 +114,13 @@ class LastKnownTable:
 
     def apply(self, snapshots: DataFrame, allow_empty: bool = False) -> None:
         """Take in any number of complete snapshots, in any order. A replay changes no row."""
-        if not allow_empty and snapshots.isEmpty():
-            raise SnapshotError("the snapshot is empty")
+        _refuse_empty(snapshots, allow_empty)
         known = self.read() if self.table.exists() else None
         with Staging(self.table.spark) as staging:
             merged = staging.keep(history.last_seen(snapshots, self.spec, known))
             self.table.write(history.flag_withdrawn(merged, self.spec))
+
+
+def _refuse_empty(snapshots: DataFrame, allowed: bool) -> None:
+    if not allowed and snapshots.isEmpty():
+        raise SnapshotError("the snapshot is empty")

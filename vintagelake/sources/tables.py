@@ -17,7 +17,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,46 +32,59 @@ _MARKER = "_commit.json"
 _VERSION_FOLDER = re.compile(r"v(\d{6,})")
 
 
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass
 class Version:
-    """One folder of a table, with the schema of each part and the notes its writer left."""
+    """One folder of a table, with the notes that its writer left.
 
-    spark: SparkSession
-    number: int
-    uri: str
-    notes: dict = field(default_factory=dict)
-    schemas: dict = field(default_factory=dict)
+    ``parts`` covers earlier versions too: it gives each part's schema and the numbers of all
+    versions that hold it. So a reader needs only the newest marker, however old the table is.
+    """
 
-    def location(self, part: str = ROWS) -> str:
-        """The Parquet folder of a part."""
-        return f"{self.uri}/part={part}"
+    table: Table
+    number: int
+    notes: dict
+    parts: dict
 
-    def schema(self, part: str = ROWS) -> StructType:
-        """The columns that a part was written with."""
-        return StructType.fromJson(self.schemas[part])
+    def locations(self, part: str = ROWS) -> list[str]:
+        """The Parquet folders of a part up to this version, oldest first."""
+        if part not in self.parts:
+            raise MissingTableError(f"no {part} have been stored at {self.table.uri}")
+        return [f"{self.table.uri}/{_name(n)}/part={part}" for n in self.parts[part]["versions"]]
 
     def read(self, part: str = ROWS) -> DataFrame:
-        """The rows of a part."""
-        return self.spark.read.schema(self.schema(part)).parquet(self.location(part))
+        """A part as it was last written."""
+        return self._scan(part, self.locations(part)[-1:])
+
+    def read_log(self, part: str = ROWS) -> DataFrame:
+        """Everything that has ever been written to a part."""
+        return self._scan(part, self.locations(part))
 
     def write(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Store a part and return it as read back."""
-        rows.write.parquet(self.location(part))
-        self.schemas[part] = rows.schema.jsonValue()
+        self._register(part, rows)
+        rows.write.parquet(self.locations(part)[-1])
         return self.read(part)
 
     def write_apart(self, rows: DataFrame, part_of: Column, parts: Sequence[str]) -> None:
         """Store each row in the one of ``parts`` that ``part_of`` names, in a single pass."""
-        rows.withColumn("part", part_of).write.mode("append").partitionBy("part").parquet(self.uri)
-        folder = Folder(self.spark, self.uri)
+        folder = Folder(self.table.spark, f"{self.table.uri}/{_name(self.number)}")
+        rows.withColumn("part", part_of).write.parquet(folder.uri, "append", partitionBy="part")
         for part in parts:
             folder.make(f"part={part}")
-            self.schemas[part] = rows.schema.jsonValue()
+            self._register(part, rows)
+
+    def _register(self, part: str, rows: DataFrame) -> None:
+        earlier = self.parts.get(part, {}).get("versions", [])
+        self.parts[part] = {"schema": rows.schema.jsonValue(), "versions": [*earlier, self.number]}
+
+    def _scan(self, part: str, locations: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.parts[part]["schema"])
+        return self.table.spark.read.schema(schema).parquet(*locations)
 
 
 class Table:
@@ -82,39 +95,30 @@ class Table:
         self._folder = Folder(spark, location)
         self.uri = self._folder.uri
 
-    def versions(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = f"v{number:06d}/{_MARKER}"
-            if self._folder.holds(marker):
-                yield self._version(number, **json.loads(self._folder.read_text(marker)))
-
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return next(self.versions(), None) is not None
+        return self._newest_committed(self._numbers()) is not None
 
     def latest(self) -> Version:
         """The newest committed version."""
-        for version in self.versions():
+        if version := self._newest_committed(self._numbers()):
             return version
         raise MissingTableError(f"no table has been stored at {self.uri}")
 
     def read(self, part: str = ROWS) -> DataFrame:
-        """The current state: a part as the newest version holds it."""
+        """The current state: a part as it was last committed."""
         return self.latest().read(part)
 
-    def read_log(self, part: str = ROWS, schema: str | StructType | None = None) -> DataFrame:
-        """Everything that all versions have added to a part.
+    def read_log(self, part: str = ROWS, schema: str | None = None) -> DataFrame:
+        """Everything that all committed versions have added to a part.
 
-        With a ``schema``, a log that nobody has written yet is empty instead of missing.
+        With a ``schema``, just its columns are read, and a log never written to is empty.
         """
-        holders = [version for version in self.versions() if part in version.schemas]
-        if holders:
-            reader = self.spark.read.schema(schema or holders[0].schema(part))
-            return reader.parquet(*(version.location(part) for version in holders))
         if schema is None:
-            raise MissingTableError(f"no {part} have been stored at {self.uri}")
-        return no_rows(self.spark, schema)
+            return self.latest().read_log(part)
+        version, nothing = self._newest_committed(self._numbers()), no_rows(self.spark, schema)
+        written = version is not None and part in version.parts
+        return version.read_log(part).select(*nothing.columns) if written else nothing
 
     def write(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Commit ``rows`` as the next version and return them as read back."""
@@ -124,18 +128,24 @@ class Table:
     @contextmanager
     def next_version(self, **notes: object) -> Iterator[Version]:
         """Open the next version; it is committed only if the ``with`` block ends normally."""
+        numbers = self._numbers()
+        base = self._newest_committed(numbers)
         # Folders left by failed runs keep their numbers, so they never have to be cleared.
-        version = self._version(max(self._numbers(), default=0) + 1, notes=notes)
+        version = Version(self, max(numbers, default=0) + 1, notes, base.parts if base else {})
         yield version
-        marker = json.dumps({"notes": version.notes, "schemas": version.schemas})
-        self._folder.publish_text(f"v{version.number:06d}/{_MARKER}", marker)
+        marker = json.dumps({"notes": version.notes, "parts": version.parts})
+        self._folder.publish_text(f"{_name(version.number)}/{_MARKER}", marker)
 
     def _numbers(self) -> list[int]:
         matches = map(_VERSION_FOLDER.fullmatch, self._folder.names())
         return [int(match[1]) for match in matches if match]
 
-    def _version(self, number: int, **marker: dict) -> Version:
-        return Version(self.spark, number, f"{self.uri}/v{number:06d}", **marker)
+    def _newest_committed(self, numbers: list[int]) -> Version | None:
+        for number in sorted(numbers, reverse=True):
+            marker = f"{_name(number)}/{_MARKER}"
+            if self._folder.holds(marker):
+                return Version(self, number, **json.loads(self._folder.read_text(marker)))
+        return None
 
 
 class Lake:
@@ -157,3 +167,7 @@ class Lake:
     def table(self, name: str) -> Table:
         """The table with a dotted name such as ``silver.series``, stored yet or not."""
         return Table(self.spark, self.location(name))
+
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"

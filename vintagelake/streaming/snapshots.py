@@ -46,8 +46,7 @@ def follow_snapshots(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BA
     drain(writer, lake, "observation_history")
     history = silver.observation_history(lake)
     if not history.table.exists():
-        nothing = no_rows(lake.spark, RAW_OBSERVATIONS_SCHEMA)
-        history.apply(OBSERVATIONS.curate(nothing), allow_empty=True)
+        silver.extend_observation_history(lake, no_rows(lake.spark, RAW_OBSERVATIONS_SCHEMA))
     return history.read()
 
 
@@ -71,4 +70,4 @@ def apply_announced(lake: Lake, inbox: str, batch: DataFrame) -> None:
     raw = spark.read.schema(RAW_OBSERVATIONS_SCHEMA).parquet(*folders)
     if (found := raw.count()) < (expected := sum(announced.values())):
         raise SnapshotError(f"{expected} rows were announced in {inbox}, but only {found} are there")
-    history.apply(OBSERVATIONS.curate(raw), allow_empty=True)
+    silver.extend_observation_history(lake, raw)
