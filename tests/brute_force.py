@@ -227,15 +227,19 @@ def ingest_directory_run(folder):
 
 def ingest_directory_backfill(folder):
     manifest = _manifest(folder)
-    landed = _replay_runs(folder, _pages(folder), manifest)
+    landed, _ = _replay_runs(folder, _pages(folder), manifest)
     return [(*row.values(), len(landed[key])) for key, row in manifest.items()]
 
 
+def directory_run_outcomes(folder):
+    return _replay_runs(folder, _pages(folder), _manifest(folder))[1]
+
+
 def lakehouse_end_to_end(folder):
     manifest = {}
-    landed = _replay_runs(folder, _pages(folder), manifest)
-    national = {}
-    for (nation, year), count in _populations(r[2:] for r in bronze_population_load(folder)).items():
+    landed, _ = _replay_runs(folder, _pages(folder), manifest)
+    national, pooled = {}, _populations(row[2:] for row in bronze_population_load(folder))
+    for (nation, year), count in pooled.items():
         if nation.lower() == "united states":
             national[year] = max(count, national.get(year, 0))
 
@@ -282,12 +286,12 @@ def _best_years(observations):
 
 
 def _replay_runs(folder, pages, manifest):
-    """Apply the pages to ``manifest`` one by one; give the contents landed for each object."""
+    """Apply the pages to ``manifest`` in turn; give each object's landed contents, and a log."""
     entries = defaultdict(dict)
     for entry in run_statement("listing_entries", folder).to_pylist():
         entries[entry["source_name"], entry["run_ts"]][_key(entry)] = entry
     served = {(*_key(file), file["run_ts"]): file["content"] for file in _downloads(folder)}
-    landed = defaultdict(list)
+    landed, log = defaultdict(list), []
 
     def must_fetch(entry):
         row = manifest.get(_key(entry))
@@ -298,8 +302,13 @@ def _replay_runs(folder, pages, manifest):
         source, at = page["source_name"], page["run_ts"]
         listed = entries[source, at]
         fetched = {key: served.get((*key, at)) for key in listed if must_fetch(listed[key])}
-        failed = any(c is None or len(c) != listed[k]["source_size"] for k, c in fetched.items())
-        if failed or not page["usable"]:
+        problems = [(problem, None) for problem in _page_problems(page)] + [
+            ("download_failed" if content is None else "size_mismatch", key[1])
+            for key, content in sorted(fetched.items())
+            if content is None or len(content) != listed[key]["source_size"]
+        ]
+        log.append((source, at, *(problems[0] if problems else (None, None))))
+        if problems:
             continue
         for key, row in manifest.items():
             if key[0] == source and key not in listed:
@@ -314,7 +323,17 @@ def _replay_runs(folder, pages, manifest):
                 row.update(content_hash=digest, ingested_dt=at, landing_dir=place, volume_path=path)
             row.update({c: entry[c] for c in ("source_url", "source_modified_dt", "source_size")})
             row.update(status="active", last_seen_dt=at)
-    return landed
+    return landed, log
+
+
+def _page_problems(page):
+    found = {
+        "no_page": page["html"] is None,
+        "no_entries": page["entry_count"] == 0,
+        "duplicate_names": page["duplicate_names"],
+        "bad_entries": page["bad_entries"],
+    }
+    return [problem for problem, applies in found.items() if applies]
 
 
 def _table(folder, name):
@@ -335,7 +354,11 @@ def _new_row(key, at):
 
 
 def _pages(folder):
-    return sorted(run_statement("listing_page_audit", folder).to_pylist(), key=lambda p: p["run_ts"])
+    """The listing pages with their audit, oldest first."""
+    pages = {(p["run_ts"], p["source_name"]): p for p in _table(folder, "listing_pages")}
+    for audit in run_statement("listing_page_audit", folder).to_pylist():
+        pages[audit["run_ts"], audit["source_name"]] |= audit
+    return [pages[key] for key in sorted(pages)]
 
 
 def _downloads(folder):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept tabs, "NaN", "1d" and hexadecimal, so a pattern decides what a number is.
+# Spark's casts also accept tabs, "NaN", "1d" and hexadecimal, so patterns define a number.
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_DECIMAL = r"\A *+[+-]?+[0-9]{1,20}+\.?+[0-9]{0,20}+ *+\z"
 _ANY_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"

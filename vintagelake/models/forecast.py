@@ -53,7 +53,8 @@ def forecast_year(observations: DataFrame, test_year: Column) -> DataFrame:
 
 def held_out_errors(forecasts: DataFrame) -> DataFrame:
     """One row: the mean absolute errors, and the share of series where the forecast is better."""
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "baseline"))
+    actual = F.col("actual")
+    errors = (F.avg(F.abs(F.col(name) - actual)).alias(name) for name in ("forecast", "baseline"))
     per_series = forecasts.groupBy("series_id").agg(*errors)
     return per_series.agg(
         F.count("*").alias("series"),
@@ -83,8 +84,10 @@ def _examples(observations: DataFrame, test_year: Column) -> DataFrame:
         return total / (F.count(residual).over(series) + 1)
 
     cap = _OUTLIER_DEVIATIONS * F.avg(F.abs("residual")).over(series)
-    trend_line = F.regr_intercept(past, time).over(series) + F.regr_slope(past, time).over(series) * time
-    roughness = F.try_divide(F.avg(F.col("move") ** 2).over(series), 2 * F.var_pop("level").over(series))
+    slope = F.regr_slope(past, time).over(series)
+    trend_line = F.regr_intercept(past, time).over(series) + slope * time
+    variance = F.var_pop("level").over(series)
+    roughness = F.try_divide(F.avg(F.col("move") ** 2).over(series), 2 * variance)
     described = (
         observations.filter(is_quarterly())
         .select("*", F.posexplode(F.array(test_year, test_year - 1)).alias("back", "target_year"))
@@ -102,7 +105,7 @@ def _examples(observations: DataFrame, test_year: Column) -> DataFrame:
                 "step": F.avg(F.abs("move")).over(series),
                 "persistence": F.greatest(1 - roughness, F.lit(0.0)),
                 "season_shift": F.col("seasonal") - last_past(F.col("seasonal")),
-                "drift": F.regr_slope(past, time).over(series) * (time - last_past(time)),
+                "drift": slope * (time - last_past(time)),
                 "pull": F.percentile("level", 0.5).over(series) - last_past(F.col("level")),
             }
         )

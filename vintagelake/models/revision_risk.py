@@ -1,8 +1,8 @@
 """Which published quarterly values are likely to change in the next snapshot.
 
-A logistic regression reads a value's age, its footnotes and its record of earlier revisions. All
-are categories, so Spark first counts the examples per combination, and the iterative fit runs on
-those few weighted rows rather than on every observation.
+A logistic regression reads a value's age, its footnotes and its record of earlier revisions. Each
+has a limited number of classes, so Spark first counts the examples per combination of ``traits``.
+Fitting and scoring then run on those few weighted rows rather than on every observation.
 """
 
 from __future__ import annotations
@@ -20,70 +20,93 @@ from vintagelake.operators.joins import join_lookup
 from vintagelake.plans.datasets import OBSERVATION_KEY, QUARTERS, is_quarterly, quarter_index
 from vintagelake.sources.scratch import checkpointed
 
-_FEATURES = ["age", "footnote_codes", "just_revised", "revisions"]
 # Ages up to this many quarters are told apart exactly, and older ones by powers of two.
 _EXACT_AGES = 12
 _MANY_REVISIONS = 3
+_FOOTNOTE_CLASSES = 256
+_HASHED_FEATURES = 1 << 12
 _REGULARIZATION = 1e-5
 
 
-def score_held_out(snapshots: DataFrame) -> DataFrame:
+def describe(snapshots: DataFrame) -> DataFrame:
+    """Curated observations with their ``traits``, which are null unless the period is a quarter.
+
+    Traits look back along a key's snapshots; only ``seen_next`` and ``revised`` look ahead.
+    """
+    timeline = Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_ts")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clock, age = utc_clock("snapshot_ts"), F.col("age")
+    recent_age = F.when(age <= _EXACT_AGES, F.greatest(age, F.lit(-1)))
+    traits = F.struct(
+        recent_age.otherwise(_EXACT_AGES + F.floor(F.log2(age))).alias("age"),
+        F.pmod(F.xxhash64("footnote_codes"), F.lit(_FOOTNOTE_CLASSES)).alias("footnotes"),
+        "just_revised",
+        F.least(F.count_if("just_revised").over(so_far), F.lit(_MANY_REVISIONS)).alias("revisions"),
+    )
+    return snapshots.withColumns(
+        {
+            "age": F.year(clock) * len(QUARTERS) + F.quarter(clock) - 1 - quarter_index(),
+            "just_revised": F.lag("value").over(timeline) != F.col("value"),
+            "revised": F.lead("value").over(timeline) != F.col("value"),
+            "seen_next": F.lead("snapshot_ts").over(timeline),
+        }
+    ).select(
+        "snapshot_ts",
+        *OBSERVATION_KEY,
+        F.when(is_quarterly(), traits).alias("traits"),
+        "seen_next",
+        "revised",
+    )
+
+
+def score_held_out(described: DataFrame) -> DataFrame:
     """The ``risk`` of each value in the second latest snapshot, and whether it was ``revised``.
 
     The model is fitted on earlier snapshots only; the latest supplies nothing but the labels.
-    Fewer than three curated snapshots give no rows.
+    Fewer than three snapshots give no rows. ``described`` is read twice, so pass stored rows.
     """
-    rows = checkpointed(_with_features(snapshots))
-    schedule = checkpointed(calendar(rows, "snapshot_ts").drop("previous"))
-    dated = join_lookup(rows, schedule, ["snapshot_ts"], spread_by=OBSERVATION_KEY)
-    examples = dated.filter(is_quarterly() & (F.col("seen_next") == F.col("following")))
-
-    newest = schedule.select(F.unix_micros("snapshot_ts").alias("at")).orderBy(F.desc("at")).take(3)
+    cells = checkpointed(described.groupBy("snapshot_ts", "seen_next", "traits", "revised").count())
+    times = cells.select(F.unix_micros("snapshot_ts").alias("at")).distinct()
+    newest = times.orderBy(F.desc("at")).take(3)
     held_out_at = instant_of(newest[1].at if len(newest) == 3 else None)
-    training = examples.filter(F.col("snapshot_ts") < held_out_at)
-    held_out = examples.filter(F.col("snapshot_ts") == held_out_at)
-    return _fit_and_score(training, held_out).select(*OBSERVATION_KEY, "revised", "risk")
+
+    is_example = F.col("traits").isNotNull() & F.col("seen_next").isNotNull()
+    is_held_out = is_example & (F.col("snapshot_ts") == held_out_at)
+    steps = calendar(cells, "snapshot_ts").withColumnRenamed("following", "seen_next")
+    earlier = cells.filter(is_example & (F.col("snapshot_ts") < held_out_at))
+    training = earlier.join(steps, ["snapshot_ts", "seen_next"], "left_semi")
+
+    risks = _fit_and_score(training, cells.filter(is_held_out).select("traits").distinct())
+    scored = join_lookup(
+        described.filter(is_held_out), checkpointed(risks), ["traits"], spread_by=OBSERVATION_KEY
+    )
+    return scored.select(*OBSERVATION_KEY, "revised", "risk")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The exact area under the ROC curve, ties counting half; ``None`` unless both labels occur."""
     cells = checkpointed(scored.groupBy("risk", F.col("revised").cast("double")).count())
-    if cells.select("revised").distinct().count() < 2:
+    lowest, highest = cells.agg(F.min("revised"), F.max("revised")).first()
+    if lowest == highest:
         return None
     return BinaryClassificationEvaluator(
         rawPredictionCol="risk", labelCol="revised", weightCol="count", numBins=0
     ).evaluate(cells)
 
 
-def _with_features(snapshots: DataFrame) -> DataFrame:
-    """Features look back along a key's snapshots; only ``seen_next`` and the label look ahead."""
-    timeline = Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_ts")
-    clock = utc_clock("snapshot_ts")
-    age = F.year(clock) * len(QUARTERS) + F.quarter(clock) - 1 - quarter_index()
-    age_class = F.when(age <= _EXACT_AGES, F.greatest(age, F.lit(-1)))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return snapshots.select(
-        "snapshot_ts",
-        *OBSERVATION_KEY,
-        "footnote_codes",
-        age_class.otherwise(_EXACT_AGES + F.floor(F.log2(age))).alias("age"),
-        (F.lag("value").over(timeline) != F.col("value")).alias("just_revised"),
-        (F.lead("value").over(timeline) != F.col("value")).alias("revised"),
-        F.lead("snapshot_ts").over(timeline).alias("seen_next"),
-    ).withColumn("revisions", F.least(F.count_if("just_revised").over(so_far), F.lit(_MANY_REVISIONS)))
-
-
-def _fit_and_score(training: DataFrame, held_out: DataFrame) -> DataFrame:
+def _fit_and_score(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``risk`` of each of the ``wanted`` traits, learned from counted examples."""
     label = F.col("revised").cast("double").alias("label")
-    cells = checkpointed(training.groupBy(*_FEATURES, label).count())
-    labels = [row.label for row in cells.select("label").distinct().take(2)]
-    if len(labels) < 2:
-        return held_out.withColumn("risk", F.lit(labels[0] if labels else 0.5))
+    cells = checkpointed(training.groupBy("traits", label).agg(F.sum("count").alias("weight")))
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return wanted.withColumn("risk", F.lit(0.5 if lowest is None else lowest))
 
+    names = cells.schema["traits"].dataType.names
     hasher = FeatureHasher(
-        numFeatures=1 << 12, inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features"
+        numFeatures=_HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features"
     )
-    learner = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
-    model = learner.fit(hasher.transform(cells))
-    scored = model.transform(hasher.transform(held_out))
-    return scored.withColumn("risk", vector_to_array("probability")[1])
+    learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=1e-4)
+    model = learner.fit(hasher.transform(cells.select("traits.*", "label", "weight")))
+    scored = model.transform(hasher.transform(wanted.select("traits", "traits.*")))
+    return scored.select("traits", vector_to_array("probability")[1].alias("risk"))

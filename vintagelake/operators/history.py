@@ -59,21 +59,23 @@ def fold(
 ) -> DataFrame:
     """Turn snapshots into Type 2 rows, each valid over ``[start_at, end_at)``.
 
-    ``schedule`` is the snapshots' ``calendar``. ``open_rows`` are those of an earlier history, and
-    come back continued or closed. A change of a tracked column starts a new row, and absence ends
-    one; other columns take their latest value. A null or repeated key fails the job.
+    ``schedule`` is the ``calendar`` of the snapshots to fold; others are passed over. ``open_rows``
+    are those of an earlier history, and come back continued or closed. A change of a tracked
+    column starts a new row, and absence ends one; other columns take their latest value. A null or
+    repeated key fails the job.
 
     Every row holds from its snapshot until the next, and touching ranges with equal values are
     merged. That takes one shuffle by key, however many snapshots there are.
     """
     columns = [name for name in snapshots.columns if name != spec.version]
     ends = schedule.select(*spec.snapshot_key, F.col("following").alias("end_at"))
-    ranges = join_lookup(snapshots, ends, spec.snapshot_key, spread_by=spec.keys)
+    ranges = join_lookup(snapshots, ends, spec.snapshot_key, "inner", spread_by=spec.keys)
     ranges = ranges.withColumnRenamed(spec.version, "start_at")
     if open_rows is not None:
         first = schedule.groupBy(*spec.scope).agg(F.min(spec.version).alias("end_at"))
-        carried = with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
-        ranges = ranges.unionByName(carried)
+        ranges = ranges.unionByName(
+            with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
+        )
     return _merge_ranges(ranges, spec).select(*columns, "start_at", "end_at")
 
 
@@ -118,8 +120,9 @@ def _merge_ranges(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
         return earlier.isNotNull() & later.isNotNull() & same
 
     this = F.struct("start_at", "end_at", *spec.tracked)
-    invalid = has_null([*spec.row_key, "start_at"]) | (previous["start_at"] == start)
-    refusal = F.raise_error(F.concat(F.lit(INVALID_KEY_MESSAGE), F.to_json(F.struct(*spec.row_key))))
+    invalid = has_null(spec.keys) | (previous["start_at"] == start)
+    key_text = F.to_json(F.struct(*spec.row_key))
+    refusal = F.raise_error(F.concat(F.lit(INVALID_KEY_MESSAGE), key_text))
     boundaries = (
         with_neighbours(ranges, spec.row_key, "start_at", this, bucket)
         .select(

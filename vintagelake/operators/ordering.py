@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vintagelake.sources.scratch import checkpointed
@@ -46,6 +46,29 @@ def with_neighbours(
     ).drop("_bucket", "_first", "_last")
 
 
+def with_greatest_before(
+    rows: DataFrame, group: Sequence[str], order: str, value: Column, bucket: Column
+) -> DataFrame:
+    """Add ``greatest_before``: the greatest ``value`` in the earlier rows of a group, if any.
+
+    ``order`` and ``bucket`` are as in ``with_neighbours``. The first row of each bucket takes the
+    bucket's maximum to meet the other buckets, and brings theirs back.
+    """
+    piece, first = [*group, "_bucket"], F.col("_first")
+    whole_bucket = Window.partitionBy(*piece)
+    across_buckets = _earlier([*group, F.when(~first, F.col("_bucket"))], order)
+    greatest = F.greatest(
+        F.max(value).over(_earlier(piece, order)), F.max("_brought").over(whole_bucket)
+    )
+    return (
+        rows.withColumn("_bucket", bucket)
+        .withColumn("_first", F.row_number().over(whole_bucket.orderBy(order)) == 1)
+        .withColumn("_taken", F.max(value).over(whole_bucket))
+        .withColumn("_brought", F.when(first, F.max("_taken").over(across_buckets)))
+        .select(*rows.columns, greatest.alias("greatest_before"))
+    )
+
+
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``: each row's number within its group, from 1, in ascending ``order``.
 
@@ -56,7 +79,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     # Range bounds come from a sample, so they are fixed before anything is counted.
     ranged = checkpointed(ranged)
     piece = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier(group, "_range")
     offsets = (
         ranged.groupBy(*piece)
         .count()
@@ -103,3 +126,7 @@ def top_k_per_group(
         F.row_number().over(final.orderBy(*order)).alias("position"),
         F.sum("_heat_size").over(final).alias("group_size"),
     ).filter(F.col("position") <= k)
+
+
+def _earlier(group: Sequence[Column | str], order: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

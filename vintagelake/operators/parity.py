@@ -49,7 +49,8 @@ def compare(
         "alternate_minus_primary": _positive(-surplus),
     }
     summed = net.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in totals.items()))
-    return summed.withColumn("status", _status("primary_minus_alternate", "alternate_minus_primary"))
+    status = _status("primary_minus_alternate", "alternate_minus_primary")
+    return summed.withColumn("status", status)
 
 
 def compare_successive(snapshots: DataFrame, version: str) -> DataFrame:

@@ -12,6 +12,7 @@ from vintagelake.operators.joins import Lookup, join_lookup
 from vintagelake.operators.ordering import top_k, top_k_per_group
 from vintagelake.plans import gold
 from vintagelake.plans.datasets import OBSERVATION_KEY
+from vintagelake.sources.scratch import checkpointed
 
 MIN_CORRELATED_YEARS = 3
 
@@ -59,35 +60,41 @@ def top_best_years(best: DataFrame, k: int = 10) -> DataFrame:
 
 
 def sector_leaders(best: DataFrame, series: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` leading series of each sector and duration, since rates and levels don't compare."""
+    """The ``k`` leading series of each sector and duration: rates and levels do not compare."""
     group = ["sector_code", "duration_code"]
     grouped = best.join(series.select("series_id", *group).dropna(), "series_id")
     leaders = top_k_per_group(grouped, group, k, _best_first())
     return leaders.select(*group, "position", *best.columns, "group_size")
 
 
-def describe_observations(
-    observations: DataFrame, series: DataFrame, codes: Lookup, periods: DataFrame
-) -> DataFrame:
-    """Curated observations with their series label, period name and footnotes spelled out."""
+def footnote_texts(observations: DataFrame, codes: Lookup) -> DataFrame:
+    """Every distinct ``footnote_codes`` with a known code in it, and its ``footnote_text``."""
     footnotes = codes.part(F.col("code_list") == "footnote", "code", "code_text")
-    cited = observations.select(
-        *OBSERVATION_KEY,
-        "value",
-        F.posexplode_outer(F.split("footnote_codes", ",")).alias("place", "code"),
-    ).withColumn("code", F.trim("code"))
-    found = F.when(F.col("code_text").isNotNull(), F.struct("place", "code_text"))
-    texts = F.array_join(F.sort_array(F.collect_list(found))["code_text"], "; ")
-    annotated = (
-        join_lookup(cited, footnotes, ["code"], spread_by=OBSERVATION_KEY)
-        .groupBy(*OBSERVATION_KEY, "value")
-        .agg(F.nullif(texts, F.lit("")).alias("footnote_text"))
+    cited = (
+        observations.select("footnote_codes")
+        .distinct()
+        .select("*", F.posexplode(F.split("footnote_codes", ",")).alias("place", "code"))
+        .withColumn("code", F.trim("code"))
     )
-    names = periods.select("period", "period_name")
+    # A group holds the pieces of one string.
+    in_order = F.sort_array(F.collect_list(F.struct("place", "code_text")))
     return (
-        join_lookup(annotated, names, ["period"], spread_by=OBSERVATION_KEY)
-        .join(gold.series_labels(series, codes), "series_id", "left")
-        .select(*OBSERVATION_KEY, "value", "series_label", "period_name", "footnote_text")
+        join_lookup(cited, footnotes, ["code"], "inner", spread_by=["footnote_codes"])
+        .dropna(subset="code_text")
+        .groupBy("footnote_codes")
+        .agg(F.array_join(in_order["code_text"], "; ").alias("footnote_text"))
+    )
+
+
+def describe_observations(
+    observations: DataFrame, labels: DataFrame, periods: DataFrame, footnotes: DataFrame
+) -> DataFrame:
+    """Curated observations with their series label, period name and ``footnote_texts``."""
+    rows, names = observations, periods.select("period", "period_name")
+    for lookup, key in ((footnotes, "footnote_codes"), (names, "period")):
+        rows = join_lookup(rows, checkpointed(lookup), [key], spread_by=OBSERVATION_KEY)
+    return rows.join(labels, "series_id", "left").select(
+        *OBSERVATION_KEY, "value", "series_label", "period_name", "footnote_text"
     )
 
 

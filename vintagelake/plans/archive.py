@@ -53,5 +53,4 @@ def _served(downloads: DataFrame) -> DataFrame:
 
 
 def _land(lake: Lake, files: DataFrame, part: str) -> DataFrame:
-    with lake.table(RECEIPTS).next_version() as version:
-        return version.write(raw_files.land(files, lake.root), part)
+    return lake.table(RECEIPTS).append(raw_files.land(files, lake.root), part)

@@ -45,4 +45,4 @@ def record_metrics(lake: Lake, model: str, metrics: Mapping[str, float | None])
     )
     one_row = lake.spark.range(1, numPartitions=1)
     rows = one_row.select(F.lit(model).alias("model"), F.inline(F.array(*figures)))
-    lake.table(MODEL_METRICS).write(rows)
+    lake.table(MODEL_METRICS).append(rows)

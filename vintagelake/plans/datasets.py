@@ -81,9 +81,17 @@ PERIODS = Dataset(
 
 POPULATION = Dataset(
     "population",
-    fields=(Field("nation"), Field("nation_id"), Field("year", "int"), Field("population", "bigint")),
+    fields=(
+        Field("nation"),
+        Field("nation_id"),
+        Field("year", "int"),
+        Field("population", "bigint"),
+    ),
     keys=("nation", "year"),
-    rules=(*not_null("nation", "year", "population"), Rule("population_positive", "population > 0")),
+    rules=(
+        *not_null("nation", "year", "population"),
+        Rule("population_positive", "population > 0"),
+    ),
     prefer=("population",),
 )
 

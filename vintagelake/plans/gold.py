@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.operators.cleaning import keep_greatest, union_all
 from vintagelake.operators.joins import Lookup, join_lookup
-from vintagelake.operators.quality import is_valid, not_null
+from vintagelake.operators.quality import has_null, is_valid, not_null
 from vintagelake.plans.datasets import CODE_TEXT_COLUMNS, OBSERVATION_KEY, QUARTERS, is_quarterly
 from vintagelake.plans.silver import Silver
 from vintagelake.session import run_together
@@ -39,7 +39,7 @@ TABLES = {
 
 
 def national_population(population: DataFrame, nation: str = NATION) -> DataFrame:
-    """One nation's rows in any spelling, with one row per year so that joins never multiply."""
+    """One nation's valid rows in any spelling, with one per year so that joins never multiply."""
     spellings = population.filter(F.lower("nation") == nation.lower())
     return keep_greatest(spellings, ["year"], ["population", "nation"])
 
@@ -69,27 +69,33 @@ def series_labels(series: DataFrame, codes: Lookup, scope: Sequence[str] = ()) -
 
 
 def year_grid(
-    observations: DataFrame, periods: Sequence[str] = QUARTERS, scope: Sequence[str] = ()
+    observations: DataFrame,
+    periods: Sequence[str] = QUARTERS,
+    scope: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per series and year: a column per period, ``quarter_sum`` and ``quarter_count``.
 
     Rows need only be cleaned, not curated. A repeated period counts with its greatest value, the
     one that curation would keep, so a single hash aggregate both deduplicates and totals. Adding
     the four columns in order also makes the sum independent of how rows are partitioned.
+
+    Rows without a series or year fill no column, but do count in the further aggregates ``also``.
     """
-    cells = (F.max(F.when(F.col("period") == p, F.col("value"))).alias(p) for p in periods)
-    return (
-        observations.filter(F.col("period").isin(*periods))
-        .dropna(subset=["series_id", "year"])
-        .groupBy(*scope, "series_id", "year")
-        .agg(*cells)
-        .withColumns(
-            {
-                "quarter_sum": sum(F.coalesce(quarter, F.lit(0.0)) for quarter in QUARTERS),
-                "quarter_count": sum(F.isnotnull(quarter).cast("long") for quarter in QUARTERS),
-            }
-        )
-    )
+    value = F.when(~has_null(["series_id", "year"]), F.col("value"))
+    cells = (F.max(F.when(F.col("period") == name, value)).alias(name) for name in periods)
+    totals = {
+        "quarter_sum": sum(F.coalesce(quarter, F.lit(0.0)) for quarter in QUARTERS),
+        "quarter_count": sum(F.isnotnull(quarter).cast("long") for quarter in QUARTERS),
+    }
+    return observations.groupBy(*scope, "series_id", "year").agg(*cells, *also).withColumns(totals)
+
+
+def quarterly_values(observations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The curated quarterly values of cleaned rows, for a shuffle of one row per year, not four."""
+    key = [*scope, "series_id", "year"]
+    cells = year_grid(observations, scope=scope).unpivot(key, list(QUARTERS), "period", "value")
+    return cells.filter(F.col("value").isNotNull())
 
 
 def yearly_totals(observations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -129,11 +135,13 @@ def refresh(lake: Lake, silver: Silver, nation: str = NATION) -> None:
 
     def series_tables() -> None:
         labels = series_labels(silver.series, Lookup.measure(silver.codes))
-        yearly = store("series_yearly_stats", with_labels(yearly_totals(silver.observations), labels))
+        totals = with_labels(yearly_totals(silver.observations), labels)
+        yearly = store("series_yearly_stats", totals)
         store("series_best_year", best_years(yearly.drop(*LABEL_PARTS)))
 
     def population_tables() -> None:
-        national = store("national_population_yearly", national_population(silver.population, nation))
+        by_year = national_population(silver.population, nation)
+        national = store("national_population_yearly", by_year)
         store("population_analysis", population_analysis(silver.observations, national))
 
     run_together(lake.spark, [series_tables, population_tables])

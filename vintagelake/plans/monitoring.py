@@ -43,20 +43,23 @@ def duplicate_observation_keys(raw: DataFrame) -> DataFrame:
 
 def reconcile_layers(raw: DataFrame) -> DataFrame:
     """Per snapshot, where every raw row went: rejected, duplicate, quarterly or other period."""
-    curated = F.col("valid_rows") > 0
-    quarterly = curated & is_quarterly()
-    return (
-        OBSERVATIONS.survivors(raw)
-        .groupBy("snapshot_ts")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            F.sum(F.expr("raw_rows - valid_rows")).alias("rejected_rows"),
-            (F.sum("valid_rows") - F.count_if(curated)).alias("duplicate_rows"),
-            F.count_if(quarterly).alias("quarterly_rows"),
-            F.count_if(curated & ~is_quarterly()).alias("other_period_rows"),
-            F.count_distinct("series_id", F.when(quarterly, F.col("year"))).alias("series_years"),
-            F.sum(F.when(quarterly, F.col("value"))).alias("value_total"),
-        )
+    counts = (
+        F.count("*").alias("raw_rows"),
+        F.count_if(quality.is_valid(OBSERVATIONS.rules)).alias("valid_rows"),
+    )
+    # A year's quarters share a row of the grid, and every other period has one to itself.
+    cleaned = OBSERVATIONS.clean(raw).withColumn("other", F.when(~is_quarterly(), F.col("period")))
+    grid = gold.year_grid(cleaned, scope=["snapshot_ts", "other"], also=counts)
+    has_quarters, quarterly_rows = F.col("quarter_count") > 0, F.sum("quarter_count")
+    other_rows = F.count_if(F.col("other").isNotNull() & (F.col("valid_rows") > 0))
+    return grid.groupBy("snapshot_ts").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        (F.sum("raw_rows") - F.sum("valid_rows")).alias("rejected_rows"),
+        (F.sum("valid_rows") - quarterly_rows - other_rows).alias("duplicate_rows"),
+        quarterly_rows.alias("quarterly_rows"),
+        other_rows.alias("other_period_rows"),
+        F.count_if(has_quarters).alias("series_years"),
+        F.sum(F.when(has_quarters, F.col("quarter_sum"))).alias("value_total"),
     )
 
 

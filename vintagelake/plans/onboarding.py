@@ -52,9 +52,9 @@ _DELIVERY_KEY = (*OBJECT_KEY, "delivered_at")
 _TABLE_TYPES = {1: LastKnownTable, 2: HistoryTable}
 _AUDIT_SCHEMA = (
     "run_id string, started_at timestamp, finished_at timestamp, dataset string, format string, "
-    "history_type int, status string, error string, deliveries bigint, unreadable_deliveries bigint, "
-    "raw_rows bigint, rejected_rows bigint, curated_rows bigint, stored_rows bigint, "
-    "current_rows bigint, "
+    "history_type int, status string, error string, deliveries bigint, "
+    "unreadable_deliveries bigint, raw_rows bigint, rejected_rows bigint, curated_rows bigint, "
+    "stored_rows bigint, current_rows bigint, "
     "rules array<struct<rule_name: string, action: string, passed: bigint, failed: bigint>>"
 )
 
@@ -71,7 +71,8 @@ class DelimitedFormat:
         names = delimited.column_names(F.col("content"), self.delimiter)
         complete = F.size(F.array_except(F.lit(dataset.raw_columns), "_names")) == 0
         readable = delimited.is_usable_header(F.col("_names")) & complete
-        return deliveries.withColumn("_names", names).withColumn("readable", readable).drop("_names")
+        named = deliveries.withColumn("_names", names)
+        return named.withColumn("readable", readable).drop("_names")
 
     def rows(self, readable: DataFrame, dataset: Dataset) -> DataFrame:
         """One raw row per data line."""
@@ -136,7 +137,9 @@ def parse_config(text: str) -> list[SourceConfig]:
     return configs
 
 
-def collect_deliveries(downloads: DataFrame, responses: DataFrame, manifest: DataFrame) -> DataFrame:
+def collect_deliveries(
+    downloads: DataFrame, responses: DataFrame, manifest: DataFrame
+) -> DataFrame:
     """Downloads and responses in one shape, less the objects that the manifest calls removed."""
     shape = (*_DELIVERY_KEY, "delivery_id", "content")
     files = downloads.select(*OBJECT_KEY, "run_ts", F.lit(None).cast("long"), "content")
@@ -157,7 +160,7 @@ def load_sources(lake: Lake, configs: Sequence[SourceConfig], deliveries: DataFr
     run_id = uuid.uuid4().hex
     loads = (partial(_audited_load, lake, config, deliveries, run_id) for config in configs)
     entries = run_together(lake.spark, loads)
-    return lake.table(RUN_AUDIT).write(lake.spark.createDataFrame(entries, _AUDIT_SCHEMA))
+    return lake.table(RUN_AUDIT).append(lake.spark.createDataFrame(entries, _AUDIT_SCHEMA))
 
 
 def _source_config(
@@ -215,7 +218,8 @@ def _audited_load(lake: Lake, config: SourceConfig, deliveries: DataFrame, run_i
 def _load(lake: Lake, config: SourceConfig, deliveries: DataFrame) -> dict:
     """Load one source and return its counts."""
     dataset, table = config.dataset, config.table(lake)
-    chosen = F.col("source_name").rlike(config.sources) & F.col("source_object").rlike(config.objects)
+    chosen = F.col("source_name").rlike(config.sources)
+    chosen &= F.col("source_object").rlike(config.objects)
     with Staging(lake.spark) as staging:
         judged = config.format.judge(deliveries.filter(chosen), dataset)
         judged = staging.keep(keep_greatest(judged, _DELIVERY_KEY, ["readable", "delivery_id"]))

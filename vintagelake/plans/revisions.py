@@ -9,7 +9,7 @@ from vintagelake.functions.times import hour_number
 from vintagelake.operators.merge import apply_changes, find_changes
 from vintagelake.operators.ordering import with_neighbours
 from vintagelake.plans import gold
-from vintagelake.plans.datasets import OBSERVATION_KEY, is_quarterly
+from vintagelake.plans.datasets import OBSERVATION_KEY, QUARTERS
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.tables import Lake
 
@@ -35,6 +35,7 @@ def change_volume(snapshots: DataFrame) -> DataFrame:
     same_value = last["value"] == F.col("value")
     same_footnote = last["footnote_codes"].eqNullSafe(F.col("footnote_codes"))
     carry = F.struct("snapshot_ts", "value", "footnote_codes")
+    nearest = F.max(F.struct("since", *_KINDS_OF_MATCH))
     per_snapshot = (
         with_neighbours(snapshots, OBSERVATION_KEY, "snapshot_ts", carry)
         .groupBy("snapshot_ts", last["snapshot_ts"].alias("since"))
@@ -45,7 +46,7 @@ def change_volume(snapshots: DataFrame) -> DataFrame:
             F.count_if(same_value & same_footnote).alias("unchanged"),
         )
         .groupBy("snapshot_ts")
-        .agg(F.sum("rows").alias("rows"), F.max(F.struct("since", *_KINDS_OF_MATCH)).alias("nearest"))
+        .agg(F.sum("rows").alias("rows"), nearest.alias("nearest"))
     )
     size, hour = F.struct("snapshot_ts", "rows"), hour_number("snapshot_ts")
     adjacent = F.col("nearest.since") == last["snapshot_ts"]
@@ -60,16 +61,24 @@ def change_volume(snapshots: DataFrame) -> DataFrame:
 
 
 def revision_summary(snapshots: DataFrame) -> DataFrame:
-    """Per series, how many quarterly values were revised, and how far from first to last print."""
-    moved = F.max_by("value", "snapshot_ts") - F.min_by("value", "snapshot_ts")
+    """Per series, how many quarterly values were revised, and how far from first to last print.
+
+    Rows need only be cleaned, as for ``gold.year_grid``.
+    """
+
+    def course(quarter: str) -> Column:
+        printed_at = F.when(F.col(quarter).isNotNull(), F.col("snapshot_ts"))
+        moved = F.max_by(quarter, printed_at) - F.min_by(quarter, printed_at)
+        revised = F.min(quarter) != F.max(quarter)
+        return F.struct(F.round(moved, gold.DECIMALS).alias("revision"), revised.alias("revised"))
+
     distance = F.abs("revision")
     return (
-        snapshots.filter(is_quarterly())
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
-            F.round(moved, gold.DECIMALS).alias("revision"),
-            (F.min("value") != F.max("value")).alias("revised"),
-        )
+        gold.year_grid(snapshots, scope=["snapshot_ts"])
+        .groupBy("series_id", "year")
+        .agg(F.array(*map(course, QUARTERS)).alias("quarters"))
+        .select("series_id", F.inline("quarters"))
+        .filter(F.col("revised").isNotNull())
         .groupBy("series_id")
         .agg(
             F.count("*").alias("observation_count"),

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from vintagelake.errors import SnapshotError
 from vintagelake.functions.text import clean, to_whole_number
-from vintagelake.functions.times import instant_of
+from vintagelake.functions.times import hour_number, instant_of
 from vintagelake.operators.cleaning import union_all
 from vintagelake.operators.history import HistorySpec
 from vintagelake.operators.merge import upsert
+from vintagelake.operators.ordering import with_neighbours
 from vintagelake.plans import audit
 from vintagelake.plans.datasets import (
     CODE_LISTS,
@@ -30,7 +31,7 @@ from vintagelake.sources import feeds
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.scratch import Staging, checkpointed
-from vintagelake.sources.tables import Lake, Table
+from vintagelake.sources.tables import Lake
 
 OBSERVATION_QUALITY = "audit.observation_quality"
 REFERENCE_QUALITY = "audit.reference_quality"
@@ -78,8 +79,11 @@ def refresh(lake: Lake, bronze: Mapping[str, DataFrame], run_year: int) -> None:
         lake.table(f"silver.{name}").write(datasets[name].curate(replaced[name]))
 
     def record_quality() -> None:
-        profiles = (datasets[name].profile(raw) for name, raw in replaced.items())
-        _record(lake.table(REFERENCE_QUALITY), union_all(profiles), "dataset")
+        table = lake.table(REFERENCE_QUALITY)
+        profiles = union_all(datasets[name].profile(raw) for name, raw in replaced.items())
+        if table.exists():
+            profiles = upsert(table.read(), checkpointed(profiles), ["dataset"])
+        table.write(profiles)
         if SERIES.name in replaced:
             audit.report(lake, "malformed_base_years", malformed_base_years(replaced[SERIES.name]))
 
@@ -125,37 +129,48 @@ def observation_history(lake: Lake) -> HistoryTable:
     return HistoryTable(lake.table("silver.observations"), OBSERVATION_HISTORY)
 
 
-def extend_observation_history(lake: Lake, raw: DataFrame, allow_empty: bool = True) -> HistoryTable:
-    """Curate the snapshots in ``raw`` that are new, record their quality, and fold them in.
+def extend_observation_history(
+    lake: Lake, raw: DataFrame, allow_empty: bool = True
+) -> HistoryTable:
+    """Curate the snapshots in ``raw`` that are new, fold them in, and record their quality.
 
-    The raw rows are parsed and deduplicated once, for the rule tallies and the history alike.
+    The raw rows are parsed and deduplicated once, for the history and the rule tallies alike. The
+    tallies are committed last, so a snapshot that has them needs no further look.
     """
     history, raw = observation_history(lake), OBSERVATIONS.check(raw)
     if not allow_empty and OBSERVATIONS.valid(raw).isEmpty():
         raise SnapshotError("the snapshot is empty")
-    if history.table.exists():
-        # Of snapshots that were applied long ago, only the time column is read.
-        times = raw.select("snapshot_ts").distinct()
-        pending = times.join(history.applied(), "snapshot_ts", "left_anti")
-        earliest = pending.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
+    quality = lake.table(OBSERVATION_QUALITY)
+    seen = quality.read_or_empty("snapshot_ts timestamp")
+    if quality.exists():
+        # Of snapshots that were taken in long ago, only the time column is read.
+        unseen = raw.select("snapshot_ts").distinct().join(seen, "snapshot_ts", "left_anti")
+        earliest = unseen.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
         if earliest is None:
             return history
         raw = raw.filter(F.col("snapshot_ts") >= instant_of(earliest))
-    with Staging(lake.spark) as staging:
+    with Staging(lake.spark) as staging, quality.next_version() as version:
         survivors = staging.keep(OBSERVATIONS.survivors(raw))
-        _record(lake.table(OBSERVATION_QUALITY), OBSERVATIONS.summarize(survivors), "snapshot_ts")
-        history.apply(OBSERVATIONS.keep_valid(survivors), allow_empty=True)
+        tallies = OBSERVATIONS.summarize(survivors).join(seen, "snapshot_ts", "left_anti")
+        fold = partial(history.apply, OBSERVATIONS.keep_valid(survivors), allow_empty=True)
+        run_together(lake.spark, [fold, partial(version.append, tallies)])
     return history
 
 
 def extend_population_history(lake: Lake, responses: DataFrame) -> HistoryTable:
-    """Fold in each accepted response as a full snapshot of its own feed."""
-    judged = feeds.with_canonical_form(responses)
-    polls = feeds.accepted_polls(
-        judged.select(*feeds.POLL_KEY, "response_id", "verdict", "canonical_json")
-    )
-    snapshots = POPULATION.per(*feeds.POLL_KEY).curate(feeds.population_records(polls))
+    """Fold in each accepted response as a full snapshot of its own feed.
+
+    A payload that repeats the one before it changes nothing, so it is not even flattened. Only a
+    feed's last poll always counts, because it says how far the history reaches.
+    """
     history = HistoryTable(lake.table("silver.population_history"), POPULATION_HISTORY)
+    judged = feeds.with_canonical_form(responses).select(
+        *feeds.POLL_KEY, "response_id", "verdict", "content_hash", "canonical_json"
+    )
+    payload, hour = F.col("content_hash"), hour_number("fetched_at")
+    polls = with_neighbours(feeds.accepted_polls(judged), OBJECT_KEY, "fetched_at", payload, hour)
+    news = polls.filter(~payload.eqNullSafe(F.col("previous")) | F.col("following").isNull())
+    snapshots = POPULATION.per(*feeds.POLL_KEY).curate(feeds.population_records(news))
     with Staging(lake.spark) as staging:
         history.apply(staging.keep(snapshots.drop("nation_id")), allow_empty=True)
     return history
@@ -215,10 +230,3 @@ def malformed_base_years(raw_series: DataFrame) -> DataFrame:
     """The raw series whose base year is lost in curation although it is not blank or "-"."""
     base_year = SERIES.check(raw_series)["base_year"]
     return raw_series.filter((clean(base_year) != "-") & to_whole_number(base_year).isNull())
-
-
-def _record(table: Table, profiles: DataFrame, key: str) -> None:
-    """Store profiles, keeping the earlier ones whose key is not among them."""
-    if table.exists():
-        profiles = upsert(table.read(), checkpointed(profiles), [key])
-    table.write(profiles)

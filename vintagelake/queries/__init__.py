@@ -26,7 +26,17 @@ from vintagelake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_FAMILIES = (ingestion, manifests, loading, curation, history, analytics, checks, streams, predictions)
+_FAMILIES = (
+    ingestion,
+    manifests,
+    loading,
+    curation,
+    history,
+    analytics,
+    checks,
+    streams,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:

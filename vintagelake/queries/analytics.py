@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.plans import analysis, gold, serving, silver, validation
-from vintagelake.plans.datasets import PERIODS, POPULATION
+from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION
 from vintagelake.queries.context import Inputs
 from vintagelake.sources import feeds
 from vintagelake.sources.tables import Lake
@@ -81,8 +81,13 @@ def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFra
 def observations_described(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current observations with series label, period name and footnotes spelled out."""
     inputs = Inputs(spark, data_dir)
-    periods = PERIODS.curate(inputs.raw_periods)
-    return analysis.describe_observations(inputs.current(), inputs.series(), inputs.codes(), periods)
+    codes = inputs.codes()
+    return analysis.describe_observations(
+        inputs.current(),
+        labels=gold.series_labels(inputs.series(), codes),
+        periods=PERIODS.curate(inputs.raw_periods),
+        footnotes=analysis.footnote_texts(OBSERVATIONS.clean(inputs.latest_snapshot), codes),
+    )
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +96,15 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three answers as SQL views over stored gold, and read them as a dashboard does."""
+    """Publish the three answers as SQL views over stored gold, and read them like a dashboard."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    codes, population = silver.curate_codes(inputs.raw_codes), POPULATION.curate(inputs.raw_population)
-    gold.refresh(lake, silver.Silver(inputs.current(), inputs.series(), codes, population))
+    curated = silver.Silver(
+        observations=inputs.current_quarters(),
+        series=inputs.series(),
+        codes=silver.curate_codes(inputs.raw_codes),
+        population=POPULATION.curate(inputs.raw_population),
+    )
+    gold.refresh(lake, curated)
     serving.publish(lake)
     return serving.dashboard_metrics(spark)
 

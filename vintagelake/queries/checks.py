@@ -36,7 +36,7 @@ def approx_snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of current values per measure and kind of figure, for plausibility limits."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.value_quantiles(inputs.current(), inputs.series())
+    return monitoring.value_quantiles(inputs.current_quarters(), inputs.series())
 
 
 def quarter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing quarters inside each series, which make yearly totals partial."""
-    return monitoring.series_gaps(OBSERVATIONS.curate(Inputs(spark, data_dir).latest_snapshot))
+    return monitoring.series_gaps(Inputs(spark, data_dir).current_quarters("snapshot_ts"))

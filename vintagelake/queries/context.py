@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,21 @@ from vintagelake.operators.joins import Lookup
 from vintagelake.plans import gold, silver
 from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES
 from vintagelake.plans.manifest import open_manifest
-from vintagelake.plans.onboarding import collect_deliveries
+from vintagelake.plans.onboarding import SourceConfig, collect_deliveries, parse_config
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import read_input
+from vintagelake.sources.scratch import checkpointed
 from vintagelake.sources.tables import Lake
 
 # The queries judge plausibility as of this year rather than by the clock, so results repeat.
 RUN_YEAR = 2025
 
 
+def configured_sources() -> list[SourceConfig]:
+    """The sources described in this package's ``sources.toml``."""
+    return parse_config((files(__package__) / "sources.toml").read_text("utf-8"))
+
+
 def _input(name: str) -> cached_property:
     return cached_property(lambda self: read_input(self.spark, self.data_dir, name))
 
@@ -55,17 +62,21 @@ class Inputs:
         """The curated observations of the latest snapshot, without its time."""
         return OBSERVATIONS.per().curate(self.latest_snapshot)
 
+    def current_quarters(self, *scope: str) -> DataFrame:
+        """Just the quarterly values of ``current``, which are cheaper to get."""
+        return gold.quarterly_values(OBSERVATIONS.clean(self.latest_snapshot), scope)
+
     def series(self) -> DataFrame:
         """The curated series descriptions."""
         return SERIES.curate(self.raw_series)
 
     def codes(self) -> Lookup:
         """The curated code lists, weighed for joining."""
-        return Lookup.measure(silver.curate_codes(self.raw_codes))
+        return Lookup.measure(checkpointed(silver.curate_codes(self.raw_codes)))
 
     def national_population(self) -> DataFrame:
         """One population per year."""
-        return gold.national_population(POPULATION.curate(self.raw_population))
+        return gold.national_population(POPULATION.valid(self.raw_population))
 
     def yearly_totals(self) -> DataFrame:
         """The latest snapshot's totals per series and year."""
@@ -73,7 +84,7 @@ class Inputs:
 
     def population_analysis(self) -> DataFrame:
         """The current quarterly observations beside the national population."""
-        return gold.population_analysis(self.current(), self.national_population())
+        return gold.population_analysis(self.current_quarters(), self.national_population())
 
     def raw_tables(self, without: str | None = None) -> dict[str, DataFrame]:
         """The raw tables by the name of their silver table, less one that is not wanted."""
@@ -97,9 +108,12 @@ class Inputs:
         return lake
 
     def lake_with_gold(self) -> Lake:
-        """A new lake with silver and gold refreshed from the folder's raw tables."""
-        lake = Lake.scratch(self.spark)
-        silver.refresh(lake, self.raw_tables(without=PERIODS.name), RUN_YEAR)
+        """A new lake with gold, and with as much of silver as gold reads.
+
+        Gold sees only open history rows, and those are the rows of the latest snapshot.
+        """
+        lake, raw_tables = Lake.scratch(self.spark), self.raw_tables(without=PERIODS.name)
+        silver.refresh(lake, raw_tables | {OBSERVATIONS.name: self.latest_snapshot}, RUN_YEAR)
         gold.refresh(lake, silver.Silver.read(lake))
         return lake
 

@@ -58,7 +58,8 @@ def snapshot_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each series' first published values were later revised."""
-    return revisions.revision_summary(Inputs(spark, data_dir).snapshots())
+    raw = Inputs(spark, data_dir).raw_observations
+    return revisions.revision_summary(OBSERVATIONS.clean(raw))
 
 
 def best_year_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

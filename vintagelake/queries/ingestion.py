@@ -45,15 +45,7 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_change_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged object, whether its bytes need a new raw version, judged by their hash."""
     inputs = Inputs(spark, data_dir)
-    flagged = _changes(inputs).filter(change_detection.needs_download())
-    return change_detection.decide(flagged, inputs.served_files).select(
-        *RUN_KEY,
-        "source_object",
-        "change_type",
-        "content_hash",
-        F.col("stored.content_hash").alias("stored_hash"),
-        "action",
-    )
+    return change_detection.decide(_changes(inputs), inputs.served_files)
 
 
 def missed_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +75,14 @@ def ingest_directory_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_versions_landed(manifest, directory_ingestion.receipts(lake))
 
 
+def directory_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the backfill: which runs would be aborted, why, and over which download."""
+    inputs = Inputs(spark, data_dir)
+    return directory_ingestion.rehearse(
+        inputs.listing_pages, inputs.served_files, inputs.ingestion_manifest
+    )
+
+
 def json_envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every API response, and the number of records in the accepted ones."""
     judged = feeds.with_verdict(Inputs(spark, data_dir).api_responses)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from vintagelake.functions.times import utc_year
 from vintagelake.models import forecast, revision_risk
 from vintagelake.plans import audit
-from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries.context import Inputs
+from vintagelake.sources.scratch import Staging
 from vintagelake.sources.tables import Lake
 
 
 def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk that each value of the second latest snapshot gets revised."""
     lake = Lake.scratch(spark)
-    scored = revision_risk.score_held_out(Inputs(spark, data_dir).snapshots())
-    stored = lake.table("gold.revision_risk").write(scored)
+    with Staging(spark) as staging:
+        described = staging.keep(revision_risk.describe(Inputs(spark, data_dir).snapshots()))
+        stored = lake.table("gold.revision_risk").write(revision_risk.score_held_out(described))
     metrics = {"area_under_roc": revision_risk.area_under_roc(stored)}
     audit.record_metrics(lake, "revision_risk", metrics)
     return stored
@@ -24,7 +25,7 @@ def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' forecast for the year before the latest snapshot, beside what happened."""
-    current = OBSERVATIONS.curate(Inputs(spark, data_dir).latest_snapshot)
+    current = Inputs(spark, data_dir).current_quarters("snapshot_ts")
     forecasts = forecast.forecast_year(current, utc_year("snapshot_ts") - 1)
     metrics = forecast.held_out_errors(forecasts).first().asDict()
     audit.record_metrics(Lake.scratch(spark), "series_forecast", metrics)

@@ -18,7 +18,8 @@ from vintagelake.streaming import feed_health, files, inbox, manifest_updates, s
 def stream_observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation history, extended by each snapshot once it has arrived completely."""
     raw, lake = Inputs(spark, data_dir).raw_observations, Lake.scratch(spark)
-    return _replay(lake, raw, "snapshot_ts", snapshots.follow_snapshots, snapshots.deliver_snapshots)
+    follow, deliver = snapshots.follow_snapshots, snapshots.deliver_snapshots
+    return _replay(lake, raw, "snapshot_ts", follow, deliver)
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from vintagelake.errors import InvalidKeysError, SnapshotError
 from vintagelake.operators import history
 from vintagelake.operators.cleaning import require_columns
 from vintagelake.operators.history import HistorySpec
-from vintagelake.operators.joins import join_lookup, with_group_values
-from vintagelake.sources.scratch import Staging
+from vintagelake.operators.quality import has_null
+from vintagelake.sources.scratch import Staging, checkpointed
 from vintagelake.sources.tables import Table
 
 _OPEN = "open"
@@ -32,7 +32,8 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """All rows, open and closed."""
-        return self.current().unionByName(self.table.read_log(_CLOSED))
+        version = self.table.latest()
+        return version.read(_OPEN).unionByName(version.read(_CLOSED))
 
     def current(self) -> DataFrame:
         """The open rows, which equal the latest snapshot of every scope."""
@@ -51,7 +52,7 @@ class HistoryTable:
 
     def applied(self) -> DataFrame:
         """One row per snapshot that the table has taken in."""
-        return self.table.read_log(_SNAPSHOTS).select(*self.spec.snapshot_key)
+        return self.table.read(_SNAPSHOTS)
 
     def apply(self, snapshots: DataFrame, allow_empty: bool = False) -> None:
         """Fold in any number of complete snapshots, as one commit.
@@ -62,39 +63,54 @@ class HistoryTable:
 
         ``snapshots`` is read more than once, so pass rows that are stored or staged.
         """
-        spec, stored = self.spec, self.table.exists()
+        spec = self.spec
         require_columns(snapshots, [*spec.row_key, *spec.tracked, spec.version], "the snapshot")
         _refuse_empty(snapshots, allow_empty)
-        if stored:
-            applied, key = self.applied(), spec.snapshot_key
-            pending = join_lookup(snapshots, applied, key, "left_anti", spread_by=spec.keys)
-            snapshots = pending.select(*snapshots.columns)
-        if not stored or not snapshots.isEmpty():
-            self._commit(snapshots, stored)
-
-    def _commit(self, pending: DataFrame, stored: bool) -> None:
-        spec = self.spec
-        with self.table.next_version() as version:
-            schedule = history.calendar(pending, spec.version, spec.scope)
-            schedule = version.write(schedule, _SNAPSHOTS)
-            if stored:
-                self._refuse_older(schedule)
-            rows = history.fold(pending, schedule, spec, self.current() if stored else None)
-            state = F.when(F.col("end_at").isNull(), _OPEN).otherwise(_CLOSED)
-            try:
-                version.write_apart(rows, state, [_OPEN, _CLOSED])
-            except SparkRuntimeException as error:
-                if history.INVALID_KEY_MESSAGE not in str(error):
-                    raise
-                raise InvalidKeysError(error.getMessageParameters()["errorMessage"]) from error
-
-    def _refuse_older(self, schedule: DataFrame) -> None:
-        scope, version = self.spec.scope, self.spec.version
-        reached = self.applied().groupBy(*scope).agg(F.max(version).alias("history_reaches"))
-        firsts = schedule.filter(F.col("previous").isNull()).select(*scope, version)
-        compared = with_group_values(firsts, reached, scope, spread_by=[version])
-        if older := compared.filter(F.col(version) < F.col("history_reaches")).first():
-            raise SnapshotError(f"a snapshot is older than the stored history: {older.asDict()}")
+        delivered = snapshots.select(*spec.snapshot_key).distinct()
+        open_rows = self.current() if self.table.exists() else None
+        applied = delivered.limit(0) if open_rows is None else self.applied()
+        new = delivered.join(applied, spec.snapshot_key, "left_anti")
+        schedule = checkpointed(history.calendar(new, spec.version, spec.scope))
+        if self._count_in_order(schedule, applied) or open_rows is None:
+            self._commit(history.fold(snapshots, schedule, spec, open_rows), schedule)
+
+    def _count_in_order(self, schedule: DataFrame, applied: DataFrame) -> int:
+        """Count the scheduled snapshots, refusing any that has no place after the applied ones."""
+        key, version = self.spec.snapshot_key, F.col(self.spec.version)
+        new, unnamed = F.col("new"), has_null(key)
+        per_scope = (
+            schedule.select(*key, F.lit(True).alias("new"))
+            .unionByName(applied.withColumn("new", F.lit(False)))
+            .groupBy(*self.spec.scope)
+            .agg(
+                F.count_if(new).alias("scheduled"),
+                F.count_if(unnamed).alias("unnamed"),
+                F.min(F.when(new, version)).alias("snapshot"),
+                F.max(F.when(~new, version)).alias("history_reaches"),
+            )
+        )
+        example = F.to_json(F.struct(*self.spec.scope, "snapshot", "history_reaches"))
+        found = per_scope.agg(
+            F.sum("scheduled").alias("scheduled"),
+            F.sum("unnamed").alias("unnamed"),
+            F.min(F.when(F.col("snapshot") < F.col("history_reaches"), example)).alias("older"),
+        ).first()
+        if found.unnamed:
+            raise InvalidKeysError(f"a snapshot has a null in {key}")
+        if found.older:
+            raise SnapshotError(f"a snapshot is older than the stored history: {found.older}")
+        return found.scheduled or 0
+
+    def _commit(self, rows: DataFrame, schedule: DataFrame) -> None:
+        state = F.when(F.col("end_at").isNull(), _OPEN).otherwise(_CLOSED)
+        try:
+            with self.table.next_version() as version:
+                version.write_apart(rows, state, replace=[_OPEN], append=[_CLOSED])
+                version.append(schedule.select(*self.spec.snapshot_key), _SNAPSHOTS)
+        except SparkRuntimeException as error:
+            if history.INVALID_KEY_MESSAGE not in str(error):
+                raise
+            raise InvalidKeysError(error.getMessageParameters()["errorMessage"]) from error
 
 
 class LastKnownTable:

@@ -41,8 +41,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class Version:
     """One folder of a table, with the notes that its writer left.
 
-    ``parts`` covers earlier versions too: it gives each part's schema and the numbers of all
-    versions that hold it. So a reader needs only the newest marker, however old the table is.
+    ``parts`` gives each part's schema and the numbers of the versions that hold its rows: one for
+    a part that is replaced, many for a log. So a reader needs only the newest marker.
     """
 
     table: Table
@@ -51,30 +51,36 @@ class Version:
     parts: dict
 
     def locations(self, part: str = ROWS) -> list[str]:
-        """The Parquet folders of a part up to this version, oldest first."""
+        """The Parquet folders that make up a part, oldest first."""
         if part not in self.parts:
             raise MissingTableError(f"no {part} have been stored at {self.table.uri}")
         return [f"{self.table.uri}/{_name(n)}/part={part}" for n in self.parts[part]["versions"]]
 
     def read(self, part: str = ROWS) -> DataFrame:
-        """A part as it was last written."""
-        return self._scan(part, self.locations(part)[-1:])
-
-    def read_log(self, part: str = ROWS) -> DataFrame:
-        """Everything that has ever been written to a part."""
+        """A part as of this version."""
         return self._scan(part, self.locations(part))
 
     def write(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
-        """Store a part and return it as read back."""
-        self._register(part, rows)
-        rows.write.parquet(self.locations(part)[-1])
-        return self.read(part)
+        """Replace a part by ``rows``, and return them as read back."""
+        self.parts.pop(part, None)
+        return self.append(rows, part)
 
-    def write_apart(self, rows: DataFrame, part_of: Column, parts: Sequence[str]) -> None:
-        """Store each row in the one of ``parts`` that ``part_of`` names, in a single pass."""
+    def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
+        """Add ``rows`` to a part, and return just them as read back."""
+        self._register(part, rows)
+        location = self.locations(part)[-1]
+        rows.write.parquet(location)
+        return self._scan(part, [location])
+
+    def write_apart(
+        self, rows: DataFrame, part_of: Column, replace: Sequence[str], append: Sequence[str] = ()
+    ) -> None:
+        """Store each row in the part that ``part_of`` names, in a single pass."""
         folder = Folder(self.table.spark, f"{self.table.uri}/{_name(self.number)}")
         rows.withColumn("part", part_of).write.parquet(folder.uri, "append", partitionBy="part")
-        for part in parts:
+        for part in replace:
+            self.parts.pop(part, None)
+        for part in (*replace, *append):
             folder.make(f"part={part}")
             self._register(part, rows)
 
@@ -106,25 +112,25 @@ class Table:
         raise MissingTableError(f"no table has been stored at {self.uri}")
 
     def read(self, part: str = ROWS) -> DataFrame:
-        """The current state: a part as it was last committed."""
+        """A part as of the newest commit."""
         return self.latest().read(part)
 
-    def read_log(self, part: str = ROWS, schema: str | None = None) -> DataFrame:
-        """Everything that all committed versions have added to a part.
-
-        With a ``schema``, just its columns are read, and a log never written to is empty.
-        """
-        if schema is None:
-            return self.latest().read_log(part)
+    def read_or_empty(self, schema: str, part: str = ROWS) -> DataFrame:
+        """The columns of ``schema`` from a part, or no rows if it has never been written."""
         version, nothing = self._newest_committed(self._numbers()), no_rows(self.spark, schema)
         written = version is not None and part in version.parts
-        return version.read_log(part).select(*nothing.columns) if written else nothing
+        return version.read(part).select(*nothing.columns) if written else nothing
 
     def write(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Commit ``rows`` as the next version and return them as read back."""
+        """Replace the table's rows in one commit, and return them as read back."""
         with self.next_version(**notes) as version:
             return version.write(rows)
 
+    def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
+        """Add ``rows`` in one commit, and return just them as read back."""
+        with self.next_version() as version:
+            return version.append(rows, part)
+
     @contextmanager
     def next_version(self, **notes: object) -> Iterator[Version]:
         """Open the next version; it is committed only if the ``with`` block ends normally."""

@@ -14,8 +14,8 @@ from vintagelake.functions.times import utc_day_start
 from vintagelake.sources import feeds
 from vintagelake.sources.inputs import API_RESPONSES_SCHEMA
 from vintagelake.sources.scratch import Staging
-from vintagelake.sources.tables import Lake, no_rows
-from vintagelake.streaming.inbox import FILES_PER_BATCH, drain, read_inbox
+from vintagelake.sources.tables import Lake
+from vintagelake.streaming.inbox import FILES_PER_BATCH, drain_batches, read_inbox
 
 FEED_HEALTH = "audit.feed_health"
 
@@ -30,15 +30,13 @@ _COUNTED_SCHEMA = "day bigint, response_id bigint"
 def follow_responses(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Count all newly arrived responses, and return the stored counts."""
     responses = read_inbox(lake.spark, inbox, API_RESPONSES_SCHEMA, files_per_batch)
-    writer = responses.writeStream.foreachBatch(lambda batch, _: count_batch(lake, batch))
-    drain(writer, lake, "feed_health")
+    drain_batches(responses, lambda batch: count_batch(lake, batch), lake, "feed_health")
     return read_counts(lake)
 
 
 def read_counts(lake: Lake) -> DataFrame:
     """Responses, records and body bytes per UTC day and verdict."""
-    table = lake.table(FEED_HEALTH)
-    return table.read() if table.exists() else no_rows(lake.spark, _COUNTS_SCHEMA)
+    return lake.table(FEED_HEALTH).read_or_empty(_COUNTS_SCHEMA)
 
 
 def count_batch(lake: Lake, batch: DataFrame) -> None:
@@ -58,9 +56,9 @@ def count_batch(lake: Lake, batch: DataFrame) -> None:
     with Staging(lake.spark) as staging, table.next_version() as version:
         arrived = staging.keep(judged.distinct())
         first, last = arrived.agg(F.min(day), F.max(day)).first()
-        counted = table.read_log(_COUNTED, _COUNTED_SCHEMA).filter(day.between(first, last))
+        counted = table.read_or_empty(_COUNTED_SCHEMA, _COUNTED).filter(day.between(first, last))
         new = arrived.join(counted, "response_id", "left_anti")
-        version.write(new.select("day", "response_id"), _COUNTED)
+        version.append(new.select("day", "response_id"), _COUNTED)
         additions = new.select(F.timestamp_seconds(day).alias("day_start"), "verdict", *measures)
         combined = read_counts(lake).unionByName(additions).groupBy("day_start", "verdict")
         version.write(combined.agg(*(F.sum(name).alias(name) for name in measures)))

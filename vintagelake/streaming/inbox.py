@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vintagelake.errors import DataError
 from vintagelake.functions.times import instant_of
 from vintagelake.sources.tables import Lake
 
@@ -18,7 +21,8 @@ def read_inbox(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
 
 
 def drain(writer: DataStreamWriter, lake: Lake, job: str) -> None:
@@ -31,6 +35,30 @@ def drain(writer: DataStreamWriter, lake: Lake, job: str) -> None:
         query.stop()
 
 
+def drain_batches(
+    stream: DataFrame, handle: Callable[[DataFrame], None], lake: Lake, job: str
+) -> None:
+    """Like ``drain``, with every batch given to ``handle``, which must cope with a replay.
+
+    Spark would report data that ``handle`` refuses as a failed stream, so that error is passed on.
+    """
+    refusals = []
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        try:
+            handle(batch)
+        except DataError as refusal:
+            refusals.append(refusal)
+            raise
+
+    try:
+        drain(stream.writeStream.foreachBatch(handle_batch), lake, job)
+    except StreamingQueryException as failure:
+        if refusals:
+            raise refusals[0] from failure
+        raise
+
+
 def deliver(rows: DataFrame, inbox: str) -> None:
     """Add rows to an inbox as new Parquet files."""
     rows.write.mode("append").parquet(inbox)

@@ -10,15 +10,14 @@ from vintagelake.plans.manifest import open_manifest, read_manifest
 from vintagelake.sources.inputs import MANIFEST_COLUMNS, MANIFEST_UPDATES_SCHEMA, OBJECT_KEY
 from vintagelake.sources.scratch import Staging
 from vintagelake.sources.tables import Lake
-from vintagelake.streaming.inbox import FILES_PER_BATCH, drain, read_inbox
+from vintagelake.streaming.inbox import FILES_PER_BATCH, drain_batches, read_inbox
 
 
 def follow_updates(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge all newly arrived records, and return the stored manifest."""
     open_manifest(lake)
     updates = read_inbox(lake.spark, inbox, MANIFEST_UPDATES_SCHEMA, files_per_batch)
-    writer = updates.writeStream.foreachBatch(lambda batch, _: merge_batch(lake, batch))
-    drain(writer, lake, "manifest_updates")
+    drain_batches(updates, lambda batch: merge_batch(lake, batch), lake, "manifest_updates")
     return read_manifest(lake)
 
 

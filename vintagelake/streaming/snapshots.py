@@ -16,7 +16,7 @@ from vintagelake.plans import silver
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.sources.inputs import RAW_OBSERVATIONS_SCHEMA
 from vintagelake.sources.tables import Lake, no_rows
-from vintagelake.streaming.inbox import FILES_PER_BATCH, deliver, drain, read_inbox
+from vintagelake.streaming.inbox import FILES_PER_BATCH, deliver, drain_batches, read_inbox
 
 _MARKER_SCHEMA = "snapshot_ts timestamp, row_count bigint"
 
@@ -42,8 +42,7 @@ def deliver_snapshots(raw: DataFrame, inbox: str) -> None:
 def follow_snapshots(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Fold all newly completed snapshots into ``silver.observations``, and return that table."""
     markers = read_inbox(lake.spark, f"{inbox}/complete", _MARKER_SCHEMA, files_per_batch)
-    writer = markers.writeStream.foreachBatch(lambda batch, _: apply_announced(lake, inbox, batch))
-    drain(writer, lake, "observation_history")
+    drain_batches(markers, lambda batch: apply_announced(lake, inbox, batch), lake, "snapshots")
     history = silver.observation_history(lake)
     if not history.table.exists():
         silver.extend_observation_history(lake, no_rows(lake.spark, RAW_OBSERVATIONS_SCHEMA))
@@ -69,5 +68,5 @@ def apply_announced(lake: Lake, inbox: str, batch: DataFrame) -> None:
     folders = (f"{inbox}/rows/snapshot={micros}" for micros in announced)
     raw = spark.read.schema(RAW_OBSERVATIONS_SCHEMA).parquet(*folders)
     if (found := raw.count()) < (expected := sum(announced.values())):
-        raise SnapshotError(f"{expected} rows were announced in {inbox}, but only {found} are there")
+        raise SnapshotError(f"only {found} of {expected} announced rows are in {inbox}")
     silver.extend_observation_history(lake, raw)
