@@ -29,7 +29,7 @@ _TYPES = {
 _SERIES_IDS = ["PRS00000001", "PRS00000001  ", " PRS00000001", "PRB", "PRC", "prb", "XXé", "PR "]
 _ODD_YEARS = [" 2015 ", "+2016", "02014", "2020.0", "1800", "2999", "-4", "99999999999", "2014\t"]
 _ODD_PERIODS = ["q01", " Q02 ", "Q1", "Q001", "M01", "Q06", "Q01\n"]
-_VALUES = ["1", "1.0", " 2.5", "-3", "0.1", "0.2", "0.3", "+1.5", "1500E-3", "-0.0", "0", ".5", "4."]
+_VALUES = "1,1.0, 2.5,-3,0.1,0.2,0.3,+1.5,1500E-3,-0.0,0,.5,4.".split(",")
 _BAD_VALUES = ["-", "NaN", "Infinity", "1,204.5", "1e999", "0x10", "1d", "1.5\n", "١"]
 _FOOTNOTES = [None, None, None, " ", "R", "R ", "r", "R,E", "E, R,R", "Z", ","]
 _CODES = ["03", "3", " 03", "a", "A"]
@@ -117,7 +117,8 @@ def _series(draw):
 
 
 def _code(draw):
-    return [draw.mostly([*_CODES, "R", "E"]), draw.mostly(["Zinc", " ash ", "Été", "\U0001d400", "￮"])]
+    texts = ["Zinc", " ash ", "Été", "\U0001d400", "￮"]
+    return [draw.mostly([*_CODES, "R", "E"]), draw.mostly(texts)]
 
 
 def _codes(draw):
@@ -197,12 +198,14 @@ def _directories(draw):
 
 
 def _feeds(draw):
+    odd_years, odd_counts = ["+2013", " 2013", 2**31, True, "2e3"], [2**63, 1e30, -0.5, "n/a", {}]
+
     def record():
         fields = {
             "Nation": draw.mostly(_NATIONS, [None, 7, ["x"], ""]),
             "Nation ID": draw.mostly(["US", " us"], [None, True]),
-            "Year": draw.mostly([2013, 2014, "2015", 2017.9], ["+2013", " 2013", 2**31, True, "2e3"]),
-            "Population": draw.mostly([100, 250.7, "0300", 2**63 - 1], [2**63, 1e30, -0.5, "n/a", {}]),
+            "Year": draw.mostly([2013, 2014, "2015", 2017.9], odd_years),
+            "Population": draw.mostly([100, 250.7, "0300", 2**63 - 1], odd_counts),
             "year": 1999,
         }
         return draw.mostly([dict(draw.sample(sorted(fields.items()), 5))], [None, "x", {}], 0.1)
@@ -223,7 +226,8 @@ def _feeds(draw):
                     "source_name": source,
                     "source_object": "population.json",
                     "source_url": f"https://feeds.example/{draw.randrange(3)}",
-                    "fetched_at": day(draw.choice([3, 3.99, 4, 8])) + timedelta(minutes=draw.randrange(4)),
+                    "fetched_at": day(draw.choice([3, 3.99, 4, 8]))
+                    + timedelta(minutes=draw.randrange(4)),
                     "body": body,
                 }
             )

@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from tests import awkward_tables
 from vintagelake import Lake, build_session
 
 
@@ -20,6 +21,9 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "4g",
+            # Plans over a few rows end before the optimizing compiler or re-planning pay off.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+            "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -37,6 +41,12 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A small folder of input tables that are full of odd rows."""
+    return awkward_tables.write_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vintagelake.operators import joins
 from vintagelake.queries import sql
@@ -19,8 +21,8 @@ AS_IF_LARGE = {
     joins.BROADCAST_BYTES_SETTING: "-1",
     joins.HOT_KEY_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def day(number: float) -> datetime:
@@ -28,6 +30,13 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number - 1)
 
 
+def frame(spark, schema: str, rows) -> DataFrame:
+    """Tuples, or dicts that may leave out null columns, as a DataFrame."""
+    struct = StructType.fromDDL(schema)
+    named = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
