@@ -165,6 +165,18 @@ def schema_drift(folder):
     ]
 
 
+def row_count_alerts(folder):
+    timelines = defaultdict(list)
+    for file in filter(_is_tabular, _downloads(folder)):
+        timelines[_key(file)].append((file["run_ts"], len(_lines(file["content"])[1:])))
+    return [
+        (*key, now, new, then, old, "grew" if new > old else "shrank")
+        for key, timeline in timelines.items()
+        for (then, old), (now, new) in pairwise(timeline)
+        if 2 * max(old, new) > 3 * min(old, new)
+    ]
+
+
 def data_file_scan(folder):
     latest = {_key(file): file for file in _downloads(folder)}
     return [

@@ -41,9 +41,9 @@ def test_slugs_are_stable(spark):
 def test_times_are_read_in_utc_whatever_the_session_zone(spark):
     def readings(instant):
         return F.struct(
-            times.utc_year(instant).alias("year"),
+            times.utc_year("given").alias("year"),
             times.utc_stamp(instant).alias("stamp"),
-            times.utc_day_start(instant).alias("day"),
+            times.utc_day_start("given").alias("day"),
         )
 
     cases = {

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import files_under, frame, local_path, rows_of
+from tests.helpers import day, files_under, frame, local_path, rows_of
 from vintagelake.errors import MissingTableError
+from vintagelake.plans import archive
 from vintagelake.sources import delimited, plain_files, raw_files, scratch
 from vintagelake.sources.file_io import RawStore
 
@@ -100,6 +101,23 @@ def test_large_file_is_parsed_by_several_tasks(spark, lake):
     assert len({task for _, task in rows}) > 1
 
 
+def test_mirrored_files_are_archived_and_later_damage_is_found(spark, lake, tmp_path):
+    mirror = tmp_path / "mirror"
+    mirror.mkdir()
+    for name in ("intact", "altered"):
+        (mirror / name).write_bytes(b"\xff" + name.encode())
+    downloads = plain_files.read_mirror(spark, str(mirror), "a", day(1))
+    receipts = archive.land_changed_versions(lake, downloads)
+    paths = dict(receipts.select("source_object", "volume_path").collect())
+    assert (local_path(lake.root) / paths["intact"]).read_bytes() == b"\xffintact"
+
+    (local_path(lake.root) / paths["altered"]).write_bytes(b"rotten")
+    unhashed = [("missing", "raw/elsewhere"), ("no_path", None), ("no_hash", paths["intact"])]
+    others = frame(spark, "source_object string, volume_path string", unhashed)
+    findings = archive.verify(lake, receipts.unionByName(others, allowMissingColumns=True))
+    assert [row.finding == row.source_object for row in findings.collect()] == [True] * 5
+
+
 def test_plain_delimited_file_is_read_as_text_with_lineage(spark, tmp_path):
     (tmp_path / "pr.sector").write_text(' Sector Code\tsector.name\n007\t"Mining\n08\n')
     rows = plain_files.read_delimited(spark, str(tmp_path / "pr.sector"))

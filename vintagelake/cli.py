@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.plans import gold, lakehouse, manifest, onboarding, serving, silver, validation
+from vintagelake.plans import (
+    archive,
+    gold,
+    lakehouse,
+    manifest,
+    onboarding,
+    serving,
+    silver,
+    validation,
+)
+from vintagelake.plans.analysis import HEADLINE, Questions
 from vintagelake.plans.directory_ingestion import ingest_directories
 from vintagelake.plans.feed_ingestion import ingest_feeds
 from vintagelake.queries import all_queries
@@ -55,6 +65,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return manifest.status_counts(ingest_feeds(lake, inputs.api_responses))
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """check that every file in the manifest is there and still has its hash"""
+    lake = Lake(spark, args.lake)
+    return archive.verify(lake, manifest.read_manifest(lake)).groupBy("finding").count()
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """merge other loaders' update records into the manifest"""
     updates = Inputs(spark, args.data_dir).manifest_updates
@@ -66,15 +82,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """refresh silver from the raw tables, and gold from silver"""
     lake = Lake(spark, args.lake)
     silver.refresh(lake, Inputs(spark, args.data_dir).raw_tables(), datetime.now(UTC).year)
-    gold.refresh(lake, silver.Silver.read(lake))
+    gold.refresh(lake, silver.Silver.read(lake), args.nation)
     return gold.control_totals(lake)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """publish the three views over gold, and check them against silver"""
     lake = Lake(spark, args.lake)
-    serving.publish(lake, database=args.database)
-    return validation.validate_answers(lake, database=args.database)
+    questions = Questions(args.nation, *args.years, args.series, args.period)
+    serving.publish(lake, questions, args.database)
+    return validation.validate_answers(lake, questions, args.database)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
         "stream": {"choices": list(_STREAMS)},
         "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "--database": {"help": "publish to this catalog database, not just to the session"},
+        "--nation": {"default": HEADLINE.nation, "help": "whose population gold holds"},
+        "--years": {"default": [HEADLINE.first_year, HEADLINE.last_year], "nargs": 2, "type": int},
+        "--series": {"default": HEADLINE.series_id, "help": "the series to show year by year"},
+        "--period": {"default": HEADLINE.period, "help": "the quarter to show year by year"},
         "--keep-first-seen": {"action": "store_true", "help": "never change first_seen_dt"},
     }
     parser = argparse.ArgumentParser(prog="vintagelake")
@@ -110,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: object, *wanted: str, failure: str | None = None) -> None:
+    def add(name: str, job: Callable, *wanted: str, failure: str | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job, failure=failure)
         for argument in wanted:
@@ -118,9 +139,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "data_dir", "lake", "--database")
     add("ingest", _ingest, "data_dir", "lake")
+    add("verify", _verify, "lake", failure="finding IN ('missing', 'altered')")
     add("merge", _merge, "data_dir", "lake", "--keep-first-seen")
-    add("refresh", _refresh, "data_dir", "lake")
-    add("publish", _publish, "lake", "--database", failure="status = 'FAIL'")
+    add("refresh", _refresh, "data_dir", "lake", "--nation")
+    questions = "--nation", "--years", "--series", "--period"
+    add("publish", _publish, "lake", "--database", *questions, failure="status = 'FAIL'")
     add("onboard", _onboard, "config", "data_dir", "lake", failure="status = 'failed'")
     add("follow", _follow, "stream", "inbox", "lake")
     add("query", _query, "name", "data_dir")

@@ -6,24 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_HOUR = 3600
-_MICROS_PER_DAY = 24 * _SECONDS_PER_HOUR * 1_000_000
+_SECONDS_PER_DAY = 24 * _SECONDS_PER_HOUR
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """What a UTC clock shows at ``instant``, as a timestamp without time zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+def utc_date_sql(instant: str) -> str:
+    """SQL for the UTC date of a column. It is plain arithmetic: no zone is looked up per row."""
+    return f"date_from_unix_date(int(floor(unix_seconds(`{instant}`) / {_SECONDS_PER_DAY})))"
 
 
-def utc_year(instant: Column | str) -> Column:
-    """The calendar year of ``instant`` in UTC."""
-    return F.year(utc_clock(instant))
+def utc_date(instant: str) -> Column:
+    """The calendar date of the column ``instant`` in UTC."""
+    return F.expr(utc_date_sql(instant))
 
 
-def utc_day_start(instant: Column | str) -> Column:
-    """The last UTC midnight at or before ``instant``."""
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_DAY)))
+def utc_year(instant: str) -> Column:
+    """The calendar year of the column ``instant`` in UTC."""
+    return F.year(utc_date(instant))
+
+
+def utc_day_start(instant: str) -> Column:
+    """The last UTC midnight at or before the column ``instant``."""
+    return F.timestamp_seconds(F.unix_date(utc_date(instant)).cast("long") * _SECONDS_PER_DAY)
 
 
 def utc_stamp(instant: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelake.functions.times import instant_of, utc_clock
+from vintagelake.functions.times import instant_of, utc_date
 from vintagelake.operators.history import calendar
 from vintagelake.operators.joins import join_lookup
 from vintagelake.plans.datasets import OBSERVATION_KEY, QUARTERS, is_quarterly, quarter_index
@@ -35,7 +35,7 @@ def describe(snapshots: DataFrame) -> DataFrame:
     """
     timeline = Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_ts")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    clock, age = utc_clock("snapshot_ts"), F.col("age")
+    today, age = utc_date("snapshot_ts"), F.col("age")
     recent_age = F.when(age <= _EXACT_AGES, F.greatest(age, F.lit(-1)))
     traits = F.struct(
         recent_age.otherwise(_EXACT_AGES + F.floor(F.log2(age))).alias("age"),
@@ -45,7 +45,7 @@ def describe(snapshots: DataFrame) -> DataFrame:
     )
     return snapshots.withColumns(
         {
-            "age": F.year(clock) * len(QUARTERS) + F.quarter(clock) - 1 - quarter_index(),
+            "age": F.year(today) * len(QUARTERS) + F.quarter(today) - 1 - quarter_index(),
             "just_revised": F.lag("value").over(timeline) != F.col("value"),
             "revised": F.lead("value").over(timeline) != F.col("value"),
             "seen_next": F.lead("snapshot_ts").over(timeline),

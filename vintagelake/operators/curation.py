@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegralType
 from vintagelake.errors import ConfigError
 from vintagelake.functions import text
 from vintagelake.operators import quality
-from vintagelake.operators.cleaning import require_columns
+from vintagelake.operators.cleaning import keep_greatest, require_columns
 
 _PARSERS = {
     "text": text.clean,
@@ -131,8 +131,9 @@ class Dataset:
         return survivors.filter("valid_rows > 0").select(*self.scope, *self.columns)
 
     def curate(self, raw: DataFrame) -> DataFrame:
-        """One valid, typed row per scope and key."""
-        return self.keep_valid(self.survivors(raw))
+        """One valid, typed row per scope and key: the valid ``survivors``, without counting."""
+        valid = quality.is_valid(self.rules)
+        return keep_greatest(self.clean(raw), [*self.scope, *self.keys], self.prefer, where=valid)
 
     def summarize(self, survivors: DataFrame) -> DataFrame:
         """Per scope: ``raw_rows``, ``rejected_rows``, ``curated_rows`` and a tally of ``rules``.

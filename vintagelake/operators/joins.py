@@ -14,6 +14,7 @@ from vintagelake.sources.scratch import checkpointed
 BROADCAST_BYTES_SETTING = "spark.vintagelake.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.vintagelake.hotKeyRows"
 
+_ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
 _BYTES_PER_HASHED_ROW = 64
@@ -75,6 +76,27 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[Column | str],
+) -> DataFrame:
+    """Like ``join_lookup``, for a table that grows with the facts and is often too large to send.
+
+    Counting costly facts beforehand would compute them twice, so hot keys are left to adaptive
+    execution where the session has it. That splits them only if both sides come straight from a
+    shuffle, which storing the dimension makes sure of.
+    """
+    lookup = Lookup.measure(checkpointed(dimension))
+    adaptive = all(facts.sparkSession.conf.get(name) == "true" for name in _ADAPTIVE_SETTINGS)
+    if adaptive and not lookup.small:
+        return facts.join(lookup.rows, list(on), how)
+    return join_lookup(facts, lookup, on, how, spread_by=spread_by)
+
+
 def with_group_values(
     rows: DataFrame, per_group: DataFrame, group: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelake.operators.joins import Lookup, join_lookup
+from vintagelake.operators.joins import Lookup, join_dimension, join_lookup
 from vintagelake.operators.ordering import top_k, top_k_per_group
 from vintagelake.plans import gold
 from vintagelake.plans.datasets import OBSERVATION_KEY
@@ -93,7 +93,8 @@ def describe_observations(
     rows, names = observations, periods.select("period", "period_name")
     for lookup, key in ((footnotes, "footnote_codes"), (names, "period")):
         rows = join_lookup(rows, checkpointed(lookup), [key], spread_by=OBSERVATION_KEY)
-    return rows.join(labels, "series_id", "left").select(
+    label = labels.select("series_id", "series_label")
+    return join_dimension(rows, label, ["series_id"], spread_by=OBSERVATION_KEY).select(
         *OBSERVATION_KEY, "value", "series_label", "period_name", "footnote_text"
     )
 

@@ -1,6 +1,6 @@
-"""Landing straight from downloads and responses, for loads that bypass listings and the manifest.
+"""The archive of raw versions: landing without listings or a manifest, and checking what is there.
 
-Each job stores its receipts in ``audit.receipts`` and returns them.
+Each landing job adds its receipts to ``audit.receipts`` and returns them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from vintagelake.sources.inputs import DOWNLOAD_KEY, OBJECT_KEY
 from vintagelake.sources.tables import Lake
 
 RECEIPTS = "audit.receipts"
+FILE_FINDINGS = "audit.file_findings"
 
 
 def land_changed_versions(lake: Lake, downloads: DataFrame) -> DataFrame:
@@ -48,6 +49,23 @@ def land_latest_documents(lake: Lake, responses: DataFrame) -> DataFrame:
     return _land(lake, raw_files.with_feed_paths(documents, topic="received"), "documents")
 
 
+def verify(lake: Lake, files: DataFrame) -> DataFrame:
+    """Hash the file of each manifest row or receipt again, and store a ``finding`` for it.
+
+    It is ``no_path``, ``missing``, ``no_hash`` (none was recorded), ``altered`` or ``intact``.
+    """
+    found, recorded = F.col("file_hash"), F.col("content_hash")
+    finding = (
+        F.when(F.col("volume_path").isNull(), "no_path")
+        .when(found.isNull(), "missing")
+        .when(recorded.isNull(), "no_hash")
+        .when(found != recorded, "altered")
+        .otherwise("intact")
+    )
+    hashed = raw_files.with_file_hash(files.select(*OBJECT_KEY, "volume_path", recorded), lake.root)
+    return lake.table(FILE_FINDINGS).write(hashed.withColumn("finding", finding))
+
+
 def _served(downloads: DataFrame) -> DataFrame:
     return downloads.filter(F.col("content").isNotNull()).select(*DOWNLOAD_KEY, "content")
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vintagelake.functions.times import utc_date_sql
 from vintagelake.operators.curation import Dataset, Field
 from vintagelake.operators.history import HistorySpec
 from vintagelake.operators.quality import WARN, Rule, not_null
@@ -39,7 +40,7 @@ OBSERVATIONS = Dataset(
         Rule(
             "year_in_plausible_range",
             f"year BETWEEN {FIRST_PLAUSIBLE_YEAR} "
-            f"AND year(convert_timezone('UTC', snapshot_ts)) + {PLAUSIBLE_YEARS_AHEAD}",
+            f"AND year({utc_date_sql('snapshot_ts')}) + {PLAUSIBLE_YEARS_AHEAD}",
             WARN,
         ),
         Rule("period_code_well_formed", r"period RLIKE r'\AQ[0-9]{2}\z'", WARN),

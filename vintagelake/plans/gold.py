@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.operators.cleaning import keep_greatest, union_all
-from vintagelake.operators.joins import Lookup, join_lookup
+from vintagelake.operators.joins import Lookup, join_dimension, join_lookup
 from vintagelake.operators.quality import has_null, is_valid, not_null
 from vintagelake.plans.datasets import CODE_TEXT_COLUMNS, OBSERVATION_KEY, QUARTERS, is_quarterly
 from vintagelake.plans.silver import Silver
@@ -111,10 +111,19 @@ def best_years(yearly: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return best.withColumnsRenamed({"year": "best_year", "annual_value": "best_year_value"})
 
 
-def with_labels(rows: DataFrame, labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Put ``series_labels`` after the series id. A series without a description stays."""
-    key = [*scope, "series_id"]
-    return rows.join(labels, key, "left").select(*labels.columns, *rows.drop(*key).columns)
+def yearly_stats(
+    observations: DataFrame, labels: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The ``yearly_totals`` with their ``series_labels``. A series without a description stays."""
+    key, totals = [*scope, "series_id"], yearly_totals(observations, scope)
+    labelled = join_dimension(totals, labels, key, spread_by=["year"])
+    return labelled.select(*labels.columns, *totals.drop(*key).columns)
+
+
+def labelled_best_years(observations: DataFrame, labels: DataFrame) -> DataFrame:
+    """Best years straight from observations, labelled only once there is one row per series."""
+    best = best_years(yearly_totals(observations))
+    return best.join(labels, "series_id", "left").select(*BEST_YEAR_COLUMNS)
 
 
 def population_analysis(observations: DataFrame, national: DataFrame) -> DataFrame:
@@ -135,8 +144,7 @@ def refresh(lake: Lake, silver: Silver, nation: str = NATION) -> None:
 
     def series_tables() -> None:
         labels = series_labels(silver.series, Lookup.measure(silver.codes))
-        totals = with_labels(yearly_totals(silver.observations), labels)
-        yearly = store("series_yearly_stats", totals)
+        yearly = store("series_yearly_stats", yearly_stats(silver.observations, labels))
         store("series_best_year", best_years(yearly.drop(*LABEL_PARTS)))
 
     def population_tables() -> None:

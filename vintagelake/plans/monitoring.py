@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintagelake.functions.times import utc_year
 from vintagelake.operators import quality
 from vintagelake.operators.cleaning import union_all
+from vintagelake.operators.joins import join_dimension
 from vintagelake.plans import gold
 from vintagelake.plans.datasets import (
     ANNUAL_AVERAGE,
@@ -97,9 +98,10 @@ def value_quantiles(observations: DataFrame, series: DataFrame) -> DataFrame:
     """Per measure and duration, the exact range and estimated quantiles of quarterly values."""
     group = ["measure_code", "duration_code"]
     estimates = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quarterly = observations.filter(is_quarterly())
+    kinds = series.select("series_id", *group).dropna()
     return (
-        observations.filter(is_quarterly())
-        .join(series.select("series_id", *group).dropna(), "series_id")
+        join_dimension(quarterly, kinds, ["series_id"], "inner", spread_by=OBSERVATION_KEY)
         .groupBy(*group)
         .agg(
             F.count("*").alias("value_count"),

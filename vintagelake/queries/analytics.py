@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.plans import analysis, gold, serving, silver, validation
-from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION
+from vintagelake.plans.datasets import PERIODS, POPULATION
 from vintagelake.queries.context import Inputs
 from vintagelake.sources import feeds
 from vintagelake.sources.tables import Lake
@@ -21,7 +21,7 @@ def series_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current quarterly values totalled by year, with its description."""
     inputs = Inputs(spark, data_dir)
     labels = gold.series_labels(inputs.series(), inputs.codes())
-    return gold.with_labels(inputs.yearly_totals(), labels)
+    return gold.yearly_stats(inputs.cleaned_latest(), labels)
 
 
 def series_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def observations_described(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.current(),
         labels=gold.series_labels(inputs.series(), codes),
         periods=PERIODS.curate(inputs.raw_periods),
-        footnotes=analysis.footnote_texts(OBSERVATIONS.clean(inputs.latest_snapshot), codes),
+        footnotes=analysis.footnote_texts(inputs.cleaned_latest(), codes),
     )
 
 
@@ -117,7 +117,5 @@ def validate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_best_years(inputs: Inputs) -> DataFrame:
-    # Labels are joined after the ranking, when there is one row per series rather than per year.
     labels = gold.series_labels(inputs.series(), inputs.codes())
-    best = gold.best_years(inputs.yearly_totals())
-    return gold.with_labels(best, labels.drop(*gold.LABEL_PARTS))
+    return gold.labelled_best_years(inputs.cleaned_latest(), labels)

@@ -65,8 +65,7 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current annual average, checked against the mean of its year's four quarters."""
-    latest = Inputs(spark, data_dir).latest_snapshot
-    return monitoring.check_annual_averages(OBSERVATIONS.clean(latest))
+    return monitoring.check_annual_averages(Inputs(spark, data_dir).cleaned_latest())
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,13 +58,17 @@ class Inputs:
         """The curated observations of all snapshots."""
         return OBSERVATIONS.curate(self.raw_observations)
 
+    def cleaned_latest(self) -> DataFrame:
+        """The rows of the latest snapshot, typed but neither dropped nor deduplicated."""
+        return OBSERVATIONS.clean(self.latest_snapshot)
+
     def current(self) -> DataFrame:
         """The curated observations of the latest snapshot, without its time."""
         return OBSERVATIONS.per().curate(self.latest_snapshot)
 
     def current_quarters(self, *scope: str) -> DataFrame:
         """Just the quarterly values of ``current``, which are cheaper to get."""
-        return gold.quarterly_values(OBSERVATIONS.clean(self.latest_snapshot), scope)
+        return gold.quarterly_values(self.cleaned_latest(), scope)
 
     def series(self) -> DataFrame:
         """The curated series descriptions."""
@@ -80,7 +84,7 @@ class Inputs:
 
     def yearly_totals(self) -> DataFrame:
         """The latest snapshot's totals per series and year."""
-        return gold.yearly_totals(OBSERVATIONS.clean(self.latest_snapshot))
+        return gold.yearly_totals(self.cleaned_latest())
 
     def population_analysis(self) -> DataFrame:
         """The current quarterly observations beside the national population."""

@@ -1,4 +1,4 @@
-"""What one task does with raw files: write each once, or read it whole or in line-aligned blocks.
+"""What one task does with raw files: write each once, hash it, or read it in line-aligned blocks.
 
 Spark has no sink that writes one named file per row, and its file sources list all paths in one
 process. Here the paths are rows, so any number of files is handled by the executors alone.
@@ -79,6 +79,14 @@ class RawStore:
             last = file.size() if end is None else _find(file, _LINE_BREAK, max(end, header_end))
             return file.read_at(header_end, 0) + file.read_at(last - first, first)
 
+    def content_hash(self, volume_path: str) -> str | None:
+        """The file's SHA-256, read in pieces; ``None`` if there is no such file."""
+        path = self._path(volume_path)
+        if self._fs.get_file_info(path).type != fs.FileType.File:
+            return None
+        with self._fs.open_input_file(path) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
     def _path(self, volume_path: str) -> str:
         return f"{self._base}/{_confined(volume_path)}"
 
@@ -99,6 +107,15 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         )
 
 
+def hash_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass rows on with the ``file_hash`` of their ``volume_path``."""
+    store = RawStore(root)
+    for batch in batches:
+        paths = batch["volume_path"].to_pylist()
+        hashes = [None if path is None else store.content_hash(path) for path in paths]
+        yield batch.append_column("file_hash", pa.array(hashes, pa.string()))
+
+
 def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass rows on with ``source_file`` and ``content`` instead of their block's offsets."""
     store = RawStore(root)

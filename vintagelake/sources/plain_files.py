@@ -6,12 +6,14 @@ They suit looking at a single raw version, or loading one publisher's files with
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.operators.cleaning import normalize_columns
 from vintagelake.sources.delimited import TAB
+from vintagelake.sources.inputs import DOWNLOAD_KEY
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = TAB) -> DataFrame:
@@ -37,6 +39,16 @@ def read_json_records(
     return normalize_columns(records.select(*typed, "source_object", "source_file"))
 
 
+def read_mirror(spark: SparkSession, folder: str, source_name: str, run_ts: datetime) -> DataFrame:
+    """The files in a copy of a source's directory, as that source's downloads at ``run_ts``.
+
+    Spark's file listing passes over empty files, and names that start with "." or "_".
+    """
+    files = with_lineage(spark.read.format("binaryFile").load(folder))
+    fetched = files.withColumns({"source_name": F.lit(source_name), "run_ts": F.lit(run_ts)})
+    return fetched.select(*DOWNLOAD_KEY, "content")
+
+
 def with_lineage(scanned: DataFrame) -> DataFrame:
     """Add the name and path of the file that each row of a file scan was read from."""
     return scanned.select(

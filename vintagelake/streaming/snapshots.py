@@ -7,13 +7,16 @@ markers, and reads a folder only once its marker is there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.errors import SnapshotError
 from vintagelake.functions.times import instant_of
 from vintagelake.plans import silver
 from vintagelake.plans.datasets import OBSERVATIONS
+from vintagelake.sources.folders import Folder
 from vintagelake.sources.inputs import RAW_OBSERVATIONS_SCHEMA
 from vintagelake.sources.tables import Lake, no_rows
 from vintagelake.streaming.inbox import FILES_PER_BATCH, deliver, drain_batches, read_inbox
@@ -63,10 +66,17 @@ def apply_announced(lake: Lake, inbox: str, batch: DataFrame) -> None:
         due = due.join(history.applied(), "snapshot_ts", "left_anti")
     # One row per snapshot: these are the names of the folders to read.
     announced = dict(due.groupBy(F.unix_micros("snapshot_ts")).max("row_count").collect())
-    if not announced:
-        return
-    folders = (f"{inbox}/rows/snapshot={micros}" for micros in announced)
+    if announced:
+        silver.extend_observation_history(lake, _read_complete(spark, inbox, announced))
+
+
+def _read_complete(spark: SparkSession, inbox: str, announced: dict[int, int]) -> DataFrame:
+    """Read snapshots by their time in microseconds, refusing any with too few rows."""
+    rows = Folder(spark, f"{inbox}/rows")
+    names = (f"snapshot={micros}" for micros in announced)
+    folders = [f"{rows.uri}/{name}" for name in names if rows.holds(name)]
     raw = spark.read.schema(RAW_OBSERVATIONS_SCHEMA).parquet(*folders)
-    if (found := raw.count()) < (expected := sum(announced.values())):
-        raise SnapshotError(f"only {found} of {expected} announced rows are in {inbox}")
-    silver.extend_observation_history(lake, raw)
+    found = Counter(dict(raw.groupBy(F.unix_micros("snapshot_ts")).count().collect()))
+    if lacking := Counter(announced) - found:
+        raise SnapshotError(f"announced rows are missing in {rows.uri}: {dict(lacking)}")
+    return raw
