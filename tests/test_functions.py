@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from vintagelake.functions import payloads, text, times
-from vintagelake.sources import feeds, listings
+from vintagelake.sources import delimited, feeds, listings
 
 
 def assert_maps(spark, function, cases: dict, kind="string"):
@@ -89,6 +89,16 @@ def test_record_fields_of_the_wrong_kind_are_null(spark):
     assert rows_of(records) == [(None,) * 4, (None,) * 4, (" A", "01", 2020, 7)]
 
 
+def test_quotes_count_only_in_a_quoted_dialect_and_around_a_whole_field(spark):
+    cases = {
+        'a,"b,c",': ["a", "b,c", ""],
+        '"say ""hi""",""': ['say "hi"', ""],
+        '5" nail,"open': ['5" nail', '"open'],
+    }
+    assert_maps(spark, delimited.Dialect(",", quoted=True).split, cases)
+    assert_maps(spark, delimited.Dialect(",").split, {line: line.split(",") for line in cases})
+
+
 def test_only_visible_files_are_listing_entries(spark):
     html = (
         "<!-- 1/1/2025 1:00 AM 1 hidden --><STYLE>1/1/2025 1:00 AM 1 styled</style>"

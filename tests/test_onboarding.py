@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 
 from tests import brute_force
@@ -15,7 +17,7 @@ PRICES = """
 name = "prices"
 objects = '[.]csv$'
 format = "delimited"
-options = { delimiter = "|" }
+options = { delimiter = "|", quoted = true, encoding = "ISO-8859-1" }
 keys = ["item"]
 history = 2
 columns = [{ name = "item" }, { name = "price", kind = "double", source = "unit_price" }]
@@ -32,9 +34,9 @@ history = 1
 columns = [{ name = "item", source = "Item" }, { name = "units", kind = "int" }]
 """
 DELIVERIES = [
-    ("a.csv", 1, "Item|Unit Price\ntea|2\njam|3\nbad|-1"),
+    ("a.csv", 1, '"Item"|Unit Price\nthé|2\n"jam|""red"""|3\nbad|-1'),
     ("a.csv", 2, "<html>closed</html>"),
-    ("a.csv", 3, "unit_price|item\n2.5|tea\n3|jam"),
+    ("a.csv", 3, 'unit_price|item\n"2.5"|thé\n3|"jam|""red"""'),
     ("b.json", 1, '{"items": [{"Item": "tea", "units": 4}, {"Item": "jam", "units": "5"}]}'),
     ("b.json", 2, '{"items": [{"Item": "tea", "units": 1}]}'),
 ]
@@ -47,7 +49,7 @@ DELIVERY_SCHEMA = (
 def test_sources_are_loaded_and_audited_and_one_failure_spares_the_others(spark, lake):
     broken = PRICES.replace('"prices"', '"broken"').replace("price > 0", "cost > 0")
     prices, stock, _ = configs = onboarding.parse_config(PRICES + STOCK + broken)
-    rows = [("shop", name, day(at), None, text.encode()) for name, at, text in DELIVERIES]
+    rows = [("shop", name, day(at), None, text.encode("latin-1")) for name, at, text in DELIVERIES]
     deliveries = frame(spark, DELIVERY_SCHEMA, rows)
     counts = "deliveries", "unreadable_deliveries", "rejected_rows", "stored_rows", "current_rows"
 
@@ -60,9 +62,9 @@ def test_sources_are_loaded_and_audited_and_one_failure_spares_the_others(spark,
         ]
     assert lake.table(onboarding.RUN_AUDIT).read().select("run_id").distinct().count() == 2
     assert rows_of(prices.table(lake).read().drop("source_name", "source_object")) == [
-        ("jam", 3.0, day(1), None),
-        ("tea", 2.0, day(1), day(3)),
-        ("tea", 2.5, day(3), None),
+        ('jam|"red"', 3.0, day(1), None),
+        ("thé", 2.0, day(1), day(3)),
+        ("thé", 2.5, day(3), None),
     ]
     last_known = stock.table(lake).read().select("item", "units", "withdrawn")
     assert rows_of(last_known) == [("jam", 5, True), ("tea", 1, False)]
@@ -89,14 +91,15 @@ def test_configuration_alone_reproduces_the_population_history(spark, data_root,
         PRICES + "[[",
         PRICES.replace('"prices"', '"../prices"'),
         PRICES.replace('"delimited"', '"xml"'),
-        PRICES.replace("delimiter", "quote"),
+        PRICES.replace("delimiter", "separator"),
+        PRICES.replace("ISO-8859-1", "EBCDIC"),
         PRICES.replace("history = 2", "history = 3"),
         PRICES.replace('keys = ["item"]', "keys = []"),
         PRICES.replace('keys = ["item"]', 'keys = ["shelf"]'),
         PRICES.replace('"double"', '"money"'),
         PRICES.replace('> 0"', '> 0", action = "shout"'),
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_unusable_configuration_is_refused(text):
     with pytest.raises(ConfigError):

@@ -61,6 +61,15 @@ def test_raw_file_is_written_once(tmp_path):
     assert files_under(str(tmp_path)) == {"a/b.gz": b"\xff"}
 
 
+def test_overlapping_calls_keep_their_order(tmp_path):
+    store = RawStore(f"file:{tmp_path}")
+    store.remote = True
+    paths = [f"shared/{number % 30}" for number in range(50)]
+    contents = [path.encode() for path in paths]
+    assert list(store.each(store.write_once, paths, contents)) == contents
+    assert len(files_under(str(tmp_path))) == 30
+
+
 def test_no_name_leads_out_of_the_root(tmp_path):
     store = RawStore(f"file:{tmp_path}/root")
     paths = ["../escape", "/absolute", "a/../../b", "nul\0", "x" * 300]

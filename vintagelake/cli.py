@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.operators.quality import require_unique_keys
 from vintagelake.plans import (
     archive,
     gold,
@@ -25,7 +26,8 @@ from vintagelake.plans.directory_ingestion import ingest_directories
 from vintagelake.plans.feed_ingestion import ingest_feeds
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
-from vintagelake.session import build_session
+from vintagelake.session import build_session, size_shuffles
+from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.tables import Lake
 from vintagelake.streaming import feed_health, files, manifest_updates, snapshots
 
@@ -43,7 +45,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("vintagelake").setLevel(logging.INFO)
 
-    result = args.job(spark or build_session(args.cores), args)
+    spark = spark or build_session(args.cores)
+    if "data_dir" in args:
+        size_shuffles(spark, args.data_dir)
+    result = args.job(spark, args)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -60,7 +65,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """land new files and payloads; a new lake starts from the folder's manifest"""
     inputs, lake = Inputs(spark, args.data_dir), Lake(spark, args.lake)
     if not lake.table(manifest.MANIFEST).exists():
-        manifest.open_manifest(lake, inputs.ingestion_manifest)
+        initial = require_unique_keys(inputs.ingestion_manifest, OBJECT_KEY, "the manifest")
+        manifest.open_manifest(lake, initial)
     ingest_directories(lake, inputs.listing_pages, inputs.served_files)
     return manifest.status_counts(ingest_feeds(lake, inputs.api_responses))
 

@@ -1,4 +1,5 @@
 """The lakehouse's jobs, from ingestion through bronze, silver and gold to the served answers.
 
-Functions here take DataFrames, and a ``Lake`` if they store something. They never look for input.
+Functions here take DataFrames, and a ``Lake`` if they store something. Only ``lakehouse.run``
+opens input tables itself.
 """

@@ -6,7 +6,7 @@ A source is a ``[[source]]`` table in TOML::
     name = "prices"                  # stored as onboarded.prices
     objects = '^prices\\.csv$'        # the objects to read; `sources` narrows by source name
     format = "delimited"             # or "json"
-    options = { delimiter = ";" }    # for json: array_field
+    options = { delimiter = ";" }    # also quoted and encoding; for json: array_field
     keys = ["item"]
     history = 2                      # 1 keeps the last value, 2 every revision
     tracked = ["price"]              # what counts as a revision; by default all but the keys
@@ -49,6 +49,7 @@ from vintagelake.sources.tables import Lake
 RUN_AUDIT = "audit.load_runs"
 
 _DELIVERY_KEY = (*OBJECT_KEY, "delivered_at")
+_ENCODINGS = ("UTF-8", "ISO-8859-1")
 _TABLE_TYPES = {1: LastKnownTable, 2: HistoryTable}
 _AUDIT_SCHEMA = (
     "run_id string, started_at timestamp, finished_at timestamp, dataset string, format string, "
@@ -60,23 +61,28 @@ _AUDIT_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class DelimitedFormat:
+class DelimitedFormat(delimited.Dialect):
     """Text with a header line. Columns are found by their normalised names."""
 
     name = "delimited"
-    delimiter: str = delimited.TAB
+    encoding: str = "UTF-8"
+
+    def __post_init__(self) -> None:
+        if not self.delimiter or self.encoding not in _ENCODINGS:
+            raise ConfigError(f"delimited text needs a delimiter and an encoding of {_ENCODINGS}")
 
     def judge(self, deliveries: DataFrame, dataset: Dataset) -> DataFrame:
         """Add ``readable``: whether the header is sound and has every configured column."""
-        names = delimited.column_names(F.col("content"), self.delimiter)
+        if self.encoding != "UTF-8":
+            deliveries = deliveries.withColumn("content", F.decode("content", self.encoding))
         complete = F.size(F.array_except(F.lit(dataset.raw_columns), "_names")) == 0
         readable = delimited.is_usable_header(F.col("_names")) & complete
-        named = deliveries.withColumn("_names", names)
+        named = deliveries.withColumn("_names", delimited.column_names(F.col("content"), self))
         return named.withColumn("readable", readable).drop("_names")
 
     def rows(self, readable: DataFrame, dataset: Dataset) -> DataFrame:
         """One raw row per data line."""
-        return delimited.named_rows(readable, dataset.raw_columns, self.delimiter)
+        return delimited.named_rows(readable, dataset.raw_columns, self)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,11 @@
-"""Session settings that suit the jobs, and concurrent submission of independent jobs."""
+"""Session settings that suit the jobs, and concurrent submission of independent jobs.
+
+Results depend on none of these settings; they only make the jobs cheaper.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,23 +13,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from vintagelake.sources.folders import Folder
+
 T = TypeVar("T")
 
-# Results do not depend on any of these; they only make the jobs cheaper.
-DEFAULT_SETTINGS = {
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Timestamps stored this way carry statistics, so filters on them skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Splitting a write into a few folders then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Stream state stays off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +29,7 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
+    "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -42,18 +37,52 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to whatever the cluster or the caller has chosen.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timestamps stored this way carry statistics, so filters on them skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splitting a write into a few folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Stream state stays off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Parquet packs these tables more than tenfold, so this much of it fills a task's memory.
+_STORED_BYTES_PER_PARTITION = 64 << 20
+# Beyond this, tracking the shuffle blocks costs more than letting tasks spill.
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores."""
-    chosen = dict(DEFAULT_SETTINGS)
+    chosen = dict(STARTUP_SETTINGS)
     if local_cores is not None:
-        chosen |= LOCAL_SETTINGS
-        chosen["spark.master"] = f"local[{local_cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+        chosen |= LOCAL_SETTINGS | {"spark.master": f"local[{local_cores}]"}
     chosen |= settings or {}
-    return SparkSession.builder.appName("vintagelake").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("vintagelake").config(map=chosen).getOrCreate()
+    _prefer(spark, PREFERRED_SETTINGS)
+    if local_cores is not None:
+        _prefer(spark, {"spark.sql.shuffle.partitions": str(local_cores)})
+    return spark
+
+
+def size_shuffles(
+    spark: SparkSession, data_dir: str, bytes_per_partition: int = _STORED_BYTES_PER_PARTITION
+) -> None:
+    """Raise the number of shuffle partitions to fit a folder of tables, unless it was chosen.
+
+    Adaptive execution merges the partitions of smaller steps again, but it never adds any.
+    """
+    name = "spark.sql.shuffle.partitions"
+    needed = min(math.ceil(Folder(spark, data_dir).size() / bytes_per_partition), _MAX_PARTITIONS)
+    _prefer(spark, {name: str(max(needed, int(spark.conf.get(name))))})
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -64,3 +93,10 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    chosen_at_start = spark.sparkContext.getConf()
+    for name, value in settings.items():
+        if not chosen_at_start.contains(name):
+            spark.conf.set(name, value)

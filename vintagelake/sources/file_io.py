@@ -11,13 +11,16 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice, starmap
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
 _BATCH_BYTES = 32 << 20
+_OVERLAPPING_CALLS = 16
 _SEARCH_BYTES = 64 << 10
 _MAX_NAME_BYTES = 255
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -33,10 +36,21 @@ class RawStore:
 
     def __init__(self, root: str) -> None:
         self._root = root
-        if root.startswith("file:"):
-            self._fs, self._base = fs.LocalFileSystem(), re.sub("^file:/+", "/", root)
-        else:
+        self.remote = not root.startswith("file:")
+        if self.remote:
             self._fs, self._base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+        else:
+            self._fs, self._base = fs.LocalFileSystem(), re.sub("^file:/+", "/", root)
+
+    def each(self, operation: Callable, *columns: Iterable) -> Iterator:
+        """Like ``map``. A remote store mostly keeps a task waiting, so there the calls overlap."""
+        calls = zip(*columns, strict=True)
+        if not self.remote:
+            yield from starmap(operation, calls)
+            return
+        with ThreadPoolExecutor(_OVERLAPPING_CALLS) as pool:
+            while group := list(islice(calls, _OVERLAPPING_CALLS)):
+                yield from pool.map(lambda arguments: operation(*arguments), group)
 
     def uri(self, volume_path: str) -> str:
         """Where the file is."""
@@ -79,10 +93,10 @@ class RawStore:
             last = file.size() if end is None else _find(file, _LINE_BREAK, max(end, header_end))
             return file.read_at(header_end, 0) + file.read_at(last - first, first)
 
-    def content_hash(self, volume_path: str) -> str | None:
+    def content_hash(self, volume_path: str | None) -> str | None:
         """The file's SHA-256, read in pieces; ``None`` if there is no such file."""
-        path = self._path(volume_path)
-        if self._fs.get_file_info(path).type != fs.FileType.File:
+        path = volume_path and self._path(volume_path)
+        if not path or self._fs.get_file_info(path).type != fs.FileType.File:
             return None
         with self._fs.open_input_file(path) as file:
             return hashlib.file_digest(file, "sha256").hexdigest()
@@ -96,8 +110,7 @@ def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     store = RawStore(root)
     for batch in batches:
         sizes, hashes = [], []
-        for path, content in zip(batch["volume_path"], batch["content"], strict=True):
-            stored = store.write_once(path.as_py(), content.as_py())
+        for stored in store.each(store.write_once, *_columns(batch, "volume_path", "content")):
             sizes.append(len(stored))
             hashes.append(hashlib.sha256(stored).hexdigest())
         yield (
@@ -111,8 +124,7 @@ def hash_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """Pass rows on with the ``file_hash`` of their ``volume_path``."""
     store = RawStore(root)
     for batch in batches:
-        paths = batch["volume_path"].to_pylist()
-        hashes = [None if path is None else store.content_hash(path) for path in paths]
+        hashes = list(store.each(store.content_hash, *_columns(batch, "volume_path")))
         yield batch.append_column("file_hash", pa.array(hashes, pa.string()))
 
 
@@ -121,12 +133,13 @@ def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     store = RawStore(root)
     for batch in batches:
         kept = batch.drop_columns(["block_start", "block_end"])
-        blocks = batch.select(["volume_path", "block_start", "block_end"]).to_pydict().values()
+        paths, starts, ends = _columns(batch, "volume_path", "block_start", "block_end")
+        blocks = zip(paths, store.each(store.read_block, paths, starts, ends), strict=True)
         files, contents, held = [], [], 0
-        for done, (path, start, end) in enumerate(zip(*blocks, strict=True), start=1):
+        for done, (path, content) in enumerate(blocks, start=1):
             files.append(store.uri(path))
-            contents.append(store.read_block(path, start, end))
-            held += len(contents[-1])
+            contents.append(content)
+            held += len(content)
             if held >= _BATCH_BYTES or done == batch.num_rows:
                 yield (
                     kept.slice(done - len(files), len(files))
@@ -136,6 +149,10 @@ def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 files, contents, held = [], [], 0
 
 
+def _columns(batch: pa.RecordBatch, *names: str) -> list[list]:
+    return [batch[name].to_pylist() for name in names]
+
+
 def _confined(volume_path: str) -> str:
     """Publishers choose the names, so one that could leave the root or cannot exist is hashed."""
 

@@ -25,6 +25,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._fs.exists(self._child(name))
