@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.helpers import assert_same_rows, day, files_under, frame, rows_of, run_statement
 from vintagelake import Lake, cli
-from vintagelake.errors import MissingTableError, SchemaError
+from vintagelake.errors import ConfigError, MissingTableError, SchemaError
 from vintagelake.plans import archive, bronze, gold, lakehouse, revisions, serving, silver
 from vintagelake.plans.analysis import Questions
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries.context import Inputs
-from vintagelake.sources.inputs import SERVED_FILES_SCHEMA
+from vintagelake.sources.inputs import MANIFEST_SCHEMA, SERVED_FILES_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def refreshed(spark, awkward, tmp_path_factory):
     """A lake whose silver and gold have been refreshed twice from the same input."""
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
     for _ in range(2):
-        assert cli.main(["refresh", awkward, lake.root], spark) == 0
+        assert cli.main(["refresh", lake.root, "--tables", awkward], spark) == 0
     return lake
 
 
@@ -49,6 +49,11 @@ def test_rule_counts_are_recorded_for_every_snapshot(awkward, refreshed):
     )
 
 
+def test_silver_cannot_be_fed_from_a_second_origin(refreshed):
+    with pytest.raises(ConfigError, match="comes from raw tables"):
+        silver.claim(refreshed, "source office")
+
+
 def test_missing_column_stops_a_refresh_before_anything_is_written(spark, awkward, lake):
     raw = Inputs(spark, awkward).raw_tables()
     with pytest.raises(SchemaError, match="nation_id"):
@@ -103,6 +108,18 @@ def test_bronze_table_holds_just_the_latest_version_under_its_own_columns(spark,
         bronze.read_table(lake, "a", "a_pr_y_raw")
 
 
+def test_file_that_has_vanished_is_reported_rather_than_failing_the_load(spark, lake):
+    row = {"source_name": "a", "source_object": "x", "volume_path": "raw/x", "status": "active"}
+    manifest = frame(spark, f"{MANIFEST_SCHEMA}, run_ts timestamp", [row])
+    files = bronze.flag_name_clashes(bronze.active_tabular_objects(manifest))
+    assert rows_of(bronze.load_tabular(lake, files).select("outcome")) == [("missing",)]
+
+
+def test_command_that_cannot_work_says_why(spark, lake, caplog):
+    assert cli.main(["publish", lake.root], spark) == 1
+    assert "no table has been stored" in caplog.text
+
+
 def test_rerun_of_the_whole_flow_adds_no_file(spark, awkward, lake):
     assert cli.main(["run", awkward, lake.root], spark) == 0
     before = files_under(lake.root)

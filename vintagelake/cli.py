@@ -10,9 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.errors import ConfigError, DataError, MissingTableError
 from vintagelake.operators.quality import require_unique_keys
 from vintagelake.plans import (
     archive,
+    bronze,
     gold,
     lakehouse,
     manifest,
@@ -22,12 +24,13 @@ from vintagelake.plans import (
     validation,
 )
 from vintagelake.plans.analysis import HEADLINE, Questions
+from vintagelake.plans.audit import log
 from vintagelake.plans.directory_ingestion import ingest_directories
-from vintagelake.plans.feed_ingestion import ingest_feeds
+from vintagelake.plans.feed_ingestion import current_documents, ingest_feeds
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
 from vintagelake.session import build_session, size_shuffles
-from vintagelake.sources.inputs import OBJECT_KEY
+from vintagelake.sources.inputs import OBJECT_KEY, has_input
 from vintagelake.sources.tables import Lake
 from vintagelake.streaming import feed_health, files, manifest_updates, snapshots
 
@@ -40,15 +43,19 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and show its result. The exit code is 1 if a check or a load has failed."""
+    """Run a command and show its result. The exit code is 1 after a refusal or a failed check."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("vintagelake").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
 
     spark = spark or build_session(args.cores)
-    if "data_dir" in args:
+    if args.data_dir:
         size_shuffles(spark, args.data_dir)
-    result = args.job(spark, args)
+    try:
+        result = args.job(spark, args)
+    except (ConfigError, DataError, MissingTableError) as refusal:
+        log.error("%s", refusal)
+        return 1
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -62,9 +69,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """land new files and payloads; a new lake starts from the folder's manifest"""
+    """land new files and payloads; a new lake starts from the folder's manifest, if it has one"""
     inputs, lake = Inputs(spark, args.data_dir), Lake(spark, args.lake)
-    if not lake.table(manifest.MANIFEST).exists():
+    is_new = not lake.table(manifest.MANIFEST).exists()
+    if is_new and has_input(spark, args.data_dir, "ingestion_manifest"):
         initial = require_unique_keys(inputs.ingestion_manifest, OBJECT_KEY, "the manifest")
         manifest.open_manifest(lake, initial)
     ingest_directories(lake, inputs.listing_pages, inputs.served_files)
@@ -84,10 +92,22 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return manifest.merge_batches(Lake(spark, args.lake), updates, keep)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load the latest landed version of every file and feed into bronze"""
+    lake = Lake(spark, args.lake)
+    bronze.load_population(lake, current_documents(lake))
+    return bronze.load_active_files(lake).groupBy("outcome").count()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """refresh silver from the raw tables, and gold from silver"""
+    """refresh silver from one source's bronze tables or from raw tables, and gold from silver"""
     lake = Lake(spark, args.lake)
-    silver.refresh(lake, Inputs(spark, args.data_dir).raw_tables(), datetime.now(UTC).year)
+    if args.source:
+        raw_tables = bronze.modelled_tables(lake, args.source)
+    else:
+        raw_tables = Inputs(spark, args.data_dir).raw_tables()
+    silver.claim(lake, f"source {args.source}" if args.source else "raw tables")
+    silver.refresh(lake, raw_tables, datetime.now(UTC).year)
     gold.refresh(lake, silver.Silver.read(lake), args.nation)
     return gold.control_totals(lake)
 
@@ -135,19 +155,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vintagelake")
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
+    parser.set_defaults(data_dir=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable, *wanted: str, failure: str | None = None) -> None:
+    def add(
+        name: str, job: Callable, *wanted: str, failure: str | None = None
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job, failure=failure)
         for argument in wanted:
             command.add_argument(argument, **arguments[argument])
+        return command
 
     add("run", _run, "data_dir", "lake", "--database")
     add("ingest", _ingest, "data_dir", "lake")
     add("verify", _verify, "lake", failure="finding IN ('missing', 'altered')")
     add("merge", _merge, "data_dir", "lake", "--keep-first-seen")
-    add("refresh", _refresh, "data_dir", "lake", "--nation")
+    add("load", _load, "lake")
+    refresh = add("refresh", _refresh, "lake", "--nation")
+    origin = refresh.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="a source in the lake's bronze layer")
+    origin.add_argument("--tables", dest="data_dir", help="a folder of raw_ tables")
     questions = "--nation", "--years", "--series", "--period"
     add("publish", _publish, "lake", "--database", *questions, failure="status = 'FAIL'")
     add("onboard", _onboard, "config", "data_dir", "lake", failure="status = 'failed'")

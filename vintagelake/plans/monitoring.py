@@ -69,18 +69,18 @@ def snapshot_profile(raw: DataFrame) -> DataFrame:
 
     Only sketches are shuffled, which makes this the cheapest warning of a partial delivery.
     """
-
-    def sketch(*columns: str) -> Column:
-        valid_key = F.when(quality.is_valid(OBSERVATIONS.rules), F.xxhash64(*columns))
-        return F.hll_sketch_agg(valid_key, _SKETCH_PRECISION)
-
+    valid = quality.is_valid(OBSERVATIONS.rules)
+    hashes = {
+        "series": F.when(valid, F.xxhash64("series_id")),
+        "keys": F.when(valid, F.xxhash64(*OBSERVATION_KEY)),
+    }
     sketches = (
         OBSERVATIONS.clean(raw)
+        .withColumns(hashes)
         .groupBy("snapshot_ts")
         .agg(
             F.count("*").alias("raw_rows"),
-            sketch("series_id").alias("series"),
-            sketch(*OBSERVATION_KEY).alias("keys"),
+            *(F.hll_sketch_agg(name, _SKETCH_PRECISION).alias(name) for name in hashes),
         )
     )
     # The running union sees one sketch of at most 16 KB per snapshot.

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.errors import SnapshotError
+from vintagelake.errors import ConfigError, SnapshotError
 from vintagelake.functions.text import clean, to_whole_number
 from vintagelake.functions.times import hour_number, instant_of
 from vintagelake.operators.cleaning import union_all
@@ -33,6 +33,7 @@ from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.scratch import Staging, checkpointed
 from vintagelake.sources.tables import Lake
 
+ORIGIN = "audit.silver_origin"
 OBSERVATION_QUALITY = "audit.observation_quality"
 REFERENCE_QUALITY = "audit.reference_quality"
 
@@ -65,6 +66,15 @@ class Silver:
         )
 
 
+def claim(lake: Lake, origin: str) -> None:
+    """Tie a lake's silver layer to one origin: another's snapshot would close all its history."""
+    table = lake.table(ORIGIN)
+    if not table.exists():
+        table.write(lake.spark.range(1, numPartitions=1).select(F.lit(origin).alias("origin")))
+    elif (claimed := table.read().first().origin) != origin:
+        raise ConfigError(f"silver at {lake.root} comes from {claimed}, not from {origin}")
+
+
 def refresh(lake: Lake, bronze: Mapping[str, DataFrame], run_year: int) -> None:
     """Curate and store the given raw tables, which are keyed by the name of their silver table.
 

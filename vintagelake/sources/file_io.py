@@ -56,23 +56,27 @@ class RawStore:
         """Where the file is."""
         return f"{self._root}/{_confined(volume_path)}"
 
+    def holds(self, volume_path: str | None) -> bool:
+        """Whether there is a path, and a file at it."""
+        return volume_path is not None and self._fs.get_file_info(self._path(volume_path)).is_file
+
     def write_once(self, volume_path: str, content: bytes) -> bytes:
         """Store ``content`` unless the file exists, and return the file as read back.
 
         The file appears by a rename, so it is never seen half written. Finding the same bytes
         there is what a retried task expects; finding others is an error.
         """
-        path = self._path(volume_path)
-        if self._fs.get_file_info(path).type == fs.FileType.NotFound:
+        if not self.holds(volume_path):
+            path = self._path(volume_path)
             folder = posixpath.dirname(path)
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
             self._fs.create_dir(folder)
             with self._fs.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
-            if self._fs.get_file_info(path).type == fs.FileType.NotFound:
-                self._fs.move(draft, path)
-            else:
+            if self.holds(volume_path):
                 self._fs.delete_file(draft)
+            else:
+                self._fs.move(draft, path)
         stored = self.read_block(volume_path, 0, None)
         if stored != content:
             raise FileExistsError(f"{self.uri(volume_path)} already holds different bytes")
@@ -93,12 +97,15 @@ class RawStore:
             last = file.size() if end is None else _find(file, _LINE_BREAK, max(end, header_end))
             return file.read_at(header_end, 0) + file.read_at(last - first, first)
 
+    def header(self, volume_path: str | None) -> bytes | None:
+        """The file up to the end of its first non-empty line; ``None`` if there is no such file."""
+        return self.read_block(volume_path, 0, 0) if self.holds(volume_path) else None
+
     def content_hash(self, volume_path: str | None) -> str | None:
         """The file's SHA-256, read in pieces; ``None`` if there is no such file."""
-        path = volume_path and self._path(volume_path)
-        if not path or self._fs.get_file_info(path).type != fs.FileType.File:
+        if not self.holds(volume_path):
             return None
-        with self._fs.open_input_file(path) as file:
+        with self._fs.open_input_file(self._path(volume_path)) as file:
             return hashlib.file_digest(file, "sha256").hexdigest()
 
     def _path(self, volume_path: str) -> str:
@@ -128,6 +135,14 @@ def hash_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.append_column("file_hash", pa.array(hashes, pa.string()))
 
 
+def read_headers(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass rows on with the ``header`` of their ``volume_path``."""
+    store = RawStore(root)
+    for batch in batches:
+        headers = list(store.each(store.header, *_columns(batch, "volume_path")))
+        yield batch.append_column("header", pa.array(headers, pa.binary()))
+
+
 def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass rows on with ``source_file`` and ``content`` instead of their block's offsets."""
     store = RawStore(root)

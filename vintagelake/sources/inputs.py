@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.sources.folders import Folder
+
 # Streams need their schema up front. Batch reads take it from the files instead, so that a
 # missing column is noticed rather than filled with nulls.
 RAW_OBSERVATIONS_SCHEMA = (
@@ -31,3 +33,8 @@ DOWNLOAD_KEY = [*OBJECT_KEY, "run_ts"]
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` has the input table ``name``."""
+    return Folder(spark, data_dir).holds(f"{name}.parquet")

@@ -60,17 +60,16 @@ class Version:
         """A part as of this version."""
         return self._scan(part, self.locations(part))
 
-    def write(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
+    def write(
+        self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a part by ``rows``, and return them as read back."""
         self.parts.pop(part, None)
-        return self.append(rows, part)
+        return self._store(rows, part, partition_by)
 
     def append(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Add ``rows`` to a part, and return just them as read back."""
-        self._register(part, rows)
-        location = self.locations(part)[-1]
-        rows.write.parquet(location)
-        return self._scan(part, [location])
+        return self._store(rows, part)
 
     def write_apart(
         self, rows: DataFrame, part_of: Column, replace: Sequence[str], append: Sequence[str] = ()
@@ -84,6 +83,12 @@ class Version:
             folder.make(f"part={part}")
             self._register(part, rows)
 
+    def _store(self, rows: DataFrame, part: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._register(part, rows)
+        location = self.locations(part)[-1]
+        rows.write.partitionBy(*partition_by).parquet(location)
+        return self._scan(part, [location])
+
     def _register(self, part: str, rows: DataFrame) -> None:
         earlier = self.parts.get(part, {}).get("versions", [])
         self.parts[part] = {"schema": rows.schema.jsonValue(), "versions": [*earlier, self.number]}
