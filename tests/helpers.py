@@ -10,11 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vintagelake.operators import joins
 from vintagelake.queries import sql
+from vintagelake.sources.tables import few_rows
 
 # Nothing is broadcast and nearly every key counts as hot, as with very large and skewed tables.
 AS_IF_LARGE = {
@@ -32,9 +32,9 @@ def day(number: float) -> datetime:
 
 def frame(spark, schema: str, rows) -> DataFrame:
     """Tuples, or dicts that may leave out null columns, as a DataFrame."""
-    struct = StructType.fromDDL(schema)
-    named = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    names = StructType.fromDDL(schema).names
+    named = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
+    return few_rows(spark, schema, named)
 
 
 def local_path(uri: str) -> Path:

@@ -14,6 +14,7 @@ from vintagelake.operators.cleaning import keep_greatest
 from vintagelake.operators.ordering import with_neighbours
 from vintagelake.sources import feeds, raw_files
 from vintagelake.sources.inputs import DOWNLOAD_KEY, OBJECT_KEY
+from vintagelake.sources.scratch import Staging
 from vintagelake.sources.tables import Lake
 
 RECEIPTS = "audit.receipts"
@@ -62,7 +63,8 @@ def verify(lake: Lake, files: DataFrame) -> DataFrame:
         .when(found != recorded, "altered")
         .otherwise("intact")
     )
-    hashed = raw_files.with_file_hash(files.select(*OBJECT_KEY, "volume_path", recorded), lake.root)
+    files = files.select(*OBJECT_KEY, "volume_path", "source_size", recorded)
+    hashed = raw_files.with_file_hash(files, lake.root)
     return lake.table(FILE_FINDINGS).write(hashed.withColumn("finding", finding))
 
 
@@ -71,4 +73,5 @@ def _served(downloads: DataFrame) -> DataFrame:
 
 
 def _land(lake: Lake, files: DataFrame, part: str) -> DataFrame:
-    return lake.table(RECEIPTS).append(raw_files.land(files, lake.root), part)
+    with Staging(lake.spark) as staging:
+        return lake.table(RECEIPTS).append(raw_files.land(staging.keep(files), lake.root), part)

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vintagelake.sources.tables import Lake
+from vintagelake.sources.tables import Lake, few_rows
 
 MODEL_METRICS = "audit.model_metrics"
 
+_METRICS_SCHEMA = "model string, metric string, value double"
+
 log = logging.getLogger("vintagelake")
 
 
@@ -39,10 +40,5 @@ def warn_about(findings: DataFrame, what: str, location: str, reason: str | None
 def record_metrics(lake: Lake, model: str, metrics: Mapping[str, float | None]) -> None:
     """Log a model's held-out figures and add them to ``audit.model_metrics``."""
     log.info("%s on held-out data: %s", model, dict(metrics))
-    figures = (
-        F.struct(F.lit(name).alias("metric"), F.lit(value).cast("double").alias("value"))
-        for name, value in metrics.items()
-    )
-    one_row = lake.spark.range(1, numPartitions=1)
-    rows = one_row.select(F.lit(model).alias("model"), F.inline(F.array(*figures)))
-    lake.table(MODEL_METRICS).append(rows)
+    rows = [{"model": model, "metric": name, "value": value} for name, value in metrics.items()]
+    lake.table(MODEL_METRICS).append(few_rows(lake.spark, _METRICS_SCHEMA, rows))

@@ -44,7 +44,7 @@ from vintagelake.sources import delimited, feeds
 from vintagelake.sources.history_tables import HistoryTable, LastKnownTable
 from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.scratch import Staging
-from vintagelake.sources.tables import Lake
+from vintagelake.sources.tables import Lake, few_rows
 
 RUN_AUDIT = "audit.load_runs"
 
@@ -149,9 +149,7 @@ def collect_deliveries(
     """Downloads and responses in one shape, less the objects that the manifest calls removed."""
     shape = (*_DELIVERY_KEY, "delivery_id", "content")
     files = downloads.select(*OBJECT_KEY, "run_ts", F.lit(None).cast("long"), "content")
-    polls = responses.dropDuplicates(["response_id"]).select(
-        *feeds.POLL_KEY, "response_id", F.col("body").cast("binary")
-    )
+    polls = responses.select(*feeds.POLL_KEY, "response_id", F.col("body").cast("binary"))
     deliveries = files.toDF(*shape).unionByName(polls.toDF(*shape))
     removed = manifest.filter(F.col("status") == REMOVED).select(*OBJECT_KEY)
     return join_lookup(deliveries, removed, OBJECT_KEY, "left_anti", spread_by=["delivered_at"])
@@ -166,7 +164,7 @@ def load_sources(lake: Lake, configs: Sequence[SourceConfig], deliveries: DataFr
     run_id = uuid.uuid4().hex
     loads = (partial(_audited_load, lake, config, deliveries, run_id) for config in configs)
     entries = run_together(lake.spark, loads)
-    return lake.table(RUN_AUDIT).append(lake.spark.createDataFrame(entries, _AUDIT_SCHEMA))
+    return lake.table(RUN_AUDIT).append(few_rows(lake.spark, _AUDIT_SCHEMA, entries))
 
 
 def _source_config(
@@ -238,4 +236,4 @@ def _load(lake: Lake, config: SourceConfig, deliveries: DataFrame) -> dict:
         row_counts = dataset.per().summarize(survivors).first()
         table.apply(dataset.keep_valid(survivors), allow_empty=True)
     stored_counts = {"stored_rows": table.read().count(), "current_rows": table.current().count()}
-    return delivery_counts.asDict() | row_counts.asDict() | stored_counts
+    return delivery_counts.asDict() | row_counts.asDict(recursive=True) | stored_counts

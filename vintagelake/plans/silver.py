@@ -31,7 +31,7 @@ from vintagelake.sources import feeds
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.scratch import Staging, checkpointed
-from vintagelake.sources.tables import Lake
+from vintagelake.sources.tables import Lake, few_rows
 
 ORIGIN = "audit.silver_origin"
 OBSERVATION_QUALITY = "audit.observation_quality"
@@ -70,7 +70,7 @@ def claim(lake: Lake, origin: str) -> None:
     """Tie a lake's silver layer to one origin: another's snapshot would close all its history."""
     table = lake.table(ORIGIN)
     if not table.exists():
-        table.write(lake.spark.range(1, numPartitions=1).select(F.lit(origin).alias("origin")))
+        table.write(few_rows(lake.spark, "origin string", [{"origin": origin}]))
     elif (claimed := table.read().first().origin) != origin:
         raise ConfigError(f"silver at {lake.root} comes from {claimed}, not from {origin}")
 
@@ -119,7 +119,7 @@ def control_totals(lake: Lake, names: list[str]) -> DataFrame:
         return table.read().select(F.lit(name).alias("dataset"), is_current.alias("is_current"))
 
     # Every name takes part once by itself, so that an empty table gets its row of zeros.
-    tables = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("dataset"))
+    tables = few_rows(lake.spark, "dataset string", [{"dataset": name} for name in names])
     return (
         union_all(map(stored_rows, names))
         .unionByName(tables, allowMissingColumns=True)

@@ -19,7 +19,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vintagelake.errors import MissingTableError
@@ -32,6 +34,12 @@ _MARKER = "_commit.json"
 _VERSION_FOLDER = re.compile(r"v(\d{6,})")
 
 
+def few_rows(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
+    """A handful of rows, held in the plan itself. Columns that a row leaves out are null."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
