@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=4,
         settings={
-            "spark.driver.memory": "4g",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[4,2]",
             # Plans over a few rows end before the optimizing compiler or re-planning pay off.
             "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.adaptive.enabled": "false",

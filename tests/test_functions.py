@@ -89,6 +89,17 @@ def test_record_fields_of_the_wrong_kind_are_null(spark):
     assert rows_of(records) == [(None,) * 4, (None,) * 4, (" A", "01", 2020, 7)]
 
 
+def test_the_deepest_accepted_payload_can_be_read(spark):
+    def nested(depth):
+        return '{"data":[{"Year":1,"Population":' + "[" * (depth - 3) + "]" * (depth - 3) + "}]}"
+
+    bodies = [(nested(depth),) for depth in (payloads.MAX_DEPTH, payloads.MAX_DEPTH + 1, 100_000)]
+    judged = feeds.with_canonical_form(frame(spark, "body string", bodies))
+    assert [row.verdict for row in judged.collect()] == ["accepted", "malformed", "malformed"]
+    records = feeds.population_records(judged.select("canonical_json"))
+    assert rows_of(records) == [(None, None, 1, None)]
+
+
 def test_quotes_count_only_in_a_quoted_dialect_and_around_a_whole_field(spark):
     cases = {
         'a,"b,c",': ["a", "b,c", ""],

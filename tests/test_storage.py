@@ -8,11 +8,12 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import day, files_under, frame, local_path, rows_of
-from vintagelake.errors import MissingTableError
+from vintagelake.errors import MissingTableError, WriteConflictError
 from vintagelake.plans import archive
 from vintagelake.sources import delimited, plain_files, raw_files, scratch
 from vintagelake.sources.file_io import RawStore
@@ -38,6 +39,14 @@ def test_logs_grow_while_earlier_readers_keep_their_version(spark, lake):
     assert rows_of(earlier) == [(0,)]
 
 
+def test_writer_that_was_overtaken_does_not_commit(spark, lake):
+    table = lake.table("audit.numbers")
+    with pytest.raises(WriteConflictError), table.next_version() as slow:
+        slow.append(spark.range(1))
+        lake.table("audit.numbers").append(spark.range(1, 2))
+    assert rows_of(table.read()) == [(1,)]
+
+
 def test_missing_table_is_named(lake):
     with pytest.raises(MissingTableError, match="silver/series"):
         lake.table("silver.series").read()
@@ -98,6 +107,20 @@ def test_blocks_share_out_the_lines_exactly(tmp_path_factory, mark, text, block_
     assert [line for block in blocks for line in block[1:]] == lines(content)[1:]
 
 
+def test_tasks_that_are_lost_after_landing_their_files_can_run_again(spark, lake):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    contents = {f"file_{number}": bytes([number]) for number in range(9)}
+    rows = [(f"raw/{name}", content) for name, content in contents.items()]
+    receipts = raw_files.land(frame(spark, "volume_path string, content binary", rows), lake.root)
+    unreliable = receipts.mapInArrow(lose_first_attempt, receipts.schema)
+    assert lake.table("audit.receipts").append(unreliable).count() == len(contents)
+    assert files_under(lake.location("raw")) == contents
+
+
 def test_large_file_is_parsed_by_several_tasks(spark, lake):
     content = ("Name\tN\r\n" + "".join(f"row\t{number}\r\n" for number in range(300))).encode()
     files = frame(spark, "volume_path string, content binary", [("raw/big", content)])

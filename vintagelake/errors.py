@@ -23,3 +23,7 @@ class ConfigError(ValueError):
 
 class MissingTableError(LookupError):
     """A table was asked for before any job had stored it."""
+
+
+class WriteConflictError(RuntimeError):
+    """Another job committed to a table while this one was writing it. Run this one again."""

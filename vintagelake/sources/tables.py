@@ -8,7 +8,8 @@ failure. So a job writes the next state beside the last and adds a marker file w
     silver/observations/v000002/_commit.json
 
 Readers ignore folders without a marker. The parts of a version appear together, which lets a job
-commit its new state and the log of what it did as one. A table has one writer at a time.
+commit its new state and the log of what it did as one. A table has one writer at a time: a job that
+finds itself overtaken does not commit, but there is no lock.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vintagelake.errors import MissingTableError
+from vintagelake.errors import MissingTableError, WriteConflictError
 from vintagelake.sources.folders import Folder
 from vintagelake.sources.scratch import unused_location
 
@@ -150,8 +151,11 @@ class Table:
         numbers = self._numbers()
         base = self._newest_committed(numbers)
         # Folders left by failed runs keep their numbers, so they never have to be cleared.
-        version = Version(self, max(numbers, default=0) + 1, notes, base.parts if base else {})
+        number = max(numbers, default=0) + 1
+        version = Version(self, number, notes, dict(base.parts) if base else {})
         yield version
+        if self._newest_committed(self._numbers()) != base:
+            raise WriteConflictError(f"another job has changed {self.uri}")
         marker = json.dumps({"notes": version.notes, "parts": version.parts})
         self._folder.publish_text(f"{_name(version.number)}/{_MARKER}", marker)
 
