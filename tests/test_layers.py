@@ -13,7 +13,7 @@ from vintagelake.plans import archive, bronze, gold, lakehouse, revisions, servi
 from vintagelake.plans.analysis import Questions
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries.context import Inputs
-from vintagelake.sources.inputs import MANIFEST_SCHEMA, SERVED_FILES_SCHEMA
+from vintagelake.sources.inputs import MANIFEST_SCHEMA, RAW_OBSERVATIONS_SCHEMA, SERVED_FILES_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,14 @@ def test_rule_counts_are_recorded_for_every_snapshot(awkward, refreshed):
     )
 
 
+def test_rows_that_come_late_for_an_applied_snapshot_are_noticed(spark, awkward, refreshed, caplog):
+    raw = Inputs(spark, awkward).raw_observations
+    late = frame(spark, RAW_OBSERVATIONS_SCHEMA, [("PRZ", "2013", "Q01", "1", None, day(1))])
+    history = silver.extend_observation_history(refreshed, raw.unionByName(late))
+    assert "1 applied snapshots have since gained rows" in caplog.text
+    assert history.table.latest().number == 1
+
+
 def test_silver_cannot_be_fed_from_a_second_origin(refreshed):
     with pytest.raises(ConfigError, match="comes from raw tables"):
         silver.claim(refreshed, "source office")
@@ -76,9 +84,11 @@ def test_planted_difference_fails_its_question_and_the_command(spark, refreshed,
     nudge = F.when(F.col("series_id") == "PRB", 0.001).otherwise(0)
     table.write(right.withColumn("best_year_value", F.col("best_year_value") + nudge))
     try:
-        assert cli.main(["--output", report, "publish", refreshed.root], spark) == 1
+        command = ["--output", report, "publish", refreshed.root, "--database", "checked"]
+        assert cli.main(command, spark) == 1
     finally:
         table.write(right)
+    assert not spark.catalog.databaseExists("checked")
     assert rows_of(spark.read.parquet(report).drop("primary_rows", "alternate_rows")) == [
         ("population_range_stats", 0, 0, "PASS"),
         ("series_best_year", 1, 1, "FAIL"),
@@ -86,6 +96,11 @@ def test_planted_difference_fails_its_question_and_the_command(spark, refreshed,
     ]
 
 
+def test_answers_that_pass_are_published_to_the_catalog(spark, refreshed):
+    assert cli.main(["publish", refreshed.root, "--database", "passed"], spark) == 0
+    assert spark.catalog.tableExists(f"passed.{serving.BEST_YEAR_VIEW}")
+
+
 def test_merged_yearly_totals_equal_a_rebuild(spark, awkward, lake):
     cleaned = OBSERVATIONS.clean(Inputs(spark, awkward).raw_observations)
     earlier, latest = (cleaned.filter(F.col("snapshot_ts") == day(at)) for at in (1, 50))
@@ -115,11 +130,6 @@ def test_file_that_has_vanished_is_reported_rather_than_failing_the_load(spark,
     assert rows_of(bronze.load_tabular(lake, files).select("outcome")) == [("missing",)]
 
 
-def test_command_that_cannot_work_says_why(spark, lake, caplog):
-    assert cli.main(["publish", lake.root], spark) == 1
-    assert "no table has been stored" in caplog.text
-
-
 def test_rerun_of_the_whole_flow_adds_no_file(spark, awkward, lake):
     assert cli.main(["run", awkward, lake.root], spark) == 0
     before = files_under(lake.root)

@@ -113,11 +113,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """publish the three views over gold, and check them against silver"""
+    """check the three views over gold against silver, and publish them if they pass"""
     lake = Lake(spark, args.lake)
     questions = Questions(args.nation, *args.years, args.series, args.period)
-    serving.publish(lake, questions, args.database)
-    return validation.validate_answers(lake, questions, args.database)
+    serving.publish(lake, questions)
+    verdicts = lake.table(validation.VERDICTS).write(validation.validate_answers(lake, questions))
+    if args.database and verdicts.filter("status = 'FAIL'").isEmpty():
+        serving.publish(lake, questions, args.database)
+    return verdicts
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

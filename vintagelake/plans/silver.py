@@ -153,9 +153,7 @@ def extend_observation_history(
     quality = lake.table(OBSERVATION_QUALITY)
     seen = quality.read_or_empty("snapshot_ts timestamp")
     if quality.exists():
-        # Of snapshots that were taken in long ago, only the time column is read.
-        unseen = raw.select("snapshot_ts").distinct().join(seen, "snapshot_ts", "left_anti")
-        earliest = unseen.agg(F.unix_micros(F.min("snapshot_ts"))).first()[0]
+        earliest = _earliest_unseen(raw, quality.read())
         if earliest is None:
             return history
         raw = raw.filter(F.col("snapshot_ts") >= instant_of(earliest))
@@ -240,3 +238,19 @@ def malformed_base_years(raw_series: DataFrame) -> DataFrame:
     """The raw series whose base year is lost in curation although it is not blank or "-"."""
     base_year = SERIES.check(raw_series)["base_year"]
     return raw_series.filter((clean(base_year) != "-") & to_whole_number(base_year).isNull())
+
+
+def _earliest_unseen(raw: DataFrame, tallies: DataFrame) -> int | None:
+    """The time of the first snapshot without tallies, found from the time column alone.
+
+    History is not rewritten, so rows that came late for an applied snapshot only cause a warning.
+    """
+    recorded = F.col("raw_rows")
+    sizes = raw.groupBy("snapshot_ts").count().join(tallies, "snapshot_ts", "left")
+    earliest, grown = sizes.agg(
+        F.min(F.when(recorded.isNull(), F.unix_micros("snapshot_ts"))),
+        F.count_if(F.col("count") > recorded),
+    ).first()
+    if grown:
+        audit.log.warning("%s applied snapshots have since gained rows, which are left out", grown)
+    return earliest

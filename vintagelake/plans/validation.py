@@ -16,6 +16,8 @@ from vintagelake.plans.analysis import HEADLINE, Questions
 from vintagelake.plans.silver import Silver
 from vintagelake.sources.tables import Lake
 
+VERDICTS = "audit.answer_verdicts"
+
 _BEST_YEARS = """
     SELECT series_id, year, total, quarters
     FROM (
