@@ -1,6 +1,13 @@
 """A Spark lakehouse for published statistics that arrive as repeated, revisable snapshots."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from vintagelake.session import build_session
 from vintagelake.sources.tables import Lake
 
 __all__ = ["Lake", "build_session"]
+
+# Executors receive the package's code with each task, so it need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.operators.joins import Lookup, join_lookup
+from vintagelake.operators.joins import Lookup, join_lookup, task_rows
 from vintagelake.sources.scratch import checkpointed
 
 
@@ -17,22 +21,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the neighbour with the least hash, and the graph is
     rewritten in terms of what is left. A constant share of the nodes goes each time, so even one
     long chain takes a logarithmic number of steps, and each works on fewer edges than the last.
+    The last ``spark.vintagelake.hotKeyRows`` edges or fewer are contracted by one task.
     """
     graph = _simplified(edges.toDF("a", "b"))
     steps: list[DataFrame] = []
-    while not graph.isEmpty():
+    while graph.count() > task_rows(graph):
         steps.append(checkpointed(_choose_leaders(graph, seed=len(steps))))
         leaders = Lookup.measure(steps[-1])
         graph = _simplified(_relabel(_relabel(graph, "a", leaders, "b"), "b", leaders, "a"))
 
-    if not steps:
-        return graph.toDF("node", "component")
-    labels = steps.pop()
+    rest = graph.toDF("node", "leader").coalesce(1)
+    labels = checkpointed(rest.mapInArrow(_contract_fully, rest.schema))
     for earlier in reversed(steps):
         labels = checkpointed(_relabel(earlier, "leader", Lookup.measure(labels), "node"))
     return labels.select("node", F.col("leader").alias("component"))
 
 
+def least_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least one that the links in memory connect it to."""
+    roots = np.arange(count)
+    while len(first):
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        apart = roots[first] != roots[second]
+        first, second = roots[first[apart]], roots[second[apart]]
+    return roots
+
+
+def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in batches])
+        ends = ends.dictionary_encode()
+        nodes = ends.dictionary
+        roots = least_reachable(len(nodes), *np.split(ends.indices.to_numpy().astype(np.int64), 2))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(roots)})
+
+
 def _simplified(graph: DataFrame) -> DataFrame:
     """Each link once, without loops, and cut off from the plan that produced it."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from vintagelake.operators.quality import has_null
 from vintagelake.sources.scratch import checkpointed
@@ -18,6 +19,7 @@ _ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
 _BYTES_PER_HASHED_ROW = 64
+_BYTES_PER_FIELD = 8
 # A key outside the hottest 10,000 holds under 0.01% of the rows and joins without a salt.
 _MAX_SALTED_KEYS = 10_000
 
@@ -32,7 +34,7 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> Lookup:
         """Weigh ``rows`` with one aggregate, against ``spark.vintagelake.broadcastBytes``."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW
+        row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_BYTES_PER_HASHED_ROW).cast("long"))
         total = rows.agg(F.sum(row_bytes)).first()[0] or 0
         return cls(rows, total <= _setting(rows, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
 
@@ -106,10 +108,24 @@ def with_group_values(
     return rows.withColumns({name: per_group.select(name).scalar() for name in per_group.columns})
 
 
+def task_rows(rows: DataFrame) -> int:
+    """How many rows that belong together one task may get, in the session of ``rows``."""
+    return _setting(rows, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
+
+
+def _field_bytes(field: StructField) -> Column:
+    """What a field takes in a row. Nested values are weighed as JSON."""
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _BYTES_PER_FIELD
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need more than one task. They are stored, so both sides see the same ones."""
-    task_rows = _setting(facts, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
-    sized = facts.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows).alias("_pieces"))
+    sized = facts.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows(facts)).alias("_pieces"))
     hottest = sized.filter("_pieces > 1").orderBy(F.desc("_pieces")).limit(_MAX_SALTED_KEYS)
     return checkpointed(hottest)
 

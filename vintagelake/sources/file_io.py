@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
-import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +16,6 @@ from itertools import islice, starmap
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 
 _BATCH_BYTES = 32 << 20
 _OVERLAPPING_CALLS = 16
@@ -27,9 +25,6 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _LINE_TEXT = re.compile(rb"[^\r\n]")
 
-# Executors receive this module's code with the task, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class RawStore:
     """The files under a root URI, addressed by their relative ``volume_path``."""
@@ -60,6 +55,10 @@ class RawStore:
         """Whether there is a path, and a file at it."""
         return volume_path is not None and self._fs.get_file_info(self._path(volume_path)).is_file
 
+    def open(self, volume_path: str) -> pa.NativeFile:
+        """The file, for reading."""
+        return self._fs.open_input_file(self._path(volume_path))
+
     def write_once(self, volume_path: str, content: bytes) -> bytes:
         """Store ``content`` unless the file exists, and return the file as read back.
 
@@ -88,7 +87,7 @@ class RawStore:
         Both offsets move on to the next line break, so adjoining blocks share out the lines
         exactly. ``end`` is ``None`` for the end of the file; from 0 that gives its exact bytes.
         """
-        with self._fs.open_input_file(self._path(volume_path)) as file:
+        with self.open(volume_path) as file:
             if start == 0 and end is None:
                 return file.read()
             text_start = len(_BYTE_ORDER_MARK) if file.read_at(3, 0) == _BYTE_ORDER_MARK else 0
@@ -105,7 +104,7 @@ class RawStore:
         """The file's SHA-256, read in pieces; ``None`` if there is no such file."""
         if not self.holds(volume_path):
             return None
-        with self._fs.open_input_file(self._path(volume_path)) as file:
+        with self.open(volume_path) as file:
             return hashlib.file_digest(file, "sha256").hexdigest()
 
     def _path(self, volume_path: str) -> str:
