@@ -24,6 +24,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Up to here, no two letters combine into one when a text is normalized.
+_END_OF_CYRILLIC = 0x530
 _MEMO_ENTRIES = 600_000
 _MEMO_KEY_BYTES = 48
 
@@ -46,10 +48,34 @@ class Splitter:
         longest_first = map(re.escape, sorted(self.specials, key=len, reverse=True))
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def __call__(self, text: bytes) -> list[str | int]:
-        """The words of ``text``. A special token's string gives its id instead of a word."""
+        # Most chunks are a space, letters and perhaps a stop. They are spelled from a table, which
+        # has the letters that the library is seen to treat the same wherever they stand.
+        self._lead = "".join(map(str, self._split(" a"))).removesuffix("a")
+        self._spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            self._spellings[ord(letter)] = "".join(map(str, self._split(letter)))
+        letters = "".join(chr(code) for code in self._spellings if self._is_plain(chr(code), "."))
+        stops = "".join(stop for stop in ",.:;!?" if self._is_plain("a", stop))
+        hides_special = any(set(special) <= set(letters + stops) for special in self.specials)
+        usable = letters and stops and not hides_special
+        self._plain = re.compile(f" ([{letters}]+)([{stops}]?)" if usable else "(?!)")
+
+    def __call__(self, chunk: bytes) -> list[str | int]:
+        """The words of some text. A special token's string gives its id instead of a word."""
+        text = chunk.decode(errors="replace")
+        if plain := self._plain.fullmatch(text):
+            letters, stop = plain.groups()
+            return [self._lead + letters.translate(self._spellings), *stop]
+        return self._split(text)
+
+    def _is_plain(self, letter: str, stop: str) -> bool:
+        letters = f"{letter}a{letter}{letter}A{letter}"
+        spelled = self._lead + letters.translate(self._spellings)
+        return self._split(f" {letters}{stop}") == [spelled, stop]
+
+    def _split(self, text: str) -> list[str | int]:
         words = []
-        for part in self._around_specials.split(text.decode(errors="replace")):
+        for part in self._around_specials.split(text):
             if part in self.specials:
                 words.append(self.specials[part])
                 continue
@@ -127,12 +153,12 @@ class ChunkMemo:
         known = self._per_worker.value
         results = list(map(known.get, chunks))
         missing = [at for at, result in enumerate(results) if result is None]
-        # The oldest entries stay: frequent words are met early.
-        for _ in range(min(len(known), len(known) + len(missing) - _MEMO_ENTRIES)):
-            known.popitem()
+        # Frequent words are met early, so a full memo is dropped only once it has stopped helping.
+        if len(known) >= _MEMO_ENTRIES and len(missing) > 0.75 * len(chunks):
+            known.clear()
         for at, result in zip(missing, compute([chunks[at] for at in missing]), strict=True):
             results[at] = result
-            if len(chunks[at]) <= _MEMO_KEY_BYTES:
+            if len(known) < _MEMO_ENTRIES and len(chunks[at]) <= _MEMO_KEY_BYTES:
                 known[chunks[at]] = result
         return results
 
