@@ -58,3 +58,8 @@ def repeated_values(values: Column) -> Column:
     following = F.slice(ordered, 2, F.size(values))
     repeats = F.zip_with(ordered, following, lambda a, b: F.when(a == b, a))
     return F.array_distinct(F.array_compact(repeats))
+
+
+def quoted_name(name: str) -> str:
+    """Any name or path as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
