@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from vintagelake.llm.arrays import bounds_of, items_of, list_array, run_starts
 from vintagelake.llm.columns import named
@@ -68,9 +69,9 @@ def index_captures(records: DataFrame, *, range_captures: int = 100_000) -> Data
     ``n_captures`` of the key's history from 1. A task merges about ``range_captures`` at most; a
     longer history spans several ranges.
 
-    Captures of one key and time are ordered by ``page_id``, ``archive`` and ``offset``, and repeated
-    rows get positions of their own. Nulls come first. Other columns pass through unless they have a
-    result's name, and an empty table stays empty.
+    Captures of one key and time are ordered by ``page_id``, ``archive`` and ``offset``, and
+    repeated rows get positions of their own. Nulls come first. Other columns pass through unless
+    they have a result's name, and an empty table stays empty.
     """
     records = records.drop(*_RESULTS).withColumn("url_key", url_key(F.col("url")))
     whole = F.struct(*map(named, records.columns)).alias("record")
@@ -90,6 +91,8 @@ def index_captures(records: DataFrame, *, range_captures: int = 100_000) -> Data
     sizes = runs.groupBy("range").agg(F.sum(F.size("run"))).toArrow()
     firsts = bounds_of(np.bincount(*(column.to_numpy() for column in sizes.columns)))
 
+    merged = keyed.select("record", F.lit(0).cast("long").alias("position")).schema
+
     def merge(pieces: pa.Table) -> pa.Table:
         entries, bounds = items_of(pieces["run"])
         keys, heads, order = _listed(entries.field("key")), bounds[:-1].tolist(), []
@@ -97,11 +100,12 @@ def index_captures(records: DataFrame, *, range_captures: int = 100_000) -> Data
             order.append(heads[run])
             heads[run] += 1
         positions = firsts[pieces["range"][0].as_py()] + np.arange(len(order))
-        return pa.table({"record": entries.field("record").take(order), "position": positions})
+        columns = [entries.field("record").take(order), positions]
+        # Times arrive in the session's zone and must go back in UTC.
+        return pa.table(columns, schema=to_arrow_schema(merged))
 
-    shape = keyed.select("record", F.lit(0).cast("long").alias("position")).schema
     by_range = runs.repartitionById(len(cuts) + 1, "range").groupBy("range")
-    return _with_histories(checkpointed(by_range.applyInArrow(merge, shape)))
+    return _with_histories(checkpointed(by_range.applyInArrow(merge, merged)))
 
 
 def _sort_key() -> Column:
