@@ -72,7 +72,8 @@ def bytes_of(values: pa.Array | pa.ChunkedArray, end: bytes = b"") -> tuple[np.n
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each stretch of ``values`` as its raw bytes."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

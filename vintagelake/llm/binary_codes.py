@@ -59,7 +59,9 @@ class Quantizer:
         codes = np.packbits(rotated.reshape(len(units), -1) > 0, axis=1)
         return codes, np.abs(rotated).sum(axis=2).astype(np.float32)
 
-    def decode(self, codes: np.ndarray, alignments: np.ndarray, length: int, which: int) -> Estimates:
+    def decode(
+        self, codes: np.ndarray, alignments: np.ndarray, length: int, which: int
+    ) -> Estimates:
         """What the first or the second code says about each vector."""
         signs = np.unpackbits(np.hsplit(codes, 2)[which], axis=1) * 2.0 - 1
         vectors = signs @ self._rotations(length)[which] / alignments[:, which, None]
@@ -70,13 +72,16 @@ class Quantizer:
         """Rotations of the vector padded with zeros: more bits than components lower the error."""
         if length not in self._by_length:
             bits = 64 * math.ceil(max(length, self._least_bits) / 64)
-            gaussian = np.random.default_rng([self._seed, length]).standard_normal((2, bits, length))
+            draw = np.random.default_rng([self._seed, length])
+            gaussian = draw.standard_normal((2, bits, length))
             bases, triangles = np.linalg.qr(gaussian)
             self._by_length[length] = bases * np.sign(np.einsum("rii->ri", triangles))[:, None]
         return self._by_length[length]
 
 
-def undecided_pairs(ours: Estimates, theirs: Estimates, threshold: float, miss: float) -> np.ndarray:
+def undecided_pairs(
+    ours: Estimates, theirs: Estimates, threshold: float, miss: float
+) -> np.ndarray:
     """Whether the confidence bound of each pair's estimate reaches ``threshold``, as a matrix.
 
     For a pair that does reach it, the three error terms are sub-Gaussian with the variance below,

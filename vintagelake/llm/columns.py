@@ -7,6 +7,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.text import quoted_name
+
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with the types that the tasks expect."""
@@ -23,7 +25,7 @@ def spare_name(rows: DataFrame, wish: str) -> str:
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

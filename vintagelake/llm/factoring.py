@@ -75,7 +75,8 @@ class ReferenceBlock:
         length, going = np.zeros(len(ours), np.int64), np.arange(len(ours))
         while len(going):
             ahead = length[going, None] + _WORDS_AT_ONCE
-            own, other = (self._words.take(at[going, None] + ahead, mode="clip") for at in (ours, theirs))
+            own = self._words.take(ours[going, None] + ahead, mode="clip")
+            other = self._words.take(theirs[going, None] + ahead, mode="clip")
             equal = (own == other) & (ahead < room[going, None])
             whole = equal.all(axis=1)
             length[going] += np.where(whole, len(_WORDS_AT_ONCE), equal.argmin(axis=1))

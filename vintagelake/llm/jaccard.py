@@ -51,15 +51,16 @@ def jaccard_classes(
 
     A document's set holds its distinct shingles of ``width`` words, with A to Z in lower case. Two
     documents link when their intersection is ``percent`` of their union or more. Shingles and sets
-    are compared by 64-bit fingerprints; apart from that the result is exact, whatever ``tile_nodes``
-    and ``bucket_postings``, which only bound the memory of a task.
+    are compared by 64-bit fingerprints; apart from that the result is exact, whatever
+    ``tile_nodes`` and ``bucket_postings``, which only bound the memory of a task.
 
     ``count_links`` adds ``n_links``, the number of other documents linked directly. Counting takes
     time quadratic in a group of near copies, while connecting it takes linear time.
 
     A text of fewer words is one shingle. A null text, or one without words, links with nothing.
-    Texts are read whole. Every row gets a row, also with a repeated id; a null id is never a class's
-    ``component_id`` unless it has no other. Other columns are ignored, and no rows give no rows.
+    Texts are read whole. Every row gets a row, also with a repeated id; a null id is never a
+    class's ``component_id`` unless it has no other. Other columns are ignored, and no rows give no
+    rows.
     """
     if min(width, percent, tile_nodes, bucket_postings) < 1 or percent > 100:
         raise ConfigError("the sizes must be positive, and percent from 1 to 100")
@@ -113,7 +114,8 @@ def _with_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     leading = F.slice(names, 1, F.aggregate("bundles", start, pass_bundle)["leading"])
     labels = connected_components(sets.select(names[0], F.explode(leading)))
     labels = labels.toDF("rarest", "neighbourhood")
-    placed = join_lookup(sets.withColumn("rarest", names[0]), labels, ["rarest"], spread_by=["node"])
+    sets = sets.withColumn("rarest", names[0])
+    placed = join_lookup(sets, labels, ["rarest"], spread_by=["node"])
     label = F.coalesce("neighbourhood", "rarest").alias("neighbourhood")
     return placed.select(label, "node", "n_shingles", "copies", "bundles")
 

@@ -36,6 +36,9 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
+# Keeps a count positive after a vote of nearly its own size has been taken out.
+_ROUNDING = 1e-12
+
 
 def identify_languages(
     rows: DataFrame,
@@ -51,13 +54,13 @@ def identify_languages(
     smoothing: float = 8.0,
     suffixes: Mapping[str, str] = COUNTRY_SUFFIXES,
 ) -> DataFrame:
-    """Add the likeliest ``language``, its posterior ``confidence``, and whether the row is ``kept``.
+    """Add each row's likeliest ``language``, its posterior as ``confidence``, and ``kept``.
 
     ``address`` is a URL or a source's name, and ``declared`` a language tag. They multiply the odds
     of the language they point to by ``suffix_odds`` and ``declared_odds``. A parent's prior weighs
-    as much as ``smoothing`` rows. Beside the model's languages there is ``und``, for texts that look
-    like none of them. A row is kept if the ``accepted`` languages, by default all of the model's,
-    together have ``least_probability``; so a text that mixes two of them stays.
+    as much as ``smoothing`` rows. Beside the model's languages there is ``und``, for texts that
+    look like none of them. A row is kept if the ``accepted`` languages, by default all of the
+    model's, together have ``least_probability``; so a text that mixes two of them stays.
 
     A text that is null or has no letters is ``und`` with no confidence, and is not kept; nor is any
     text if the model has no languages. A null tag is no evidence, and rows with a null address are
@@ -87,13 +90,14 @@ def identify_languages(
     )
     has_letters = F.exists(scores, lambda score: score != 0)
     scored = rows.withColumns({host: web.host_of(address), scores: model.likelihoods(text)})
-    votes = scored.select(F.col(host).alias("host"), F.when(has_letters, _shares(evidence)).alias("votes"))
+    vote = F.when(has_letters, _shares(evidence))
+    votes = scored.select(F.col(host).alias("host"), vote.alias("votes"))
     priors = _host_priors(votes, len(classes), smoothing).toDF(host, prior)
     joined = join_lookup(scored, priors, [host], spread_by=[text])
 
     def fused(own: Column) -> Column:
         # A row's own vote is taken out of its host's counts again, so that it is not heard twice.
-        others = F.zip_with(prior, _shares(own), lambda count, vote: F.greatest(count - vote, F.lit(1e-12)))
+        others = F.zip_with(prior, _shares(own), lambda count, share: count - share + _ROUNDING)
         return _shares(F.zip_with(own, others, lambda log_odds, count: log_odds + F.log(count)))
 
     wanted = model.languages if accepted is None else accepted
@@ -133,12 +137,17 @@ def _host_priors(votes: DataFrame, width: int, smoothing: float) -> DataFrame:
         own = hosts.groupBy(*path, level).agg(total.alias("votes"))
         own, path = with_group_values(own, parents, path, spread_by=[level]), [*path, level]
         parents = checkpointed(own.select(*path, _normalized(counts).alias("parent")))
-    return checkpointed(with_group_values(hosts, parents, path, spread_by=["host"]).select("host", counts))
+    smoothed = with_group_values(hosts, parents, path, spread_by=["host"])
+    return checkpointed(smoothed.select("host", counts))
 
 
 def _shares(log_odds: Column) -> Column:
     """Probabilities in proportion to the exponentials of an array."""
-    return let(log_odds, lambda all_: _normalized(F.transform(all_, lambda one: F.exp(one - F.array_max(all_)))))
+
+    def odds(own: Column) -> Column:
+        return let(F.array_max(own), lambda best: F.transform(own, lambda one: F.exp(one - best)))
+
+    return _normalized(let(log_odds, odds))
 
 
 def _normalized(weights: Column) -> Column:

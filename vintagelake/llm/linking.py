@@ -63,9 +63,8 @@ def tile_sides(tile_pair: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def summarize_links(nodes: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
     """Links between rows of ``nodes``, each given once, as one ``LINKS_SCHEMA`` row per node."""
     ids, copies = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
-    counts = sum(
-        np.bincount(own, copies[other], len(ids)) for own, other in [(first, second), (second, first)]
-    ).astype(np.int64)
+    both_ways = (first, second), (second, first)
+    counts = sum(np.bincount(a, copies[b], len(ids)) for a, b in both_ways).astype(np.int64)
     roots, linked = least_reachable(len(ids), first, second), counts > 0
     return pa.table({"node": ids[linked], "root": ids[roots[linked]], "n_links": counts[linked]})
 
@@ -89,6 +88,7 @@ def label_classes(members: DataFrame, nodes: DataFrame, links: DataFrame, key: s
     linked = checkpointed(per_node.filter("n_links > 0"))
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = join_lookup(linked, least, ["component"], spread_by=["node"])
-    labelled = join_lookup(members, classes.drop("component", "first_id"), ["node"], spread_by=[key])
+    classes = classes.select("node", "n_links", "component_id")
+    labelled = join_lookup(members, classes, ["node"], spread_by=[key])
     labelled = labelled.fillna(0, ["n_links"]).drop("node")
     return labelled.withColumn("component_id", F.coalesce("component_id", key))

@@ -52,13 +52,13 @@ def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, bounds = items_of(batch["wanted"])
         rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
         first = words.bounds[rows] + wanted.field("start").to_numpy()
-        starts, ends = words.starts[first], words.ends[first + wanted.field("length").to_numpy() - 1]
+        last = first + wanted.field("length").to_numpy() - 1
+        starts, ends = words.starts[first], words.ends[last]
         data = memoryview(words.data)
         joined = b"".join([data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
         passages = binary_array(np.frombuffer(joined, np.uint8), bounds_of(ends - starts))
-        yield _about(
-            batch, rows, anchor=wanted.field("anchor"), start=wanted.field("start"), passage=passages
-        )
+        placed = {name: wanted.field(name) for name in ("anchor", "start")}
+        yield _about(batch, rows, **placed, passage=passages)
 
 
 def cut_out_spans(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, pa.Array]:

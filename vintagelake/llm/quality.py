@@ -45,7 +45,9 @@ THRESHOLDS = (
 
 # The commonest function words of each language. Prose in another language needs its own.
 STOP_WORDS = {
-    "de": "als auch auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu",
+    "de": (
+        "als auch auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu"
+    ),
     "en": "a an and are as at be by for from have in is it not of on or that the this to was with",
     "es": "a al como con de del el en es la las lo los no para por que se su un una y",
     "fr": "au avec ce dans de des du en est et il la le les par pas pour que qui sur un une",

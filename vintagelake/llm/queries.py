@@ -36,7 +36,7 @@ CRAWL_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of five-word shingles, and its class at a Jaccard similarity of 0.75."""
+    """Each document's number of five-word shingles, and its class at a similarity of 0.75."""
     return jaccard_classes(_documents(spark, data_dir), width=5, percent=75)
 
 
@@ -44,7 +44,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     pieces = pack_for_training(_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word windows of earlier ones, and what it keeps."""
     cut = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), width=50)
     kept_words = F.btrim(F.regexp_replace(_text(), r"[\x09-\x0D]\s*| \s+", " "), F.lit(" "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. The shards obey the ``rows`` law: counts at most one apart."""
+    """Each document's shard and slot, under the ``rows`` law: counts at most one apart."""
     assigned = assign_shards(_documents(spark, data_dir).select("doc_id", "text"), SHARDS)
     return assigned.select(
         "doc_id",
@@ -130,8 +133,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_document_languages(documents: DataFrame) -> DataFrame:
     """Identify languages with a model fitted on a bounded sample of the documents' own labels.
 
-    A document's ``source`` is its address. Its ``lang`` is never evidence about the document itself;
-    only markup in its text can declare a language.
+    A document's ``source`` is its address. Its ``lang`` is never evidence about the document
+    itself; only markup in its text can declare a language.
     """
     text = F.col("text").cast("string")
     evidence = {"text": text, "address": F.col("source"), "declared": web.declared_language(text)}

@@ -81,7 +81,7 @@ def write_shards(assigned: DataFrame, location: str, file_rows: int = 100_000) -
 
 
 class Ring:
-    """Virtual nodes on a ring. A shard's nodes stay where they are however many shards there are."""
+    """Virtual nodes on a ring. A shard's nodes stay in place however many shards there are."""
 
     def __init__(self, shards: int, virtual_nodes: int, positions: int) -> None:
         self._shards, self._positions = shards, positions
@@ -100,7 +100,7 @@ class Ring:
         """
         capacities = self._capacities(sum(loads.values()), slack)
         filled, plan = [0] * self._shards, defaultdict(list)
-        walking = [self._arrival(lane, bisect_left(self._nodes, (lane // _LANES,))) for lane in loads]
+        walking = [self._arrival(at, bisect_left(self._nodes, (at // _LANES,))) for at in loads]
         heapq.heapify(walking)
         while walking:
             _, lane, node, shard = heapq.heappop(walking)
@@ -129,7 +129,7 @@ def _in_lanes(
     """The rows with their crowded positions split up, and the number of rows in each lane."""
     loads = _loads(rows, lane)
     limit = max(lane_rows, 2 * sum(loads.values()) // positions + 1)
-    crowded = {at: min(math.ceil(load / limit), _LANES) for at, load in loads.items() if load > limit}
+    crowded = {at: min(math.ceil(n / limit), _LANES) for at, n in loads.items() if n > limit}
     if not crowded:
         return rows, loads
     splits = spare_name(rows, "_splits")
@@ -137,7 +137,8 @@ def _in_lanes(
     to_split = F.broadcast(rows.sparkSession.createDataFrame(table))
     # Equal rows can be told apart only by where they are, so their lanes are fixed by storing them.
     index = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(splits))
-    dealt = checkpointed(rows.join(to_split, lane).withColumn(lane, F.col(lane) + index).drop(splits))
+    dealt = rows.join(to_split, lane).withColumn(lane, F.col(lane) + index)
+    dealt = checkpointed(dealt.drop(splits))
     others = rows.join(to_split, lane, "left_anti")
     calm = {at: load for at, load in loads.items() if at not in crowded}
     return others.unionByName(dealt), calm | _loads(dealt, lane)

@@ -58,7 +58,7 @@ class ShingleSets:
 
 
 def describe_sets(documents: DataFrame, width: int, bucket_postings: int) -> DataFrame:
-    """Each document's ``n_shingles``, the fingerprint of its set as ``node``, and ``drawn`` ones."""
+    """Each document's ``n_shingles``, its set's fingerprint as ``node``, and ``drawn`` shingles."""
     one_in = max(1, int(bucket_postings * _HOT_SHARE / _HOT_DRAWS))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,13 +76,14 @@ def describe_sets(documents: DataFrame, width: int, bucket_postings: int) -> Dat
                 }
             )
 
-    return documents.mapInArrow(describe, "doc_id long, n_shingles long, node long, drawn array<long>")
+    schema = "doc_id long, n_shingles long, node long, drawn array<long>"
+    return documents.mapInArrow(describe, schema)
 
 
 def shared_bundles(
     documents: DataFrame, nodes: DataFrame, width: int, bucket_postings: int
 ) -> DataFrame:
-    """Each node's ``bundles`` as ``(holders, bundle, weight)``, rarest first, and their total weight.
+    """Each node's ``bundles`` as ``(holders, bundle, weight)``, rarest first, and ``n_shared``.
 
     Every posting of every distinct set is counted. They travel packed, to as many buckets as keep
     each within ``bucket_postings``. ``nodes`` are the distinct sets, as ``describe_sets`` has them.

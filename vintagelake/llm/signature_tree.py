@@ -95,7 +95,9 @@ class SignatureTree:
         return self._incidences[leaf]
 
 
-def similar_pairs(sets: SignedSets, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+def similar_pairs(
+    sets: SignedSets, left: np.ndarray, right: np.ndarray, percent: int
+) -> np.ndarray:
     """The pairs of a ``left`` and a ``right`` set with a Jaccard similarity of ``percent`` or more.
 
     They come as two rows of set numbers. If ``left is right``, each pair of two sets comes once.

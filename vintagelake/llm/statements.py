@@ -30,14 +30,16 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, other FROM reachable JOIN links ON own = reached
 )
 SELECT doc_id, len(shingles)::BIGINT AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY 1) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY 1) USING (doc_id)
 """
 
 QUALITY_VERDICTS = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN split(whole, chr(10))
+         IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
@@ -47,13 +49,15 @@ WITH parts AS (
 ), stopped AS (
     SELECT doc_id, count(*) AS found FROM placed SEMI JOIN stop_words USING (word) GROUP BY 1
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS three
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS three
     FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), repeated AS (
-    SELECT doc_id, count(DISTINCT place + step) AS found FROM repeats, range(3) AS t(step) GROUP BY 1
+    SELECT doc_id, count(DISTINCT place + step) AS found
+    FROM repeats, range(3) AS t(step) GROUP BY 1
 ), counts AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

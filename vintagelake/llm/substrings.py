@@ -13,14 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelake.errors import ConfigError
-from vintagelake.llm import passages
 from vintagelake.llm.arrays import ranges, sliced
 from vintagelake.llm.columns import named
 from vintagelake.llm.factoring import ReferenceBlock
+from vintagelake.llm.passages import (
+    CUT_SCHEMA,
+    FILED_SCHEMA,
+    cut_out_spans,
+    cut_passages,
+    file_passages,
+)
 from vintagelake.llm.words import Words, window_fingerprints
 from vintagelake.operators.joins import join_dimension, join_lookup
 from vintagelake.sources.scratch import Staging, checkpointed
@@ -51,7 +57,7 @@ def remove_repeats(
     """
     if min(width, block_passages) < 1:
         raise ConfigError("width and block_passages must be positive")
-    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    others = [name for name in documents.columns if name.lower() not in ("doc_id", "text")]
     text = F.col("text").cast("string")
     texts = documents.select(
         F.col("doc_id").cast("long"),
@@ -74,7 +80,7 @@ def remove_repeats(
 def _wanted_passages(texts: DataFrame, width: int, crowd: int) -> DataFrame:
     """Per document, the passages whose anchor another has too. A crowded anchor becomes null."""
     with_ids = texts.filter(F.isnotnull("doc_id")).select(*_DOCUMENT, "text")
-    filing = with_ids.mapInArrow(partial(passages.file_passages, width=width), passages.FILED_SCHEMA)
+    filing = with_ids.mapInArrow(partial(file_passages, width=width), FILED_SCHEMA)
     with Staging(texts.sparkSession) as staging:
         filed = staging.keep(filing)
         anchors = filed.groupBy("anchor").agg(
@@ -91,14 +97,14 @@ def _wanted_passages(texts: DataFrame, width: int, crowd: int) -> DataFrame:
 def _in_blocks(
     texts: DataFrame, wanted: DataFrame, width: int, crowd: int, block_passages: int
 ) -> DataFrame:
-    """The wanted passages, each in every ``block`` that it must be parsed against or be found in."""
+    """The wanted passages, each in every ``block`` where it must be parsed or be found."""
     anchors = wanted.select(F.explode("wanted.anchor").alias("anchor"))
     total, calm = anchors.agg(F.count("*"), F.count("anchor")).first()
     # An outer join without a filter shuffles the texts just as the last step does, which reuses it.
     joined = texts.join(wanted, _DOCUMENT, "left")
     needed = F.when(F.isnotnull("wanted"), F.col("text")).alias("text")
     cut = joined.select(*_DOCUMENT, "wanted", needed)
-    cut = cut.mapInArrow(passages.cut_passages, passages.CUT_SCHEMA)
+    cut = cut.mapInArrow(cut_passages, CUT_SCHEMA)
     if calm < total:
         crowded = checkpointed(cut.filter(F.isnull("anchor")).drop("anchor"))
         cut = cut.filter(F.isnotnull("anchor")).unionByName(_refile(crowded, width, crowd))
@@ -120,7 +126,8 @@ def _refile(crowded: DataFrame, width: int, crowd: int) -> DataFrame:
         for batch in sliced(batches, "passage"):
             words = Words(batch["passage"])
             counts = words.counts - width + 1
-            keys = window_fingerprints(words.fingerprints(), width)[ranges(words.bounds[:-1], counts)]
+            starts = ranges(words.bounds[:-1], counts)
+            keys = window_fingerprints(words.fingerprints(), width)[starts]
             rows = batch.select(_PASSAGE).take(np.repeat(np.arange(len(batch)), counts))
             yield rows.append_column("key", pa.array(keys.view(np.int64)))
 
@@ -135,12 +142,14 @@ def _refile(crowded: DataFrame, width: int, crowd: int) -> DataFrame:
     heirs = equals.filter(same_document).withColumnRenamed("lead", "equal").join(inherited, "equal")
     followers = checkpointed(equals.filter(~same_document).unionByName(heirs.drop("equal")))
 
-    copies = checkpointed(followers.groupBy("lead").agg(F.ceil(F.count("*") / crowd).alias("copies")))
+    needed = F.ceil(F.count("*") / crowd).alias("copies")
+    copies = checkpointed(followers.groupBy("lead").agg(needed))
     followers = join_lookup(followers, copies, ["lead"], spread_by=_PASSAGE)
     routes = followers.select(*_PASSAGE, "lead", F.pmod(F.xxhash64(own), "copies").alias("copy"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     routes = routes.unionByName(copies.select("lead.*", "lead", every_copy))
-    return crowded.join(routes.select(*_PASSAGE, F.xxhash64("lead", "copy").alias("anchor")), _PASSAGE)
+    anchors = routes.select(*_PASSAGE, F.xxhash64("lead", "copy").alias("anchor"))
+    return crowded.join(anchors, _PASSAGE)
 
 
 def _with_leads(keyed: DataFrame) -> DataFrame:
@@ -175,7 +184,9 @@ def _merged(factors: DataFrame) -> DataFrame:
     opening = factors.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
     numbered = opening.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy(*_DOCUMENT, "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id")
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("source_id").alias("source_id"),
     )
     return spans.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans"),
@@ -186,9 +197,10 @@ def _merged(factors: DataFrame) -> DataFrame:
 def _cut_out(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            n_words, kept = passages.cut_out_spans(batch["text"], batch["spans"])
+            n_words, kept = cut_out_spans(batch["text"], batch["spans"])
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, "text", kept).append_column("n_words", n_words)
 
-    filled = texts.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS))).fillna(0, ["n_removed"])
+    filled = texts.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
+    filled = filled.fillna(0, ["n_removed"])
     return filled.mapInArrow(cut, filled.withColumn("n_words", F.lit(None).cast("long")).schema)

@@ -1,7 +1,7 @@
 """Byte-pair vocabularies in the ``tokenizers`` file format, and the splitting of texts into words.
 
-The file's own normalizer and splitting rule are applied by the ``tokenizers`` library, so that every
-corner of Unicode is treated as it is there. Merging is never left to the library.
+The file's own normalizer and splitting rule are applied by the ``tokenizers`` library, so that
+every corner of Unicode is treated as it is there. Merging is never left to the library.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def write_archives(
     archive_bytes: int = 32 << 20,
     compression_level: int = 1,
 ) -> DataFrame:
-    """Write one record per row of ``page_id``, ``url`` and ``html``, and list the ``archive`` files.
+    """Write a record per row of ``page_id``, ``url`` and ``html``, and list each ``archive``.
 
     Of pages with equal payloads of ``least_revisit_bytes`` or more, the one with the least id is a
     ``response``, and the others are ``revisit`` records without a payload. An archive is closed at
@@ -73,11 +73,11 @@ def write_archives(
         F.octet_length(payload).alias("size"),
         payload.alias("payload"),
     )
-    identity = F.struct("page_id", "url", "time")
+    identity = F.when(F.isnotnull("page_id"), F.struct("page_id", "url", "time"))
     originals = (
         captures.filter(F.col("size") >= least_revisit_bytes)
         .groupBy("content")
-        .agg(F.min(F.when(F.isnotnull("page_id"), identity)).alias("original"), F.count("*").alias("n"))
+        .agg(F.min(identity).alias("original"), F.count("*").alias("n"))
     )
     repeated = checkpointed(originals.filter("n > 1").drop("n"))
     joined = join_lookup(captures, repeated, ["content"], spread_by=["page_id", "url"])
@@ -100,7 +100,7 @@ def write_archives(
 
 
 def read_archives(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
-    """One row per ``response`` or ``revisit`` record in the files that the ``archive`` column names.
+    """One row per ``response`` or ``revisit`` record in the files of the ``archive`` column.
 
     Each file is streamed by one task, and every response is checked against its digest. A row has
     the record's fields, the size and digest of its full payload, and its ``offset`` and ``length``
@@ -154,7 +154,7 @@ def _date(capture: dict) -> str:
 
 
 def _record_id(capture: dict, content: bytes) -> str:
-    """An id that follows from the capture, so that a revisit can name a record written elsewhere."""
+    """An id that follows from the capture, so a revisit can name a record written elsewhere."""
     name = f"{capture['url']} {capture['page_id']} {_date(capture)} {content.hex()}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 

@@ -48,7 +48,8 @@ def compose(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One compressed record. Null fields are left out, and equal input gives equal bytes."""
     named = {**fields, "Content-Length": len(block)}.items()
     head = "".join(f"\r\n{name}: {value}" for name, value in named if value is not None)
-    return gzip.compress(VERSION + head.encode() + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
+    record = VERSION + head.encode() + _BLANK_LINE + block + _BLANK_LINE
+    return gzip.compress(record, level, mtime=0)
 
 
 def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
