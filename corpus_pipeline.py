@@ -23,9 +23,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null ``lang`` or ``source`` is no reason to go, and repeated rows share their fate.
     """
-    return keeping_columns(
-        docs, ["text", "lang", "source"], lambda own: identify_document_languages(own).filter("kept")
-    )
+
+    def kept(own: DataFrame) -> DataFrame:
+        return identify_document_languages(own).filter("kept")
+
+    return keeping_columns(docs, ["text", "lang", "source"], kept)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4096 tokens: one row per piece, with its ids and their CRC."""
+    """Pack every row into sequences of 4096 tokens: one row per piece, with its ids and CRC."""
     return pack_for_training(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
