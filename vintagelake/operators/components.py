@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def least_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbered nodes, the least one that the links in memory connect it to."""
+    """For each of ``count`` numbered nodes, the least one that links in memory connect it to."""
     roots = np.arange(count)
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))

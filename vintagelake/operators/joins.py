@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from vintagelake.functions.text import quoted_name
 from vintagelake.operators.quality import has_null
 from vintagelake.sources.scratch import checkpointed
 
@@ -22,6 +24,8 @@ _BYTES_PER_HASHED_ROW = 64
 _BYTES_PER_FIELD = 8
 # A key outside the hottest 10,000 holds under 0.01% of the rows and joins without a salt.
 _MAX_SALTED_KEYS = 10_000
+# A Bloom filter has at most this many 64-bit words. With 20 million keys it lets 6% of others by.
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,32 @@ def join_dimension(
     return join_lookup(facts, lookup, on, how, spread_by=spread_by)
 
 
+def sifted(rows: DataFrame, keys: Lookup, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` that have one of the ``keys``, and perhaps a few others, without a shuffle.
+
+    Keys that are too many to broadcast are folded into a Bloom filter of bounded size.
+    """
+    if keys.small:
+        return rows.join(F.broadcast(keys.rows.select(*on)), list(on), "left_semi")
+    lot, one = F.xxhash64(*on), F.lit(1).cast("long")
+    places = (F.shiftright(lot, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    flags = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), flags)
+    word = F.pmod(F.shiftright(lot, 18), F.lit(_FILTER_WORDS))
+    words = keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
+def narrowed(rows: DataFrame, keys: Lookup | DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of wide rows with stored, unique ``keys`` that spares the others a shuffle."""
+    if isinstance(keys, DataFrame):
+        keys = Lookup.measure(keys)
+    if keys.small:
+        return rows.join(F.broadcast(keys.rows), list(on))
+    return sifted(rows, keys, on).join(keys.rows, list(on))
+
+
 def with_group_values(
     rows: DataFrame, per_group: DataFrame, group: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -115,7 +145,7 @@ def task_rows(rows: DataFrame) -> int:
 
 def _field_bytes(field: StructField) -> Column:
     """What a field takes in a row. Nested values are weighed as JSON."""
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = F.col(quoted_name(field.name))
     if isinstance(field.dataType, ArrayType | MapType | StructType):
         value = F.to_json(value)
     elif not isinstance(field.dataType, StringType | BinaryType):

@@ -1,4 +1,4 @@
-"""Neighbours, positions and leaders within groups, without sorting a whole group in one task."""
+"""Neighbours, running totals, positions and leaders within groups that may be large."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ def with_neighbours(
 
     ``order`` must be unique within a group. Where a group can be large, pass a ``bucket`` that
     grows with ``order``, such as its hour. Rows then find their neighbours inside their bucket,
-    and only the first and last row of each bucket meet those of the group's other buckets.
+    and only the first and last row of each bucket meet those of the group's other buckets. That
+    costs a second shuffle, so it pays only for narrow rows of which a bucket can have many.
     """
     if bucket is None:
         whole = Window.partitionBy(*group).orderBy(order)
@@ -46,26 +47,25 @@ def with_neighbours(
     ).drop("_bucket", "_first", "_last")
 
 
-def with_greatest_before(
+def with_running_total(
     rows: DataFrame, group: Sequence[str], order: str, value: Column, bucket: Column
 ) -> DataFrame:
-    """Add ``greatest_before``: the greatest ``value`` in the earlier rows of a group, if any.
+    """Add ``running_total``: the sum of ``value`` over a row and the earlier ones of its group.
 
     ``order`` and ``bucket`` are as in ``with_neighbours``. The first row of each bucket takes the
-    bucket's maximum to meet the other buckets, and brings theirs back.
+    bucket's sum to meet the other buckets, and brings that of the earlier ones back.
     """
-    piece, first = [*group, "_bucket"], F.col("_first")
+    piece, first, value = [*group, "_bucket"], F.col("_first"), F.coalesce(value, F.lit(0))
     whole_bucket = Window.partitionBy(*piece)
     across_buckets = _earlier([*group, F.when(~first, F.col("_bucket"))], order)
-    greatest = F.greatest(
-        F.max(value).over(_earlier(piece, order)), F.max("_brought").over(whole_bucket)
-    )
+    brought = F.coalesce(F.sum("_brought").over(whole_bucket), F.lit(0))
+    total = F.sum(value).over(whole_bucket.orderBy(order)) + brought
     return (
         rows.withColumn("_bucket", bucket)
         .withColumn("_first", F.row_number().over(whole_bucket.orderBy(order)) == 1)
-        .withColumn("_taken", F.max(value).over(whole_bucket))
-        .withColumn("_brought", F.when(first, F.max("_taken").over(across_buckets)))
-        .select(*rows.columns, greatest.alias("greatest_before"))
+        .withColumn("_taken", F.sum(value).over(whole_bucket))
+        .withColumn("_brought", F.when(first, F.sum("_taken").over(across_buckets)))
+        .select(*rows.columns, total.alias("running_total"))
     )
 
 
