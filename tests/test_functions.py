@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
-from vintagelake.functions import payloads, text, times
+from vintagelake.functions import payloads, strict_json, text, times
 from vintagelake.sources import delimited, feeds, listings
 
 
@@ -17,6 +20,11 @@ def assert_maps(spark, function, cases: dict, kind="string"):
     assert dict(zip(cases, got, strict=True)) == cases
 
 
+def population_of(spark, bodies: list[str], **options) -> list[tuple]:
+    responses = frame(spark, "body string", [(body,) for body in bodies])
+    return rows_of(feeds.population_rows(feeds.with_population_records(responses, **options)))
+
+
 def test_cleaning_trims_only_spaces(spark):
     assert_maps(spark, text.clean, {" a ": "a", "  ": None, "\ta": "\ta", "a\xa0": "a\xa0"})
 
@@ -59,6 +67,7 @@ def test_times_are_read_in_utc_whatever_the_session_zone(spark):
 
 def test_verdicts_on_payloads(spark):
     malformed = [None, "", '{"data": []} x', '{"data": [1,]}', '{"data": [NaN]}', "{'data': []}"]
+    malformed += ['{"data": [Infinity]}', "[" * 100_000]
     cases = {
         **dict.fromkeys(malformed, "malformed"),
         **dict.fromkeys(["[1]", "null", '{"Data": []}', '{"x": {"data": []}}'], "no_data"),
@@ -73,7 +82,7 @@ def test_canonical_form_ignores_spelling_but_not_array_order(spark):
         '{ "b": {"y": 1, "x": 2}, "a": [2, 1] }': '{"a":[2,1],"b":{"x":2,"y":1}}',
         "[2.30e8, 0.00001, 15E15, 10, -0.0]": "[230000000.0,1e-05,1.5e+16,10,-0.0]",
         '"\\/é\U0001f600\\u0009"': '"/\\u00e9\\ud83d\\ude00\\t"',
-        '[1e999, "Infinity"]': '[2e+308,"Infinity"]',
+        '[1e999, -1E400, "Infinity"]': '[Infinity,-Infinity,"Infinity"]',
         "9" * 5000: "9" * 5000,
         "{": None,
     }
@@ -85,19 +94,40 @@ def test_record_fields_of_the_wrong_kind_are_null(spark):
         '{"data":[{"Nation":" A","Nation ID":"01","Population":7.9,"Year":"02020"},'
         '{"Nation":7,"Population":"7.9","Year":2147483648},null]}'
     )
-    records = feeds.population_records(frame(spark, "canonical_json string", [(document,)]))
-    assert rows_of(records) == [(None,) * 4, (None,) * 4, (" A", "01", 2020, 7)]
-
-
-def test_the_deepest_accepted_payload_can_be_read(spark):
-    def nested(depth):
-        return '{"data":[{"Year":1,"Population":' + "[" * (depth - 3) + "]" * (depth - 3) + "}]}"
-
-    bodies = [(nested(depth),) for depth in (payloads.MAX_DEPTH, payloads.MAX_DEPTH + 1, 100_000)]
-    judged = feeds.with_canonical_form(frame(spark, "body string", bodies))
-    assert [row.verdict for row in judged.collect()] == ["accepted", "malformed", "malformed"]
-    records = feeds.population_records(judged.select("canonical_json"))
-    assert rows_of(records) == [(None, None, 1, None)]
+    assert population_of(spark, [document]) == [(None,) * 4, (None,) * 4, (" A", "01", 2020, 7)]
+
+
+def test_fractions_are_cut_off_as_written_and_overflow_is_out_of_range(spark):
+    numbers = ["2014.99999999999999999", "-1.9", "1e-99999999999999999999", "1e999", "-Infinity"]
+    bodies = [f'{{"data": [{{"Year": {number}}}]}}' for number in numbers]
+    years = [row[2] for row in population_of(spark, bodies, landed=True)]
+    assert years == [None, None, -1, 0, 2014]
+
+
+def test_deep_payloads_and_long_keys_are_accepted_hashed_and_flattened(spark):
+    extras = ['"z":1', f'"{"k" * 60_000}":1']
+    extras += ['"z":' + '[{"a":' * pairs + "0" + "}]" * pairs for pairs in (150, 2500, 50_000)]
+    bodies = [f'{{"data":[{{"Year":{year}}}],{extra}}}' for year, extra in enumerate(extras)]
+    spaced = frame(spark, "body string", [(body.replace(":", " : "),) for body in bodies])
+    judged = feeds.with_canonical_form(spaced).select("verdict", "canonical_json", "source_size")
+    assert rows_of(judged) == [("accepted", body, len(body)) for body in bodies]
+    assert [row[2] for row in population_of(spark, bodies)] == list(range(len(bodies)))
+
+
+@settings(deadline=None, max_examples=25)
+@given(st.lists(st.sampled_from([*'[]{},:" 1-', '"]\\""', '{"b":[2],"a":1e3}', "NaN"]), max_size=5))
+def test_depth_changes_neither_the_verdict_nor_the_canonical_form(pieces):
+    def canonical(depth: int) -> str:
+        return strict_json.canonical_text(strict_json.parse(f"{'[' * depth}{inner}{']' * depth}"))
+
+    inner, depth = "".join(pieces), 20_000
+    try:
+        shallow = canonical(5)
+    except ValueError:
+        with pytest.raises(ValueError):
+            canonical(depth + 5)
+    else:
+        assert canonical(depth + 5) == "[" * depth + shallow + "]" * depth
 
 
 def test_quotes_count_only_in_a_quoted_dialect_and_around_a_whole_field(spark):

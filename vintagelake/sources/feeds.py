@@ -9,9 +9,17 @@ from vintagelake.functions import payloads
 from vintagelake.functions.text import content_hash
 from vintagelake.operators.cleaning import keep_greatest
 from vintagelake.sources.inputs import OBJECT_KEY
+from vintagelake.sources.scratch import checkpointed
 
 POLL_KEY = [*OBJECT_KEY, "fetched_at"]
 
+_POPULATION_FIELDS = {
+    "Nation": "string",
+    "Nation ID": "string",
+    "Year": "int",
+    "Population": "bigint",
+}
+
 
 def with_verdict(responses: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``body`` and its ``record_count``."""
@@ -37,25 +45,23 @@ def accepted_polls(judged: DataFrame) -> DataFrame:
     return keep_greatest(judged, POLL_KEY, ["response_id"], F.col("verdict") == payloads.ACCEPTED)
 
 
-def latest_accepted(judged: DataFrame) -> DataFrame:
-    """The last accepted response of every feed, by fetch time and then by id."""
-    order = ["fetched_at", "response_id"]
-    return keep_greatest(judged, OBJECT_KEY, order, F.col("verdict") == payloads.ACCEPTED)
+def latest_accepted(responses: DataFrame) -> DataFrame:
+    """The ``response_id`` and ``size`` of each feed's last accepted response, by time and id."""
+    size = F.octet_length("body").alias("size")
+    judged = with_verdict(responses).select(*POLL_KEY, "response_id", "verdict", size)
+    order, accepted = ["fetched_at", "response_id"], F.col("verdict") == payloads.ACCEPTED
+    latest = keep_greatest(judged, OBJECT_KEY, order, accepted)
+    return checkpointed(latest.select("response_id", "size"))
 
 
-def records(documents: DataFrame, array_field: str = "data") -> DataFrame:
-    """Replace accepted ``canonical_json`` by one row per array element, a variant ``record``."""
-    elements = payloads.record_array("canonical_json", array_field)
-    return documents.withColumn("record", F.explode(elements)).drop("canonical_json")
+def with_population_records(responses: DataFrame, landed: bool = False) -> DataFrame:
+    """Replace ``body`` by its ``verdict`` and, if it is accepted, its typed ``records``."""
+    payload = payloads.read_records(F.col("body"), _POPULATION_FIELDS, landed=landed)
+    parsed = responses.withColumn("_payload", payload)
+    return parsed.select(*responses.drop("body").columns, "_payload.*")
 
 
-def population_records(documents: DataFrame) -> DataFrame:
-    """Replace accepted ``canonical_json`` by one typed row per population record."""
-    record = F.col("record")
-    fields = {
-        "nation": payloads.string_field(record, "Nation"),
-        "nation_id": payloads.string_field(record, "Nation ID"),
-        "year": payloads.whole_number_field(record, "Year", "int"),
-        "population": payloads.whole_number_field(record, "Population", "bigint"),
-    }
-    return records(documents).withColumns(fields).drop("record")
+def population_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each of the ``records`` of ``with_population_records``."""
+    fields = F.inline("records").alias("nation", "nation_id", "year", "population")
+    return parsed.select(*parsed.drop("verdict", "records").columns, fields)
