@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, day, files_under, frame, rows_of
 from vintagelake import Lake
 from vintagelake.errors import InvalidKeysError, SchemaError, SnapshotError
 from vintagelake.operators.history import HistorySpec
-from vintagelake.sources.history_tables import HistoryTable, LastKnownTable
+from vintagelake.sources.history_tables import ChangeHistoryTable, HistoryTable, LastKnownTable
 
 SCHEMA = "version int, key string, value double, note string"
 SPEC = HistorySpec(keys=("key",), tracked=("value", "note"), version="version")
@@ -103,7 +103,7 @@ def test_frequent_feeds_keep_their_own_schedules_however_batched(spark, lake):
         expected += [(feed, *item, since, None) for item, since in current.items()]
 
     snapshots = frame(spark, "feed string, at timestamp, key string, value int", rows)
-    spec = HistorySpec(("key",), ("value",), "at", scope=("feed",), frequent=True)
+    spec = HistorySpec(("key",), ("value",), "at", scope=("feed",))
     table = HistoryTable(lake.table("history"), spec)
     table.apply(snapshots.filter((F.col("at") < day(1.1)) | (F.col("feed") == "x")))
     table.apply(snapshots)
@@ -120,3 +120,22 @@ def test_last_known_values_do_not_depend_on_arrival_order(spark, lake):
         ("C", 3.0, None, 1, 4, False),
         ("D", 4.0, None, 2, 2, True),
     ]
+
+
+def test_without_deletes_an_absent_key_lives_on(spark, lake):
+    table = HistoryTable(lake.table("history"), replace(SPEC, deletes=False))
+    for rows in (SNAPSHOTS[0] + SNAPSHOTS[1], SNAPSHOTS[2]):
+        table.apply(frame(spark, SCHEMA, rows))
+    kept = [("C", 3.0, None, 1, None), ("D", 4.0, None, 2, None)]
+    assert_same_rows(table.read(), HISTORY[:4] + kept)
+
+
+def test_change_records_may_come_late_and_twice(spark, lake):
+    spec, is_delete = replace(SPEC, tracked=("value",)), F.col("note") == "gone"
+    table = ChangeHistoryTable(lake.table("history"), spec, is_delete)
+    first = [(1, "A", 1.0, None), (5, "A", 1.0, None), (1, "B", 2.0, None), (None, "B", 9.0, None)]
+    late = [(3, "A", 7.0, "gone"), (4, "A", 8.0, "gone"), first[0]]
+    expected = [("A", 1.0, 1, 3), ("A", 1.0, 5, None), ("B", 2.0, 1, None)]
+    table.apply(frame(spark, SCHEMA, first))
+    for _ in range(2):
+        assert rows_of(table.apply(frame(spark, SCHEMA, late))) == expected

@@ -1,10 +1,12 @@
-"""Revision history from full snapshots: Type 2 keeps every version, Type 1 the last one."""
+"""Revision history from snapshots or change records: Type 2 keeps all versions, Type 1 the last."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -21,15 +23,14 @@ class HistorySpec:
     """What identifies a row, what counts as a revision, and which column orders the snapshots.
 
     Each value of the ``scope`` columns, such as a feed, has snapshots of its own, which say
-    nothing about the rows of another. Set ``frequent`` where a scope may deliver so many that one
-    key's timeline is too long for a task; ``version`` must then be a timestamp.
+    nothing about the rows of another. Without ``deletes``, a key that a snapshot lacks lives on.
     """
 
     keys: tuple[str, ...]
     tracked: tuple[str, ...]
     version: str
     scope: tuple[str, ...] = ()
-    frequent: bool = False
+    deletes: bool = True
 
     def per(self, *scope: str) -> HistorySpec:
         """The same history, kept apart for every value of the ``scope`` columns."""
@@ -48,10 +49,8 @@ class HistorySpec:
 
 def calendar(snapshots: DataFrame, version: str, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per snapshot, with the ``previous`` and ``following`` version of its scope."""
-    is_time = isinstance(snapshots.schema[version].dataType, TimestampType)
     versions = snapshots.select(*scope, version).distinct()
-    bucket = hour_number(version) if is_time else None
-    return with_neighbours(versions, scope, version, F.col(version), bucket)
+    return with_neighbours(versions, scope, version, F.col(version), _hour_of(versions, version))
 
 
 def fold(
@@ -68,17 +67,56 @@ def fold(
     merged. That takes one shuffle by key, however many snapshots there are.
     """
     columns = [name for name in snapshots.columns if name != spec.version]
-    ends = schedule.select(*spec.snapshot_key, F.col("following").alias("end_at"))
-    ranges = join_lookup(snapshots, ends, spec.snapshot_key, "inner", spread_by=spec.keys)
-    ranges = ranges.withColumnRenamed(spec.version, "start_at")
-    if open_rows is not None:
-        first = schedule.groupBy(*spec.scope).agg(F.min(spec.version).alias("end_at"))
-        ranges = ranges.unionByName(
-            with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
-        )
+    ranges = _ranges(snapshots, schedule, spec, open_rows)
     return _merge_ranges(ranges, spec).select(*columns, "start_at", "end_at")
 
 
+def count_changes(
+    snapshots: DataFrame, schedule: DataFrame, spec: HistorySpec, held: DataFrame | None = None
+) -> DataFrame:
+    """How many keys each scheduled snapshot has ``inserted``, ``updated`` and ``deleted``.
+
+    The snapshots are taken in order, starting from the rows that are ``held``. It is one shuffle.
+    """
+    columns, start, end = [*spec.row_key, *spec.tracked], F.col("start_at"), F.col("end_at")
+    if held is not None:
+        held = held.select(*columns, F.lit(None).alias("start_at"))
+    ranges = _ranges(snapshots.select(*columns, spec.version), schedule, spec, held)
+    rows = with_neighbours(ranges, spec.row_key, "start_at", F.struct(start, end, *spec.tracked))
+
+    previous, no = F.col("previous"), F.lit(False)
+    was_held = previous["end_at"].eqNullSafe(start)
+    stays = end.eqNullSafe(F.col("following.start_at"))
+    differs = reduce(or_, (~previous[name].eqNullSafe(F.col(name)) for name in spec.tracked), no)
+    kinds = ("inserted", "updated", "deleted")
+    events = (
+        F.struct(*(value.alias(name) for name, value in zip((spec.version, *kinds), event)))
+        for event in [(start, ~was_held, was_held & differs, no), (end, no, no, ~stays)]
+    )
+    dated = rows.select(*spec.scope, F.inline(F.array(*events))).dropna(subset=spec.version)
+    return dated.groupBy(*spec.snapshot_key).agg(*(F.count_if(kind).alias(kind) for kind in kinds))
+
+
+def fold_changes(records: DataFrame, spec: HistorySpec, is_delete: Column) -> DataFrame:
+    """Turn change records, one per key and ``spec.version``, into Type 2 rows.
+
+    A delete only ends the open row. Any other record starts a row, unless the open one has the same
+    tracked values. Records can come at any rate, so a key's timeline is cut into hours.
+    """
+    gone = F.coalesce(is_delete, F.lit(False))
+    values = (F.when(~gone, F.col(name)).alias(name) for name in spec.tracked)
+    state, start = F.col("_state"), F.col(spec.version)
+    own_state = F.struct(gone.alias("_gone"), *values).alias("_state")
+    states = records.select(*spec.row_key, start, own_state)
+    hour = _hour_of(records, spec.version)
+    steps = with_neighbours(states, spec.row_key, spec.version, state, hour)
+    turns = steps.filter(~state.eqNullSafe(F.col("previous")))
+    lasting = with_neighbours(turns, spec.row_key, spec.version, start, hour)
+    lasting = lasting.filter(~state["_gone"])
+    validity = start.alias("start_at"), F.col("following").alias("end_at")
+    return lasting.select(*spec.row_key, "_state.*", *validity).drop("_gone")
+
+
 def valid_at(moment: Column) -> Column:
     """Whether a Type 2 row was the valid one at ``moment``."""
     return (F.col("start_at") <= moment) & (F.col("end_at").isNull() | (F.col("end_at") > moment))
@@ -106,11 +144,34 @@ def flag_withdrawn(known: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add ``withdrawn`` to Type 1 rows: whether the latest snapshot of its scope lacks the key."""
     latest = known.groupBy(*spec.scope).agg(F.max("last_seen_ts").alias("_latest"))
     dated = with_group_values(known, latest, spec.scope, spread_by=spec.keys)
-    return dated.withColumn("withdrawn", F.col("last_seen_ts") < F.col("_latest")).drop("_latest")
+    withdrawn = F.lit(spec.deletes) & (F.col("last_seen_ts") < F.col("_latest"))
+    return dated.withColumn("withdrawn", withdrawn).drop("_latest")
+
+
+def _hour_of(rows: DataFrame, version: str) -> Column | None:
+    is_time = isinstance(rows.schema[version].dataType, TimestampType)
+    return hour_number(version) if is_time else None
+
+
+def _ranges(
+    snapshots: DataFrame, schedule: DataFrame, spec: HistorySpec, open_rows: DataFrame | None
+) -> DataFrame:
+    """Each row, valid until the next snapshot or, without deletes, until its key's next row."""
+    ends = schedule.select(*spec.snapshot_key, F.col("following").alias("end_at"))
+    ranges = join_lookup(snapshots, ends, spec.snapshot_key, "inner", spread_by=spec.keys)
+    ranges = ranges.withColumnRenamed(spec.version, "start_at")
+    if open_rows is not None:
+        first = schedule.groupBy(*spec.scope).agg(F.min(spec.version).alias("end_at"))
+        ranges = ranges.unionByName(
+            with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
+        )
+    if spec.deletes:
+        return ranges
+    timeline = Window.partitionBy(*spec.row_key).orderBy("start_at")
+    return ranges.withColumn("end_at", F.lead("start_at").over(timeline))
 
 
 def _merge_ranges(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
-    bucket = hour_number("start_at") if spec.frequent else None
     previous, following, start = F.col("previous"), F.col("following"), F.col("start_at")
 
     def continues(earlier: Column, later: Column) -> Column:
@@ -124,7 +185,7 @@ def _merge_ranges(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
     key_text = F.to_json(F.struct(*spec.row_key))
     refusal = F.raise_error(F.concat(F.lit(INVALID_KEY_MESSAGE), key_text))
     boundaries = (
-        with_neighbours(ranges, spec.row_key, "start_at", this, bucket)
+        with_neighbours(ranges, spec.row_key, "start_at", this)
         .select(
             *ranges.columns,
             F.when(invalid, refusal).otherwise(~continues(previous, this)).alias("_opens"),
@@ -133,5 +194,5 @@ def _merge_ranges(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
         .filter("_opens OR _closes")
     )
     # Only the first and last row of each run are left, so a last row's predecessor opened its run.
-    paired = with_neighbours(boundaries, spec.row_key, "start_at", start, bucket).filter("_closes")
+    paired = with_neighbours(boundaries, spec.row_key, "start_at", start).filter("_closes")
     return paired.withColumn("start_at", F.when(F.col("_opens"), start).otherwise(previous))

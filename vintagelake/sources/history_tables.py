@@ -1,22 +1,27 @@
-"""Stored history tables that take full snapshots, run after run."""
+"""Stored history tables that take full snapshots or change records, run after run."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.errors import InvalidKeysError, SnapshotError
 from vintagelake.operators import history
-from vintagelake.operators.cleaning import require_columns
+from vintagelake.operators.cleaning import keep_greatest, require_columns
 from vintagelake.operators.history import HistorySpec
+from vintagelake.operators.merge import merge_newest
 from vintagelake.operators.quality import has_null
 from vintagelake.sources.scratch import Staging, checkpointed
 from vintagelake.sources.tables import Table
 
-_OPEN = "open"
-_CLOSED = "closed"
+HISTORY_PARTS = _OPEN, _CLOSED = "open", "closed"
+LOG = "log"
+
 _SNAPSHOTS = "snapshots"
+_RECORDS = "records"
 
 
 class HistoryTable:
@@ -54,8 +59,10 @@ class HistoryTable:
         """One row per snapshot that the table has taken in."""
         return self.table.read(_SNAPSHOTS)
 
-    def apply(self, snapshots: DataFrame, allow_empty: bool = False) -> None:
-        """Fold in any number of complete snapshots, as one commit.
+    def apply(
+        self, snapshots: DataFrame, allow_empty: bool = False, log: DataFrame | None = None
+    ) -> None:
+        """Fold in any number of complete snapshots, as one commit with the rows for its ``log``.
 
         Snapshots that were applied before are passed over, so a replay changes nothing. A new
         snapshot older than the history is refused, and so are null or repeated keys. No rows at
@@ -72,7 +79,9 @@ class HistoryTable:
         new = delivered.join(applied, spec.snapshot_key, "left_anti")
         schedule = checkpointed(history.calendar(new, spec.version, spec.scope))
         if self._count_in_order(schedule, applied) or open_rows is None:
-            self._commit(history.fold(snapshots, schedule, spec, open_rows), schedule)
+            self._commit(history.fold(snapshots, schedule, spec, open_rows), schedule, log)
+        elif log is not None:
+            self.table.append(log, LOG)
 
     def _count_in_order(self, schedule: DataFrame, applied: DataFrame) -> int:
         """Count the scheduled snapshots, refusing any that has no place after the applied ones."""
@@ -101,12 +110,14 @@ class HistoryTable:
             raise SnapshotError(f"a snapshot is older than the stored history: {found.older}")
         return found.scheduled or 0
 
-    def _commit(self, rows: DataFrame, schedule: DataFrame) -> None:
+    def _commit(self, rows: DataFrame, schedule: DataFrame, log: DataFrame | None) -> None:
         state = F.when(F.col("end_at").isNull(), _OPEN).otherwise(_CLOSED)
         try:
             with self.table.next_version() as version:
                 version.write_apart(rows, state, replace=[_OPEN], append=[_CLOSED])
                 version.append(schedule.select(*self.spec.snapshot_key), _SNAPSHOTS)
+                if log is not None:
+                    version.append(log, LOG)
         except SparkRuntimeException as error:
             if history.INVALID_KEY_MESSAGE not in str(error):
                 raise
@@ -128,13 +139,56 @@ class LastKnownTable:
         """The rows that the latest snapshot of their scope holds."""
         return self.read().filter(~F.col("withdrawn"))
 
-    def apply(self, snapshots: DataFrame, allow_empty: bool = False) -> None:
+    def apply(
+        self, snapshots: DataFrame, allow_empty: bool = False, log: DataFrame | None = None
+    ) -> None:
         """Take in any number of complete snapshots, in any order. A replay changes no row."""
         _refuse_empty(snapshots, allow_empty)
         known = self.read() if self.table.exists() else None
-        with Staging(self.table.spark) as staging:
+        with Staging(self.table.spark) as staging, self.table.next_version() as version:
             merged = staging.keep(history.last_seen(snapshots, self.spec, known))
-            self.table.write(history.flag_withdrawn(merged, self.spec))
+            version.write(history.flag_withdrawn(merged, self.spec))
+            if log is not None:
+                version.append(log, LOG)
+
+
+class ChangeHistoryTable:
+    """A Type 2 table fed by change records, which may come late, twice or in any order.
+
+    ``spec.version`` is the sequence column. Of a key's records with one sequence value, the
+    greatest by ``tie_break`` counts. The records are kept, because a late one can fall between any
+    two.
+    """
+
+    def __init__(
+        self, table: Table, spec: HistorySpec, is_delete: Column, tie_break: Sequence[str] = ()
+    ) -> None:
+        self.table = table
+        self.spec = spec
+        self._is_delete = is_delete
+        self._tie_break = tie_break
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        """Fold the keys that ``records`` name anew, and return the whole stored history.
+
+        Records without a sequence value have no place in a history, and are left out.
+        """
+        spec, known = self.spec, self.table.exists()
+        place = [*spec.row_key, spec.version]
+        columns = [*place, *self._tie_break, *spec.tracked]
+        require_columns(records, columns, "the change records")
+        records = records.dropna(subset=spec.version)
+        records = records.select(*columns, self._is_delete.alias("is_delete"))
+        with self.table.next_version() as version:
+            if not known:
+                kept = version.write(keep_greatest(records, place, self._tie_break), _RECORDS)
+                return version.write(history.fold_changes(kept, spec, F.col("is_delete")))
+            named = records.select(*spec.row_key).distinct()
+            merged = merge_newest(version.read(_RECORDS), records, place, self._tie_break)
+            touched = version.write(merged, _RECORDS).join(named, spec.row_key, "left_semi")
+            folded = history.fold_changes(touched, spec, F.col("is_delete"))
+            others = version.read().join(named, spec.row_key, "left_anti")
+            return version.write(others.unionByName(folded))
 
 
 def _refuse_empty(snapshots: DataFrame, allowed: bool) -> None:

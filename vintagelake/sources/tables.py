@@ -65,6 +65,10 @@ class Version:
             raise MissingTableError(f"no {part} have been stored at {self.table.uri}")
         return [f"{self.table.uri}/{_name(n)}/part={part}" for n in self.parts[part]["versions"]]
 
+    def written_in(self, part: str = ROWS) -> int:
+        """The number of the last version that wrote to a part; 0 if none has."""
+        return self.parts[part]["versions"][-1] if part in self.parts else 0
+
     def read(self, part: str = ROWS) -> DataFrame:
         """A part as of this version."""
         return self._scan(part, self.locations(part))
