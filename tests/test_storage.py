@@ -125,7 +125,8 @@ def test_large_file_is_parsed_by_several_tasks(spark, lake):
     content = ("Name\tN\r\n" + "".join(f"row\t{number}\r\n" for number in range(300))).encode()
     files = frame(spark, "volume_path string, content binary", [("raw/big", content)])
     receipts = lake.table("audit.receipts").write(raw_files.land(files, lake.root))
-    assert rows_of(receipts) == [("raw/big", len(content), hashlib.sha256(content).hexdigest())]
+    digest = hashlib.sha256(content).hexdigest()
+    assert rows_of(receipts) == [("raw/big", len(content), digest, None)]
 
     blocks = raw_files.read_in_blocks(receipts, lake.root, block_bytes=100)
     rows = delimited.named_rows(blocks, ["n"]).select("n", F.spark_partition_id()).collect()

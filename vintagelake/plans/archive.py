@@ -1,6 +1,7 @@
 """The archive of raw versions: landing without listings or a manifest, and checking what is there.
 
-Each landing job adds its receipts to ``audit.receipts`` and returns them.
+Versions are chosen on narrow rows, and only the bytes of the chosen ones are shuffled. Each landing
+job adds its receipts to ``audit.receipts`` and returns them.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from vintagelake.functions.text import content_hash
 from vintagelake.functions.times import hour_number
-from vintagelake.operators.cleaning import keep_greatest
+from vintagelake.operators.joins import narrowed
 from vintagelake.operators.ordering import with_neighbours
+from vintagelake.plans import audit
 from vintagelake.sources import feeds, raw_files
 from vintagelake.sources.inputs import DOWNLOAD_KEY, OBJECT_KEY
-from vintagelake.sources.scratch import Staging
+from vintagelake.sources.scratch import checkpointed
 from vintagelake.sources.tables import Lake
 
 RECEIPTS = "audit.receipts"
@@ -23,31 +25,40 @@ FILE_FINDINGS = "audit.file_findings"
 
 def land_changed_versions(lake: Lake, downloads: DataFrame) -> DataFrame:
     """Land each object's first download, and every one whose bytes differ from the one before."""
-    served = _served(downloads)
-    # Versions are picked by hash alone, so the bytes stay out of the sorts.
-    hashes = served.select(*DOWNLOAD_KEY, content_hash("content").alias("hash"))
-    timeline = with_neighbours(hashes, OBJECT_KEY, "run_ts", F.col("hash"), hour_number("run_ts"))
-    changed = timeline.filter(~F.col("hash").eqNullSafe(F.col("previous")))
-    files = raw_files.with_file_paths(served.join(changed, DOWNLOAD_KEY, "left_semi"))
-    return _land(lake, files, "files")
+    return _land_downloads(lake, downloads, changed_versions(downloads))
 
 
 def land_latest_versions(
     lake: Lake, downloads: DataFrame, objects: DataFrame | None = None
 ) -> DataFrame:
     """Land the last successful download of every object, or of those among ``objects``."""
-    latest = keep_greatest(_served(downloads), OBJECT_KEY, ["run_ts"])
+    latest = latest_versions(downloads)
     if objects is not None:
         latest = latest.join(objects, OBJECT_KEY, "left_semi")
-    return _land(lake, raw_files.with_file_paths(latest), "files")
+    return _land_downloads(lake, downloads, latest)
 
 
 def land_latest_documents(lake: Lake, responses: DataFrame) -> DataFrame:
     """Land the last accepted response of every feed exactly as it was received."""
-    latest = feeds.latest_accepted(feeds.with_verdict(responses))
-    documents = latest.select(*feeds.POLL_KEY, F.col("body").alias("content"))
+    chosen = feeds.latest_accepted(responses)
+    latest = narrowed(responses, chosen, ["response_id"])
+    documents = latest.select(*feeds.POLL_KEY, F.col("body").alias("content")).distinct()
     # A topic of their own keeps them clear of the canonical copies that feed ingestion lands.
-    return _land(lake, raw_files.with_feed_paths(documents, topic="received"), "documents")
+    return _land(lake, raw_files.with_feed_paths(documents, topic="received"), chosen, "documents")
+
+
+def changed_versions(downloads: DataFrame) -> DataFrame:
+    """The key and ``size`` of each download that differs from its object's one before."""
+    hashes = _served(downloads).withColumn("hash", content_hash("content")).drop("content")
+    timeline = with_neighbours(hashes, OBJECT_KEY, "run_ts", F.col("hash"), hour_number("run_ts"))
+    changed = timeline.filter(~F.col("hash").eqNullSafe(F.col("previous")))
+    return changed.select(*DOWNLOAD_KEY, "size")
+
+
+def latest_versions(downloads: DataFrame) -> DataFrame:
+    """The key and ``size`` of each object's last successful download."""
+    last = F.max("run_ts").alias("run_ts"), F.max_by("size", "run_ts").alias("size")
+    return _served(downloads).groupBy(*OBJECT_KEY).agg(*last)
 
 
 def verify(lake: Lake, files: DataFrame) -> DataFrame:
@@ -69,9 +80,18 @@ def verify(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def _served(downloads: DataFrame) -> DataFrame:
-    return downloads.filter(F.col("content").isNotNull()).select(*DOWNLOAD_KEY, "content")
+    served = downloads.filter(F.col("content").isNotNull())
+    return served.select(*DOWNLOAD_KEY, "content", F.octet_length("content").alias("size"))
+
+
+def _land_downloads(lake: Lake, downloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    chosen = checkpointed(chosen)
+    files = narrowed(downloads, chosen, DOWNLOAD_KEY).select(*DOWNLOAD_KEY, "content")
+    return _land(lake, raw_files.with_file_paths(files), chosen, "files")
 
 
-def _land(lake: Lake, files: DataFrame, part: str) -> DataFrame:
-    with Staging(lake.spark) as staging:
-        return lake.table(RECEIPTS).append(raw_files.land(staging.keep(files), lake.root), part)
+def _land(lake: Lake, files: DataFrame, chosen: DataFrame, part: str) -> DataFrame:
+    landed = raw_files.land(files, lake.root, raw_files.Load.of(chosen, F.col("size")))
+    receipts = lake.table(RECEIPTS).append(landed, part)
+    audit.report_renamed_files(lake, receipts)
+    return receipts.drop("stored_as")

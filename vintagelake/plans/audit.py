@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from vintagelake.sources.inputs import OBJECT_KEY
 from vintagelake.sources.tables import Lake, few_rows
 
 MODEL_METRICS = "audit.model_metrics"
@@ -24,6 +25,20 @@ def report(lake: Lake, name: str, findings: DataFrame) -> DataFrame:
     return stored
 
 
+def add_findings(lake: Lake, name: str, findings: DataFrame) -> None:
+    """Add to ``audit.<name>`` those ``findings`` that it lacks, if any, and warn about them."""
+    table = lake.table(f"audit.{name}")
+    new = findings.subtract(table.read()) if table.exists() else findings
+    if not new.isEmpty():
+        warn_about(table.append(new), name.replace("_", " "), table.uri)
+
+
+def report_renamed_files(lake: Lake, receipts: DataFrame) -> None:
+    """Keep the real path of each file that could not be stored under its own name."""
+    renamed = receipts.select(*OBJECT_KEY, "volume_path", "stored_as").dropna(subset="stored_as")
+    add_findings(lake, "renamed_files", renamed)
+
+
 def warn_about(findings: DataFrame, what: str, location: str, reason: str | None = None) -> None:
     """Log how many stored findings there are and where to read them, unless there are none.
 

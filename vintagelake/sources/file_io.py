@@ -112,17 +112,23 @@ class RawStore:
 
 
 def write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write ``content`` at ``volume_path``; pass rows on with the file's size and hash instead."""
+    """Write ``content`` at ``volume_path``; pass rows on with the file's size and hash instead.
+
+    ``stored_as`` is the path of a file whose own path cannot be used, and null for all others.
+    """
     store = RawStore(root)
     for batch in batches:
         sizes, hashes = [], []
         for stored in store.each(store.write_once, *_columns(batch, "volume_path", "content")):
             sizes.append(len(stored))
             hashes.append(hashlib.sha256(stored).hexdigest())
+        paths = ((path, _confined(path)) for path in batch["volume_path"].to_pylist())
+        renamed = [used if used != path else None for path, used in paths]
         yield (
             batch.drop_columns(["content"])
             .append_column("source_size", pa.array(sizes, pa.int64()))
             .append_column("content_hash", pa.array(hashes, pa.string()))
+            .append_column("stored_as", pa.array(renamed, pa.string()))
         )
 
 
