@@ -20,6 +20,7 @@ from vintagelake import Lake
 from vintagelake.errors import InvalidKeysError
 from vintagelake.plans import directory_ingestion, feed_ingestion, manifest
 from vintagelake.plans.directory_ingestion import ingest_directories
+from vintagelake.queries import ingestion
 from vintagelake.queries.context import Inputs
 from vintagelake.sources.inputs import API_RESPONSES_SCHEMA, MANIFEST_SCHEMA, SERVED_FILES_SCHEMA
 
@@ -52,6 +53,10 @@ def raw_path(name, day_of_month):
     return f"a/inbound/{name}/v=202501{day_of_month:02d}T000000000000/{name}"
 
 
+def commits(lake):
+    return len(list(local_path(lake.location(manifest.MANIFEST)).glob("*/_commit.json")))
+
+
 @pytest.fixture(scope="module")
 def one_run(spark, tmp_path_factory):
     """A lake after one run with every kind of change, and an aborted one of another source."""
@@ -138,7 +143,48 @@ def test_restart_goes_on_from_the_last_finished_run(spark, lake):
     assert rows_of(directory_ingestion.receipts(lake).select("run_ts")) == [(day(2),), (day(3),)]
 
 
-def test_long_backlog_ends_as_if_run_by_run_but_in_few_commits(spark, lake, tmp_path):
+def test_backlog_of_a_frugal_crawler_resumes_at_the_run_where_it_stopped(spark, lake):
+    def listing(run):
+        return {f"f{n}": (1, b"new" if n == run else None) for n in range(1, run + 1)}
+
+    inputs = published(spark, {("a", day(run)): listing(run) for run in range(1, 21)})
+    obstacle = local_path(lake.location("raw")) / raw_path("f18", 18)
+    obstacle.parent.mkdir(parents=True)
+    obstacle.write_bytes(b"not what was served")
+    with pytest.raises(PythonException, match="different bytes"):
+        ingest_directories(lake, *inputs)
+    assert commits(lake) == 1 + 17
+    seen = manifest.read_manifest(lake).select("first_seen_dt", "last_seen_dt")
+    assert rows_of(seen) == [(day(run), day(17)) for run in range(1, 18)]
+
+    obstacle.write_bytes(b"new")
+    seen = ingest_directories(lake, *inputs).select("first_seen_dt", "last_seen_dt")
+    assert rows_of(seen) == [(day(run), day(20)) for run in range(1, 21)]
+    assert (commits(lake), directory_ingestion.receipts(lake).count()) == (1 + 20, 20)
+
+
+def test_verdicts_on_hundreds_of_runs_take_a_fixed_number_of_jobs(spark, data_root, tmp_path):
+    tables = {"listing_pages": "backlog_pages", "served_files": "backlog_files"}
+    for name, given in (tables | {"ingestion_manifest": "ingestion_manifest"}).items():
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_root}/sf0.001/{given}.parquet")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "verdicts")
+    outcomes = rows_of(ingestion.directory_run_outcomes(spark, str(tmp_path)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("verdicts")) < 20 < len(outcomes)
+    assert_same_rows(outcomes, brute_force.directory_run_outcomes(tmp_path))
+
+
+def test_file_whose_name_is_too_long_to_store_is_reported_with_its_real_path(spark, lake):
+    name = "x" * 300
+    files = {name: (1, b"one"), "y": (1, b"two")}
+    ingest_directories(lake, *published(spark, {("a", day(2)): files}))
+    (renamed,) = lake.table("audit.renamed_files").read().collect()
+    assert renamed.volume_path == f"raw/{raw_path(name, 2)}"
+    assert (local_path(lake.root) / renamed.stored_as).read_bytes() == b"one"
+
+
+def test_long_backlog_ends_as_if_run_by_run_with_a_commit_for_each(spark, lake, tmp_path):
     draw, runs, files = random.Random(4), {}, dict.fromkeys("uvwxyz", (1, b"old"))
     for source, count in (("busy", 120), ("quiet", 3)):
         for number in range(count):
@@ -154,13 +200,13 @@ def test_long_backlog_ends_as_if_run_by_run_but_in_few_commits(spark, lake, tmp_
     for name, rows in tables.items():
         pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
 
-    table = manifest.open_manifest(lake, initial)
-    stored = ingest_directories(lake, pages, downloads, single_commits=1)
+    manifest.open_manifest(lake, initial)
+    stored = ingest_directories(lake, pages, downloads)
     counted = manifest.with_versions_landed(stored, directory_ingestion.receipts(lake))
     assert_same_rows(counted, brute_force.ingest_directory_backfill(tmp_path))
     log = directory_ingestion.run_log(lake)
     assert_same_rows(log, brute_force.directory_run_outcomes(tmp_path))
-    assert table.latest().number <= 9
+    assert commits(lake) == 1 + 120
 
 
 def test_feeds_land_only_changed_payloads_and_log_every_response(spark, lake):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.functions.payloads import ACCEPTED
-from vintagelake.operators.cleaning import require_columns
+from vintagelake.operators.cleaning import keep_greatest, require_columns
 from vintagelake.operators.joins import join_lookup
 from vintagelake.operators.merge import update_where, upsert
 from vintagelake.operators.ordering import with_position
@@ -16,12 +16,13 @@ from vintagelake.operators.quality import duplicate_keys
 from vintagelake.plans import audit
 from vintagelake.sources import feeds
 from vintagelake.sources.inputs import MANIFEST_COLUMNS, MANIFEST_SCHEMA, OBJECT_KEY
-from vintagelake.sources.tables import Lake, Table, no_rows
+from vintagelake.sources.tables import Lake, Table, Version, no_rows
 
 MANIFEST = "audit.manifest"
 ACTIVE = "active"
 REMOVED = "removed"
 
+_AMENDMENTS = "amendments"
 _BATCH_KEY = ["source_name", "batch_ts"]
 
 
@@ -36,7 +37,21 @@ def open_manifest(lake: Lake, initial: DataFrame | None = None) -> Table:
 
 def read_manifest(lake: Lake) -> DataFrame:
     """The stored manifest, one row per source and object."""
-    return lake.table(MANIFEST).read().select(*MANIFEST_COLUMNS)
+    version = lake.table(MANIFEST).latest()
+    whole = version.read().select(*MANIFEST_COLUMNS)
+    return amended(whole, version.read(_AMENDMENTS), "commit") if _is_amended(version) else whole
+
+
+def amend(version: Version, rows: DataFrame) -> None:
+    """Store just some changed manifest rows. They apply until the manifest is next stored whole."""
+    store = version.append if _is_amended(version) else version.write
+    store(rows.select(*MANIFEST_COLUMNS, F.lit(version.number).alias("commit")), _AMENDMENTS)
+
+
+def amended(manifest: DataFrame, rows: DataFrame, order: str) -> DataFrame:
+    """The manifest with each object's last of ``rows``, by ``order``, in place of its own."""
+    last = keep_greatest(rows.select(*MANIFEST_COLUMNS, order), OBJECT_KEY, [order]).drop(order)
+    return manifest.join(rows, OBJECT_KEY, "left_anti").unionByName(last)
 
 
 def refused_batch_keys(updates: DataFrame) -> DataFrame:
@@ -118,3 +133,7 @@ def report(manifest: DataFrame) -> DataFrame:
         "last_seen_dt",
         "ingested_dt",
     )
+
+
+def _is_amended(version: Version) -> bool:
+    return version.written_in(_AMENDMENTS) > version.written_in()
