@@ -49,14 +49,47 @@ def test_rule_counts_are_recorded_for_every_snapshot(awkward, refreshed):
     )
 
 
-def test_rows_that_come_late_for_an_applied_snapshot_are_noticed(spark, awkward, refreshed, caplog):
+def test_late_rows_of_an_applied_snapshot_are_kept_once(spark, awkward, refreshed, caplog):
     raw = Inputs(spark, awkward).raw_observations
     late = frame(spark, RAW_OBSERVATIONS_SCHEMA, [("PRZ", "2013", "Q01", "1", None, day(1))])
-    history = silver.extend_observation_history(refreshed, raw.unionByName(late))
-    assert "1 applied snapshots have since gained rows" in caplog.text
+    for rows in (raw.unionByName(late), late):
+        history = silver.extend_observation_history(refreshed, rows)
+    assert "late observations: 1" in caplog.text
+    kept = refreshed.table("audit.late_observations").read()
+    assert rows_of(kept) == [(day(1), "PRZ", 2013, "Q01", 1.0, None)]
     assert history.table.latest().number == 1
 
 
+def test_malformed_base_years_are_reported(awkward, refreshed):
+    reported = rows_of(refreshed.table("audit.malformed_base_years").read())
+    assert reported and reported == rows_of(run_statement("malformed_base_years", awkward))
+
+
+def test_silver_behind_the_gold_queries_has_the_whole_history(spark, awkward):
+    history = silver.observation_history(Inputs(spark, awkward).lake_with_gold())
+    assert_same_rows(history.read(), run_statement("observation_history", awkward))
+
+
+def test_tables_are_read_by_name_from_a_new_session_and_follow_a_refresh(spark, awkward, lake):
+    raw = Inputs(spark, awkward).raw_tables()
+    early = raw[OBSERVATIONS.name].filter(F.col("snapshot_ts") < day(2))
+    silver.refresh(lake, {OBSERVATIONS.name: early, "sector": raw["sector"].limit(0)}, 2025)
+    for _ in range(2):
+        assert cli.main(["tables", lake.root, "stats"], spark) == 0
+    assert cli.main(["refresh", lake.root, "--tables", awkward], spark) == 0
+
+    reader, codes = spark.newSession(), run_statement("curate_lookups", awkward).to_pylist()
+    expected = {
+        "SELECT * FROM stats_silver.observations": run_statement("observation_history", awkward),
+        "TABLE stats_gold.series_yearly_stats": run_statement("series_yearly_stats", awkward),
+        "SELECT 'sector', code, code_text FROM stats_silver.sector": [
+            row for row in codes if row["code_list"] == "sector"
+        ],
+    }
+    for query, rows in expected.items():
+        assert_same_rows(reader.sql(query), rows)
+
+
 def test_silver_cannot_be_fed_from_a_second_origin(refreshed):
     with pytest.raises(ConfigError, match="comes from raw tables"):
         silver.claim(refreshed, "source office")
@@ -78,22 +111,30 @@ def test_catalog_views_outlive_the_session_and_take_any_text(spark, awkward, ref
     assert_same_rows(best, run_statement("series_best_year", awkward))
 
 
-def test_planted_difference_fails_its_question_and_the_command(spark, refreshed, tmp_path):
-    table, report = refreshed.table("gold.series_best_year"), str(tmp_path / "report")
+@pytest.mark.parametrize(
+    ("question", "name", "column", "rows"),
+    [
+        ("population_range_stats", "national_population_yearly", "population", "true"),
+        ("series_best_year", "series_best_year", "best_year_value", "series_id = 'PRB'"),
+        ("series_population_slice", "population_analysis", "value", "year = 2014"),
+    ],
+)
+def test_planted_difference_fails_its_question_and_the_command(
+    spark, refreshed, tmp_path, question, name, column, rows
+):
+    table, report = refreshed.table(f"gold.{name}"), str(tmp_path / "report")
     right = table.read()
-    nudge = F.when(F.col("series_id") == "PRB", 0.001).otherwise(0)
-    table.write(right.withColumn("best_year_value", F.col("best_year_value") + nudge))
+    nudge = F.when(F.expr(rows), 1000 if column == "population" else 0.001).otherwise(0)
+    table.write(right.withColumn(column, F.col(column) + nudge))
     try:
         command = ["--output", report, "publish", refreshed.root, "--database", "checked"]
         assert cli.main(command, spark) == 1
     finally:
         table.write(right)
     assert not spark.catalog.databaseExists("checked")
-    assert rows_of(spark.read.parquet(report).drop("primary_rows", "alternate_rows")) == [
-        ("population_range_stats", 0, 0, "PASS"),
-        ("series_best_year", 1, 1, "FAIL"),
-        ("series_population_slice", 0, 0, "PASS"),
-    ]
+    verdicts = rows_of(spark.read.parquet(report).drop("primary_rows", "alternate_rows"))
+    assert len(verdicts) == 3
+    assert [row for row in verdicts if row[1:] != (0, 0, "PASS")] == [(question, 1, 1, "FAIL")]
 
 
 def test_answers_that_pass_are_published_to_the_catalog(spark, refreshed):

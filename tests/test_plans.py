@@ -7,9 +7,15 @@ import re
 import pytest
 
 from tests.helpers import plan_of, settings
-from vintagelake.plans import gold
+from vintagelake.operators import history
+from vintagelake.operators.joins import Lookup
+from vintagelake.plans import archive, gold, silver
+from vintagelake.plans.backlog import Backlog
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
+from vintagelake.sources import feeds
+from vintagelake.sources.inputs import DOWNLOAD_KEY
+from vintagelake.sources.scratch import checkpointed
 
 QUERIES = all_queries()
 
@@ -29,6 +35,17 @@ def shuffle_keys(rows) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def moved_columns(rows) -> set[str]:
+    """The names of all columns that enter a shuffle or a sort."""
+    names, pending = set(), [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() in ("Exchange", "Sort"):
+            names.update(re.findall(r"(\w+):", node.schema().catalogString()))
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return names
+
+
 def test_current_rows_come_from_one_snapshot_and_only_the_columns_needed(inputs):
     plan = plan_of(inputs.yearly_totals())
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(snapshot_ts", plan)
@@ -51,6 +68,37 @@ def test_observations_are_not_shuffled_by_year_to_meet_the_population(inputs):
     assert observed.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_downloads_are_narrowed_before_they_are_hashed_or_shuffled(inputs, small):
+    downloads = inputs.served_files
+    flagged = Lookup(checkpointed(downloads.select(*DOWNLOAD_KEY).limit(3)), small)
+    above_scan = plan_of(Backlog(None, None, downloads, None).fetched(flagged)).split("FileScan")[0]
+    above_filter, below_filter = above_scan.split("BroadcastHashJoin")
+    assert "sha2" in above_filter and not re.search("sha2|Exchange", below_filter)
+    assert ("Exchange" not in above_filter) == small
+
+
+def test_versions_are_chosen_and_judged_without_moving_their_bytes(inputs):
+    decisions = QUERIES["content_change_decisions"](inputs.spark, inputs.data_dir)
+    served = inputs.served_files
+    chosen = archive.changed_versions(served), archive.latest_versions(served)
+    for rows in (decisions, *chosen):
+        assert moved_columns(rows) & {"content", "source_object"} == {"source_object"}
+    assert re.search(r"sha2.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(decisions))
+
+
+def test_no_payload_passes_through_the_window_over_polls(inputs):
+    changed = silver.changed_polls(feeds.with_canonical_form(inputs.api_responses))
+    assert moved_columns(changed) & {"body", "canonical_json", "content_hash"} == {"content_hash"}
+
+
+def test_folding_snapshots_shuffles_their_rows_once(inputs):
+    spec = silver.POPULATION_HISTORY
+    rows = feeds.population_rows(feeds.with_population_records(inputs.api_responses))
+    schedule = checkpointed(history.calendar(rows, spec.version, spec.scope))
+    assert shuffle_keys(history.fold(rows, schedule, spec)) == [", ".join(spec.row_key)]
+
+
 @pytest.mark.parametrize(
     "name",
     ["listing_entries", "listing_page_audit", "normalized_headers", "required_columns_check"],

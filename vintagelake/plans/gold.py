@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vintagelake.operators.cleaning import keep_greatest, union_all
 from vintagelake.operators.joins import Lookup, join_dimension, join_lookup
 from vintagelake.operators.quality import has_null, is_valid, not_null
+from vintagelake.plans import layer_tables
 from vintagelake.plans.datasets import CODE_TEXT_COLUMNS, OBSERVATION_KEY, QUARTERS, is_quarterly
 from vintagelake.plans.silver import Silver
 from vintagelake.session import run_together
@@ -153,6 +154,7 @@ def refresh(lake: Lake, silver: Silver, nation: str = NATION) -> None:
         store("population_analysis", population_analysis(silver.observations, national))
 
     run_together(lake.spark, [series_tables, population_tables])
+    layer_tables.follow(lake, [f"gold.{name}" for name in TABLES])
 
 
 def control_totals(lake: Lake) -> DataFrame:

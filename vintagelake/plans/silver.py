@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.errors import ConfigError, SnapshotError
-from vintagelake.functions.text import clean, to_whole_number
+from vintagelake.functions.text import clean, content_hash, to_whole_number
 from vintagelake.functions.times import hour_number, instant_of
 from vintagelake.operators.cleaning import union_all
-from vintagelake.operators.history import HistorySpec
+from vintagelake.operators.history import HistorySpec, valid_at
+from vintagelake.operators.joins import narrowed
 from vintagelake.operators.merge import upsert
 from vintagelake.operators.ordering import with_neighbours
-from vintagelake.plans import audit
+from vintagelake.plans import audit, layer_tables
 from vintagelake.plans.datasets import (
     CODE_LISTS,
     CODES,
@@ -42,7 +43,6 @@ POPULATION_HISTORY = HistorySpec(
     tracked=("population",),
     version="fetched_at",
     scope=tuple(OBJECT_KEY),
-    frequent=True,
 )
 
 
@@ -101,6 +101,7 @@ def refresh(lake: Lake, bronze: Mapping[str, DataFrame], run_year: int) -> None:
     if replaced:
         jobs += [record_quality, *(partial(replace, name) for name in replaced)]
     run_together(lake.spark, jobs)
+    layer_tables.follow(lake, [f"silver.{name}" for name in replaced])
 
 
 def recorded_quality(lake: Lake) -> DataFrame:
@@ -153,7 +154,7 @@ def extend_observation_history(
     quality = lake.table(OBSERVATION_QUALITY)
     seen = quality.read_or_empty("snapshot_ts timestamp")
     if quality.exists():
-        earliest = _earliest_unseen(raw, quality.read())
+        earliest = _earliest_unseen(lake, raw, quality.read())
         if earliest is None:
             return history
         raw = raw.filter(F.col("snapshot_ts") >= instant_of(earliest))
@@ -162,6 +163,7 @@ def extend_observation_history(
         tallies = OBSERVATIONS.summarize(survivors).join(seen, "snapshot_ts", "left_anti")
         fold = partial(history.apply, OBSERVATIONS.keep_valid(survivors), allow_empty=True)
         run_together(lake.spark, [fold, partial(version.append, tallies)])
+    layer_tables.follow(lake, ["silver.observations"])
     return history
 
 
@@ -172,18 +174,25 @@ def extend_population_history(lake: Lake, responses: DataFrame) -> HistoryTable:
     feed's last poll always counts, because it says how far the history reaches.
     """
     history = HistoryTable(lake.table("silver.population_history"), POPULATION_HISTORY)
-    judged = feeds.with_canonical_form(responses).select(
-        *feeds.POLL_KEY, "response_id", "verdict", "content_hash", "canonical_json"
-    )
-    payload, hour = F.col("content_hash"), hour_number("fetched_at")
-    polls = with_neighbours(feeds.accepted_polls(judged), OBJECT_KEY, "fetched_at", payload, hour)
-    news = polls.filter(~payload.eqNullSafe(F.col("previous")) | F.col("following").isNull())
-    snapshots = POPULATION.per(*feeds.POLL_KEY).curate(feeds.population_records(news))
+    parsed = feeds.with_population_records(responses.select(*feeds.POLL_KEY, "response_id", "body"))
     with Staging(lake.spark) as staging:
+        parsed = staging.keep(parsed.withColumn("content_hash", content_hash(F.to_json("records"))))
+        news = narrowed(parsed, checkpointed(changed_polls(parsed)), ["response_id"])
+        snapshots = POPULATION.per(*feeds.POLL_KEY).curate(feeds.population_rows(news))
         history.apply(staging.keep(snapshots.drop("nation_id")), allow_empty=True)
+    layer_tables.follow(lake, ["silver.population_history"])
     return history
 
 
+def changed_polls(judged: DataFrame) -> DataFrame:
+    """The ids of the accepted polls whose hash differs from the one before, and of each last."""
+    hashes = judged.select(*feeds.POLL_KEY, "response_id", "verdict", "content_hash")
+    own, hour = F.col("content_hash"), hour_number("fetched_at")
+    polls = with_neighbours(feeds.accepted_polls(hashes), OBJECT_KEY, "fetched_at", own, hour)
+    news = polls.filter(~own.eqNullSafe(F.col("previous")) | F.col("following").isNull())
+    return news.select("response_id")
+
+
 def quarantine_observations(lake: Lake, raw: DataFrame) -> DataFrame:
     """Store raw rows as ``rejected`` or ``passing`` in one pass, and return the rejected ones."""
     verdict = F.when(F.col("failed_rules") == "", "passing").otherwise("rejected")
@@ -240,17 +249,25 @@ def malformed_base_years(raw_series: DataFrame) -> DataFrame:
     return raw_series.filter((clean(base_year) != "-") & to_whole_number(base_year).isNull())
 
 
-def _earliest_unseen(raw: DataFrame, tallies: DataFrame) -> int | None:
+def _earliest_unseen(lake: Lake, raw: DataFrame, tallies: DataFrame) -> int | None:
     """The time of the first snapshot without tallies, found from the time column alone.
 
-    History is not rewritten, so rows that came late for an applied snapshot only cause a warning.
+    An applied snapshot that now has another number of rows is searched for late ones.
     """
     recorded = F.col("raw_rows")
     sizes = raw.groupBy("snapshot_ts").count().join(tallies, "snapshot_ts", "left")
-    earliest, grown = sizes.agg(
+    earliest, resized = sizes.agg(
         F.min(F.when(recorded.isNull(), F.unix_micros("snapshot_ts"))),
-        F.count_if(F.col("count") > recorded),
+        F.collect_list(F.when(F.col("count") != recorded, F.unix_micros("snapshot_ts"))),
     ).first()
-    if grown:
-        audit.log.warning("%s applied snapshots have since gained rows, which are left out", grown)
+    if resized:
+        _report_late_rows(lake, raw.filter(F.col("snapshot_ts").isin(*map(instant_of, resized))))
     return earliest
+
+
+def _report_late_rows(lake: Lake, raw: DataFrame) -> None:
+    """History is not rewritten, so what it does not show goes to ``audit.late_observations``."""
+    rows, stored = OBSERVATIONS.curate(raw), observation_history(lake).read()
+    shown = [rows[name].eqNullSafe(stored[name]) for name in OBSERVATIONS.columns]
+    late = rows.join(stored, [*shown, valid_at(F.col("snapshot_ts"))], "left_anti")
+    audit.add_findings(lake, "late_observations", checkpointed(late))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.plans import analysis, gold, serving, silver, validation
+from vintagelake.operators.joins import narrowed
+from vintagelake.plans import analysis, gold, layer_tables, serving, silver, validation
 from vintagelake.plans.datasets import PERIODS, POPULATION
-from vintagelake.queries.context import Inputs
+from vintagelake.queries.context import RUN_YEAR, Inputs
 from vintagelake.sources import feeds
 from vintagelake.sources.tables import Lake
 
@@ -52,9 +55,9 @@ def population_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same figures for every nation, straight from the latest payload of each feed."""
-    judged = feeds.with_canonical_form(Inputs(spark, data_dir).api_responses)
-    documents = judged.select(*feeds.POLL_KEY, "response_id", "verdict", "canonical_json")
-    records = feeds.population_records(feeds.latest_accepted(documents))
+    responses = Inputs(spark, data_dir).api_responses
+    latest = narrowed(responses, feeds.latest_accepted(responses), ["response_id"])
+    records = feeds.population_rows(feeds.with_population_records(latest.select("body")))
     return analysis.population_stats(POPULATION.curate(records), by=["nation"])
 
 
@@ -116,6 +119,15 @@ def validate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_answers(lake)
 
 
+def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all silver and gold tables by name, and profile their columns from a new session."""
+    lake, prefix = Lake.scratch(spark), f"lake_{uuid.uuid4().hex}"
+    silver.refresh(lake, Inputs(spark, data_dir).raw_tables(), RUN_YEAR)
+    gold.refresh(lake, silver.Silver.read(lake))
+    layer_tables.publish(lake, prefix)
+    return layer_tables.data_dictionary(spark.newSession(), prefix)
+
+
 def _labelled_best_years(inputs: Inputs) -> DataFrame:
     labels = gold.series_labels(inputs.series(), inputs.codes())
     return gold.labelled_best_years(inputs.cleaned_latest(), labels)
