@@ -8,9 +8,13 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, day, frame, rows_of
+from vintagelake import Lake
 from vintagelake.errors import ConfigError
 from vintagelake.plans import onboarding
-from vintagelake.queries.context import Inputs, configured_sources
+from vintagelake.plans.source_config import parse_config
+from vintagelake.queries import loading
+from vintagelake.queries.context import configured_sources
+from vintagelake.sources.inputs import API_RESPONSES_SCHEMA, MANIFEST_SCHEMA, SERVED_FILES_SCHEMA
 
 PRICES = """
 [[source]]
@@ -31,6 +35,7 @@ format = "json"
 options = { array_field = "items" }
 keys = ["item"]
 history = 1
+delete_behaviors = ["delete", "keep"]
 columns = [{ name = "item", source = "Item" }, { name = "units", kind = "int" }]
 """
 DELIVERIES = [
@@ -42,25 +47,29 @@ DELIVERIES = [
 ]
 DELIVERY_SCHEMA = (
     "source_name string, source_object string, delivered_at timestamp, delivery_id bigint, "
-    "content binary"
+    "content binary, retired boolean"
 )
+COUNTS = (
+    *("deliveries", "unreadable_deliveries", "skipped_deliveries", "rejected_rows"),
+    *("inserted", "updated", "deleted", "stored_rows", "current_rows"),
+)
+
+
+def delivered(spark, deliveries):
+    encoded = ((name, day(at), None, text.encode("latin-1")) for name, at, text in deliveries)
+    return frame(spark, DELIVERY_SCHEMA, [("shop", *row, False) for row in encoded])
 
 
 def test_sources_are_loaded_and_audited_and_one_failure_spares_the_others(spark, lake):
     broken = PRICES.replace('"prices"', '"broken"').replace("price > 0", "cost > 0")
-    prices, stock, _ = configs = onboarding.parse_config(PRICES + STOCK + broken)
-    rows = [("shop", name, day(at), None, text.encode("latin-1")) for name, at, text in DELIVERIES]
-    deliveries = frame(spark, DELIVERY_SCHEMA, rows)
-    counts = "deliveries", "unreadable_deliveries", "rejected_rows", "stored_rows", "current_rows"
-
-    for _ in range(2):
-        audit = onboarding.load_sources(lake, configs, deliveries)
-        assert rows_of(audit.select("dataset", "status", *counts)) == [
-            ("broken", "failed", *[None] * 5),
-            ("prices", "succeeded", 3, 1, 1, 3, 2),
-            ("stock", "succeeded", 2, 0, 0, 2, 1),
-        ]
-    assert lake.table(onboarding.RUN_AUDIT).read().select("run_id").distinct().count() == 2
+    prices, stock, _ = configs = parse_config(PRICES + STOCK + broken)
+    audit = onboarding.load_sources(lake, configs, delivered(spark, DELIVERIES))
+    assert rows_of(audit.select("dataset", "delete_behavior", "status", *COUNTS)) == [
+        ("broken", "delete", "failed", *[None] * 9),
+        ("prices", "delete", "succeeded", 3, 1, 0, 1, 2, 1, 0, 3, 2),
+        ("stock", "delete", "succeeded", 2, 0, 0, 0, 2, 1, 1, 2, 1),
+        ("stock", "keep", "succeeded", 2, 0, 0, 0, 2, 1, 0, 2, 2),
+    ]
     assert rows_of(prices.table(lake).read().drop("source_name", "source_object")) == [
         ('jam|"red"', 3.0, day(1), None),
         ("thé", 2.0, day(1), day(3)),
@@ -70,16 +79,57 @@ def test_sources_are_loaded_and_audited_and_one_failure_spares_the_others(spark,
     assert rows_of(last_known) == [("jam", 5, True), ("tea", 1, False)]
 
 
-def test_configuration_alone_reproduces_the_population_history(spark, data_root, lake):
+def test_rerun_looks_only_at_new_deliveries_and_sets_late_ones_aside(spark, lake):
+    configs = parse_config(PRICES)
+    more = [("a.csv", 2.5, "item|unit_price\nold|1"), ("a.csv", 4, "item|unit_price\nthé|9")]
+    runs = [
+        (DELIVERIES, (3, 1, 0, 1, 2, 1, 0, 3, 2)),
+        (DELIVERIES, (0, 0, 0, 0, 0, 0, 0, 3, 2)),
+        (DELIVERIES + more, (2, 0, 1, 0, 0, 1, 1, 4, 1)),
+    ]
+    for deliveries, counts in runs:
+        audit = onboarding.load_sources(lake, configs, delivered(spark, deliveries))
+        assert rows_of(audit.select(*COUNTS)) == [counts]
+    assert lake.table(onboarding.RUN_AUDIT).read().select("run_id").distinct().count() == 3
+    log = onboarding.delivery_log(lake, configs).filter("run_id > '' AND started_at < finished_at")
+    assert rows_of(log.select("delivered_at", "status", "error", "current_rows")) == [
+        (day(1), "applied", None, 2),
+        (day(2), "failed", "missing_columns: item,unit_price", 2),
+        (day(2.5), "late", None, 2),
+        (day(3), "applied", None, 2),
+        (day(4), "applied", None, 1),
+    ]
+
+
+def test_removed_object_is_retired_only_until_it_comes_back(spark):
+    key = {"source_name": "shop", "source_object": "a.csv"}
+    manifest = frame(spark, MANIFEST_SCHEMA, [key | {"status": "removed", "last_seen_dt": day(2)}])
+    downloads = frame(spark, SERVED_FILES_SCHEMA, [key | {"run_ts": day(at)} for at in (1, 2, 3)])
+    responses = frame(spark, API_RESPONSES_SCHEMA, [])
+    found = onboarding.collect_deliveries(downloads, responses, manifest)
+    assert [row.retired for row in found.orderBy("delivered_at").collect()] == [True, True, False]
+
+
+def test_configuration_alone_reproduces_the_population_history(spark, data_root, lake, monkeypatch):
     folder = f"{data_root}/sf0.001"
-    inputs = Inputs(spark, folder)
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    audit = {row.dataset: row for row in loading.config_driven_load(spark, folder).collect()}
     (config,) = (config for config in configured_sources() if config.dataset.name == "population")
-    deliveries = onboarding.collect_deliveries(
-        inputs.served_files, inputs.api_responses, inputs.ingestion_manifest.limit(0)
-    )
-    onboarding.load_sources(lake, [config], deliveries)
-    stored = config.table(lake).read().drop("nation_id")
-    assert_same_rows(stored, brute_force.population_history(folder))
+    history = brute_force.population_history(folder)
+    assert_same_rows(config.table(lake).read().drop("nation_id"), history)
+
+    deliveries = brute_force.load_run_audit(folder)
+    polls = [row for row in deliveries if (row[0], row[4]) == ("population", "delete")]
+    names = spark.read.parquet(f"{folder}/served_files.parquet").toPandas().source_object
+    assert {name: (row.status, row.deliveries) for name, row in audit.items()} == {
+        "observations": ("succeeded", names.str.startswith("pr.data.").sum()),
+        "sectors": ("succeeded", (names == "pr.sector").sum()),
+        "population": ("succeeded", len(polls)),
+    }
+    counted = "raw_rows", "rejected_rows", "inserted", "updated", "deleted"
+    totals = [sum(column) for column in zip(*(row[6:11] for row in polls), strict=True)]
+    assert [audit["population"][name] for name in counted] == totals
+    assert all(0 < row.current_rows == row.inserted - row.deleted for row in audit.values())
 
 
 @pytest.mark.parametrize(
@@ -89,6 +139,8 @@ def test_configuration_alone_reproduces_the_population_history(spark, data_root,
         PRICES + "colour = 1",
         PRICES + "tracked = ['item']",
         PRICES + "[[",
+        PRICES + "delete_behaviors = ['shred']",
+        PRICES + "channel = 'pigeon'",
         PRICES.replace('"prices"', '"../prices"'),
         PRICES.replace('"delimited"', '"xml"'),
         PRICES.replace("delimiter", "separator"),
@@ -103,4 +155,4 @@ def test_configuration_alone_reproduces_the_population_history(spark, data_root,
 )
 def test_unusable_configuration_is_refused(text):
     with pytest.raises(ConfigError):
-        onboarding.parse_config(text)
+        parse_config(text)

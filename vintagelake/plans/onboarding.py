@@ -1,239 +1,196 @@
-"""Loading a new source from configuration alone, with an audit of every run.
-
-A source is a ``[[source]]`` table in TOML::
-
-    [[source]]
-    name = "prices"                  # stored as onboarded.prices
-    objects = '^prices\\.csv$'        # the objects to read; `sources` narrows by source name
-    format = "delimited"             # or "json"
-    options = { delimiter = ";" }    # also quoted and encoding; for json: array_field
-    keys = ["item"]
-    history = 2                      # 1 keeps the last value, 2 every revision
-    tracked = ["price"]              # what counts as a revision; by default all but the keys
-    columns = [{ name = "item" }, { name = "price", kind = "double", source = "unit_price" }]
-    rules = [{ name = "price_positive", condition = "price > 0", action = "drop" }]
-
-Every delivery of an object is a full snapshot of that object. One that cannot be read, or has no
-valid row, is counted and skipped rather than taken for the deletion of everything.
+"""Loading configured sources (see ``source_config``), with an audit of every run and delivery.
+
+Every delivery of an object is a full snapshot of that object, and is looked at once. Its status is
+
+- ``retired`` if the manifest calls its object removed and saw it last at or after that time,
+- ``failed`` if it cannot be read,
+- ``skipped`` if it has no valid row, which is not taken for the deletion of everything,
+- ``late`` if an earlier run has applied a newer one, and otherwise
+- ``applied``. Only these change the table, which is committed together with their log.
 """
 
 from __future__ import annotations
 
-import tomllib
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.errors import ConfigError, DataError
-from vintagelake.functions import payloads
-from vintagelake.operators import quality
-from vintagelake.operators.cleaning import keep_greatest
-from vintagelake.operators.curation import Dataset, Field
-from vintagelake.operators.history import HistorySpec
-from vintagelake.operators.joins import join_lookup
+from vintagelake.errors import DataError
+from vintagelake.functions.times import hour_number
+from vintagelake.operators import history
+from vintagelake.operators.cleaning import keep_greatest, union_all
+from vintagelake.operators.joins import join_lookup, narrowed
+from vintagelake.operators.ordering import with_running_total
 from vintagelake.plans import audit
 from vintagelake.plans.manifest import REMOVED
+from vintagelake.plans.source_config import CHANNELS, DELIVERY_KEY, SourceConfig
 from vintagelake.session import run_together
-from vintagelake.sources import delimited, feeds
-from vintagelake.sources.history_tables import HistoryTable, LastKnownTable
+from vintagelake.sources import feeds
+from vintagelake.sources.history_tables import LOG, HistoryTable, LastKnownTable
 from vintagelake.sources.inputs import OBJECT_KEY
-from vintagelake.sources.scratch import Staging
+from vintagelake.sources.scratch import Staging, checkpointed
 from vintagelake.sources.tables import Lake, few_rows
 
 RUN_AUDIT = "audit.load_runs"
 
-_DELIVERY_KEY = (*OBJECT_KEY, "delivered_at")
-_ENCODINGS = ("UTF-8", "ISO-8859-1")
-_TABLE_TYPES = {1: LastKnownTable, 2: HistoryTable}
+_APPLIED = "applied"
+_ROW_COUNTS = ["raw_rows", "rejected_rows", "curated_rows"]
+_CHANGES = ["inserted", "updated", "deleted"]
+_RUN = "run_id string, started_at timestamp, finished_at timestamp, dataset string"
+_COUNTS = ", ".join(f"{name} bigint" for name in (*_ROW_COUNTS, *_CHANGES))
+_LOG_SCHEMA = (
+    f"{_RUN}, source_name string, source_object string, delivered_at timestamp, "
+    f"delete_behavior string, status string, error string, {_COUNTS}, current_rows bigint"
+)
 _AUDIT_SCHEMA = (
-    "run_id string, started_at timestamp, finished_at timestamp, dataset string, format string, "
-    "history_type int, status string, error string, deliveries bigint, "
-    "unreadable_deliveries bigint, raw_rows bigint, rejected_rows bigint, curated_rows bigint, "
-    "stored_rows bigint, current_rows bigint, "
+    f"{_RUN}, format string, history_type int, delete_behavior string, status string, "
+    "error string, deliveries bigint, unreadable_deliveries bigint, skipped_deliveries bigint, "
+    f"{_COUNTS}, stored_rows bigint, current_rows bigint, "
     "rules array<struct<rule_name: string, action: string, passed: bigint, failed: bigint>>"
 )
 
 
-@dataclass(frozen=True)
-class DelimitedFormat(delimited.Dialect):
-    """Text with a header line. Columns are found by their normalised names."""
-
-    name = "delimited"
-    encoding: str = "UTF-8"
-
-    def __post_init__(self) -> None:
-        if not self.delimiter or self.encoding not in _ENCODINGS:
-            raise ConfigError(f"delimited text needs a delimiter and an encoding of {_ENCODINGS}")
-
-    def judge(self, deliveries: DataFrame, dataset: Dataset) -> DataFrame:
-        """Add ``readable``: whether the header is sound and has every configured column."""
-        if self.encoding != "UTF-8":
-            deliveries = deliveries.withColumn("content", F.decode("content", self.encoding))
-        complete = F.size(F.array_except(F.lit(dataset.raw_columns), "_names")) == 0
-        readable = delimited.is_usable_header(F.col("_names")) & complete
-        named = deliveries.withColumn("_names", delimited.column_names(F.col("content"), self))
-        return named.withColumn("readable", readable).drop("_names")
-
-    def rows(self, readable: DataFrame, dataset: Dataset) -> DataFrame:
-        """One raw row per data line."""
-        return delimited.named_rows(readable, dataset.raw_columns, self)
-
-
-@dataclass(frozen=True)
-class JsonFormat:
-    """A JSON object with an array of records. Columns are found by their exact field names."""
-
-    name = "json"
-    array_field: str = "data"
-
-    def judge(self, deliveries: DataFrame, dataset: Dataset) -> DataFrame:
-        """Add ``readable``: whether the payload is accepted. Its content becomes canonical."""
-        payload = payloads.inspect_payload(F.col("content"), self.array_field)
-        readable = payload["verdict"] == payloads.ACCEPTED
-        return deliveries.withColumns({"readable": readable, "content": payload["canonical_json"]})
-
-    def rows(self, readable: DataFrame, dataset: Dataset) -> DataFrame:
-        """One raw row per record."""
-
-        def raw_column(field: Field) -> Column:
-            if field.kind in ("int", "bigint"):
-                return payloads.whole_number_field(F.col("record"), field.raw_name, field.kind)
-            return payloads.field_text(F.col("record"), field.raw_name)
-
-        documents = readable.withColumnRenamed("content", "canonical_json")
-        columns = (raw_column(field).alias(field.raw_name) for field in dataset.fields)
-        return feeds.records(documents, self.array_field).select(*_DELIVERY_KEY, *columns)
-
-
-_FORMATS = {kind.name: kind for kind in (DelimitedFormat, JsonFormat)}
-
-
-@dataclass(frozen=True)
-class SourceConfig:
-    """Which objects to read, how to parse and curate them, and what history to keep."""
-
-    dataset: Dataset
-    format: DelimitedFormat | JsonFormat
-    objects: str
-    sources: str
-    history_type: int
-    tracked: tuple[str, ...]
-
-    def table(self, lake: Lake) -> HistoryTable | LastKnownTable:
-        """The table that this source is loaded into."""
-        spec = HistorySpec(self.dataset.keys, self.tracked, "delivered_at", frequent=True)
-        stored = lake.table(f"onboarded.{self.dataset.name}")
-        return _TABLE_TYPES[self.history_type](stored, spec.per(*OBJECT_KEY))
-
-
-def parse_config(text: str) -> list[SourceConfig]:
-    """Read the ``[[source]]`` tables of a TOML document, refusing what is missing or unknown."""
-    try:
-        configs = [_source_config(**entry) for entry in tomllib.loads(text).get("source", [])]
-    except (TypeError, tomllib.TOMLDecodeError) as error:
-        raise ConfigError(f"unusable source configuration: {error}") from error
-    if len({config.dataset.name for config in configs}) < len(configs):
-        raise ConfigError("every source needs a name of its own")
-    return configs
-
-
 def collect_deliveries(
-    downloads: DataFrame, responses: DataFrame, manifest: DataFrame
+    downloads: DataFrame, responses: DataFrame, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """Downloads and responses in one shape, less the objects that the manifest calls removed."""
-    shape = (*_DELIVERY_KEY, "delivery_id", "content")
+    """All downloads and responses in one shape, each flagged if the manifest has ``retired`` it.
+
+    A removed object that is delivered after it was last seen has come back, and is not retired.
+    """
+    shape = (*DELIVERY_KEY, "delivery_id", "content")
     files = downloads.select(*OBJECT_KEY, "run_ts", F.lit(None).cast("long"), "content")
     polls = responses.select(*feeds.POLL_KEY, "response_id", F.col("body").cast("binary"))
-    deliveries = files.toDF(*shape).unionByName(polls.toDF(*shape))
-    removed = manifest.filter(F.col("status") == REMOVED).select(*OBJECT_KEY)
-    return join_lookup(deliveries, removed, OBJECT_KEY, "left_anti", spread_by=["delivered_at"])
+    deliveries = union_all(
+        rows.toDF(*shape).withColumn("channel", F.lit(channel))
+        for channel, rows in zip(CHANNELS, (files, polls), strict=True)
+    )
+    if manifest is None:
+        return deliveries.withColumn("retired", F.lit(False))
+    removed = manifest.filter(F.col("status") == REMOVED).select(*OBJECT_KEY, "last_seen_dt")
+    retired = F.coalesce(F.col("delivered_at") <= F.col("last_seen_dt"), F.lit(False))
+    joined = join_lookup(deliveries, removed, OBJECT_KEY, spread_by=["delivered_at"])
+    return joined.select(*deliveries.columns, retired.alias("retired"))
 
 
 def load_sources(lake: Lake, configs: Sequence[SourceConfig], deliveries: DataFrame) -> DataFrame:
-    """Load all sources, and return this run's rows of ``audit.load_runs``.
+    """Load the new deliveries of all sources, and return this run's rows of ``audit.load_runs``.
 
-    A source whose data is refused, or whose rules are not valid SQL, is recorded as ``failed`` and
-    keeps its table as it was. The other sources go on.
+    There is one for each source and delete behaviour. A source whose data is refused, or whose
+    rules are not valid SQL, is recorded as ``failed`` and keeps its table as it was. The others go
+    on.
     """
     run_id = uuid.uuid4().hex
     loads = (partial(_audited_load, lake, config, deliveries, run_id) for config in configs)
-    entries = run_together(lake.spark, loads)
+    entries = [entry for own in run_together(lake.spark, loads) for entry in own]
     return lake.table(RUN_AUDIT).append(few_rows(lake.spark, _AUDIT_SCHEMA, entries))
 
 
-def _source_config(
-    *,
-    name: str,
-    objects: str,
-    format: str,
-    keys: Sequence[str],
-    columns: Sequence[Mapping],
-    history: int,
-    sources: str = "",
-    options: Mapping | None = None,
-    tracked: Sequence[str] | None = None,
-    prefer: Sequence[str] = (),
-    rules: Sequence[Mapping] = (),
-) -> SourceConfig:
-    if not name.isidentifier():
-        raise ConfigError(f"source {name!r}: a name may hold only letters, digits and underscores")
-    if format not in _FORMATS:
-        raise ConfigError(f"source {name}: format must be one of {sorted(_FORMATS)}")
-    if history not in _TABLE_TYPES:
-        raise ConfigError(f"source {name}: history must be one of {sorted(_TABLE_TYPES)}")
-    dataset = Dataset(
-        name,
-        fields=tuple(Field(**column) for column in columns),
-        keys=tuple(keys),
-        rules=(*quality.not_null(*keys), *(quality.Rule(**rule) for rule in rules)),
-        prefer=tuple(prefer),
-        scope=_DELIVERY_KEY,
-    )
-    values = [column for column in dataset.columns if column not in keys]
-    tracked = values if tracked is None else tracked
-    if unknown := sorted(set(tracked) - set(values)):
-        raise ConfigError(f"source {name}: cannot track {unknown}")
-    parser = _FORMATS[format](**(options or {}))
-    return SourceConfig(dataset, parser, objects, sources, history, tuple(tracked))
-
-
-def _audited_load(lake: Lake, config: SourceConfig, deliveries: DataFrame, run_id: str) -> dict:
-    entry = {
-        "run_id": run_id,
-        "started_at": datetime.now(UTC),
-        "dataset": config.dataset.name,
-        "format": config.format.name,
-        "history_type": config.history_type,
-    }
+def delivery_log(lake: Lake, configs: Sequence[SourceConfig]) -> DataFrame:
+    """One row per delivery and delete behaviour: its run, its status, and what it changed."""
+    tables = (config.table(lake, own) for config in configs for own in config.delete_behaviors)
+    return union_all(map(_log_of, tables))
+
+
+def _audited_load(
+    lake: Lake, config: SourceConfig, deliveries: DataFrame, run_id: str
+) -> list[dict]:
+    run = {"run_id": run_id, "started_at": datetime.now(UTC), "dataset": config.dataset.name}
+    runs = [run | {"delete_behavior": behavior} for behavior in config.delete_behaviors]
     try:
-        entry |= {"status": "succeeded", **_load(lake, config, deliveries)}
+        results = [{"status": "succeeded"} | own for own in _load(lake, config, deliveries, runs)]
     except (DataError, AnalysisException) as error:
         audit.log.error("loading %s failed: %s", config.dataset.name, error)
-        entry |= {"status": "failed", "error": str(error)}
-    return entry | {"finished_at": datetime.now(UTC)}
+        results = [{"status": "failed", "error": str(error)}] * len(runs)
+    described = {"format": config.format.name, "history_type": config.history_type}
+    finished = described | {"finished_at": datetime.now(UTC)}
+    return [own | result | finished for own, result in zip(runs, results, strict=True)]
+
 
+def _load(lake: Lake, config: SourceConfig, deliveries: DataFrame, runs: list[dict]) -> list[dict]:
+    """Parse a source's new deliveries once, apply them to each of its tables, and count."""
+    dataset, deliveries = config.dataset, deliveries.filter(config.chooses())
+    tables = [config.table(lake, run["delete_behavior"]) for run in runs]
+    if all(target.table.exists() for target in tables):
+        seen = reduce(DataFrame.intersect, (_log_of(own).select(*DELIVERY_KEY) for own in tables))
+        unseen = checkpointed(deliveries.select(*DELIVERY_KEY).subtract(seen))
+        deliveries = narrowed(deliveries, unseen, DELIVERY_KEY)
 
-def _load(lake: Lake, config: SourceConfig, deliveries: DataFrame) -> dict:
-    """Load one source and return its counts."""
-    dataset, table = config.dataset, config.table(lake)
-    chosen = F.col("source_name").rlike(config.sources)
-    chosen &= F.col("source_object").rlike(config.objects)
     with Staging(lake.spark) as staging:
-        judged = config.format.judge(deliveries.filter(chosen), dataset)
-        judged = staging.keep(keep_greatest(judged, _DELIVERY_KEY, ["readable", "delivery_id"]))
-        readable = judged.filter("readable").select(*_DELIVERY_KEY, "content")
-        survivors = staging.keep(dataset.survivors(config.format.rows(readable, dataset)))
-        delivery_counts = judged.agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(~F.col("readable")).alias("unreadable_deliveries"),
-        ).first()
-        row_counts = dataset.per().summarize(survivors).first()
-        table.apply(dataset.keep_valid(survivors), allow_empty=True)
-    stored_counts = {"stored_rows": table.read().count(), "current_rows": table.current().count()}
-    return delivery_counts.asDict() | row_counts.asDict(recursive=True) | stored_counts
+        judged = config.format.judge(deliveries, dataset)
+        # Once stored, this number tells even repeated rows apart, so no content is sorted.
+        judged = staging.keep(judged.withColumn("row", F.monotonically_increasing_id()))
+        candidates = judged.drop("content").withColumn("readable", F.isnull("error"))
+        chosen = checkpointed(keep_greatest(candidates, DELIVERY_KEY, ["readable", "delivery_id"]))
+        to_parse = chosen.filter("readable AND NOT retired").select("row")
+        readable = narrowed(judged, to_parse, ["row"])
+        rows = config.format.rows(readable.select(*DELIVERY_KEY, "content"), dataset)
+        survivors = staging.keep(dataset.survivors(rows))
+        sizes = dataset.summarize(survivors).select(*DELIVERY_KEY, *_ROW_COUNTS)
+        counted = checkpointed(chosen.join(sizes, DELIVERY_KEY, "left").fillna(0, _ROW_COUNTS))
+
+        rules = dataset.per().summarize(survivors).select("rules").first().asDict(recursive=True)
+        apply = partial(_apply, counted, dataset.keep_valid(survivors))
+        jobs = (partial(apply, *pair) for pair in zip(tables, runs, strict=True))
+        return [counts | rules for counts in run_together(lake.spark, jobs)]
+
+
+def _apply(
+    deliveries: DataFrame, curated: DataFrame, target: HistoryTable | LastKnownTable, run: dict
+) -> dict:
+    """Take the deliveries that a table has not seen into it and its log; give the run's counts."""
+    new, exists = _with_status(deliveries, _log_of(target)), target.table.exists()
+    if not (exists and new.isEmpty()):
+        spec, applied = target.spec, new.filter(F.col("status") == _APPLIED).select(*DELIVERY_KEY)
+        snapshots = join_lookup(curated, applied, DELIVERY_KEY, "left_semi", spread_by=spec.keys)
+        schedule = checkpointed(history.calendar(applied, spec.version, spec.scope))
+        held = target.current() if exists else None
+        changes = history.count_changes(curated, schedule, spec, held)
+        entries = with_running_total(
+            new.join(changes, DELIVERY_KEY, "left").fillna(0, _CHANGES),
+            OBJECT_KEY,
+            spec.version,
+            F.col("inserted") - F.col("deleted"),
+            hour_number(spec.version),
+        ).withColumns(
+            {name: F.lit(value) for name, value in run.items()}
+            | {"finished_at": F.current_timestamp(), "current_rows": F.expr("held + running_total")}
+        )
+        target.apply(snapshots, allow_empty=True, log=entries.select(*_log_of(target).columns))
+
+    status = F.col("status")
+    totals = _log_of(target).filter(F.col("run_id") == run["run_id"]).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(status == "failed").alias("unreadable_deliveries"),
+        F.count_if(~status.isin("failed", _APPLIED)).alias("skipped_deliveries"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_ROW_COUNTS, *_CHANGES)),
+    )
+    stored = {"stored_rows": target.read().count(), "current_rows": target.current().count()}
+    return totals.first().asDict() | stored
+
+
+def _with_status(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """The deliveries that are not in the log, with the rows that their object ``held`` before."""
+    applied = log.filter(F.col("status") == _APPLIED).groupBy(*OBJECT_KEY)
+    state = applied.agg(
+        F.max("delivered_at").alias("reached"),
+        F.max_by("current_rows", "delivered_at").alias("held"),
+    )
+    status = (
+        F.when(F.col("retired"), "retired")
+        .when(~F.col("readable"), "failed")
+        .when(F.col("curated_rows") == 0, "skipped")
+        .when(F.col("delivered_at") < F.col("reached"), "late")
+        .otherwise(_APPLIED)
+    )
+    unseen = deliveries.join(log, DELIVERY_KEY, "left_anti")
+    placed = join_lookup(unseen, state, OBJECT_KEY, spread_by=["delivered_at"])
+    return checkpointed(placed.withColumn("status", status).fillna(0, ["held"]))
+
+
+def _log_of(target: HistoryTable | LastKnownTable) -> DataFrame:
+    return target.table.read_or_empty(_LOG_SCHEMA, LOG)

@@ -12,7 +12,8 @@ from vintagelake.operators.joins import Lookup
 from vintagelake.plans import gold, silver
 from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES
 from vintagelake.plans.manifest import open_manifest
-from vintagelake.plans.onboarding import SourceConfig, collect_deliveries, parse_config
+from vintagelake.plans.onboarding import collect_deliveries
+from vintagelake.plans.source_config import SourceConfig, parse_config
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.inputs import read_input
 from vintagelake.sources.scratch import checkpointed
@@ -22,9 +23,9 @@ from vintagelake.sources.tables import Lake
 RUN_YEAR = 2025
 
 
-def configured_sources() -> list[SourceConfig]:
-    """The sources described in this package's ``sources.toml``."""
-    return parse_config((files(__package__) / "sources.toml").read_text("utf-8"))
+def configured_sources(name: str = "sources.toml") -> list[SourceConfig]:
+    """The sources described in one of this package's TOML files."""
+    return parse_config((files(__package__) / name).read_text("utf-8"))
 
 
 def _input(name: str) -> cached_property:
@@ -43,6 +44,7 @@ class Inputs:
     api_responses = _input("api_responses")
     ingestion_manifest = _input("ingestion_manifest")
     manifest_updates = _input("manifest_updates")
+    archived_files = _input("archived_files")
     raw_observations = _input("raw_observations")
     raw_series = _input("raw_series")
     raw_codes = _input("raw_codes")
@@ -102,7 +104,7 @@ class Inputs:
         return whole | silver.split_codes(self.raw_codes)
 
     def deliveries(self) -> DataFrame:
-        """The downloads and responses of all objects that have not been removed."""
+        """All downloads and responses, flagged where the manifest has retired them."""
         return collect_deliveries(self.served_files, self.api_responses, self.ingestion_manifest)
 
     def lake_with_manifest(self) -> Lake:
@@ -112,12 +114,9 @@ class Inputs:
         return lake
 
     def lake_with_gold(self) -> Lake:
-        """A new lake with gold, and with as much of silver as gold reads.
-
-        Gold sees only open history rows, and those are the rows of the latest snapshot.
-        """
-        lake, raw_tables = Lake.scratch(self.spark), self.raw_tables(without=PERIODS.name)
-        silver.refresh(lake, raw_tables | {OBSERVATIONS.name: self.latest_snapshot}, RUN_YEAR)
+        """A new lake with gold, and the silver tables that it is built from, history included."""
+        lake = Lake.scratch(self.spark)
+        silver.refresh(lake, self.raw_tables(without=PERIODS.name), RUN_YEAR)
         gold.refresh(lake, silver.Silver.read(lake))
         return lake
 
