@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, day, files_under, run_statement
+from tests.helpers import assert_same_rows, day, files_under, frame, run_statement
 from vintagelake.errors import SnapshotError
-from vintagelake.plans import silver
+from vintagelake.plans import manifest, silver
 from vintagelake.queries.context import Inputs
+from vintagelake.sources.inputs import MANIFEST_UPDATES_SCHEMA, RAW_OBSERVATIONS_SCHEMA
 from vintagelake.streaming import feed_health, files, inbox, manifest_updates, snapshots
 
 
@@ -43,6 +44,18 @@ def test_stale_updates_never_win(inputs, awkward, folder):
     assert_same_rows(merged, run_statement("stream_manifest_merge", awkward))
 
 
+def test_greater_id_still_wins_its_tie_after_another_writer_has_stored_the_manifest(spark, lake):
+    def update(number: int, name: str):
+        key = {"source_name": "a", "source_object": name}
+        row = key | {"update_id": number, "source_size": number}
+        return frame(spark, MANIFEST_UPDATES_SCHEMA, [row | {"batch_ts": day(1)}])
+
+    manifest_updates.merge_batch(lake, update(2, "x"))
+    manifest.merge_batches(lake, update(3, "y"))
+    manifest_updates.merge_batch(lake, update(1, "x"))
+    assert_same_rows(manifest.read_manifest(lake).select("source_size"), [(2,), (3,)])
+
+
 def test_responses_count_once_even_if_a_batch_is_replayed(inputs, awkward, lake, folder):
     expected = brute_force.stream_feed_health(awkward)
     counts = follow_in_disorder(lake, folder, inputs.api_responses, feed_health.follow_responses)
@@ -72,3 +85,8 @@ def test_snapshot_is_applied_only_once_it_is_complete(inputs, awkward, lake, fol
     before = files_under(lake.root)
     snapshots.apply_announced(lake, folder, raw.select("snapshot_ts").distinct())
     assert files_under(lake.root) == before
+
+    late = frame(lake.spark, RAW_OBSERVATIONS_SCHEMA, [("PRZ", "1", "Q01", "1", None, day(1))])
+    snapshots.deliver_snapshots(late, folder)
+    assert_same_rows(snapshots.follow_snapshots(lake, folder), stored)
+    assert lake.table("audit.late_observations").read().first().series_id == "PRZ"

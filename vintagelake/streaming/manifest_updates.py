@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from vintagelake.operators.merge import merge_newest
 from vintagelake.plans.manifest import open_manifest, read_manifest
-from vintagelake.sources.inputs import MANIFEST_COLUMNS, MANIFEST_UPDATES_SCHEMA, OBJECT_KEY
+from vintagelake.sources.inputs import MANIFEST_UPDATES_SCHEMA, OBJECT_KEY
 from vintagelake.sources.scratch import Staging
 from vintagelake.sources.tables import Lake
 from vintagelake.streaming.inbox import FILES_PER_BATCH, drain_batches, read_inbox
 
+_WINNERS = "winning_updates"
+_WINNERS_SCHEMA = (
+    "source_name string, source_object string, last_seen_dt timestamp, update_id bigint"
+)
+
 
 def follow_updates(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge all newly arrived records, and return the stored manifest."""
@@ -24,14 +29,19 @@ def follow_updates(lake: Lake, inbox: str, files_per_batch: int = FILES_PER_BATC
 def merge_batch(lake: Lake, batch: DataFrame) -> None:
     """Keep each object's row with the latest ``last_seen_dt``, then the greatest ``update_id``.
 
-    The winning id is stored with the row, so ties come out the same whichever batch a record is
-    in, and a replayed batch changes no row. A row that no record has set loses every tie.
+    The winning ids are stored in a part of their own, which other writers leave alone. So ties come
+    out the same whichever batch a record is in, and a replayed batch changes no row. A row whose
+    time no record has set loses every tie.
     """
-    table = open_manifest(lake)
-    stored = table.read()
-    set_by = F.col("update_id") if "update_id" in stored.columns else F.lit(None).cast("long")
-    manifest = stored.select(*MANIFEST_COLUMNS, set_by.alias("update_id"))
-    with Staging(lake.spark) as staging:
+    table, moment = open_manifest(lake), [*OBJECT_KEY, "last_seen_dt"]
+    winners = table.read_or_empty(_WINNERS_SCHEMA, _WINNERS)
+    # Inside a struct, a null time matches a null time.
+    winners = winners.select(F.struct(*moment).alias("moment"), "update_id")
+    manifest = read_manifest(lake).withColumn("moment", F.struct(*moment))
+    manifest = manifest.join(winners, "moment", "left").drop("moment")
+    with Staging(lake.spark) as staging, table.next_version() as version:
         # Once staged, the batch is read only once and Spark knows its size for the joins.
         updates = staging.keep(batch)
-        table.write(merge_newest(manifest, updates, OBJECT_KEY, ["last_seen_dt", "update_id"]))
+        merged = merge_newest(manifest, updates, OBJECT_KEY, ["last_seen_dt", "update_id"])
+        set_by_records = version.write(merged).dropna(subset="update_id")
+        version.write(set_by_records.select(*moment, "update_id"), _WINNERS)

@@ -57,13 +57,15 @@ def apply_announced(lake: Lake, inbox: str, batch: DataFrame) -> None:
 
     Markers written at the same moment may reach the stream in any order, so a batch also picks up
     older ones that it has not been handed yet. Their own batch then finds nothing left to do.
+    A snapshot that is announced again is looked at again, and its late rows are reported.
     """
     spark, history = lake.spark, silver.observation_history(lake)
     newest = instant_of(batch.agg(F.unix_micros(F.max("snapshot_ts"))).first()[0])
     markers = spark.read.schema(_MARKER_SCHEMA).parquet(f"{inbox}/complete")
     due = markers.filter(F.col("snapshot_ts") <= newest)
     if history.table.exists():
-        due = due.join(history.applied(), "snapshot_ts", "left_anti")
+        settled = history.applied().join(batch, "snapshot_ts", "left_anti")
+        due = due.join(settled, "snapshot_ts", "left_anti")
     # One row per snapshot: these are the names of the folders to read.
     announced = dict(due.groupBy(F.unix_micros("snapshot_ts")).max("row_count").collect())
     if announced:
