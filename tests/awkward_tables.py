@@ -58,7 +58,7 @@ _ODD_BODIES = [
 
 
 def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> str:
-    """Write all ten input tables into ``folder``, with or without rows."""
+    """Write all input tables into ``folder``, with or without rows."""
     draw = _Draw(seed)
     pages, downloads, tracked_files = _directories(draw)
     responses, tracked_feeds = _feeds(draw)
@@ -73,6 +73,7 @@ def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> str:
         "api_responses": responses,
         "ingestion_manifest": tracked_files + tracked_feeds,
         "manifest_updates": _updates(draw),
+        "archived_files": _archive(_Draw(seed + 1), tracked_files + tracked_feeds, downloads),
     }
     for name, rows in tables.items():
         types = _TYPES | ({"year": pa.int32()} if name == "raw_population" else {})
@@ -263,3 +264,26 @@ def _updates(draw):
     draw.shuffle(records)
     numbered = [{"update_id": number - 5} | row for number, row in enumerate(records)]
     return numbered + draw.sample(numbered, 10)
+
+
+def _archive(draw, tracked, downloads):
+    """Versions around each tracked object's own, to which most of the manifest rows are pointed."""
+    served = (row["content"] for row in downloads if row["content"] is not None)
+    by_hash, files = {hashlib.sha256(content).hexdigest(): content for content in served}, {}
+    for row in tracked + [{"source_name": "nobody", "source_object": _OBJECTS[0]}]:
+        name, folder = row["source_object"], f"raw/{row['source_name']}/inbound"
+        for at in [*range(-12 if name == _OBJECTS[0] else -1, 0), 5, 1]:
+            stamp = f"v={day(at):%Y%m%dT%H%M%S%f}"
+            forms = [f"{folder}/{name}/{stamp}/{name}", f"{folder}/population/{stamp}Z/{name}"]
+            for path in draw.mostly([forms[:1]], [forms, forms[1:]]):
+                files[path] = draw.mostly([_content(draw, name)], [None, b""], 0.1)
+        if row.get("volume_path"):
+            files[path] = draw.mostly([by_hash.get(row["content_hash"])], [files[path]], 0.3)
+            row["volume_path"] = draw.mostly([path], [path.upper(), draw.choice(list(files))])
+    stamps = "20250230T000000000000", "20250101T000060000000", "20250101T240000000000", "20250101"
+    strays = [f"raw/beta/inbound/x/v={stamp}/x" for stamp in stamps]
+    good = "v=20250101T000000000001"
+    strays += [f"raw/beta/inbound/x/{good}/X", f"raw//inbound/x/{good}/x", "", "_SUCCESS"]
+    strays += [f"raw/beta/inbound/x/{good}Z/x", f"raw/beta/inbound/x/{good}/x\n"]
+    files |= dict.fromkeys(strays, b"stray")
+    return [{"volume_path": path, "content": content} for path, content in files.items()]

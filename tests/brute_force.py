@@ -12,8 +12,9 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests.helpers import run_statement
@@ -283,16 +284,92 @@ def lakehouse_end_to_end(folder):
     return rows
 
 
-def _best_years(observations):
-    years = defaultdict(dict)
-    for series_id, year, period, value, _ in observations:
-        period = (period or "").upper()
+def publish_layer_tables(folder):
+    gold = "national_population_yearly series_yearly_stats series_best_year population_analysis"
+    statements = {("gold", name): name for name in gold.split()} | {
+        ("silver", "period"): "curate_periods",
+        ("silver", "series"): "curate_series",
+        ("silver", "population"): "curate_population",
+        ("silver", "observations"): "observation_history",
+    }
+    tables = {place: run_statement(name, folder) for place, name in statements.items()}
+    codes = run_statement("curate_lookups", folder)
+    for name in ("footnote", "sector", "measure", "class", "duration", "seasonal"):
+        tables["silver", name] = codes.filter(pc.field("code_list") == name).drop("code_list")
+    return [
+        (*place, column, len(values), values.count(None), len(set(values) - {None}))
+        for place, table in tables.items()
+        for column, values in table.to_pydict().items()
+    ]
+
+
+def replay_archive_history(folder):
+    contents = {row["volume_path"]: row["content"] for row in _table(folder, "archived_files")}
+    for row in run_statement("raw_file_audit", folder).to_pylist():
+        if row["verdict"] == "altered":
+            contents[row["volume_path"]] = None
+    history, open_rows = [], defaultdict(dict)
+    for file in run_statement("raw_archive_inventory", folder).sort_by("version_ts").to_pylist():
+        path, source, at = file["volume_path"], file["source_name"], file["version_ts"]
+        if file["role"] not in ("current", "superseded") or "/pr.data.1.AllData/v=" not in path:
+            continue
+        snapshot, current = _snapshot(_observation_lines(contents[path]) or []), open_rows[source]
+        for key in list(current) if snapshot else ():
+            if snapshot.get(key) != tuple(current[key][4:6]):
+                current.pop(key)[7::2] = at, path
+        for key in snapshot.keys() - current.keys():
+            current[key] = [source, *key, *snapshot[key], at, None, path, None]
+            history.append(current[key])
+    return history
+
+
+def load_run_audit(folder):
+    deliveries = {}
+    for file in _table(folder, "served_files"):
+        if file["source_object"] == "pr.data.1.AllData":
+            lines = _observation_lines(file["content"])
+            deliveries["observations", *_key(file), file["run_ts"]] = lines, _snapshot
+    for r in _responses(folder):
+        deliveries["population", *_key(r), r["fetched_at"]] = None, _populations
+    for r in _polls(folder):
+        deliveries["population", *_key(r), r["fetched_at"]] = list(_records(r)), _populations
+
+    audit, tables = [], defaultdict(dict)
+    for delivery, behavior in product(sorted(deliveries), ("delete", "keep")):
+        lines, curate = deliveries[delivery]
+        snapshot, before = curate(lines or []), tables[delivery[:3], behavior]
+        status = "failed" if lines is None else "applied" if snapshot else "skipped"
+        after = snapshot if snapshot and behavior == "delete" else before | snapshot
+        tables[delivery[:3], behavior] = after
+        parsed = len(lines or []), sum(not curate([line]) for line in lines or [])
+        updated = sum(before[key] != after[key] for key in before.keys() & after.keys())
+        changes = len(after.keys() - before.keys()), updated, len(before.keys() - after.keys())
+        audit.append((*delivery, behavior, status, *parsed, *changes, len(after)))
+    return audit
+
+
+def _observation_lines(content):
+    if content is not None and set(_OBSERVATION) <= set(_names(content)):
+        return [list(map(_clean, row)) for row in _by_name(content, _OBSERVATION)]
+    return None
+
+
+def _snapshot(observations):
+    """The greatest value and footnotes of each key among the valid ones of some cleaned rows."""
+    found = defaultdict(list)
+    for series_id, year, period, value, footnotes in observations:
         whole = re.fullmatch("[+-]?[0-9]+", year or "") and -(2**31) <= int(year) < 2**31
         number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value or "")
-        if series_id and whole and number and math.isfinite(float(value)):
-            if re.fullmatch("Q0[1-4]", period):
-                quarters = years[series_id, int(year)]
-                quarters[period] = max(float(value), quarters.get(period, -math.inf))
+        if series_id and period and whole and number and math.isfinite(float(value)):
+            found[series_id, int(year), period.upper()].append((float(value), footnotes))
+    return {key: max(own, key=lambda row: (row[0], row[1] or "")) for key, own in found.items()}
+
+
+def _best_years(observations):
+    years = defaultdict(dict)
+    for (series_id, year, period), (value, _) in _snapshot(observations).items():
+        if re.fullmatch("Q0[1-4]", period):
+            years[series_id, year][period] = value
     totals = [(round(sum(q.values()), 6), year, len(q), name) for (name, year), q in years.items()]
     return {name: (total, year, count) for total, year, count, name in sorted(totals)}
 

@@ -36,6 +36,16 @@ def utc_stamp(instant: Column | str) -> Column:
     return F.to_csv(F.struct(instant), options)
 
 
+def from_utc_stamp(stamp: Column) -> Column:
+    """The instant that has this ``utc_stamp``; null if no instant has."""
+    year, month, day, hour, minute, second, micros = (
+        F.substring(stamp, start, length).try_cast("int")
+        for start, length in [(1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2), (16, 6)]
+    )
+    whole = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    return F.when((year > 0) & (second < 60), F.timestamp_micros(F.unix_micros(whole) + micros))
+
+
 def hour_number(instant: Column | str) -> Column:
     """Whole hours since 1970: a bucket that cuts a long timeline into short, ordered pieces."""
     return F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR)

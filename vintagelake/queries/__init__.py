@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.queries import (
     analytics,
+    archives,
     checks,
     curation,
     history,
@@ -29,6 +30,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _FAMILIES = (
     ingestion,
     manifests,
+    archives,
     loading,
     curation,
     history,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.plans import manifest
+from vintagelake.plans import manifest, manifest_history
 from vintagelake.queries.context import Inputs
+from vintagelake.sources.tables import Lake
 
 
 def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,12 @@ def manifest_touch_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.touch_unchanged(inputs.lake_with_manifest(), inputs.api_responses)
 
 
+def manifest_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which file of each object was current when, from the manifest and its update records."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    return manifest_history.extend(lake, inputs.ingestion_manifest, inputs.manifest_updates)
+
+
 def manifest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many objects each source has in each status."""
     return manifest.status_counts(Inputs(spark, data_dir).ingestion_manifest)
