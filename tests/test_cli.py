@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tests import brute_force
 from tests.helpers import assert_same_rows, run_statement
 from vintagelake import cli
 from vintagelake.plans import manifest
@@ -46,6 +47,27 @@ def test_follow_drains_an_inbox(spark, awkward, lake, tmp_path):
     assert not feed_health.read_counts(lake).isEmpty()
 
 
+def test_mirrored_file_is_landed_and_can_be_scanned(spark, lake, tmp_path, capsys):
+    (tmp_path / "copy").mkdir()
+    (tmp_path / "copy" / "pr.sector").write_text("Sector Code\n007\n")
+    (tmp_path / "copy" / "feed.json").write_text('{"data": [{"Year": "2020"}]}')
+    assert cli.main(["mirror", str(tmp_path / "copy"), "office", lake.root], spark) == 0
+    landed = f"{lake.root}/raw/office/inbound/*/*"
+    assert cli.main(["scan", f"{landed}/pr.sector"], spark) == 0
+    assert cli.main(["scan", f"{landed}/feed.json", "--fields", "Year=int"], spark) == 0
+    shown = capsys.readouterr().out
+    assert all(cell in shown for cell in ("sector_code|", " 007|", "|year|", "|2020|"))
+
+
+def test_replay_stores_the_history_of_an_archive(spark, awkward, lake):
+    for _ in range(2):
+        assert cli.main(["replay", awkward, lake.root], spark) == 0
+    expected = brute_force.replay_archive_history(awkward)
+    assert_same_rows(lake.table("silver.replayed_observations").read(), expected)
+    reasons = {row.reason for row in lake.table("audit.skipped_versions").read().collect()}
+    assert expected and "missing_columns" in reasons and None not in reasons
+
+
 def test_command_that_cannot_work_says_why(spark, lake, caplog):
     assert cli.main(["publish", lake.root], spark) == 1
     assert "no table has been stored" in caplog.text

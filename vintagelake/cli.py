@@ -14,9 +14,11 @@ from vintagelake.errors import ConfigError, DataError, MissingTableError
 from vintagelake.operators.quality import require_unique_keys
 from vintagelake.plans import (
     archive,
+    archive_index,
     bronze,
     gold,
     lakehouse,
+    layer_tables,
     manifest,
     onboarding,
     serving,
@@ -27,9 +29,11 @@ from vintagelake.plans.analysis import HEADLINE, Questions
 from vintagelake.plans.audit import log
 from vintagelake.plans.directory_ingestion import ingest_directories
 from vintagelake.plans.feed_ingestion import current_documents, ingest_feeds
+from vintagelake.plans.source_config import parse_config
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
 from vintagelake.session import build_session, size_shuffles
+from vintagelake.sources import plain_files
 from vintagelake.sources.inputs import OBJECT_KEY, has_input
 from vintagelake.sources.tables import Lake
 from vintagelake.streaming import feed_health, files, manifest_updates, snapshots
@@ -79,6 +83,27 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return manifest.status_counts(ingest_feeds(lake, inputs.api_responses))
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """land the files in a copy of a source's directory as versions of this moment"""
+    downloads = plain_files.read_mirror(spark, args.folder, args.source_name, datetime.now(UTC))
+    return archive.land_latest_versions(Lake(spark, args.lake), downloads)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show tab-separated files, or some fields of the records in JSON files, with their lineage"""
+    if not args.fields:
+        return plain_files.read_delimited(spark, args.path)
+    pairs = (field.partition("=") for field in args.fields)
+    fields = {name: kind or "string" for name, _, kind in pairs}
+    return plain_files.read_json_records(spark, args.path, fields)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """rebuild every source's observation history from an export of the raw store"""
+    inputs, lake = Inputs(spark, args.data_dir), Lake(spark, args.lake)
+    return archive_index.replay(lake, inputs.archived_files, inputs.ingestion_manifest)
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """check that every file in the manifest is there and still has its hash"""
     lake = Lake(spark, args.lake)
@@ -96,7 +121,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load the latest landed version of every file and feed into bronze"""
     lake = Lake(spark, args.lake)
     bronze.load_population(lake, current_documents(lake))
-    return bronze.load_active_files(lake).groupBy("outcome").count()
+    return bronze.load_tabular(lake, bronze.active_files(lake)).groupBy("outcome").count()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,9 +148,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verdicts
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """publish every silver and gold table by name, and show their data dictionary"""
+    layer_tables.publish(Lake(spark, args.lake), args.prefix)
+    return layer_tables.data_dictionary(spark, args.prefix)
+
+
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load the sources that a TOML file describes"""
-    configs = onboarding.parse_config(Path(args.config).read_text("utf-8"))
+    configs = parse_config(Path(args.config).read_text("utf-8"))
     deliveries = Inputs(spark, args.data_dir).deliveries()
     return onboarding.load_sources(Lake(spark, args.lake), configs, deliveries)
 
@@ -146,6 +177,11 @@ def _parser() -> argparse.ArgumentParser:
         "lake": {"help": "the root folder of the lake"},
         "inbox": {"help": "the folder that files arrive in"},
         "config": {"help": "a TOML file of [[source]] tables"},
+        "folder": {"help": "the copied directory"},
+        "source_name": {"help": "the source that the files are from"},
+        "path": {"help": "a file, a folder or a pattern"},
+        "prefix": {"help": "the databases are named <prefix>_silver and <prefix>_gold"},
+        "--fields": {"nargs": "+", "metavar": "NAME[=TYPE]", "help": "read these fields of JSON"},
         "stream": {"choices": list(_STREAMS)},
         "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "--database": {"help": "publish to this catalog database, not just to the session"},
@@ -172,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "data_dir", "lake", "--database")
     add("ingest", _ingest, "data_dir", "lake")
+    add("mirror", _mirror, "folder", "source_name", "lake")
+    add("scan", _scan, "path", "--fields")
+    add("replay", _replay, "data_dir", "lake")
     add("verify", _verify, "lake", failure="finding IN ('missing', 'altered')")
     add("merge", _merge, "data_dir", "lake", "--keep-first-seen")
     add("load", _load, "lake")
@@ -181,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--tables", dest="data_dir", help="a folder of raw_ tables")
     questions = "--nation", "--years", "--series", "--period"
     add("publish", _publish, "lake", "--database", *questions, failure="status = 'FAIL'")
+    add("tables", _tables, "lake", "prefix")
     add("onboard", _onboard, "config", "data_dir", "lake", failure="status = 'failed'")
     add("follow", _follow, "stream", "inbox", "lake")
     add("query", _query, "name", "data_dir")
