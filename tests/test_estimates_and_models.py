@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, run_statement
+from vintagelake import Lake
 from vintagelake.functions.times import utc_year
 from vintagelake.models import forecast, revision_risk
+from vintagelake.plans import audit
 from vintagelake.plans.datasets import QUARTERS
 from vintagelake.queries import checks, predictions
 from vintagelake.queries.context import Inputs
@@ -35,19 +38,35 @@ def quarters(curated):
 
 
 @pytest.fixture(scope="module")
-def risks(spark, folder):
+def model_lake(spark):
+    """The one lake that all of this module's queries store their findings in."""
+    lake = Lake.scratch(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Lake, "scratch", lambda _: lake)
+        yield lake
+
+
+def recorded(lake, model: str) -> dict:
+    metrics = lake.table(audit.MODEL_METRICS).read().filter(F.col("model") == model)
+    return dict(metrics.select("metric", "value").collect())
+
+
+@pytest.fixture(scope="module")
+def risks(spark, folder, model_lake):
     return predictions.revision_risk_model(spark, folder)
 
 
 @pytest.fixture(scope="module")
-def forecasts(spark, folder):
+def forecasts(spark, folder, model_lake):
     return predictions.series_forecast(spark, folder)
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder, curated):
     profile = checks.approx_snapshot_profile(spark, folder).toArrow().to_pylist()
     assert len(profile) == curated.snapshot_ts.nunique()
+    raw_rows = pd.read_parquet(f"{folder}/raw_observations.parquet").snapshot_ts.value_counts()
     for row in profile:
+        assert row["raw_rows"] == raw_rows[row["snapshot_ts"]]
         now = curated[curated.snapshot_ts == row["snapshot_ts"]]
         so_far = curated[curated.snapshot_ts <= row["snapshot_ts"]].drop_duplicates(KEY)
         estimates = row["series_estimate"], row["key_estimate"], row["keys_so_far_estimate"]
@@ -68,7 +87,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder, quarters)
             assert values[max(low - 1, 0)] <= estimate <= values[min(high, count - 1)]
 
 
-def test_revised_values_get_higher_risks(risks, quarters):
+def test_revised_values_get_higher_risks(risks, quarters, model_lake):
     pairs = quarters[-2].merge(quarters[-1], on=KEY)
     labels = pairs[KEY].assign(revised=pairs.value_x != pairs.value_y)
     assert_same_rows(risks.drop("risk"), labels.to_dict("records"))
@@ -79,6 +98,7 @@ def test_revised_values_get_higher_risks(risks, quarters):
     area = (scored.risk.rank()[scored.revised].mean() - (revised + 1) / 2) / kept
     assert area >= 0.7
     assert revision_risk.area_under_roc(risks) == pytest.approx(area)
+    assert recorded(model_lake, "revision_risk") == {"area_under_roc": pytest.approx(area)}
 
 
 def test_risks_ignore_the_latest_snapshot(spark, folder, risks, curated):
@@ -90,7 +110,7 @@ def test_risks_ignore_the_latest_snapshot(spark, folder, risks, curated):
     assert len(both) and both.risk_x.to_numpy() == pytest.approx(both.risk_y.to_numpy(), abs=1e-9)
 
 
-def test_forecast_beats_the_last_value_for_most_series(forecasts, quarters):
+def test_forecast_beats_the_last_value_for_most_series(forecasts, quarters, model_lake):
     current = quarters[-1].sort_values(KEY)
     test_year = current.snapshot_ts.max().year - 1
     training = current[current.year.between(1900, test_year - 1)].groupby("series_id").value
@@ -104,6 +124,7 @@ def test_forecast_beats_the_last_value_for_most_series(forecasts, quarters):
     share_improved = (errors.forecast < errors.baseline).mean()
     assert share_improved >= 0.55
     assert forecast.held_out_errors(forecasts).first().share_improved == share_improved
+    assert recorded(model_lake, "series_forecast")["share_improved"] == share_improved
 
 
 def test_forecasts_ignore_the_test_year_and_later(spark, folder, forecasts):
