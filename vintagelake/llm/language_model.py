@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.errors import DataError
@@ -14,6 +14,7 @@ from vintagelake.llm.arrays import bytes_of, list_array, sliced
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_GRADES_PER_DOUBLING = 64
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _GOLDEN = np.uint32(0x9E3779B1)
@@ -78,16 +79,27 @@ def language_code(tag: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """The distinct texts with the least lots. They are chosen on narrow rows, then fetched."""
-    place = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    drawn = labelled.select("language", "lot").distinct().withColumn("place", place)
-    last_lots = drawn.filter(F.col("place") <= rows_per_language).groupBy("language").max("lot")
-    limits = dict(last_lots.limit(MAX_LANGUAGES + 1).collect())
-    if len(limits) > MAX_LANGUAGES:
+    """The distinct texts of each language's first grades, as many grades as fit in the bound.
+
+    A grade is a narrow band of hashes. The bands widen geometrically, so a few thousand counts give
+    nearly the whole bound at any size, and no language's rows have to meet in one task.
+    """
+    grade = F.floor(F.log2(F.abs(F.col("lot").cast("double")) + 1) * _GRADES_PER_DOUBLING)
+    graded = labelled.withColumn("grade", grade)
+    lots = graded.select("language", "grade", "lot").distinct()
+    sizes = lots.groupBy("language", "grade").count()
+    in_order = F.sort_array(F.collect_list(F.struct("grade", "count")))
+    histograms = sizes.groupBy("language").agg(in_order).limit(MAX_LANGUAGES + 1).collect()
+    if len(histograms) > MAX_LANGUAGES:
         raise DataError(f"the examples have more than {MAX_LANGUAGES} languages")
-    last_lot = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair))
-    last_lot = F.try_element_at(last_lot.cast("map<string, long>"), F.col("language"))
-    return labelled.filter(F.col("lot") <= last_lot).select("language", "text").distinct()
+    last_grades = []
+    for language, histogram in histograms:
+        grades, counts = np.transpose(histogram)
+        last = grades[counts.cumsum() <= rows_per_language].max(initial=-1)
+        last_grades += [F.lit(language), F.lit(int(last))]
+    limits = F.create_map(*last_grades).cast("map<string, long>")
+    drawn = graded.filter(F.col("grade") <= F.try_element_at(limits, F.col("language")))
+    return drawn.select("language", "text").distinct()
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
