@@ -85,9 +85,9 @@ def test_odd_mixed_and_repeated_rows_with_clashing_columns(spark, model):
     ]
 
 
-def test_a_tie_goes_to_the_first_language(spark, undecided_model):
+def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark, undecided_model):
     judged = identified(documents(spark, [prose(random.Random(4), 50)]), undecided_model).first()
-    assert (judged.language, judged.confidence, judged.kept) == ("de", pytest.approx(1 / 3), True)
+    assert (judged.language, judged.confidence, judged.kept) == ("de", pytest.approx(1 / 3), False)
 
 
 def test_fitting_reads_no_more_rows_than_its_bound_however_they_are_laid_out(spark):

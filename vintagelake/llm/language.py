@@ -48,7 +48,7 @@ def identify_languages(
     address: Column,
     declared: Column | None = None,
     accepted: Collection[str] | None = None,
-    least_probability: float = 0.5,
+    least_confidence: float = 0.9,
     declared_odds: float = 20.0,
     suffix_odds: float = 5.0,
     smoothing: float = 8.0,
@@ -59,8 +59,8 @@ def identify_languages(
     ``address`` is a URL or a source's name, and ``declared`` a language tag. They multiply the odds
     of the language they point to by ``suffix_odds`` and ``declared_odds``. A parent's prior weighs
     as much as ``smoothing`` rows. Beside the model's languages there is ``und``, for texts that
-    look like none of them. A row is kept if the ``accepted`` languages, by default all of the
-    model's, together have ``least_probability``; so a text that mixes two of them stays.
+    look like none of them. A row is kept if its language is ``accepted``, as by default all of the
+    model's are, with ``least_confidence`` or more.
 
     A text that is null or has no letters is ``und`` with no confidence, and is not kept; nor is any
     text if the model has no languages. A null tag is no evidence, and rows with a null address are
@@ -105,11 +105,10 @@ def identify_languages(
     def verdict(posterior: Column) -> Column:
         best = F.array_max(posterior)
         language = F.element_at(F.lit(classes), F.array_position(posterior, best).cast("int"))
-        mass = sum((posterior[at] for at, name in enumerate(classes) if name in wanted), F.lit(0))
         return F.struct(
             F.when(has_letters, language).otherwise(UNDETERMINED).alias("language"),
             F.when(has_letters, best).alias("confidence"),
-            (has_letters & (mass >= least_probability)).alias("kept"),
+            (has_letters & language.isin(*wanted) & (best >= least_confidence)).alias("kept"),
         )
 
     in_order = joined.select(*map(named, rows.columns), host, scores, prior)
