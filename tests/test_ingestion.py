@@ -186,7 +186,7 @@ def test_file_whose_name_is_too_long_to_store_is_reported_with_its_real_path(spa
 
 def test_long_backlog_ends_as_if_run_by_run_with_a_commit_for_each(spark, lake, tmp_path):
     draw, runs, files = random.Random(4), {}, dict.fromkeys("uvwxyz", (1, b"old"))
-    for source, count in (("busy", 120), ("quiet", 3)):
+    for source, count in (("busy", 32), ("b", 30), ("c", 29), ("d", 29), ("quiet", 3)):
         for number in range(count):
             files[draw.choice("uvwxyz")] = draw.randrange(1, 4), draw.choice([b"old", b"new"])
             runs[source, day(2) + timedelta(minutes=17 * number)] = {
@@ -206,7 +206,7 @@ def test_long_backlog_ends_as_if_run_by_run_with_a_commit_for_each(spark, lake,
     assert_same_rows(counted, brute_force.ingest_directory_backfill(tmp_path))
     log = directory_ingestion.run_log(lake)
     assert_same_rows(log, brute_force.directory_run_outcomes(tmp_path))
-    assert commits(lake) == 1 + 120
+    assert commits(lake) == 1 + 32
 
 
 def test_feeds_land_only_changed_payloads_and_log_every_response(spark, lake):
