@@ -47,7 +47,8 @@ def with_tiles(
 def in_tile_pairs(tiled: DataFrame) -> DataFrame:
     """Copy each node to every ``TILE_PAIR`` that its tile is in. Two settled tiles never meet."""
     partners = F.when(F.col("tile") < F.col("n_open"), F.col("n_tiles")).otherwise(F.col("n_open"))
-    paired = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    every_partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
+    paired = tiled.withColumn("partner", every_partner)
     ends = F.least("tile", "partner"), F.greatest("tile", "partner")
     return paired.withColumns(dict(zip(TILE_PAIR, ends))).drop("partner", "n_open", "n_tiles")
 

@@ -120,12 +120,15 @@ def _hot_shingles(nodes: DataFrame) -> np.ndarray:
 def _post(
     batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Send each distinct set's postings to their shingle's bucket, or if that is hot, the set's."""
+    """Send each set's postings, once per task, to their shingle's bucket or if hot, the set's."""
+    sent: set[int] = set()
     for batch in sliced(batches, "text"):
         sets = ShingleSets(batch["text"], width)
-        nodes, firsts = np.unique(sets.nodes, return_index=True)
-        shingles = sets.shingles[ranges(sets.bounds[firsts], sets.sizes[firsts])]
-        nodes = np.repeat(nodes, sets.sizes[firsts])
+        fresh = {node: row for row, node in enumerate(sets.nodes.tolist()) if node not in sent}
+        sent.update(fresh)
+        rows = np.fromiter(fresh.values(), np.int64)
+        shingles = sets.shingles[ranges(sets.bounds[rows], sets.sizes[rows])]
+        nodes = np.repeat(sets.nodes[rows], sets.sizes[rows])
         bucket = np.where(np.isin(shingles, hot), nodes, shingles) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         starts = run_starts(bucket[order])
