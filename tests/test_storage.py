@@ -107,6 +107,11 @@ def test_blocks_share_out_the_lines_exactly(tmp_path_factory, mark, text, block_
     assert [line for block in blocks for line in block[1:]] == lines(content)[1:]
 
 
+def test_checkpoint_can_be_joined_with_the_renamed_rows_it_came_from(spark):
+    rows = spark.range(3).toDF("number")
+    assert rows.join(scratch.checkpointed(rows.limit(1)), "number", "left_anti").count() == 2
+
+
 def test_tasks_that_are_lost_after_landing_their_files_can_run_again(spark, lake):
     def lose_first_attempt(batches):
         yield from batches

@@ -30,6 +30,14 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def spare_name(rows: DataFrame, wish: str) -> str:
+    """A name for a working column that ``rows`` do not have."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), where: Column | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from vintagelake.functions.text import quoted_name
+from vintagelake.operators.cleaning import spare_name
 from vintagelake.operators.quality import has_null
 from vintagelake.sources.scratch import checkpointed
 
@@ -70,16 +71,17 @@ def join_lookup(
     if lookup.small:
         return facts.join(F.broadcast(lookup.rows), on, how)
 
-    hot = F.broadcast(_hot_keys(facts, on))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    n_pieces, salt = (spare_name(facts, name) for name in ("_pieces", "_salt"))
+    hot = F.broadcast(_hot_keys(facts, on).toDF(*on, n_pieces))
+    pieces = F.coalesce(n_pieces, F.lit(1))
     # The salt comes from the row itself, so a task that is run again sends it to the same place.
     # Rows with a null key match nothing and may go anywhere.
     spread = F.xxhash64(*spread_by)
-    salt = F.when(has_null(on), spread).otherwise(F.pmod(spread, pieces))
-    salted = facts.join(hot, on, "left").withColumn("_salt", salt).drop("_pieces")
+    own_salt = F.when(has_null(on), spread).otherwise(F.pmod(spread, pieces))
+    salted = facts.join(hot, on, "left").withColumn(salt, own_salt).drop(n_pieces)
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))
-    copied = lookup.rows.join(hot, on, "left").withColumn("_salt", every_salt).drop("_pieces")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = lookup.rows.join(hot, on, "left").withColumn(salt, every_salt).drop(n_pieces)
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
 def join_dimension(

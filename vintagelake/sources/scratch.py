@@ -39,7 +39,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # New column identities let the result be joined with the plan that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 class Staging(Folder):
