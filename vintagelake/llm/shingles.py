@@ -90,7 +90,7 @@ def shared_bundles(
     """
     postings = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil(postings / bucket_postings))
+    buckets = partitions * max(1, math.ceil(postings / bucket_postings / partitions))
     hot = _hot_shingles(nodes)
 
     def bundle(packets: pa.Table) -> pa.Table:
@@ -98,7 +98,7 @@ def shared_bundles(
 
     post = partial(_post, width=width, buckets=buckets, hot=hot)
     packets = documents.mapInArrow(post, "bucket int, shingles binary, nodes binary")
-    in_buckets = packets.repartitionById(buckets, "bucket").groupBy("bucket")
+    in_buckets = packets.repartitionById(partitions, "bucket").groupBy("bucket")
     parts = in_buckets.applyInArrow(bundle, "node long, holders int, bundle long, weight int")
     whole = parts.repartition("node").groupBy("node", "holders", "bundle")
     return (
