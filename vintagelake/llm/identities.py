@@ -13,6 +13,7 @@ from vintagelake.sources.scratch import checkpointed
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Drop the rows without a ``doc_id``, and of those that share one keep the greatest text.
 
+    Between equal texts the other columns decide, so the result never depends on the order of rows.
     Only the ids are counted, and only the rows of repeated ids are shuffled, one per id and task.
     """
     documents = documents.filter(F.isnotnull("doc_id"))
@@ -26,5 +27,6 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         for how in ("left_anti", "left_semi")
     )
     columns = list(map(named, documents.columns))
-    greatest = F.max_by(F.struct(*columns), F.struct("text")).alias("row")
+    row = F.struct(*columns)
+    greatest = F.max_by(row, F.struct("text", F.to_json(row))).alias("row")
     return single.select(*columns).union(several.groupBy("doc_id").agg(greatest).select("row.*"))

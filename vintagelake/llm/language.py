@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.llm import web
-from vintagelake.llm.columns import let, named, spare_name, with_fields
+from vintagelake.llm.columns import let, named, with_fields
 from vintagelake.llm.language_model import UNDETERMINED, LanguageModel, language_code
+from vintagelake.operators.cleaning import spare_name
 from vintagelake.operators.joins import join_lookup, with_group_values
 from vintagelake.sources.scratch import checkpointed
 
