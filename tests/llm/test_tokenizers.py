@@ -23,6 +23,7 @@ from vintagelake.llm.vocabulary import Vocabulary, byte_alphabet
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [*ODD_TEXTS, *ODD_TEXTS[:4], prose(random.Random(1), 40_000, "fr")]
+TEXTS += ["".join(filter(str.isalpha, prose(random.Random(2), 4000, "de")))]
 FRAGMENTS = [*" \n  aΣ.,7", "  ", "'s", "Éß", "<|endoftext|>"]
 
 

@@ -12,6 +12,9 @@ All arcs with one label share a target, so a state is fully described by the lab
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 
@@ -23,6 +26,7 @@ from vintagelake.llm.vocabulary import Vocabulary
 # which brings a table of some 100 MB down to a tenth.
 _PAGE_BITS = 512
 _START = 0
+_LONG_WORD, _STRAGGLERS, _REMEMBERED_STEPS = 128, 4, 1 << 16
 
 
 class TokenAutomaton:
@@ -65,11 +69,15 @@ class TokenAutomaton:
 
         Words are non-empty and in the byte alphabet. All of them advance together.
         """
-        bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        bounds = bounds_of(lengths)
         final = np.zeros(bounds[-1], bool)
         final[bounds[1:] - 1] = True
         letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        arrival = self._arrivals(self._symbol[final.view(np.uint8), letters], bounds[:-1], final)
+        symbols, alone = self._symbol[final.view(np.uint8), letters], _stragglers(lengths)
+        arrival = self._arrivals(symbols, bounds[:-1][~alone], final)
+        for start, end in zip(bounds[:-1][alone], bounds[1:][alone], strict=True):
+            arrival[start:end] = list(self._arrivals_alone(symbols[start:end].tolist()))
 
         on_path = np.zeros(len(final), bool)
         at = bounds[1:] - 1
@@ -103,12 +111,35 @@ class TokenAutomaton:
             state, cursor = self._target[arrival[cursor]], cursor + 1
         return arrival
 
+    def _arrivals_alone(self, symbols: list[int]) -> Iterator[int]:
+        """The same for one word, without arrays. What a long word repeats is worked out once."""
+
+        @lru_cache(maxsize=_REMEMBERED_STEPS)
+        def advance(origin: int, node: int, symbol: int) -> tuple[int, int]:
+            step = node * self._size + symbol
+            node = self._steps.get_loc(step) + 1 if step in self._steps else 0
+            label = int(self._label[node])
+            return node, label if label >= 0 and self._has_arc(origin, label) else -1
+
+        under_way, state = [], _START
+        for symbol in symbols:
+            moved = [(own[0], *advance(*own, symbol)) for own in (*under_way, (state, 0))]
+            under_way = [(origin, node) for origin, node, _ in moved if node]
+            yield (crossed := max(label for _, _, label in moved))
+            state = int(self._target[crossed])
+
     def _has_arc(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         column = self._column[labels]
         page = self._rows[states, column // _PAGE_BITS]
         return (self._pages[page, (column & (_PAGE_BITS - 1)) >> 3] >> (column & 7)) & 1 == 1
 
 
+def _stragglers(lengths: np.ndarray) -> np.ndarray:
+    """The few words so much longer than all others that array steps would carry them alone."""
+    long = np.sort(lengths[lengths > _LONG_WORD])
+    return lengths > 2 * long[:-_STRAGGLERS].max(initial=_LONG_WORD)
+
+
 class _Gadgets:
     """The automaton under construction.
 
