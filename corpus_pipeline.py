@@ -19,7 +19,7 @@ from vintagelake.sources.scratch import Staging, unused_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the labelled languages, or have no letters at all.
+    """Drop the documents that are not clearly in a labelled language, or have no letters.
 
     A null ``lang`` or ``source`` is no reason to go, and repeated rows share their fate.
     """
@@ -36,8 +36,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each class of near copies, once. Rows without an id go."""
-    return drop_near_duplicates(docs, width=5, percent=75)
+    """Keep the least ``doc_id`` of each class of near copies, once. Rows without an id go.
+
+    Documents are near copies if their five-word shingles have a similarity of 0.75 or more.
+    """
+    return keeping_columns(docs, ["doc_id", "text"], drop_near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
