@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintagelake.functions.text import decode_utf8
 from vintagelake.llm.arrays import bounds_of, items_of, list_array, ranges, sliced
 from vintagelake.llm.automaton import TokenAutomaton
+from vintagelake.llm.columns import with_fields
 from vintagelake.llm.vocabulary import ChunkMemo, Chunks, Vocabulary, byte_alphabet
 
 ID_TYPE = np.dtype("<i4")
@@ -40,18 +42,27 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     U+FFFD. A tokenizer without a decoder has its labels joined by spaces. Null and unknown ids are
     skipped, and a null list gives the empty text. A column named ``decoded`` is replaced.
     """
-    labels, separator = _labels(vocabulary), b"" if vocabulary.decodes_bytes else b" "
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def emitted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labelled = labels.is_valid().to_numpy(zero_copy_only=False)
-        for items, bounds in map(items_of, sliced(batches)):
-            tokens = items.fill_null(-1).to_numpy()
-            known = (tokens >= 0) & (tokens < len(labels)) & labelled.take(tokens, mode="clip")
-            paths = list_array(labels.take(tokens[known]), bounds_of(known)[bounds])
-            yield pc.binary_join(paths, separator)
+        return map(decoder, sliced(batches))
 
-    return rows.withColumn("decoded", F.make_valid_utf8(emitted(ids).cast("string")))
+    return rows.withColumn("decoded", decode_utf8(emitted(ids)))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+    encoder, decoder = Encoder(documents.sparkSession, vocabulary), Decoder(vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in sliced(batches):
+            ids = list_array(*encoder(texts))
+            yield pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    both = with_fields(documents, token_ids(F.col(text).cast("string")))
+    return both.withColumn("decoded", decode_utf8(F.col("decoded")))
 
 
 class Encoder:
@@ -86,12 +97,24 @@ class Encoder:
         return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
 
-def _labels(vocabulary: Vocabulary) -> pa.Array:
-    """The bytes that each id emits; null for an id that no token has."""
-    byte_of = {letter: byte for byte, letter in enumerate(byte_alphabet())}
+class Decoder:
+    """What a task needs to turn lists of ids into the bytes that their labels stand for."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        byte_of = {letter: byte for byte, letter in enumerate(byte_alphabet())}
+
+        def label(token: str) -> bytes:
+            spells_bytes = vocabulary.decodes_bytes and byte_of.keys() >= set(token)
+            return bytes(map(byte_of.get, token)) if spells_bytes else token.encode()
 
-    def label(token: str) -> bytes:
-        spells_bytes = vocabulary.decodes_bytes and byte_of.keys() >= set(token)
-        return bytes(map(byte_of.get, token)) if spells_bytes else token.encode()
+        self._labels = pa.array([own and label(own) for own in vocabulary.tokens], pa.binary())
+        self._in_use = self._labels.is_valid().to_numpy(zero_copy_only=False)
+        self._separator = b"" if vocabulary.decodes_bytes else b" "
 
-    return pa.array([token and label(token) for token in vocabulary.tokens], pa.binary())
+    def __call__(self, id_lists: pa.Array) -> pa.Array:
+        """The labels of each list's known ids, joined."""
+        items, bounds = items_of(id_lists)
+        ids = items.fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < len(self._labels)) & self._in_use.take(ids, mode="clip")
+        paths = list_array(self._labels.take(ids[known]), bounds_of(known)[bounds])
+        return pc.binary_join(paths, self._separator)
