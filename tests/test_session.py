@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkConf
 
 from vintagelake.errors import ConfigError
-from vintagelake.session import run_together, size_shuffles
+from vintagelake.session import prefer_small_batches, run_together, size_shuffles
 from vintagelake.sources import scratch
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -19,6 +19,15 @@ def test_preferred_settings_give_way_to_chosen_ones(spark):
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
 
 
+def test_arrow_batches_are_bounded_unless_their_size_was_chosen(spark):
+    name, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    prefer_small_batches(session)
+    assert session.conf.get(name) == str(4 << 20)
+    session.conf.set(name, "1g")
+    prefer_small_batches(session)
+    assert session.conf.get(name) == "1g"
+
+
 def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark, tmp_path):
     (tmp_path / "table").write_bytes(bytes(1000))
     session = spark.newSession()

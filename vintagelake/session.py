@@ -56,6 +56,7 @@ PREFERRED_SETTINGS = {
 _STORED_BYTES_PER_PARTITION = 64 << 20
 # Beyond this, tracking the shuffle blocks costs more than letting tasks spill.
 _MAX_PARTITIONS = 200_000
+_ARROW_BATCH_BYTES = 4 << 20
 
 
 def build_session(
@@ -85,6 +86,17 @@ def size_shuffles(
     _prefer(spark, {name: str(max(needed, int(spark.conf.get(name))))})
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches that go to Python, unless their size was chosen.
+
+    A task holds each batch several times over, all outside the heap. For rows of whole texts, that
+    comes to hundreds of megabytes at Spark's own limit.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, _ARROW_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs at once, so that small ones do not queue behind a large one.
 
