@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task's working arrays are some twenty times this size, whatever the size of Spark's batches.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 def sliced(
@@ -20,6 +20,8 @@ def sliced(
 
     No row is cut, so a slice can be longer by one row.
     """
+    # A worker outlives its tasks, and Arrow's allocator holds on to what earlier ones have freed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         values = batch if column is None else batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

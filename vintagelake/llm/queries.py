@@ -22,6 +22,7 @@ from vintagelake.llm.sharding import assign_shards
 from vintagelake.llm.substrings import remove_repeats
 from vintagelake.llm.token_counts import count_tokens
 from vintagelake.llm.vocabulary import Vocabulary
+from vintagelake.session import prefer_small_batches
 from vintagelake.sources.inputs import read_input
 from vintagelake.sources.scratch import unused_location
 
@@ -147,6 +148,7 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_input(spark, data_dir, "documents")
 
 

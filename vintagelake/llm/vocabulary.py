@@ -26,7 +26,7 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_me
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Up to here, no two letters combine into one when a text is normalized.
 _END_OF_CYRILLIC = 0x530
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 340_000
 _MEMO_KEY_BYTES = 48
 
 
