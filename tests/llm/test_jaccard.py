@@ -12,7 +12,7 @@ from tests.helpers import AS_IF_LARGE, assert_same_rows, rows_of, settings
 from tests.llm import brute_force
 from tests.llm.corpora import documents, tangled, with_clashes
 from vintagelake.errors import ConfigError
-from vintagelake.llm import signature_tree
+from vintagelake.llm import jaccard, signature_tree
 from vintagelake.llm.arrays import bounds_of
 from vintagelake.llm.jaccard import drop_near_duplicates, jaccard_classes
 from vintagelake.operators.joins import HOT_KEY_ROWS_SETTING
@@ -40,6 +40,41 @@ def test_hot_shingles_and_groups_larger_than_a_tile_lose_no_link(spark):
         assert_same_rows(found, expected)
 
 
+@pytest.fixture
+def traversed(monkeypatch):
+    """The rows that each traversal of trees is sent."""
+    sent, traverse = [], jaccard._traverse
+
+    def recording(tile_pairs, percent):
+        sent.append(tile_pairs)
+        return traverse(tile_pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_traverse", recording)
+    return sent
+
+
+def numbered_words(stem: str, first: int, count: int) -> str:
+    return " ".join(f"{stem}{at}" for at in range(first, first + count))
+
+
+def test_pages_of_one_template_that_cannot_link_are_never_compared(spark, traversed):
+    template = numbered_words("w", 0, 100)
+    texts = [f"{template} {numbered_words(f'own{n}-', 0, 18 + n % 12)}" for n in range(200)]
+    texts += [f"{texts[0]} more"]
+    expected = [row[:3] for row in brute_force.jaccard_classes(range(len(texts)), texts)]
+    assert_same_rows(jaccard_classes(documents(spark, texts), tile_nodes=8), expected)
+    assert sum(rows.count() for rows in traversed) == 2
+
+
+def test_a_long_chain_of_revisions_is_not_copied_to_every_tile(spark, traversed):
+    texts = [numbered_words("w", 5 * n, 60) for n in range(400)]
+    found = jaccard_classes(documents(spark, texts), count_links=True, tile_nodes=8)
+    assert_same_rows(found, brute_force.jaccard_classes(range(len(texts)), texts))
+    # Of some 50 tiles, a text may need its own and those of the 22 texts that it overlaps.
+    (sent,) = traversed
+    assert max(row["count"] for row in sent.groupBy("node").count().collect()) <= 23
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "q r s t u v", "q r s t u v w"]
     assert rows_of(jaccard_classes(documents(spark, texts))) == [

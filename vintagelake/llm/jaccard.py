@@ -6,7 +6,8 @@ are first parted, without losing a link, into neighbourhoods, and each gets tree
 1. Copies collapse into one node, and each node is reduced to the bundles of shingles it shares.
 2. A linked pair's rarest common bundle is among the leading bundles of both (the prefix filter of
    Chaudhuri, Ganti and Kaushik, ICDE 2006). Nodes that leading bundles connect are a neighbourhood.
-3. A neighbourhood is cut into bounded tiles, and the trees of two tiles are traversed together.
+3. A neighbourhood is cut into bounded tiles, and a node visits those that could hold a partner.
+4. The trees of two tiles that meet are traversed together.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from vintagelake.llm.linking import (
     tile_sides,
     with_tiles,
 )
+from vintagelake.llm.neighbourhoods import in_promising_tile_pairs, with_neighbourhoods
 from vintagelake.llm.shingles import describe_sets, shared_bundles
 from vintagelake.llm.signature_tree import SignedSets, similar_pairs
-from vintagelake.operators.components import connected_components
 from vintagelake.operators.joins import join_lookup
 from vintagelake.sources.scratch import checkpointed
 
@@ -73,12 +74,11 @@ def jaccard_classes(
     )
     bundled = shared_bundles(documents, nodes, width, bucket_postings)
     sets = bundled.join(nodes.select("node", "n_shingles", "copies"), "node")
-    sets = _with_neighbourhoods(sets, percent)
 
     load = (1 + F.size("bundles") / _BUNDLES_PER_PLACE) / tile_nodes
-    tiled = with_tiles(sets, ["neighbourhood"], load)
+    tiled = _in_tiles(with_neighbourhoods(sets, percent, load), load)
     if count_links:
-        links = _traverse(in_tile_pairs(tiled), percent)
+        links = _traverse(in_promising_tile_pairs(tiled, percent), percent)
     else:
         links = _spanning_links(tiled, load, percent)
     classes = label_classes(members.drop("drawn"), nodes, links, "doc_id")
@@ -98,26 +98,8 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     return kept.select(*map(named, documents.columns))
 
 
-def _with_neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough to have a link, with a label that any two linked ones share."""
-
-    def enough(weight: Column) -> Column:
-        return 100 * weight >= percent * F.col("n_shingles")
-
-    def pass_bundle(state: Column, bundle: Column) -> Column:
-        leading = state["leading"] + enough(state["left"]).cast("int")
-        return F.struct(leading.alias("leading"), (state["left"] - bundle["weight"]).alias("left"))
-
-    sets = checkpointed(sets.filter(enough(F.col("n_shared"))))
-    start = F.struct(F.lit(0).alias("leading"), F.col("n_shared").alias("left"))
-    names = F.col("bundles.bundle")
-    leading = F.slice(names, 1, F.aggregate("bundles", start, pass_bundle)["leading"])
-    labels = connected_components(sets.select(names[0], F.explode(leading)))
-    labels = labels.toDF("rarest", "neighbourhood")
-    sets = sets.withColumn("rarest", names[0])
-    placed = join_lookup(sets, labels, ["rarest"], spread_by=["node"])
-    label = F.coalesce("neighbourhood", "rarest").alias("neighbourhood")
-    return placed.select(label, "node", "n_shingles", "copies", "bundles")
+def _in_tiles(sets: DataFrame, load: Column, settled: Column | None = None) -> DataFrame:
+    return with_tiles(sets, ["neighbourhood"], load, settled, lot=F.col("lot"))
 
 
 def _spanning_links(tiled: DataFrame, load: Column, percent: int) -> DataFrame:
@@ -145,8 +127,8 @@ def _spanning_links(tiled: DataFrame, load: Column, percent: int) -> DataFrame:
     reached = join_lookup(around_hubs, roots, ["root"], "left_semi", spread_by=["node"])
     settled = reached.select("node", F.lit(True).alias("settled")).distinct()
     sets = tiled.drop("tile", "n_open", "n_tiles").join(settled, "node", "left")
-    tiled = with_tiles(checkpointed(sets), ["neighbourhood"], load, F.isnotnull("settled"))
-    return around_hubs.unionByName(_traverse(in_tile_pairs(tiled), percent))
+    tiled = _in_tiles(checkpointed(sets), load, F.isnotnull("settled"))
+    return around_hubs.unionByName(_traverse(in_promising_tile_pairs(tiled, percent), percent))
 
 
 def _traverse(tile_pairs: DataFrame, percent: int) -> DataFrame:
@@ -160,5 +142,5 @@ def _traverse(tile_pairs: DataFrame, percent: int) -> DataFrame:
         pairs = similar_pairs(sets, *tile_sides(tile_pair), percent)
         return summarize_links(tile_pair, *pairs)
 
-    grouped = tile_pairs.groupBy("neighbourhood", *TILE_PAIR)
+    grouped = tile_pairs.drop("leads", "lot").groupBy("neighbourhood", *TILE_PAIR)
     return grouped.applyInArrow(join_trees, LINKS_SCHEMA)

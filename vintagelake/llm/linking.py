@@ -22,12 +22,17 @@ LINKS_SCHEMA = "node long, root long, n_links long"
 
 
 def with_tiles(
-    nodes: DataFrame, group: Sequence[str], load: Column, settled: Column | None = None
+    nodes: DataFrame,
+    group: Sequence[str],
+    load: Column,
+    settled: Column | None = None,
+    lot: Column | None = None,
 ) -> DataFrame:
     """Cut each group into tiles whose ``load`` adds up to about one at most.
 
     Adds each node's ``tile``, and its group's ``n_tiles``. The first ``n_open`` of these hold the
-    nodes that are not ``settled``, and the others those that are.
+    nodes that are not ``settled``, and the others those that are. A node's ``lot``, by default a
+    hash of it, picks its tile among them.
     """
     settled = F.lit(False) if settled is None else settled
 
@@ -39,7 +44,7 @@ def with_tiles(
     )
     unusual = checkpointed(sizes.filter("n_open != 1 OR n_tiles != 1"))
     sized = join_lookup(nodes, unusual, group, spread_by=["node"]).fillna(1, ["n_open", "n_tiles"])
-    lot, n_open = F.hash("node"), F.col("n_open")
+    lot, n_open = F.hash("node") if lot is None else lot, F.col("n_open")
     among_settled = n_open + F.pmod(lot, F.col("n_tiles") - n_open)
     return sized.withColumn("tile", F.when(settled, among_settled).otherwise(F.pmod(lot, n_open)))
 
@@ -48,7 +53,11 @@ def in_tile_pairs(tiled: DataFrame) -> DataFrame:
     """Copy each node to every ``TILE_PAIR`` that its tile is in. Two settled tiles never meet."""
     partners = F.when(F.col("tile") < F.col("n_open"), F.col("n_tiles")).otherwise(F.col("n_open"))
     every_partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
-    paired = tiled.withColumn("partner", every_partner)
+    return with_tile_pair(tiled.withColumn("partner", every_partner))
+
+
+def with_tile_pair(paired: DataFrame) -> DataFrame:
+    """Name the ``TILE_PAIR`` in which each row's ``tile`` meets its ``partner`` tile."""
     ends = F.least("tile", "partner"), F.greatest("tile", "partner")
     return paired.withColumns(dict(zip(TILE_PAIR, ends))).drop("partner", "n_open", "n_tiles")
 

@@ -8,12 +8,14 @@ common bundles.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 from vintagelake.llm.arrays import ranges
 
+Numbers = TypeVar("Numbers")
+
 LEAF_SETS = 16
 SIGNATURE_BITS = 4096
 
@@ -126,7 +128,7 @@ def promising_leaves(
         a, b = a[exists], b[exists]
         common_bits = ours.sets.weigh(own.bitmaps[a] & other.bitmaps[b])
         most_overlap = np.minimum(common_bits, np.minimum(own.most[a], other.most[b]))
-        possible = _reaches(most_overlap, own.least[a] + other.least[b], percent)
+        possible = reaches(most_overlap, own.least[a] + other.least[b], percent)
         a, b = a[possible], b[possible]
         if height == 0:
             yield from zip(a.tolist(), b.tolist(), strict=True)
@@ -143,10 +145,11 @@ def _compare_leaves(
     (own_numbers, own_has), (other_numbers, other_has) = ours.incidence(a), theirs.incidence(b)
     common, own_at, other_at = np.intersect1d(own_numbers, other_numbers, True, True)
     overlap = (own_has[:, own_at] * sets.weights[common]) @ other_has[:, other_at].T
-    linked = _reaches(overlap, sets.sizes[own][:, None] + sets.sizes[other], percent)
+    linked = reaches(overlap, sets.sizes[own][:, None] + sets.sizes[other], percent)
     rows, columns = np.nonzero(np.triu(linked, 1) if ours is theirs and a == b else linked)
     return np.stack([own[rows], other[columns]])
 
 
-def _reaches(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
+def reaches(overlap: Numbers, both_sizes: Numbers, percent: int) -> Numbers:
+    """Whether an overlap is ``percent`` of the union or more, for arrays or for columns."""
     return 100 * overlap >= percent * (both_sizes - overlap)
