@@ -18,7 +18,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, day, files_under, frame, local_path, rows_of
 from vintagelake import Lake
 from vintagelake.errors import InvalidKeysError
-from vintagelake.plans import directory_ingestion, feed_ingestion, manifest
+from vintagelake.plans import change_detection, directory_ingestion, feed_ingestion, manifest
 from vintagelake.plans.directory_ingestion import ingest_directories
 from vintagelake.queries import ingestion
 from vintagelake.queries.context import Inputs
@@ -243,3 +243,16 @@ def test_update_batches_may_be_merged_in_parts_and_again(spark, awkward, keep):
         manifest.merge_batches(inputs.lake_with_manifest(), updates, keep),
     )
     assert not lake.table("audit.refused_batch_keys").read().isEmpty()
+
+
+def test_listed_sizes_that_overflow_are_reported_once_and_spare_other_runs(spark, lake):
+    schema = (
+        "source_name string, run_ts timestamp, change_type string, "
+        "listed struct<source_size: bigint>"
+    )
+    sizes = [(day(2), 2**62), (day(2), 2**62), (day(3), 5)]
+    changes = frame(spark, schema, [("a", at, "new", {"source_size": size}) for at, size in sizes])
+    oversized, usual = (day(2), "new", 2, 1, None), (day(3), "new", 1, 1, 5)
+    for _ in range(2):
+        assert rows_of(change_detection.summarize(lake, changes)) == [oversized, usual]
+    assert rows_of(lake.table("audit.oversized_runs").read()) == [oversized]

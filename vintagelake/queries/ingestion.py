@@ -39,7 +39,7 @@ def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, sources and listed bytes per run and change type, to size a run beforehand."""
-    return change_detection.summarize(_changes(Inputs(spark, data_dir)))
+    return change_detection.summarize(Lake.scratch(spark), _changes(Inputs(spark, data_dir)))
 
 
 def content_change_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
