@@ -66,6 +66,19 @@ def test_pages_of_one_template_that_cannot_link_are_never_compared(spark, traver
     assert sum(rows.count() for rows in traversed) == 2
 
 
+def test_hot_templates_are_one_bundle_each_and_keep_their_weight(spark, traversed):
+    # All pages have the header, and every other one the footer. Some have copies, or lack a word.
+    header, footer = numbered_words("h", 0, 40), numbered_words("f", 0, 30)
+    texts = [
+        f"{header} {numbered_words(f'own{n}-', 0, 1 + n % 9)} {footer * (n % 2)}" for n in range(90)
+    ]
+    texts += [*texts[:7], *texts[:3], texts[1].replace("h20 ", ""), None]
+    found = jaccard_classes(documents(spark, texts), count_links=True, bucket_postings=1600)
+    assert_same_rows(found, brute_force.jaccard_classes(range(len(texts)), texts))
+    (sent,) = traversed
+    assert max(len(row["bundles"]) for row in sent.collect()) <= 4
+
+
 def test_a_long_chain_of_revisions_is_not_copied_to_every_tile(spark, traversed):
     texts = [numbered_words("w", 5 * n, 60) for n in range(400)]
     found = jaccard_classes(documents(spark, texts), count_links=True, tile_nodes=8)

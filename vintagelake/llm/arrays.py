@@ -50,6 +50,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def matches(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``values`` are among the sorted ``known`` ones, and their places there."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places = np.searchsorted(known[:-1], values)
+    found = np.flatnonzero(known[places] == values)
+    return found, places[found]
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each stretch of ``values``, which ``bounds`` cover; zero for an empty one."""
     filled = np.flatnonzero(np.diff(bounds))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from vintagelake.llm.arrays import (
     bounds_of,
     bytes_of,
     list_array,
+    matches,
     ranges,
     run_starts,
     sliced,
@@ -57,6 +59,17 @@ class ShingleSets:
         self.nodes = mixed(sums_between(self.shingles, self.bounds))
 
 
+class HotShingles(NamedTuple):
+    """The shingles that are too frequent for one bucket, in order, and how many texts hold each.
+
+    Of those in one bundle, the first has the bundle's whole weight and the others have none.
+    """
+
+    shingles: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+
+
 def describe_sets(documents: DataFrame, width: int, bucket_postings: int) -> DataFrame:
     """Each document's ``n_shingles``, its set's fingerprint as ``node``, and ``drawn`` shingles."""
     one_in = max(1, int(bucket_postings * _HOT_SHARE / _HOT_DRAWS))
@@ -91,7 +104,7 @@ def shared_bundles(
     postings = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * max(1, math.ceil(postings / bucket_postings / partitions))
-    hot = _hot_shingles(nodes)
+    hot = _bundle_hot(documents, width, _hot_shingles(nodes))
 
     def bundle(packets: pa.Table) -> pa.Table:
         return _bundle(packets, hot)
@@ -114,11 +127,42 @@ def shared_bundles(
 def _hot_shingles(nodes: DataFrame) -> np.ndarray:
     draws = nodes.select(F.explode("drawn").alias("shingle")).groupBy("shingle").count()
     hottest = draws.filter(F.col("count") >= _HOT_DRAWS).orderBy(F.desc("count"), "shingle")
-    return hottest.limit(_MAX_HOT_SHINGLES).toArrow()["shingle"].to_numpy().view(np.uint64)
+    shingles = hottest.limit(_MAX_HOT_SHINGLES).toArrow()["shingle"]
+    return np.sort(shingles.to_numpy().view(np.uint64))
+
+
+def _bundle_hot(documents: DataFrame, width: int, hot: np.ndarray) -> HotShingles:
+    """Find the hot shingles that always occur together, so that a template is posted as one.
+
+    No bucket sees all their holders, so they are named beforehand, by a sum that every task adds
+    its own texts to. It travels in two halves, which cannot overflow.
+    """
+    if not len(hot):
+        return HotShingles(hot, np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, names = np.zeros((2, len(hot)), np.int64)
+        for batch in sliced(batches, "text"):
+            sets = ShingleSets(batch["text"], width)
+            at, places = matches(sets.shingles, hot)
+            np.add.at(holders, places, 1)
+            np.add.at(names, places, np.repeat(sets.nodes.view(np.int64), sets.sizes)[at])
+        seen = np.flatnonzero(holders)
+        high, low = np.divmod(names[seen], 1 << 32)
+        yield pa.record_batch({"place": seen, "holders": holders[seen], "high": high, "low": low})
+
+    schema = "place long, holders long, high long, low long"
+    tallies = documents.select("text").mapInArrow(tally, schema)
+    totals = tallies.groupBy("place").sum("holders", "high", "low").toArrow().sort_by("place")
+    places, holders, high, low = (column.to_numpy() for column in totals.columns)
+    _, firsts, sizes = np.unique((high << 32) + low, return_index=True, return_counts=True)
+    weights = np.zeros_like(holders)
+    weights[firsts] = sizes
+    return HotShingles(hot[places], np.minimum(holders, _COMMONEST), weights)
 
 
 def _post(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: np.ndarray
+    batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: HotShingles
 ) -> Iterator[pa.RecordBatch]:
     """Send each set's postings, once per task, to their shingle's bucket or if hot, the set's."""
     sent: set[int] = set()
@@ -129,8 +173,11 @@ def _post(
         rows = np.fromiter(fresh.values(), np.int64)
         shingles = sets.shingles[ranges(sets.bounds[rows], sets.sizes[rows])]
         nodes = np.repeat(sets.nodes[rows], sets.sizes[rows])
-        bucket = np.where(np.isin(shingles, hot), nodes, shingles) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        at, places = matches(shingles, hot.shingles)
+        bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
+        bucket[at] = nodes[at] % buckets
+        posted = np.delete(np.arange(len(shingles)), at[hot.weights[places] == 0])
+        order = posted[np.argsort(bucket[posted], kind="stable")]
         starts = run_starts(bucket[order])
         bounds = np.append(starts, len(order))
         yield pa.record_batch(
@@ -142,23 +189,27 @@ def _post(
         )
 
 
-def _bundle(packets: pa.Table, hot: np.ndarray) -> pa.Table:
+def _bundle(packets: pa.Table, hot: HotShingles) -> pa.Table:
     """Name each shared shingle of a bucket by the sets that hold it, and count equal names."""
-    shingles, nodes = _repeated_postings(packets, hot)
+    shingles, nodes = _repeated_postings(packets, hot.shingles)
     starts = run_starts(shingles)
     bounds = np.append(starts, len(shingles))
-    holders, is_hot = np.diff(bounds), np.isin(shingles[starts], hot)
-    # The holders of a hot shingle are spread over all buckets, so it is a bundle of its own.
-    names = np.where(is_hot, shingles[starts], sums_between(mixed(nodes), bounds))
-    shared = np.flatnonzero(is_hot | (holders > 1))
+    names, present = sums_between(mixed(nodes), bounds), np.diff(bounds)
+    # A hot shingle has only some of its holders here, and gives its own name to its bundle.
+    at, _ = matches(shingles[starts], hot.shingles)
+    names[at] = shingles[starts[at]]
+    shared = np.union1d(at, np.flatnonzero(present > 1))
     names, firsts, weights = np.unique(names[shared], return_index=True, return_counts=True)
-    starts, holders, is_hot = (values[shared[firsts]] for values in (starts, holders, is_hot))
+    starts, present = starts[shared[firsts]], present[shared[firsts]]
+    holders = present.copy()
+    at, places = matches(shingles[starts], hot.shingles)
+    holders[at], weights[at] = hot.holders[places], hot.weights[places]
     return pa.table(
         {
-            "node": nodes[ranges(starts, holders)].view(np.int64),
-            "holders": np.repeat(np.where(is_hot, _COMMONEST, holders).astype(np.int32), holders),
-            "bundle": np.repeat(names.view(np.int64), holders),
-            "weight": np.repeat(weights.astype(np.int32), holders),
+            "node": nodes[ranges(starts, present)].view(np.int64),
+            "holders": np.repeat(holders.astype(np.int32), present),
+            "bundle": np.repeat(names.view(np.int64), present),
+            "weight": np.repeat(weights.astype(np.int32), present),
         }
     )
 
@@ -168,7 +219,8 @@ def _repeated_postings(packets: pa.Table, hot: np.ndarray) -> tuple[np.ndarray,
     shingles = bytes_of(packets["shingles"])[0].view(np.uint64)
     order = np.argsort(shingles)
     shingles = shingles[order]
-    wanted, repeats = np.isin(shingles, hot), shingles[1:] == shingles[:-1]
+    wanted, repeats = np.zeros(len(shingles), bool), shingles[1:] == shingles[:-1]
+    wanted[matches(shingles, hot)[0]] = True
     wanted[1:] |= repeats
     wanted[:-1] |= repeats
     shingles, order = shingles[wanted], order[wanted]
