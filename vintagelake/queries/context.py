@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.resources import files
@@ -15,7 +16,7 @@ from vintagelake.plans.manifest import open_manifest
 from vintagelake.plans.onboarding import collect_deliveries
 from vintagelake.plans.source_config import SourceConfig, parse_config
 from vintagelake.sources.history_tables import HistoryTable
-from vintagelake.sources.inputs import read_input
+from vintagelake.sources.inputs import read_dense_input, read_input
 from vintagelake.sources.scratch import checkpointed
 from vintagelake.sources.tables import Lake
 
@@ -28,8 +29,8 @@ def configured_sources(name: str = "sources.toml") -> list[SourceConfig]:
     return parse_config((files(__package__) / name).read_text("utf-8"))
 
 
-def _input(name: str) -> cached_property:
-    return cached_property(lambda self: read_input(self.spark, self.data_dir, name))
+def _input(name: str, read: Callable[..., DataFrame] = read_input) -> cached_property:
+    return cached_property(lambda self: read(self.spark, self.data_dir, name))
 
 
 @dataclass
@@ -45,7 +46,7 @@ class Inputs:
     ingestion_manifest = _input("ingestion_manifest")
     manifest_updates = _input("manifest_updates")
     archived_files = _input("archived_files")
-    raw_observations = _input("raw_observations")
+    raw_observations = _input("raw_observations", read_dense_input)
     raw_series = _input("raw_series")
     raw_codes = _input("raw_codes")
     raw_periods = _input("raw_periods")

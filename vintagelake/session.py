@@ -17,6 +17,8 @@ from vintagelake.sources.folders import Folder
 
 T = TypeVar("T")
 
+TASK_BYTES_SETTING = "spark.vintagelake.taskBytes"
+
 # Settings that can only be made before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,6 +56,8 @@ PREFERRED_SETTINGS = {
 
 # Parquet packs these tables more than tenfold, so this much of it fills a task's memory.
 _STORED_BYTES_PER_PARTITION = 64 << 20
+# Observations pack into about 4 bytes each, and take over 100 in a sort or a hash table.
+_DEFAULT_TASK_BYTES = 4 << 20
 # Beyond this, tracking the shuffle blocks costs more than letting tasks spill.
 _MAX_PARTITIONS = 200_000
 _ARROW_BATCH_BYTES = 4 << 20
@@ -86,6 +90,26 @@ def size_shuffles(
     _prefer(spark, {name: str(max(needed, int(spark.conf.get(name))))})
 
 
+def size_tasks(spark: SparkSession, *locations: str) -> None:
+    """Give scans and shuffles a task per ``spark.vintagelake.taskBytes`` stored at ``locations``.
+
+    Spark cuts files by their size on disk, so a split of a tightly packed table can hold tens of
+    millions of rows. The task counts hold for the rest of the session, and so for the tables
+    derived from this one. They are only ever raised, and not if they were chosen at its start.
+    """
+    stored = sum(Folder(spark, location).size() for location in locations)
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    needed = min(math.ceil(stored / task_bytes), _MAX_PARTITIONS)
+    shuffle_tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_tasks,
+    }
+    for name, default in defaults.items():
+        if needed > int(spark.conf.get(name, None) or default):
+            _prefer(spark, {name: str(needed)})
+
+
 def prefer_small_batches(spark: SparkSession) -> None:
     """Bound the Arrow batches that go to Python, unless their size was chosen.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.session import size_tasks
 from vintagelake.sources.folders import Folder
 
 # Streams need their schema up front. Batch reads take it from the files instead, so that a
@@ -35,6 +36,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_dense_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_input``, for a table of a few stored bytes a row: tasks are sized to fit it."""
+    rows = read_input(spark, data_dir, name)
+    size_tasks(spark, f"{data_dir}/{name}.parquet")
+    return rows
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``data_dir`` has the input table ``name``."""
     return Folder(spark, data_dir).holds(f"{name}.parquet")
