@@ -101,29 +101,32 @@ class Dataset:
         """The cleaned rows that pass the drop rules, duplicates included."""
         return self.clean(raw).filter(quality.is_valid(self.rules))
 
-    def survivors(self, raw: DataFrame) -> DataFrame:
+    def survivors(self, raw: DataFrame, prunable: bool = False) -> DataFrame:
         """The best row of every key, valid or not, with the key's ``raw_rows`` and ``valid_rows``.
 
         This is one aggregate, so the copies of a hot key collapse before the shuffle.
+
+        With ``prunable``, the deciding column is also a plain maximum. A job that reads only that
+        one then gets a hash aggregate instead of a sort, but any other shuffles it three times.
         """
         ranking = [*self.prefer, *(c for c in self.columns if c not in {*self.keys, *self.prefer})]
         valid = F.col("_valid")
         best = {name: F.max(F.struct(valid, *ranking))[name] for name in ranking}
-        if ranking:
-            # The deciding column is also a plain maximum. A job that reads only that one has the
-            # struct pruned away, and gets a hash aggregate instead of a sort.
+        if ranking and prunable:
             deciding = F.col(ranking[0])
             among_valid = F.max(F.when(valid, deciding))
             best[ranking[0]] = F.when(F.count_if(valid) > 0, among_valid).otherwise(F.max(deciding))
         return (
             self.clean(raw)
             .withColumn("_valid", quality.is_valid(self.rules))
-            .groupBy(*self.scope, *self.keys)
+            # Keys lead, because a sort is fastest when its first column tells most rows apart.
+            .groupBy(*self.keys, *self.scope)
             .agg(
                 F.count("*").alias("raw_rows"),
                 F.count_if(valid).alias("valid_rows"),
                 *(value.alias(name) for name, value in best.items()),
             )
+            .select(*self.scope, *self.keys, "raw_rows", "valid_rows", *best)
         )
 
     def keep_valid(self, survivors: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ class Dataset:
 
     def profile(self, raw: DataFrame) -> DataFrame:
         """What ``summarize`` says about raw rows."""
-        return self.summarize(self.survivors(raw))
+        return self.summarize(self.survivors(raw, prunable=True))
 
     def rule_metrics(self, raw: DataFrame) -> DataFrame:
         """One row per scope and rule, with the ``passed`` and ``failed`` counts of ``profile``."""

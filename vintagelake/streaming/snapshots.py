@@ -16,6 +16,7 @@ from vintagelake.errors import SnapshotError
 from vintagelake.functions.times import instant_of
 from vintagelake.plans import silver
 from vintagelake.plans.datasets import OBSERVATIONS
+from vintagelake.session import size_tasks
 from vintagelake.sources.folders import Folder
 from vintagelake.sources.inputs import RAW_OBSERVATIONS_SCHEMA
 from vintagelake.sources.tables import Lake, no_rows
@@ -77,6 +78,7 @@ def _read_complete(spark: SparkSession, inbox: str, announced: dict[int, int]) -
     rows = Folder(spark, f"{inbox}/rows")
     names = (f"snapshot={micros}" for micros in announced)
     folders = [f"{rows.uri}/{name}" for name in names if rows.holds(name)]
+    size_tasks(spark, *folders)
     raw = spark.read.schema(RAW_OBSERVATIONS_SCHEMA).parquet(*folders)
     found = Counter(dict(raw.groupBy(F.unix_micros("snapshot_ts")).count().collect()))
     if lacking := Counter(announced) - found:
