@@ -165,6 +165,8 @@ def _ranges(
         ranges = ranges.unionByName(
             with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
         )
+    # Left to a window, the shuffle would also carry a copy of the columns that it looks back on.
+    ranges = ranges.repartition(*spec.row_key)
     if spec.deletes:
         return ranges
     timeline = Window.partitionBy(*spec.row_key).orderBy("start_at")
