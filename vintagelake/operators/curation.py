@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from vintagelake.errors import ConfigError
 from vintagelake.functions import text
 from vintagelake.operators import quality
 from vintagelake.operators.cleaning import keep_greatest, require_columns
+from vintagelake.operators.grouping import Job, in_whole_groups
 
 _PARSERS = {
     "text": text.clean,
@@ -58,6 +60,9 @@ class Dataset:
     Among rows with one key, those that pass the drop rules win, so a bad duplicate never costs a
     good row. Then the greatest wins, by ``prefer`` and then by the other fields in order.
     ``scope`` columns, such as a snapshot's time, pass through and keep their groups apart.
+
+    For a large stored table, name some of the keys as ``together`` where a method takes that. The
+    cleaned rows are then deduplicated ``in_whole_groups`` of those keys, with the same result.
     """
 
     name: str
@@ -101,7 +106,9 @@ class Dataset:
         """The cleaned rows that pass the drop rules, duplicates included."""
         return self.clean(raw).filter(quality.is_valid(self.rules))
 
-    def survivors(self, raw: DataFrame, prunable: bool = False) -> DataFrame:
+    def survivors(
+        self, raw: DataFrame, prunable: bool = False, together: Sequence[str] = ()
+    ) -> DataFrame:
         """The best row of every key, valid or not, with the key's ``raw_rows`` and ``valid_rows``.
 
         This is one aggregate, so the copies of a hot key collapse before the shuffle.
@@ -116,18 +123,21 @@ class Dataset:
             deciding = F.col(ranking[0])
             among_valid = F.max(F.when(valid, deciding))
             best[ranking[0]] = F.when(F.count_if(valid) > 0, among_valid).otherwise(F.max(deciding))
-        return (
-            self.clean(raw)
-            .withColumn("_valid", quality.is_valid(self.rules))
-            # Keys lead, because a sort is fastest when its first column tells most rows apart.
-            .groupBy(*self.keys, *self.scope)
-            .agg(
-                F.count("*").alias("raw_rows"),
-                F.count_if(valid).alias("valid_rows"),
-                *(value.alias(name) for name, value in best.items()),
+
+        def choose(cleaned: DataFrame) -> DataFrame:
+            return (
+                cleaned.withColumn("_valid", quality.is_valid(self.rules))
+                # Keys lead, because a sort is fastest when its first column tells most rows apart.
+                .groupBy(*self.keys, *self.scope)
+                .agg(
+                    F.count("*").alias("raw_rows"),
+                    F.count_if(valid).alias("valid_rows"),
+                    *(value.alias(name) for name, value in best.items()),
+                )
+                .select(*self.scope, *self.keys, "raw_rows", "valid_rows", *best)
             )
-            .select(*self.scope, *self.keys, "raw_rows", "valid_rows", *best)
-        )
+
+        return self._on_cleaned(raw, together, choose)
 
     def keep_valid(self, survivors: DataFrame) -> DataFrame:
         """Those of the ``survivors`` that pass the drop rules, without their counts."""
@@ -151,15 +161,20 @@ class Dataset:
             quality.tally_rules(self.rules).alias("rules"),
         )
 
-    def profile(self, raw: DataFrame) -> DataFrame:
+    def profile(self, raw: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         """What ``summarize`` says about raw rows."""
-        return self.summarize(self.survivors(raw, prunable=True))
+        return self.summarize(self.survivors(raw, prunable=True, together=together))
 
-    def rule_metrics(self, raw: DataFrame) -> DataFrame:
+    def rule_metrics(self, raw: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         """One row per scope and rule, with the ``passed`` and ``failed`` counts of ``profile``."""
-        return self.profile(raw).select(*self.scope, "dataset", F.inline("rules"))
+        return self.profile(raw, together).select(*self.scope, "dataset", F.inline("rules"))
 
     def with_failed_rules(self, raw: DataFrame) -> DataFrame:
         """The raw rows, untouched, with the names of the drop rules that each one fails."""
         cleaned = self.per(*self.scope, "_raw").clean(raw.withColumn("_raw", F.struct("*")))
         return cleaned.select("_raw.*", quality.failed_rules(self.rules).alias("failed_rules"))
+
+    def _on_cleaned(self, raw: DataFrame, together: Sequence[str], job: Job) -> DataFrame:
+        if others := sorted(set(together) - {*self.scope, *self.keys}):
+            raise ConfigError(f"dataset {self.name} has no keys {others}")
+        return in_whole_groups(self.clean(raw), together, job)

@@ -19,7 +19,8 @@ FIRST_PLAUSIBLE_YEAR = 1900
 # How far an observation's year may lie beyond the year of its snapshot.
 PLAUSIBLE_YEARS_AHEAD = 2
 
-OBSERVATION_KEY = ("series_id", "year", "period")
+SERIES_KEY = ("series_id",)
+OBSERVATION_KEY = (*SERIES_KEY, "year", "period")
 
 _SERIES_PREFIX = Rule("series_id_looks_like_pr", "startswith(series_id, 'PR')", WARN)
 

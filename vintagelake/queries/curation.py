@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.operators.cleaning import union_all
 from vintagelake.plans import audit, silver
-from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, silver_datasets
+from vintagelake.plans.datasets import (
+    OBSERVATIONS,
+    PERIODS,
+    POPULATION,
+    SERIES_KEY,
+    silver_datasets,
+)
 from vintagelake.queries.context import RUN_YEAR, Inputs
 from vintagelake.sources.tables import Lake
 
@@ -46,7 +52,8 @@ def curate_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observations pass and fail each quality rule, in every snapshot."""
-    return OBSERVATIONS.rule_metrics(Inputs(spark, data_dir).raw_observations).drop("dataset")
+    raw = Inputs(spark, data_dir).raw_observations
+    return OBSERVATIONS.rule_metrics(raw, together=SERIES_KEY).drop("dataset")
 
 
 def reference_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
