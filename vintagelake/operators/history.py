@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from vintagelake.errors import ConfigError
 from vintagelake.functions.times import hour_number
+from vintagelake.operators.cleaning import spare_name
+from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.joins import join_lookup, with_group_values
 from vintagelake.operators.ordering import with_neighbours
 from vintagelake.operators.quality import has_null
@@ -24,6 +27,7 @@ class HistorySpec:
 
     Each value of the ``scope`` columns, such as a feed, has snapshots of its own, which say
     nothing about the rows of another. Without ``deletes``, a key that a snapshot lacks lives on.
+    Rows that share the keys named as ``together`` are handled ``in_whole_groups``.
     """
 
     keys: tuple[str, ...]
@@ -31,6 +35,11 @@ class HistorySpec:
     version: str
     scope: tuple[str, ...] = ()
     deletes: bool = True
+    together: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if others := sorted(set(self.together) - set(self.keys)):
+            raise ConfigError(f"the history has no keys {others}")
 
     def per(self, *scope: str) -> HistorySpec:
         """The same history, kept apart for every value of the ``scope`` columns."""
@@ -122,22 +131,37 @@ def valid_at(moment: Column) -> Column:
     return (F.col("start_at") <= moment) & (F.col("end_at").isNull() | (F.col("end_at") > moment))
 
 
-def last_seen(snapshots: DataFrame, spec: HistorySpec, known: DataFrame | None = None) -> DataFrame:
+def last_seen(
+    snapshots: DataFrame,
+    spec: HistorySpec,
+    known: DataFrame | None = None,
+    where: Column | None = None,
+) -> DataFrame:
     """Type 1 rows: each key's latest values, with its ``first_seen_ts`` and ``last_seen_ts``.
 
     ``known`` is an earlier result to carry on from. Snapshots may come in any order, or twice.
+
+    Only their rows that satisfy ``where`` count. Use it instead of a filter when the condition
+    reads a costly column, which sizing the tasks would then compute as well.
     """
     values = [name for name in snapshots.columns if name not in {*spec.row_key, spec.version}]
     seen = {"first_seen_ts": F.col(spec.version), "last_seen_ts": F.col(spec.version)}
-    rows = snapshots.withColumns(seen).drop(spec.version)
+    counts, always = spare_name(snapshots, "_counts"), F.lit(True)
+    rows = snapshots.withColumn(counts, always if where is None else where)
+    rows = rows.withColumns(seen).drop(spec.version)
     if known is not None:
-        rows = rows.unionByName(known.select(*rows.columns))
+        rows = rows.unionByName(known.withColumn(counts, always).select(*rows.columns))
     latest = F.max(F.struct("last_seen_ts", *values))
-    return rows.groupBy(*spec.row_key).agg(
-        *(latest[name].alias(name) for name in values),
-        F.min("first_seen_ts").alias("first_seen_ts"),
-        latest["last_seen_ts"].alias("last_seen_ts"),
-    )
+
+    def merge(part: DataFrame) -> DataFrame:
+        by_key = part.filter(F.col(counts)).groupBy(*spec.row_key)
+        return by_key.agg(
+            *(latest[name].alias(name) for name in values),
+            F.min("first_seen_ts").alias("first_seen_ts"),
+            latest["last_seen_ts"].alias("last_seen_ts"),
+        )
+
+    return in_whole_groups(rows, spec.together, merge)
 
 
 def flag_withdrawn(known: DataFrame, spec: HistorySpec) -> DataFrame:

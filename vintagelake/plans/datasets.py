@@ -49,7 +49,9 @@ OBSERVATIONS = Dataset(
     scope=("snapshot_ts",),
 )
 
-OBSERVATION_HISTORY = HistorySpec(OBSERVATION_KEY, ("value", "footnote_codes"), "snapshot_ts")
+OBSERVATION_HISTORY = HistorySpec(
+    OBSERVATION_KEY, ("value", "footnote_codes"), "snapshot_ts", together=SERIES_KEY
+)
 
 SERIES = Dataset(
     "series",

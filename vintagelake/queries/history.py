@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.functions.times import instant_of
+from vintagelake.operators.quality import is_valid
 from vintagelake.plans import revisions, silver
 from vintagelake.plans.datasets import OBSERVATION_HISTORY, OBSERVATIONS
 from vintagelake.queries.context import Inputs
@@ -40,8 +41,9 @@ def observations_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every observation; withdrawn ones are flagged, not deleted."""
     stored = Lake.scratch(spark).table("silver.observations_last_known")
     table = LastKnownTable(stored, OBSERVATION_HISTORY)
+    cleaned = OBSERVATIONS.clean(Inputs(spark, data_dir).raw_observations)
     # The table keeps the greatest of a key's rows just as curation does, which saves a shuffle.
-    table.apply(OBSERVATIONS.valid(Inputs(spark, data_dir).raw_observations), allow_empty=True)
+    table.apply(cleaned, allow_empty=True, where=is_valid(OBSERVATIONS.rules))
     return table.read()
 
 

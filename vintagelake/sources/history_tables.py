@@ -140,13 +140,20 @@ class LastKnownTable:
         return self.read().filter(~F.col("withdrawn"))
 
     def apply(
-        self, snapshots: DataFrame, allow_empty: bool = False, log: DataFrame | None = None
+        self,
+        snapshots: DataFrame,
+        allow_empty: bool = False,
+        log: DataFrame | None = None,
+        where: Column | None = None,
     ) -> None:
-        """Take in any number of complete snapshots, in any order. A replay changes no row."""
-        _refuse_empty(snapshots, allow_empty)
+        """Take in any number of complete snapshots, in any order. A replay changes no row.
+
+        Only rows that satisfy ``where`` count, as in ``history.last_seen``.
+        """
+        _refuse_empty(snapshots if where is None else snapshots.filter(where), allow_empty)
         known = self.read() if self.table.exists() else None
         with Staging(self.table.spark) as staging, self.table.next_version() as version:
-            merged = staging.keep(history.last_seen(snapshots, self.spec, known))
+            merged = staging.keep(history.last_seen(snapshots, self.spec, known, where))
             version.write(history.flag_withdrawn(merged, self.spec))
             if log is not None:
                 version.append(log, LOG)
