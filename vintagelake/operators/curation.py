@@ -143,10 +143,16 @@ class Dataset:
         """Those of the ``survivors`` that pass the drop rules, without their counts."""
         return survivors.filter("valid_rows > 0").select(*self.scope, *self.columns)
 
-    def curate(self, raw: DataFrame) -> DataFrame:
+    def curate(self, raw: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         """One valid, typed row per scope and key: the valid ``survivors``, without counting."""
-        valid = quality.is_valid(self.rules)
-        return keep_greatest(self.clean(raw), [*self.scope, *self.keys], self.prefer, where=valid)
+        key, valid = [*self.scope, *self.keys], quality.is_valid(self.rules)
+        # A sort is fastest when its first column tells most rows apart.
+        key.sort(key=lambda name: name not in together)
+
+        def choose(cleaned: DataFrame) -> DataFrame:
+            return keep_greatest(cleaned, key, self.prefer, where=valid)
+
+        return self._on_cleaned(raw, together, choose)
 
     def summarize(self, survivors: DataFrame) -> DataFrame:
         """Per scope: ``raw_rows``, ``rejected_rows``, ``curated_rows`` and a tally of ``rules``.

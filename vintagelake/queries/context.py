@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.operators.joins import Lookup
 from vintagelake.plans import gold, silver
-from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES
+from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES, SERIES_KEY
 from vintagelake.plans.manifest import open_manifest
 from vintagelake.plans.onboarding import collect_deliveries
 from vintagelake.plans.source_config import SourceConfig, parse_config
@@ -59,7 +59,7 @@ class Inputs:
 
     def snapshots(self) -> DataFrame:
         """The curated observations of all snapshots."""
-        return OBSERVATIONS.curate(self.raw_observations)
+        return OBSERVATIONS.curate(self.raw_observations, together=SERIES_KEY)
 
     def cleaned_latest(self) -> DataFrame:
         """The rows of the latest snapshot, typed but neither dropped nor deduplicated."""
