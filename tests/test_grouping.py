@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import ADAPTIVE, assert_same_rows, day, plan_of, run_statement, settings
 from vintagelake.errors import ConfigError
+from vintagelake.models import revision_risk
 from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.joins import HOT_KEY_ROWS_SETTING
 from vintagelake.plans.datasets import OBSERVATIONS
@@ -110,3 +112,15 @@ def test_whole_series_are_dealt_to_tasks_with_the_same_result(session, skewed, n
     result, plans = run(session, name, skewed)
     assert len(dealt_by_series(plans)) == steps
     assert_same_rows(result, run_statement(name, skewed))
+
+
+def test_revision_traits_share_the_shuffle_of_curation(session, skewed):
+    result, plans = run(session, "revision_risk_model", skewed)
+    (plan,) = dealt_by_series(plans)
+    above_shuffle = plan.split("REPARTITION_BY_NUM")[0]
+    assert "Window" in above_shuffle and above_shuffle.count("Exchange") == 1
+    inputs = Inputs(session, skewed)
+    described = revision_risk.describe(OBSERVATIONS.curate(inputs.raw_observations))
+    shared = inputs.snapshots(then=revision_risk.describe)
+    assert Counter(shared.collect()) == Counter(described.collect())
+    assert not result.isEmpty()

@@ -143,14 +143,21 @@ class Dataset:
         """Those of the ``survivors`` that pass the drop rules, without their counts."""
         return survivors.filter("valid_rows > 0").select(*self.scope, *self.columns)
 
-    def curate(self, raw: DataFrame, together: Sequence[str] = ()) -> DataFrame:
-        """One valid, typed row per scope and key: the valid ``survivors``, without counting."""
+    def curate(
+        self, raw: DataFrame, together: Sequence[str] = (), then: Job | None = None
+    ) -> DataFrame:
+        """One valid, typed row per scope and key: the valid ``survivors``, without counting.
+
+        ``then`` is a further step on those rows that runs in the same tasks, without a shuffle of
+        its own. It must not combine rows that differ in ``together``.
+        """
         key, valid = [*self.scope, *self.keys], quality.is_valid(self.rules)
         # A sort is fastest when its first column tells most rows apart.
         key.sort(key=lambda name: name not in together)
 
         def choose(cleaned: DataFrame) -> DataFrame:
-            return keep_greatest(cleaned, key, self.prefer, where=valid)
+            curated = keep_greatest(cleaned, key, self.prefer, where=valid)
+            return curated if then is None else then(curated)
 
         return self._on_cleaned(raw, together, choose)
 

@@ -9,6 +9,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.operators.grouping import Job
 from vintagelake.operators.joins import Lookup
 from vintagelake.plans import gold, silver
 from vintagelake.plans.datasets import OBSERVATIONS, PERIODS, POPULATION, SERIES, SERIES_KEY
@@ -57,9 +58,9 @@ class Inputs:
         """The raw rows of the newest snapshot that has a valid observation."""
         return silver.latest_snapshot(self.raw_observations)
 
-    def snapshots(self) -> DataFrame:
-        """The curated observations of all snapshots."""
-        return OBSERVATIONS.curate(self.raw_observations, together=SERIES_KEY)
+    def snapshots(self, then: Job | None = None) -> DataFrame:
+        """The curated observations of all snapshots, or what ``then`` makes of each series'."""
+        return OBSERVATIONS.curate(self.raw_observations, together=SERIES_KEY, then=then)
 
     def cleaned_latest(self) -> DataFrame:
         """The rows of the latest snapshot, typed but neither dropped nor deduplicated."""

@@ -16,7 +16,7 @@ def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk that each value of the second latest snapshot gets revised."""
     lake = Lake.scratch(spark)
     with Staging(spark) as staging:
-        described = staging.keep(revision_risk.describe(Inputs(spark, data_dir).snapshots()))
+        described = staging.keep(Inputs(spark, data_dir).snapshots(then=revision_risk.describe))
         stored = lake.table("gold.revision_risk").write(revision_risk.score_held_out(described))
     metrics = {"area_under_roc": revision_risk.area_under_roc(stored)}
     audit.record_metrics(lake, "revision_risk", metrics)
