@@ -106,6 +106,7 @@ def test_only_keys_can_keep_rows_together(session, skewed):
         ("observation_rule_metrics", 1),
         ("observations_last_known", 1),
         ("curate_observations", 1),
+        ("series_revision_summary", 1),
     ],
 )
 def test_whole_series_are_dealt_to_tasks_with_the_same_result(session, skewed, name, steps):

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelake.functions.times import hour_number
+from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.merge import apply_changes, find_changes
 from vintagelake.operators.ordering import with_neighbours
 from vintagelake.plans import gold
-from vintagelake.plans.datasets import OBSERVATION_KEY, QUARTERS
+from vintagelake.plans.datasets import OBSERVATION_KEY, QUARTERS, SERIES_KEY
 from vintagelake.sources.history_tables import HistoryTable
 from vintagelake.sources.tables import Lake
 
@@ -63,7 +64,7 @@ def change_volume(snapshots: DataFrame) -> DataFrame:
 def revision_summary(snapshots: DataFrame) -> DataFrame:
     """Per series, how many quarterly values were revised, and how far from first to last print.
 
-    Rows need only be cleaned, as for ``gold.year_grid``.
+    Rows need only be cleaned, as for ``gold.year_grid``. They are read more than once.
     """
 
     def course(quarter: str) -> Column:
@@ -72,22 +73,25 @@ def revision_summary(snapshots: DataFrame) -> DataFrame:
         revised = F.min(quarter) != F.max(quarter)
         return F.struct(F.round(moved, gold.DECIMALS).alias("revision"), revised.alias("revised"))
 
-    distance = F.abs("revision")
-    return (
-        gold.year_grid(snapshots, scope=["snapshot_ts"])
-        .groupBy("series_id", "year")
-        .agg(F.array(*map(course, QUARTERS)).alias("quarters"))
-        .select("series_id", F.inline("quarters"))
-        .filter(F.col("revised").isNotNull())
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("observation_count"),
-            F.count_if("revised").alias("revised_count"),
-            F.round(F.sum("revision"), gold.DECIMALS).alias("net_revision"),
-            F.round(F.sum(distance), gold.DECIMALS).alias("total_abs_revision"),
-            F.max(distance).alias("max_abs_revision"),
+    def summarize(rows: DataFrame) -> DataFrame:
+        distance = F.abs("revision")
+        return (
+            gold.year_grid(rows, scope=["snapshot_ts"])
+            .groupBy("series_id", "year")
+            .agg(F.array(*map(course, QUARTERS)).alias("quarters"))
+            .select("series_id", F.inline("quarters"))
+            .filter(F.col("revised").isNotNull())
+            .groupBy("series_id")
+            .agg(
+                F.count("*").alias("observation_count"),
+                F.count_if("revised").alias("revised_count"),
+                F.round(F.sum("revision"), gold.DECIMALS).alias("net_revision"),
+                F.round(F.sum(distance), gold.DECIMALS).alias("total_abs_revision"),
+                F.max(distance).alias("max_abs_revision"),
+            )
         )
-    )
+
+    return in_whole_groups(snapshots, SERIES_KEY, summarize)
 
 
 def best_year_by_snapshot(snapshots: DataFrame) -> DataFrame:
