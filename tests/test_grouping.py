@@ -125,3 +125,9 @@ def test_revision_traits_share_the_shuffle_of_curation(session, skewed):
     shared = inputs.snapshots(then=revision_risk.describe)
     assert Counter(shared.collect()) == Counter(described.collect())
     assert not result.isEmpty()
+
+
+def test_rows_for_the_history_are_curated_in_whole_series(session, skewed):
+    result, plans = run(session, "validate_answers", skewed)
+    assert any("raw_rows" in plan for plan in dealt_by_series(plans))
+    assert_same_rows(result, run_statement("validate_answers", skewed))

@@ -25,6 +25,7 @@ from vintagelake.plans.datasets import (
     OBSERVATIONS,
     POPULATION,
     SERIES,
+    SERIES_KEY,
     silver_datasets,
 )
 from vintagelake.session import run_together
@@ -159,7 +160,7 @@ def extend_observation_history(
             return history
         raw = raw.filter(F.col("snapshot_ts") >= instant_of(earliest))
     with Staging(lake.spark) as staging, quality.next_version() as version:
-        survivors = staging.keep(OBSERVATIONS.survivors(raw))
+        survivors = staging.keep(OBSERVATIONS.survivors(raw, together=SERIES_KEY))
         tallies = OBSERVATIONS.summarize(survivors).join(seen, "snapshot_ts", "left_anti")
         fold = partial(history.apply, OBSERVATIONS.keep_valid(survivors), allow_empty=True)
         run_together(lake.spark, [fold, partial(version.append, tallies)])
