@@ -16,7 +16,9 @@ Job = Callable[[DataFrame], DataFrame]
 _BUCKETS = 1 << 16
 
 
-def in_whole_groups(rows: DataFrame, group: Sequence[str], job: Job) -> DataFrame:
+def in_whole_groups(
+    rows: DataFrame, group: Sequence[str], job: Job, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """The result of ``job(rows)``, for a job that never combines rows of different groups.
 
     Whole groups are dealt to tasks of about ``spark.vintagelake.hotKeyRows`` rows. All aggregates
@@ -24,12 +26,17 @@ def in_whole_groups(rows: DataFrame, group: Sequence[str], job: Job) -> DataFram
     group's rows stay side by side, where they compress well.
 
     Groups too large for one task get the job's own shuffles, so repeated rows still collapse before
-    they move. So do all rows if they fit one task, or if no ``group`` is named.
+    they move. So do all rows if they fit one task, or if no ``group`` is named. A job that has no
+    repeats to collapse can have those rows dealt by the ``spread_by`` columns first.
 
     With a ``group``, ``rows`` are counted at once and read again, so pass rows of a stored table.
     """
+
+    def spread(part: DataFrame) -> DataFrame:
+        return job(part.repartition(*spread_by) if spread_by else part)
+
     if not group:
-        return job(rows)
+        return spread(rows)
     limit, size = task_rows(rows), F.col("count")
     bucket = F.pmod(F.xxhash64(*group), F.lit(_BUCKETS)).cast("int")
     sizes = rows.groupBy(bucket.alias("bucket")).count()
@@ -38,7 +45,7 @@ def in_whole_groups(rows: DataFrame, group: Sequence[str], job: Job) -> DataFram
         F.collect_list(F.when(size > limit, F.col("bucket"))),
     ).first()
     if fitting <= limit:
-        return job(rows)
+        return spread(rows)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(fitting / (limit * cores)) * cores
@@ -46,4 +53,4 @@ def in_whole_groups(rows: DataFrame, group: Sequence[str], job: Job) -> DataFram
         return job(rows.repartition(tasks, *group))
     is_crowded = bucket.isin(crowded)
     dealt = rows.filter(~is_crowded).repartition(tasks, *group)
-    return job(dealt).unionByName(job(rows.filter(is_crowded)))
+    return job(dealt).unionByName(spread(rows.filter(is_crowded)))

@@ -77,7 +77,12 @@ def fold(
     """
     columns = [name for name in snapshots.columns if name != spec.version]
     ranges = _ranges(snapshots, schedule, spec, open_rows)
-    return _merge_ranges(ranges, spec).select(*columns, "start_at", "end_at")
+
+    def merge(part: DataFrame) -> DataFrame:
+        return _merge_ranges(_with_ends(part, spec), spec).select(*columns, "start_at", "end_at")
+
+    # Left to a window, the shuffle would also carry a copy of the columns that it looks back on.
+    return in_whole_groups(ranges, spec.together, merge, spread_by=spec.row_key)
 
 
 def count_changes(
@@ -91,6 +96,7 @@ def count_changes(
     if held is not None:
         held = held.select(*columns, F.lit(None).alias("start_at"))
     ranges = _ranges(snapshots.select(*columns, spec.version), schedule, spec, held)
+    ranges = _with_ends(ranges.repartition(*spec.row_key), spec)
     rows = with_neighbours(ranges, spec.row_key, "start_at", F.struct(start, end, *spec.tracked))
 
     previous, no = F.col("previous"), F.lit(False)
@@ -180,7 +186,7 @@ def _hour_of(rows: DataFrame, version: str) -> Column | None:
 def _ranges(
     snapshots: DataFrame, schedule: DataFrame, spec: HistorySpec, open_rows: DataFrame | None
 ) -> DataFrame:
-    """Each row, valid until the next snapshot or, without deletes, until its key's next row."""
+    """Each row, valid until the next snapshot."""
     ends = schedule.select(*spec.snapshot_key, F.col("following").alias("end_at"))
     ranges = join_lookup(snapshots, ends, spec.snapshot_key, "inner", spread_by=spec.keys)
     ranges = ranges.withColumnRenamed(spec.version, "start_at")
@@ -189,8 +195,11 @@ def _ranges(
         ranges = ranges.unionByName(
             with_group_values(open_rows.drop("end_at"), first, spec.scope, spread_by=spec.keys)
         )
-    # Left to a window, the shuffle would also carry a copy of the columns that it looks back on.
-    ranges = ranges.repartition(*spec.row_key)
+    return ranges
+
+
+def _with_ends(ranges: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Without deletes, a row is valid until its key's next row instead."""
     if spec.deletes:
         return ranges
     timeline = Window.partitionBy(*spec.row_key).orderBy("start_at")
