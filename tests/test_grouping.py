@@ -132,3 +132,9 @@ def test_rows_for_the_history_are_curated_in_whole_series(session, skewed):
     result, plans = run(session, "validate_answers", skewed)
     assert any("raw_rows" in plan for plan in dealt_by_series(plans))
     assert_same_rows(result, run_statement("validate_answers", skewed))
+
+
+def test_published_layers_do_not_depend_on_how_series_are_dealt(spark, session, skewed):
+    result, plans = run(session, "publish_layer_tables", skewed)
+    assert len(dealt_by_series(plans)) == 2
+    assert_same_rows(result, QUERIES["publish_layer_tables"](spark.newSession(), skewed))
