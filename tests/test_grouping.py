@@ -108,6 +108,7 @@ def test_only_keys_can_keep_rows_together(session, skewed):
         ("curate_observations", 1),
         ("series_revision_summary", 1),
         ("history_apply_snapshot", 2),
+        ("gold_refresh", 2),
     ],
 )
 def test_whole_series_are_dealt_to_tasks_with_the_same_result(session, skewed, name, steps):
