@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from tests.helpers import plan_of, settings
+from tests.helpers import assert_same_rows, frame, plan_of, settings
 from vintagelake.operators import history
 from vintagelake.operators.joins import Lookup
-from vintagelake.plans import archive, gold, silver
+from vintagelake.plans import archive, gold, layer_tables, silver
 from vintagelake.plans.backlog import Backlog
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
@@ -99,6 +99,22 @@ def test_folding_snapshots_shuffles_their_rows_once(inputs):
     assert shuffle_keys(history.fold(rows, schedule, spec)) == [", ".join(spec.row_key)]
 
 
+def test_data_dictionary_shuffles_each_column_by_itself(spark, lake):
+    rows = [("a", 0.0, None), ("a", -0.0, None), ("", None, None), (None, None, None)]
+    lake.table("silver.filled").write(frame(spark, "copies string, value double, note int", rows))
+    lake.table("gold.empty").write(frame(spark, "year int", []))
+    layer_tables.publish(lake, "narrow")
+    dictionary = layer_tables.data_dictionary(spark.newSession(), "narrow")
+    assert sorted(shuffle_keys(dictionary)) == ["copies", "note", "value", "year"]
+    expected = [
+        ("silver", "filled", "copies", 4, 1, 2),
+        ("silver", "filled", "value", 4, 2, 1),
+        ("silver", "filled", "note", 4, 4, 0),
+        ("gold", "empty", "year", 0, 0, 0),
+    ]
+    assert_same_rows(dictionary, expected)
+
+
 @pytest.mark.parametrize(
     "name",
     ["listing_entries", "listing_page_audit", "normalized_headers", "required_columns_check"],

@@ -50,18 +50,23 @@ def follow(lake: Lake, tables: Collection[str]) -> None:
 
 
 def data_dictionary(spark: SparkSession, prefix: str) -> DataFrame:
-    """The exact rows, nulls and distinct values of every column, counted in SQL by name."""
+    """The exact rows, nulls and distinct values of every column, counted in SQL by name.
+
+    Each column is read and grouped by itself. Several distinct counts in one select would hash and
+    shuffle every value in a row with room for all the other columns and their counters.
+    """
 
     def profile(layer: str, table: str) -> DataFrame:
         view = f"{prefix}_{layer}.{quoted_name(table)}"
         names = {f"name_{at}": name for at, name in enumerate(spark.table(view).columns)}
-        counts = (
-            f":{marker}, count(*), count_if({column} IS NULL), count(DISTINCT {column})"
+        selects = (
+            f"SELECT :layer, :table, :{marker}, coalesce(sum(copies), 0), "
+            "coalesce(sum(copies) FILTER (WHERE value IS NULL), 0), count(value) "
+            f"FROM (SELECT {column} AS value, count(*) AS copies FROM {view} GROUP BY {column})"
             for marker, column in zip(names, map(quoted_name, names.values()), strict=True)
         )
-        statement = f"SELECT :layer, :table, stack({len(names)}, {', '.join(counts)}) FROM {view}"
         values = names | {"layer": layer, "table": table}
-        return spark.sql(statement, values).toDF(*nothing.columns)
+        return spark.sql(" UNION ALL ".join(selects), values).toDF(*nothing.columns)
 
     nothing = no_rows(spark, _DICTIONARY_SCHEMA)
     profiles = [
