@@ -21,6 +21,7 @@ from vintagelake.operators.joins import HOT_KEY_ROWS_SETTING
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
+from vintagelake.sources.scratch import Staging
 
 QUERIES = all_queries()
 TASK_ROWS = 200
@@ -163,3 +164,17 @@ def test_a_row_that_snapshots_repeat_enters_the_shuffle_of_the_history_once(sess
         QUERIES["publish_layer_tables"](session, skewed)
     curated = Inputs(session, skewed).snapshots().filter("series_id = 'PR2'").drop("snapshot_ts")
     assert shuffled == [curated.distinct().count()] and shuffled[0] < curated.count()
+
+
+def test_a_row_that_snapshots_repeat_is_staged_once_on_its_way_to_gold(session, skewed):
+    keep, staged = Staging.keep, []
+
+    def record(staging, rows):
+        kept = keep(staging, rows)
+        staged.append(kept.filter("series_id = 'PR2' AND valid_rows > 0").count())
+        return kept
+
+    with patch.object(Staging, "keep", record):
+        QUERIES["gold_refresh"](session, skewed)
+    curated = Inputs(session, skewed).snapshots().filter("series_id = 'PR2'").drop("snapshot_ts")
+    assert staged == [curated.distinct().count()] and staged[0] < curated.count()
