@@ -12,15 +12,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import ADAPTIVE, assert_same_rows, day, plan_of, run_statement, settings
+from tests.helpers import ADAPTIVE, assert_same_rows, day, frame, plan_of, run_statement, settings
 from vintagelake.errors import ConfigError
 from vintagelake.models import revision_risk
 from vintagelake.operators import history
 from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.joins import HOT_KEY_ROWS_SETTING
+from vintagelake.plans import monitoring
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
+from vintagelake.sources.inputs import RAW_OBSERVATIONS_SCHEMA
 from vintagelake.sources.scratch import Staging
 
 QUERIES = all_queries()
@@ -178,3 +180,42 @@ def test_a_row_that_snapshots_repeat_is_staged_once_on_its_way_to_gold(session,
         QUERIES["gold_refresh"](session, skewed)
     curated = Inputs(session, skewed).snapshots().filter("series_id = 'PR2'").drop("snapshot_ts")
     assert staged == [curated.distinct().count()] and staged[0] < curated.count()
+
+
+def test_duplicate_keys_are_found_after_one_shuffle_in_small_tasks(session, skewed):
+    result, (plan,) = run(session, "duplicate_observation_keys", skewed)
+    dealt, crowded, _ = plan.split("FileScan")
+    (tasks,) = re.findall(r"hashpartitioning\(series_id#\d+, (\d+)\), REPARTITION_BY_NUM", dealt)
+    assert dealt.count("Exchange") == 1 and int(tasks) > 3 * SERIES_TASKS
+    assert "partial_count" in crowded.split("Exchange")[-1]
+    assert_same_rows(result, run_statement("duplicate_observation_keys", skewed))
+
+
+@pytest.mark.parametrize("task_rows", [1, 20, 1_000])
+def test_odd_duplicates_do_not_depend_on_how_series_are_dealt(session, task_rows):
+    # The rows and their damage are made up for the test.
+    nameless = [
+        (None, "2024", "Q01", "1", None, day(1)),
+        ("  ", "2024", "Q01", "1", None, day(1)),
+        ("PR1", "2024.0", "Q01", "1", None, day(1)),
+        ("PR1", "2024", "", "1", None, day(1)),
+        ("PR2", "2024", "Q01", "1", None, None),
+    ]
+    rows = [
+        *nameless * 2,
+        *[("PR3", "2024", "Q01", value, None, day(1)) for value in ("-", None)],
+        *[("PR4", "2024", "Q01", str(number % 3), None, day(1)) for number in range(9)],
+        ("PR5", "2024", "Q01", "0", None, day(1)),
+        (" PR5 ", " 2024", "q01", "-0.0", "R", day(1)),
+        ("PR5", "2024", "Q01", "NaN", None, day(1)),
+        ("PR5", "2024", "Q01", "7", None, day(2)),
+    ]
+    expected = [
+        (day(1), "PR3", 2024, "Q01", 2, 0, None, None),
+        (day(1), "PR4", 2024, "Q01", 9, 3, 0.0, 2.0),
+        (day(1), "PR5", 2024, "Q01", 3, 1, 0.0, 0.0),
+    ]
+    raw = frame(session, RAW_OBSERVATIONS_SCHEMA, rows)
+    with settings(session, {HOT_KEY_ROWS_SETTING: str(task_rows)}):
+        assert_same_rows(monitoring.duplicate_observation_keys(raw), expected)
+        assert monitoring.duplicate_observation_keys(raw.limit(0)).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintagelake.functions.times import utc_year
 from vintagelake.operators import quality
 from vintagelake.operators.cleaning import union_all
+from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.joins import join_dimension
 from vintagelake.plans import gold
 from vintagelake.plans.datasets import (
@@ -17,6 +18,7 @@ from vintagelake.plans.datasets import (
     OBSERVATIONS,
     PLAUSIBLE_YEARS_AHEAD,
     QUARTERS,
+    SERIES_KEY,
     is_quarterly,
     quarter_index,
 )
@@ -29,17 +31,28 @@ _SKETCH_PRECISION = 14
 # Estimated quantiles are off by at most 1/5000 of a group's rows.
 _QUANTILE_ACCURACY = 5000
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+# Spark counts distinct values in four aggregates. In one task, it holds the tables of all four.
+_DISTINCT_COUNT_TABLES = 4
 
 
 def duplicate_observation_keys(raw: DataFrame) -> DataFrame:
-    """Keys repeated within a snapshot. More than one distinct value marks a real conflict."""
+    """Keys repeated within a snapshot. More than one distinct value marks a real conflict.
+
+    Few keys repeat, so aggregating before a shuffle saves little, and a distinct count takes two
+    shuffles. Whole series are shuffled once instead. ``raw`` is read more than once.
+    """
     measures = {
         "distinct_values": F.count_distinct("value"),
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
     key = ["snapshot_ts", *OBSERVATION_KEY]
-    return quality.duplicate_keys(OBSERVATIONS.clean(raw), key, measures)
+    return in_whole_groups(
+        OBSERVATIONS.clean(raw),
+        SERIES_KEY,
+        lambda rows: quality.duplicate_keys(rows, key, measures),
+        weight=F.lit(_DISTINCT_COUNT_TABLES),
+    )
 
 
 def reconcile_layers(raw: DataFrame) -> DataFrame:
