@@ -18,7 +18,7 @@ from vintagelake.models import revision_risk
 from vintagelake.operators import history
 from vintagelake.operators.grouping import in_whole_groups
 from vintagelake.operators.joins import HOT_KEY_ROWS_SETTING
-from vintagelake.plans import monitoring
+from vintagelake.plans import monitoring, revisions
 from vintagelake.plans.datasets import OBSERVATIONS
 from vintagelake.queries import all_queries
 from vintagelake.queries.context import Inputs
@@ -219,3 +219,32 @@ def test_odd_duplicates_do_not_depend_on_how_series_are_dealt(session, task_rows
     with settings(session, {HOT_KEY_ROWS_SETTING: str(task_rows)}):
         assert_same_rows(monitoring.duplicate_observation_keys(raw), expected)
         assert monitoring.duplicate_observation_keys(raw.limit(0)).isEmpty()
+
+
+def test_changes_share_the_shuffle_and_the_sort_of_curation(session, skewed):
+    result, plans = run(session, "snapshot_change_volume", skewed)
+    (plan,) = dealt_by_series(plans)
+    window_to_shuffle = plan.split("REPARTITION_BY_NUM")[0].split("Window")[-1]
+    assert window_to_shuffle.count("Exchange") == window_to_shuffle.count("Sort [") == 1
+    assert_same_rows(result, run_statement("snapshot_change_volume", skewed))
+
+
+@pytest.mark.parametrize("task_rows", [1, 5, 1_000])
+def test_odd_changes_do_not_depend_on_where_rows_are_compared(session, tmp_path, task_rows):
+    # The rows and their damage are made up for the test. No row of the third day is valid.
+    rows = [
+        *[(None, "2024", "Q01", "1", None, day(number)) for number in (1, 2, 3)],
+        *[("PR_BACK", "2024", "Q01", "1", None, day(number)) for number in (1, 4)],
+        *[("PR_HOT", "2024", "Q01", "2", None, day(number)) for number in (1, 2, 4)] * 3,
+        ("PR1", "2024", "Q01", "1", None, day(1)),
+        (" PR1 ", "2024", "q01", "3", None, day(1)),
+        ("PR1", "2024", "Q01", "3.0", "R", day(2)),
+        ("PR1", "2024", "Q01", "-", "R", day(3)),
+        ("PR1", "2024", "Q01", "4", "R", day(4)),
+    ]
+    expected = [(day(1), 3, 0, 0, 0, 0), (day(2), 0, 1, 0, 1, 1), (day(4), 1, 0, 1, 0, 1)]
+    raw, folder = frame(session, RAW_OBSERVATIONS_SCHEMA, rows), str(tmp_path)
+    raw.write.parquet(f"{folder}/raw_observations.parquet")
+    with settings(session, {HOT_KEY_ROWS_SETTING: str(task_rows)}):
+        assert_same_rows(QUERIES["snapshot_change_volume"](session, folder), expected)
+        assert_same_rows(revisions.change_volume(Inputs(session, folder).snapshots()), expected)

snapshot_change_volume: compare rows where they are curated

Symptom: Counting each snapshot's changes shuffled 380 MB for 35 MB of observations.
Evidence: Curation already brings each series together (157 MB), but its union with an oversized series hides that from Spark, so the window over each key shuffled and sorted all 9.8 million curated rows again (221 MB).
Fix: Look up each key's last appearance in the tasks that curate it, sorted by key and then by time so that one sort serves both steps; an oversized series is still spread by its full keys, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 771 s, shuffle 3.77 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 4261 -> 4415 s, shuffle 22.69 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 903 -> 1014 s, shuffle 3.22 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -157,7 +157,9 @@ class Dataset:
         ``then`` is a further step on those rows that runs in the same tasks, without a shuffle of
         its own. It must not combine rows that differ in ``together``.
         """
-        key, valid = [*self.scope, *self.keys], quality.is_valid(self.rules)
+        valid = quality.is_valid(self.rules)
+        # With the scope last, a further step can follow a key through time without another sort.
+        key = [*self.scope, *self.keys] if then is None else [*self.keys, *self.scope]
         # A sort is fastest when its first column tells most rows apart.
         key.sort(key=lambda name: name not in together)
 

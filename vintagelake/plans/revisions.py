@@ -25,21 +25,28 @@ def then_and_now(history: HistoryTable, moment: Column) -> DataFrame:
     return history.as_of(moment).join(today, list(OBSERVATION_KEY), "left")
 
 
+def with_last_appearance(snapshots: DataFrame) -> DataFrame:
+    """Add ``previous`` to curated rows: the time, value and footnotes that their key last had."""
+    carry = F.struct("snapshot_ts", "value", "footnote_codes")
+    return with_neighbours(snapshots, OBSERVATION_KEY, "snapshot_ts", carry)
+
+
 def change_volume(snapshots: DataFrame) -> DataFrame:
     """Per curated snapshot, how many keys it inserts, deletes, revises and leaves unchanged.
 
     Each row is compared with its key's last appearance, and counted under the time of that. Only
     the counts for the snapshot just before are matches; deletions follow from the totals. So the
     rows are read once and joined with nothing.
+
+    Rows that were curated ``with_last_appearance`` as the further step are not shuffled again.
     """
+    compared = snapshots if "previous" in snapshots.columns else with_last_appearance(snapshots)
     last = F.col("previous")
     same_value = last["value"] == F.col("value")
     same_footnote = last["footnote_codes"].eqNullSafe(F.col("footnote_codes"))
-    carry = F.struct("snapshot_ts", "value", "footnote_codes")
     nearest = F.max(F.struct("since", *_KINDS_OF_MATCH))
     per_snapshot = (
-        with_neighbours(snapshots, OBSERVATION_KEY, "snapshot_ts", carry)
-        .groupBy("snapshot_ts", last["snapshot_ts"].alias("since"))
+        compared.groupBy("snapshot_ts", last["snapshot_ts"].alias("since"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(~same_value).alias("value_revised"),

@@ -55,7 +55,8 @@ def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observations each snapshot inserts, revises, deletes and leaves unchanged."""
-    return revisions.change_volume(Inputs(spark, data_dir).snapshots())
+    snapshots = Inputs(spark, data_dir).snapshots(then=revisions.with_last_appearance)
+    return revisions.change_volume(snapshots)
 
 
 def series_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
