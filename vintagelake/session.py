bronze_tabular_load: cut the overhead of each small file

Symptom: Loading 55,652 small files took 3322 CPU seconds a GB, 1964 of them in Python.
Evidence: The files average 350 bytes, so fixed costs dominate: 82 Python tasks were started for 20 MB of text, every file access checked its path name by name, and each header took six reads.
Fix: Let tiny files share a task up to 8,192 files or 4 MB, with their rows written unsorted so that a fuller task does not hold them; clear ordinary paths in one step and read a header in one go. Larger files are dealt as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 790 s, shuffle 0.50 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.34 GB, longest task 4 -> 16 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 4990 -> 2708 s, shuffle 3.02 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.04 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1044 -> 809 s, shuffle 0.50 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -121,6 +121,16 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, _ARROW_BATCH_BYTES)
 
 
+def prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write to a few folders at once, unless the number of its writers was chosen.
+
+    Otherwise it first sorts all its rows by folder, and has to hold or spill them for that.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, PREFERRED_SETTINGS[name])
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs at once, so that small ones do not queue behind a large one.
 

@@ -21,9 +21,10 @@ _BATCH_BYTES = 32 << 20
 _OVERLAPPING_CALLS = 16
 _SEARCH_BYTES = 64 << 10
 _MAX_NAME_BYTES = 255
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_SPECIAL_NAMES = frozenset(("", ".", ".."))
 _LINE_BREAK = re.compile(rb"[\r\n]")
-_LINE_TEXT = re.compile(rb"[^\r\n]")
+# A byte-order mark and empty lines may come before the header.
+_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*[^\r\n]*")
 
 
 class RawStore:
@@ -90,15 +91,17 @@ class RawStore:
         with self.open(volume_path) as file:
             if start == 0 and end is None:
                 return file.read()
-            text_start = len(_BYTE_ORDER_MARK) if file.read_at(3, 0) == _BYTE_ORDER_MARK else 0
-            header_end = _find(file, _LINE_BREAK, _find(file, _LINE_TEXT, text_start))
-            first = _find(file, _LINE_BREAK, max(start, header_end))
-            last = file.size() if end is None else _find(file, _LINE_BREAK, max(end, header_end))
-            return file.read_at(header_end, 0) + file.read_at(last - first, first)
+            header = _header(file)
+            first = _find(file, _LINE_BREAK, max(start, len(header)))
+            last = file.size() if end is None else _find(file, _LINE_BREAK, max(end, len(header)))
+            return header + file.read_at(last - first, first)
 
     def header(self, volume_path: str | None) -> bytes | None:
         """The file up to the end of its first non-empty line; ``None`` if there is no such file."""
-        return self.read_block(volume_path, 0, 0) if self.holds(volume_path) else None
+        if not self.holds(volume_path):
+            return None
+        with self.open(volume_path) as file:
+            return _header(file)
 
     def content_hash(self, volume_path: str | None) -> str | None:
         """The file's SHA-256, read in pieces; ``None`` if there is no such file."""
@@ -177,15 +180,24 @@ def _confined(volume_path: str) -> str:
     """Publishers choose the names, so one that could leave the root or cannot exist is hashed."""
 
     def usable(name: str) -> bool:
-        special = name in ("", ".", "..") or "\0" in name
+        special = name in _SPECIAL_NAMES or "\0" in name
         return not special and len(name.encode()) <= _MAX_NAME_BYTES
 
+    names = volume_path.split("/")
+    # Nearly every path can be cleared as a whole.
+    if usable(volume_path) and _SPECIAL_NAMES.isdisjoint(names):
+        return volume_path
     return "/".join(
-        name if usable(name) else "~" + hashlib.sha256(name.encode()).hexdigest()
-        for name in volume_path.split("/")
+        name if usable(name) else "~" + hashlib.sha256(name.encode()).hexdigest() for name in names
     )
 
 
+def _header(file: pa.NativeFile, length: int = _SEARCH_BYTES) -> bytes:
+    """The file up to the end of its first non-empty line. One read nearly always gives it."""
+    header = _HEADER.match(file.read_at(min(length, file.size()), 0))[0]
+    return header if len(header) < length else _header(file, 2 * length)
+
+
 def _find(file: pa.NativeFile, pattern: re.Pattern, position: int) -> int:
     """The offset of the first matching byte from ``position`` on, or else the file's size."""
     size = file.size()
